@@ -1,0 +1,28 @@
+"""Marks that a folder is complete. Creating one empty file is atomic on every file system."""
+
+from pyspark.sql import SparkSession
+
+_MARKER = "_FINISHED"
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
+    file_system.create(marker, True).close()
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
+    return file_system.exists(marker)
+
+
+def finished_children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the finished subfolders, in order."""
+    file_system, pattern = _locate(spark, f"{folder}/*/{_MARKER}")
+    markers = file_system.globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName() for marker in markers)
+
+
+def _locate(spark: SparkSession, path: str):
+    """The path on the Hadoop file system that Spark itself would write it through."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
