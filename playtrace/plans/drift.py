@@ -1,0 +1,66 @@
+"""Landed data whose columns follow the files' own headers, read back as one table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playtrace.concurrency import run_together
+from playtrace.plans.landing import Landed, check_in
+from playtrace.sinks.parquet import store
+from playtrace.sources.csv_files import read_columns
+
+# The tracing column, named apart from anything that a header is likely to hold.
+ORIGIN = "_landed_from"
+
+MAX_SEPARATE_HEADERS = 15
+
+
+def land_by_header(files: DataFrame, out: str) -> Landed:
+    """Land each file with all the columns of its header, one Parquet input per set of columns.
+
+    The commonest sets get an input of their own. Any others share one with all their columns.
+    """
+    spark = files.sparkSession
+    inspected = check_in(files, out).withColumnRenamed("file_name", ORIGIN)
+    names = F.expr("array_sort(array_distinct(header))")
+    headers = inspected.where("header IS NOT NULL").groupBy(names.alias("names")).count()
+    ranked = headers.orderBy(F.desc("count"), "names").take(MAX_SEPARATE_HEADERS + 1)
+    common = [row.names for row in ranked[:MAX_SEPARATE_HEADERS]]
+
+    inputs = [(names == F.lit(columns), columns) for columns in common]
+    if len(ranked) > len(common) or not common:
+        rare = ~names.isin([F.lit(columns) for columns in common])
+        rare_columns = inspected.where(rare).select(F.explode("header")).distinct().collect()
+        inputs.append((rare, sorted(name for (name,) in rare_columns)))
+
+    def write(number: int) -> str:
+        belongs, columns = inputs[number]
+        path = f"{out}/rows/header-{number}"
+        store(read_columns(inspected.where(belongs), columns), path)
+        return path
+
+    paths = run_together(spark, write, range(len(inputs)))
+    return Landed(read_landed(spark, *paths), inspected)
+
+
+def read_landed(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet inputs as one table with the columns of all of them; absent columns are null."""
+    return spark.read.option("mergeSchema", True).parquet(*paths)
+
+
+def column_report(landed: Landed) -> DataFrame:
+    """For each column: the files with records that have it, and its filled and null cells."""
+    columns = [name for name in landed.rows.columns if name != ORIGIN]
+    numbered = landed.rows.toDF(*(f"c{i}" for i in range(len(landed.rows.columns))))
+    place = {name: f"c{i}" for i, name in enumerate(landed.rows.columns)}
+    filled = F.create_map(*(part for n in columns for part in (F.lit(n), F.count(place[n]))))
+    per_file = numbered.groupBy(F.col(place[ORIGIN]).alias(ORIGIN)).agg(
+        filled.cast("map<string, bigint>").alias("filled")
+    )
+    all_rows = landed.rows.agg(F.count("*")).scalar()
+    return (
+        per_file.join(landed.files, ORIGIN)
+        .selectExpr("filled", "explode(array_distinct(header)) AS column_name")
+        .groupBy("column_name")
+        .agg(F.expr("count(*) AS file_count"), F.expr("sum(filled[column_name]) AS filled_count"))
+        .withColumn("null_count", all_rows - F.col("filled_count"))
+    )
