@@ -47,7 +47,7 @@ def classifier_quality(scored: DataFrame, label: str, *probabilities: str) -> Da
         .groupBy("model")
         .agg(
             F.expr("sum(yes + no) AS row_count"),
-            F.expr("try_divide(sum(yes * (no_so_far - no / 2)), double(sum(yes)) * sum(no)) AS auc"),
+            F.expr("try_divide(sum(yes * (no_so_far - no / 2)), 1D * sum(yes) * sum(no)) AS auc"),
             F.expr("sum(error) / sum(yes + no) AS brier_score"),
             F.expr("sum(expected) / sum(yes + no) AS mean_probability"),
             F.expr("sum(yes) / sum(yes + no) AS positive_share"),
@@ -70,12 +70,14 @@ def survival_quality(scored: DataFrame) -> DataFrame:
         .fillna(0)
     )
     as_long = F.sum("accounts").over(Window.partitionBy("class").orderBy(F.desc("days")))
-    as_high = F.sum("longer").over(Window.partitionBy("days").orderBy(F.desc("class")))
+    same_days = Window.partitionBy("days")
+    as_high = F.sum("longer").over(same_days.orderBy(F.desc("class")))
     return (
         grid.withColumn("longer", (as_long - F.col("accounts")).cast("double"))
         .withColumn("in_order", as_high - F.col("longer") / 2)
+        .withColumn("outlasting", F.sum("longer").over(same_days))
         .selectExpr(
             "sum(accounts) AS row_count",
-            "try_divide(sum(quit * in_order), sum(quit * longer)) AS concordance",
+            "try_divide(sum(quit * in_order), sum(quit * outlasting)) AS concordance",
         )
     )

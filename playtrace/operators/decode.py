@@ -9,19 +9,7 @@ from pyspark.sql import functions as F
 from playtrace.functions.clock import utc_date
 from playtrace.functions.parsing import to_integer, to_micros
 from playtrace.names import ACCOUNT, ACTION
-
-CONSOLIDATED_COLUMNS = (
-    "seq",
-    "entity_code",
-    "target_code",
-    "log_detail_code",
-    "time",
-    "actor_account_id",
-    "logname_en",
-    "log_detail_name",
-    "code",
-    "code_description",
-)
+from playtrace.sources.schemas import CONSOLIDATED
 
 BROADCAST_MAX_ROWS = 100_000
 BROADCAST_MAX_BYTES = 32 * 2**20
@@ -56,7 +44,7 @@ class Decoder:
 
     def consolidate(self, log: DataFrame) -> DataFrame:
         """The consolidated event table: decoded rows whose raw values are unchanged."""
-        return self.decode_results(self.name_actions(log)).select(*CONSOLIDATED_COLUMNS)
+        return self.decode_results(self.name_actions(log)).select(*CONSOLIDATED.names)
 
     def events(self, log: DataFrame) -> DataFrame:
         """Decoded rows with parsed times: the input of every feature."""

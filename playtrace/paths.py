@@ -1,11 +1,18 @@
-"""Marks that a folder is complete. Creating one empty file is atomic on every file system."""
+"""Paths as Spark resolves them, on whichever Hadoop file system the cluster is set up with."""
 
 from pyspark.sql import SparkSession
 
 _MARKER = "_FINISHED"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme. Without one, a task would look for it on its own machine."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as complete. Creating one empty file is atomic on every file system."""
     file_system, marker = _locate(spark, f"{folder}/{_MARKER}")
     file_system.create(marker, True).close()
 
@@ -23,6 +30,5 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def _locate(spark: SparkSession, path: str):
-    """The path on the Hadoop file system that Spark itself would write it through."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -1,13 +1,22 @@
 """From delivered archives to a landed log and a label table."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtrace.concurrency import side_by_side
 from playtrace.plans.landing import Landed, land
 from playtrace.sinks.parquet import store
-from playtrace.sources.archives import LABEL_FILE, LABELS, LOGS, top_level_files, unpack
+from playtrace.sources.archives import (
+    LABEL_FILE,
+    LABELS,
+    LOGS,
+    sort_archives,
+    top_level_files,
+    unpack,
+)
 from playtrace.sources.csv_files import inspect_files, read_columns
 from playtrace.sources.folders import spread
 from playtrace.sources.schemas import LABEL_FIELDS
@@ -15,6 +24,22 @@ from playtrace.sources.schemas import LABEL_FIELDS
 logger = logging.getLogger(__name__)
 
 
+class Extracted(NamedTuple):
+    log: Landed
+    labels: DataFrame
+
+
+def extract(files: DataFrame, out: str) -> Extracted:
+    """Unpack a folder's archives, and store their logs in `<out>/landed` and labels beside it."""
+    members = unpack_archives(sort_archives(files), f"{out}/unpacked")
+    log, labels = side_by_side(
+        files.sparkSession,
+        lambda: land_logs(members, f"{out}/landed"),
+        lambda: load_labels(members, f"{out}/labels"),
+    )
+    return Extracted(log, labels)
+
+
 def unpack_archives(archives: DataFrame, out: str) -> DataFrame:
     """Unpack into `<out>/logs` and `<out>/labels`; `<out>/members` lists files and failures."""
     stored = store(unpack(archives, out), f"{out}/members")

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from playtrace.functions.parsing import to_integer
 from playtrace.names import ACCOUNT
-from playtrace.operators.decode import CONSOLIDATED_COLUMNS
 from playtrace.sinks.parquet import store
 from playtrace.sinks.stored_table import StoredTable
 from playtrace.sinks.workspace import materialize, materialize_measured
 from playtrace.sources.dictionaries import usable
+from playtrace.sources.schemas import CONSOLIDATED
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def apply_edition(events: StoredTable, old: DataFrame, new: DataFrame) -> DataFr
             "code_description": F.col("new_description"),
         }
     )
-    events.upsert(redecoded.select(*CONSOLIDATED_COLUMNS))
+    events.upsert(redecoded.select(*CONSOLIDATED.names))
     return affected.groupBy(*changes.columns).agg(
         F.count("*").alias("event_count"), F.count_distinct(ACCOUNT).alias("account_count")
     )

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import Decoder, with_clock
+from playtrace.paths import is_finished, mark_finished
 from playtrace.plans.deliveries import land_logs, load_labels, unpack_archives
 from playtrace.plans.event_tables import consolidate
 from playtrace.plans.feature_tables import FREQUENCY, TILT_AGG, FeatureTables
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
-from playtrace.sinks.markers import is_finished, mark_finished
 from playtrace.sources.archives import sort_archives
 from playtrace.sources.folders import list_files
 

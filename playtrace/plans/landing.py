@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace.sinks.markers import finished_children, is_finished, mark_finished
+from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.sinks.parquet import store
 from playtrace.sinks.workspace import materialize_measured
 from playtrace.sources.csv_files import DAMAGED, LOG_SUFFIX, inspect_files, read_columns

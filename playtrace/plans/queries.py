@@ -51,10 +51,8 @@ def read_landed_logs(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def extract_deliveries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Unpack the delivered archives, set label files aside and land every log."""
-    out = out or new_folder(spark, "delivery")
-    archives = sort_archives(_files(spark, data_dir, "delivery_archives"))
-    members = deliveries.unpack_archives(archives, f"{out}/unpacked")
-    rows = deliveries.land_logs(members, f"{out}/landed").rows
+    files = _files(spark, data_dir, "delivery_archives")
+    rows = deliveries.extract(files, out or new_folder(spark, "delivery")).log.rows
     return rows.select("archive_name", F.col("file_name").alias("member_name"), *LOG_FIELDS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace.operators.keys import without_keys
-from playtrace.sinks.markers import finished_children, mark_finished
+from playtrace.paths import finished_children, mark_finished
 from playtrace.sinks.parquet import store
 
 
@@ -27,7 +27,10 @@ class RecordSet:
         """Append the rows that are new and return them. A replayed batch is not written again."""
         name = f"{batch_id:010d}"
         finished = finished_children(self.spark, self.folder)
-        if name not in finished:
+        if name in finished:
+            # A stateful stream saves its state only if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
             fresh = rows.distinct()
             if finished:
                 known = self._read(finished).where(on_dates_of(rows))

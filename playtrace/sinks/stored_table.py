@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtrace.operators.keys import with_keys, without_keys
-from playtrace.sinks.markers import finished_children, mark_finished
+from playtrace.paths import finished_children, mark_finished
 from playtrace.sinks.parquet import store
 
 MAX_PENDING_CHANGES = 8

@@ -9,21 +9,27 @@ from playtrace.sinks.workspace import materialize, materialize_measured
 from playtrace.social.links import PlayGraph
 from playtrace.sources.labels import churn_by_account
 
-# A link's vote in whole numbers, so that ties do not depend on the order of additions.
+# Votes are whole numbers, so that ties do not depend on the order of additions.
 _FULL_VOTE = 720_720
 
 
 def communities(graph: PlayGraph, max_passes: int = 15, settled_share: float = 0.99) -> DataFrame:
     """Each account's `community` label, by weighted label propagation (Raghavan et al., 2007).
 
-    Every link gives each of its members one vote, split among the other members, and an account
-    takes the label with the most votes. A crowd votes for a label of its own with the weight of a
+    Every account has one vote, which it splits among its fellow players by how closely they play,
+    and takes the label that gets the most votes. So the label of an account that plays with
+    everyone cannot flood the graph. A crowd votes for a label of its own with the weight of a
     single member, which decides only for accounts with no closer company. In each pass one half
     of the accounts moves and then the other, so that two friends cannot swap labels for ever.
     """
     vote = F.expr(f"sum(greatest({_FULL_VOTE} div (size - 1), 1)) AS votes")
+    closeness = graph.party_pairs.groupBy("source", "target").agg(vote)
+    links = graph.memberships.groupBy(F.col(ACCOUNT).alias("voter")).count()
+    shares = closeness.join(links, F.expr("source <=> voter")).selectExpr(
+        "source", "target", "greatest(votes div count, 1) AS votes"
+    )
     own = graph.accounts.selectExpr(f"{ACCOUNT} AS source", f"{ACCOUNT} AS target", "0L AS votes")
-    ties = materialize(graph.party_pairs.groupBy("source", "target").agg(vote).union(own))
+    ties = materialize(shares.union(own))
     crowd_votes = graph.crowd_memberships.groupBy(
         F.col(ACCOUNT).alias("target"), F.expr("xxhash64('crowd', link_id) AS community")
     ).agg(vote)

@@ -10,8 +10,8 @@ from typing import IO
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from playtrace.paths import qualified
 from playtrace.sources.csv_files import GZIP_ERRORS
 from playtrace.sources.folders import for_each_file
 from playtrace.sources.schemas import text_schema
@@ -26,7 +26,7 @@ LOGS, LABELS = "logs", "labels"
 # Arrow reports the seek to an impossible offset in a broken zip directory as ArrowInvalid.
 _ARCHIVE_ERRORS = (*GZIP_ERRORS, zipfile.BadZipFile, tarfile.TarError, pa.ArrowInvalid)
 
-_MEMBERS = text_schema("archive_name", "holds", "error", "file_name", "path").add("size", LongType())
+_MEMBERS = text_schema("archive_name", "holds", "error", "file_name", "path").add("size", "long")
 
 
 def sort_archives(files: DataFrame) -> DataFrame:
@@ -45,6 +45,7 @@ def unpack(archives: DataFrame, out: str) -> DataFrame:
     An archive that cannot be read to its end is listed as one row with an `error`, and none of
     its members is. Member names are encoded, so none can point outside the archive's folder.
     """
+    out = qualified(archives.sparkSession, out)
 
     def unpack_one(archive: dict) -> list[dict]:
         folder = child_path(f"{out}/{archive['holds']}", archive["archive_name"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from playtrace.functions.csv_cells import cell_at, split_cells
+from playtrace.paths import qualified
 from playtrace.sources.folders import BYTES_PER_TASK, for_each_file, spread
 from playtrace.sources.schemas import text_schema
 from playtrace.sources.storage import CHUNK_BYTES, child_path, create_file, open_file
@@ -45,6 +46,7 @@ def inspect_files(files: DataFrame, quarantine: str | None = None) -> DataFrame:
     Damaged files are copied into the `quarantine` folder, if one is given.
     """
     origin = origin_columns(files)
+    quarantine = quarantine and qualified(files.sparkSession, quarantine)
 
     def inspect(file: dict) -> Iterator[dict]:
         try:

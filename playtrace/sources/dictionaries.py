@@ -1,13 +1,11 @@
 """The hand-edited CSV dictionaries, read with declared columns and checked before use."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playtrace.functions.parsing import to_integer
 from playtrace.operators.decode import Decoder
-from playtrace.sources.schemas import text_schema
+from playtrace.sources.plain_csv import read_declared
 
 # Column of the CSV file -> column of the dictionary.
 ACTION_COLUMNS = {
@@ -20,13 +18,15 @@ CODE_COLUMNS = {"Category": "category", "Code": "code", "Code_Description": "cod
 
 def read_action_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """The distinct actions, each with a `status` of 'ok', 'invalid' or 'conflict'."""
-    rows = read_declared(spark, path, ACTION_COLUMNS).withColumn("logid", to_integer("logid", "int"))
+    rows = read_declared(spark, path, ACTION_COLUMNS)
+    rows = rows.withColumn("logid", to_integer("logid", "int"))
     return _with_status(rows, key=["logid"], required=["logid", "logname_en"])
 
 
 def read_code_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """The distinct result codes, each with a `status` of 'ok', 'invalid' or 'conflict'."""
-    rows = read_declared(spark, path, CODE_COLUMNS).withColumn("code", to_integer("code", "int"))
+    rows = read_declared(spark, path, CODE_COLUMNS)
+    rows = rows.withColumn("code", to_integer("code", "int"))
     return _with_status(rows, key=["category", "code"], required=["category", "code"])
 
 
@@ -42,17 +42,6 @@ def decoder_from_csv(spark: SparkSession, actions_path: str, codes_path: str) ->
     return Decoder(actions, codes)
 
 
-def read_declared(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """The declared columns of one CSV file as untrimmed text, found by header name and renamed."""
-    reader = spark.read.options(header=True, escape='"')
-    header = reader.csv(path).columns
-    missing = [name for name in columns if name.lower() not in map(str.lower, header)]
-    if missing:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    rows = reader.schema(text_schema(*header)).csv(path)
-    return rows.select(*(F.col(name).alias(renamed) for name, renamed in columns.items()))
-
-
 def _with_status(rows: DataFrame, key: list[str], required: list[str]) -> DataFrame:
     incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in required))
     shares_key = F.count("*").over(Window.partitionBy(*key)) > 1

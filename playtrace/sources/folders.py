@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from playtrace.paths import qualified
 from playtrace.sources.storage import (
     CHUNK_BYTES,
     child_path,
@@ -28,6 +29,7 @@ _BATCH_CHARACTERS = 4 * 2**20
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in a folder. Unlike Spark's own listing, it has empty and hidden ones."""
+    folder = qualified(spark, folder)
     file_system, located = locate(folder)
     found = [info for info in file_system.get_file_info(fs.FileSelector(located)) if info.is_file]
     listing = pa.table(
@@ -73,6 +75,7 @@ def for_each_file(
 
 def write_files(files: DataFrame, folder: str) -> None:
     """Write each row (`file_name`, `content`) as a file in the folder."""
+    folder = qualified(files.sparkSession, folder)
 
     def write(file: dict) -> None:
         with create_file(child_path(folder, file["file_name"])) as target:
@@ -84,6 +87,7 @@ def write_files(files: DataFrame, folder: str) -> None:
 
 def concatenate(spark: SparkSession, preamble: bytes, parts: list[str], path: str) -> None:
     """Write one file from a preamble and the bytes of the parts, streamed by an executor."""
+    path = qualified(spark, path)
 
     def write(_: dict) -> None:
         with create_file(path) as target:

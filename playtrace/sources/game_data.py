@@ -23,9 +23,9 @@ class GameData:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
-    def as_folder(self, table: str) -> str:
-        """Restore a table that holds one file per row as a folder on the shared storage."""
-        folder = new_folder(self.spark, table)
+    def as_folder(self, table: str, folder: str | None = None) -> str:
+        """Restore a table that holds one file per row as a folder, by default a new one."""
+        folder = folder or new_folder(self.spark, table)
         write_files(self.table(table).toDF("file_name", "content"), folder)
         return folder
 

@@ -1,9 +1,18 @@
-"""Raw churn labels reduced to at most one trustworthy value per account."""
+"""Raw churn labels, and their reduction to at most one trustworthy value per account."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
+from playtrace.sources.plain_csv import read_declared
+from playtrace.sources.schemas import LABEL_FIELDS, LABELS
+
+
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Label records as untouched text, from a `.csv` file or else from Parquet."""
+    if path.endswith(".csv"):
+        return read_declared(spark, path, {name: name for name in LABEL_FIELDS})
+    return spark.read.schema(LABELS).parquet(path)
 
 
 def churn_by_account(labels: DataFrame) -> DataFrame:

@@ -30,7 +30,16 @@ def text_schema(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+LANDED = text_schema(*LOG_FIELDS)
 LOG = text_schema(*LOG_FIELDS, "source_file").add("received_at", TimestampType())
+LABELS = text_schema(*LABEL_FIELDS)
+CONSOLIDATED = (
+    text_schema("seq", "entity_code", "target_code", "log_detail_code", "time", "actor_account_id")
+    .add("logname_en", StringType())
+    .add("log_detail_name", StringType())
+    .add("code", IntegerType())
+    .add("code_description", StringType())
+)
 
 TABLES = {
     "action_log": LOG,
@@ -39,7 +48,7 @@ TABLES = {
     "code_dictionary": (
         text_schema("category").add("code", IntegerType()).add("code_description", StringType())
     ),
-    "churn_labels": text_schema(*LABEL_FIELDS),
+    "churn_labels": LABELS,
     "label_revisions": (
         text_schema(*LABEL_FIELDS)
         .add("revision_id", LongType())

@@ -11,6 +11,10 @@ _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def statement(name: str) -> str:
     """The statement `<name>.sql`, made complete over the input tables.
 

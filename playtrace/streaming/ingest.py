@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from playtrace.operators.decode import CONSOLIDATED_COLUMNS, with_clock
+from playtrace.operators.decode import with_clock
 from playtrace.plans.event_tables import CONSOLIDATED_ROWS_PER_FILE
 from playtrace.plans.landing import LandingArea
 from playtrace.sinks.record_set import RecordSet
-from playtrace.sources.schemas import LOG_FIELDS
+from playtrace.sources.schemas import CONSOLIDATED, LOG_FIELDS
 from playtrace.streaming.job import StreamJob
 
 
@@ -48,11 +48,11 @@ class Consolidation(StreamJob):
     """From a stream of events: appends to the consolidated table, exactly once."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        sink = stream.select(*CONSOLIDATED_COLUMNS).writeStream.format("parquet")
+        sink = stream.select(*CONSOLIDATED.names).writeStream.format("parquet")
         return sink.options(path=self._table_path, maxRecordsPerFile=CONSOLIDATED_ROWS_PER_FILE)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self._table_path)
+        return self.spark.read.schema(CONSOLIDATED).parquet(self._table_path)
 
     @property
     def _table_path(self) -> str:

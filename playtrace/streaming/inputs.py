@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtrace.paths import is_finished, mark_finished
 from playtrace.sinks.parquet import store
-from playtrace.sinks.workspace import new_folder
 from playtrace.sources.schemas import LOG
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -14,31 +14,40 @@ _BINARY_FILES = "path string, modificationTime timestamp, length long, content b
 
 def watch_log(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Log rows as their Parquet files appear in a folder."""
-    reader = spark.readStream.schema(LOG).options(**_batch_limit(files_per_batch))
+    reader = spark.readStream.schema(LOG).options(**_options(files_per_batch))
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Files (`file_name`, `path`, `size`) as they appear in a folder; no content is loaded."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    files = reader.options(**_batch_limit(files_per_batch)).load(folder)
+    files = reader.options(**_options(files_per_batch)).load(folder)
     stored_name = "substring_index(path, '/', -1)"
     name = F.expr(f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})")
     return files.select(name.alias("file_name"), "path", F.col("length").alias("size"))
 
 
-def replay_log(spark: SparkSession, path: str, batches: int) -> DataFrame:
+def deliver(rows: DataFrame, folder: str, pieces: int = 1) -> None:
+    """Put rows into a watched folder as at least `pieces` files, unless an earlier run has."""
+    if not is_finished(rows.sparkSession, folder):
+        store(rows, folder, rows_per_file=math.ceil(rows.count() / pieces) if pieces > 1 else None)
+        mark_finished(rows.sparkSession, folder)
+
+
+def replay_log(spark: SparkSession, path: str, batches: int, inbox: str) -> DataFrame:
     """A stored log as a stream of about `batches` micro-batches, to backfill a streaming job.
 
     A file is the smallest unit of a micro-batch. A log in enough files is read where it lies;
-    a smaller one is first rewritten in pieces.
+    a smaller one is first delivered to `inbox` in pieces.
     """
-    log = spark.read.schema(LOG).parquet(path)
-    if len(log.inputFiles()) < max(batches, 2):
-        path = new_folder(spark, "replay")
-        log = store(log, path, rows_per_file=math.ceil(log.count() / batches))
-    return watch_log(spark, path, math.ceil(len(log.inputFiles()) / batches))
+    reader = spark.read.schema(LOG)
+    if len(reader.parquet(path).inputFiles()) < max(batches, 2):
+        deliver(reader.parquet(path), inbox, batches)
+        path = inbox
+    return watch_log(spark, path, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _options(files_per_batch: int | None) -> dict[str, int | str]:
+    # By default Spark silently skips a file whose timestamp is a week older than the newest.
+    options = {"maxFileAge": "36500d"}
+    return options | {"maxFilesPerTrigger": files_per_batch} if files_per_batch else options

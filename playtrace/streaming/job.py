@@ -1,12 +1,12 @@
 """What all streaming jobs share: saved progress, triggers and the choice of state store."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from playtrace.session import defaults
+
 # No row is too late to count, so state is never evicted and must not live on the executors' heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -36,26 +36,14 @@ class StreamJob(ABC):
         """The output as of the latest finished micro-batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a micro-batch `every` interval, such as '10 seconds', or else until input runs out."""
+        """Run a micro-batch `every` interval, such as '10 seconds', or else to the input's end."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", f"{self.out}/progress")
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        # A stream copies the settings when it starts, so the session need not keep them.
+        with defaults(self.spark, _STATE_DEFAULTS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived so far, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open; a stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

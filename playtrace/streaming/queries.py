@@ -1,4 +1,8 @@
-"""The streaming jobs, run to the end over the tables in a data folder."""
+"""The streaming jobs, run to the end over the tables in a data folder.
+
+Each keeps its output and progress below `out`, or below a new folder on the shared storage. Run
+again with the same `out`, it resumes and finds nothing left to do.
+"""
 
 import math
 from collections.abc import Callable
@@ -6,13 +10,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrace.operators.decode import Decoder
-from playtrace.sinks.parquet import store
 from playtrace.sinks.workspace import new_folder
 from playtrace.sources.game_data import GameData
 from playtrace.sources.schemas import LOG_FIELDS
 from playtrace.streaming.counters import AccountProfiles, DailyCounts, LeaveRateWindows
 from playtrace.streaming.ingest import Consolidation, Deduplication, FileLanding
-from playtrace.streaming.inputs import replay_log, watch_files, watch_log
+from playtrace.streaming.inputs import deliver, replay_log, watch_files, watch_log
 from playtrace.streaming.job import StreamJob
 from playtrace.streaming.sessions import InactivityAlerts, PlaySessions
 from playtrace.streaming.tilt_alerts import TiltAlerts
@@ -20,66 +23,74 @@ from playtrace.streaming.tilt_alerts import TiltAlerts
 REPLAY_BATCHES = 3
 
 
-def stream_land_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_log_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Watch the folder of gzip CSV logs and land each file exactly once."""
     data = GameData(spark, data_dir)
+    out = out or new_folder(spark, "stream")
     per_batch = math.ceil(data.table("log_files").count() / REPLAY_BATCHES)
-    files = watch_files(spark, data.as_folder("log_files"), per_batch)
-    landed = FileLanding(spark, new_folder(spark, "stream")).catch_up(files)
-    return landed.select("file_name", *LOG_FIELDS)
+    files = watch_files(spark, data.as_folder("log_files", f"{out}/inbox"), per_batch)
+    return FileLanding(spark, out).catch_up(files).select("file_name", *LOG_FIELDS)
 
 
-def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drop repeated deliveries from the log and, after a restart, from the later delivery."""
-    out = new_folder(spark, "stream")
+    out = out or new_folder(spark, "stream")
     job = Deduplication(spark, out)
     for delivery in ("action_log", "log_redelivery"):
-        store(GameData(spark, data_dir).table(delivery), f"{out}/inbox/{delivery}")
+        deliver(GameData(spark, data_dir).table(delivery), f"{out}/inbox/{delivery}")
         job.start(watch_log(spark, f"{out}/inbox")).awaitTermination()
     return job.result()
 
 
-def stream_consolidate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_consolidate_events(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Decode arriving log rows and append them to the consolidated table."""
-    return _backfill(Consolidation, Decoder.events, spark, data_dir)
+    return _backfill(Consolidation, Decoder.events, GameData(spark, data_dir), out)
 
 
-def stream_tilt_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tilt_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Raise one alert for each leave within ten seconds of a bad event."""
-    return _backfill(TiltAlerts, Decoder.events, spark, data_dir)
+    return _backfill(TiltAlerts, Decoder.events, GameData(spark, data_dir), out)
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the counts per account and day current as events arrive."""
-    return _backfill(DailyCounts, Decoder.events, spark, data_dir)
+    return _backfill(DailyCounts, Decoder.events, GameData(spark, data_dir), out)
 
 
-def stream_leave_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_leave_rate_windows(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Watch game-wide leaves and bad events in one-hour windows that start each quarter hour."""
-    return _backfill(LeaveRateWindows, Decoder.events, spark, data_dir)
+    return _backfill(LeaveRateWindows, Decoder.events, GameData(spark, data_dir), out)
 
 
-def stream_account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_profiles(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Keep a live profile of each account's span, event count and active days."""
-    return _backfill(AccountProfiles, Decoder.named_events, spark, data_dir)
+    return _backfill(AccountProfiles, Decoder.named_events, GameData(spark, data_dir), out)
 
 
-def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_play_sessions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Form play sessions from the live log, joining those that a late event bridges."""
-    return _backfill(PlaySessions, Decoder.named_events, spark, data_dir)
+    return _backfill(PlaySessions, Decoder.named_events, GameData(spark, data_dir), out)
 
 
-def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inactivity_alerts(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Flag accounts that have been silent for over seven days."""
-    return _backfill(InactivityAlerts, Decoder.named_events, spark, data_dir)
+    return _backfill(InactivityAlerts, Decoder.named_events, GameData(spark, data_dir), out)
 
 
 def _backfill(
     job_type: type[StreamJob],
     decode: Callable[[Decoder, DataFrame], DataFrame],
-    spark: SparkSession,
-    data_dir: str,
+    data: GameData,
+    out: str | None,
 ) -> DataFrame:
-    data = GameData(spark, data_dir)
-    log = replay_log(spark, data.path("action_log"), REPLAY_BATCHES)
-    return job_type(spark, new_folder(spark, "stream")).catch_up(decode(data.decoder, log))
+    out = out or new_folder(data.spark, "stream")
+    log = replay_log(data.spark, data.path("action_log"), REPLAY_BATCHES, f"{out}/inbox")
+    return job_type(data.spark, out).catch_up(decode(data.decoder, log))
