@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrace.features.activity import active_days
-from playtrace.functions.clock import monday_of
+from playtrace.features.activity import active_days, active_weeks
 from playtrace.names import ACCOUNT, ACTION
 from playtrace.operators.decode import on_timeline
 from playtrace.operators.trailing import lend_forward
@@ -67,9 +66,9 @@ def estimate_active_accounts(sketches: DataFrame) -> DataFrame:
 
 def cohort_retention(events: DataFrame) -> DataFrame:
     """The share of each weekly starting cohort that is active in each week since."""
-    weeks = on_timeline(events).select(ACCOUNT, monday_of("date").alias("week")).distinct()
     active = materialize(
-        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy(ACCOUNT)))
+        active_weeks(events)
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy(ACCOUNT)))
         .groupBy("cohort_week", "week")
         .agg(F.count("*").alias("active_count"))
     )

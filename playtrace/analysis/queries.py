@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrace.analysis import audience, churn, leaves, sequences, tilt, triggers, views
+from playtrace.analysis import audience, churn, leaves, presence, sequences, tilt, triggers, views
 from playtrace.features.churn_table import churn_features
 from playtrace.features.series import daily_counts, filled_series
 from playtrace.features.tilt import tilt_counts
@@ -99,6 +99,16 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.cohort_retention(GameData(spark, data_dir).named_events())
 
 
+def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's accounts split into new, retained and returning, and those that lapsed."""
+    return presence.weekly_lifecycle(GameData(spark, data_dir).named_events())
+
+
+def concurrent_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most and the mean number of accounts that are signed in at once, hour by hour."""
+    return presence.concurrent_accounts(GameData(spark, data_dir).named_events())
+
+
 def action_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event volume and reach by action and result, with subtotals and a grand total."""
     return audience.action_code_totals(GameData(spark, data_dir).events())

@@ -26,6 +26,15 @@ def with_followed(rows: DataFrame, is_outcome: Column, rule: TiltRule) -> DataFr
     return waits.withColumn("followed", F.isnotnull("wait")).drop("wait")
 
 
+def follow_rate(count_name: str) -> list[Column]:
+    """Aggregates over `with_followed`: all rows, the followed ones, and their ratio."""
+    return [
+        F.count("*").alias(count_name),
+        F.expr("count_if(followed) AS followed_count"),
+        F.expr("count_if(followed) / count(*) AS leave_rate"),
+    ]
+
+
 def leave_rate_by_trigger(events: DataFrame, labels: DataFrame, rule: TiltRule = TILT) -> DataFrame:
     """For each trigger kind, the share of triggers followed by a leave, by churn label."""
     is_outcome = F.col("kind") == OUTCOME
@@ -53,7 +62,7 @@ def leave_rate_by_action(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
         with_followed(occurrences, rule.is_outcome(), rule)
         .where(~rule.is_outcome())
         .groupBy(ACTION, "code")
-        .agg(*_follow_rate("occurrence_count"))
+        .agg(*follow_rate("occurrence_count"))
     )
     overall = rates.agg(F.expr("sum(followed_count) / sum(occurrence_count)")).scalar()
     return rates.withColumn("lift", F.try_divide("leave_rate", overall))
@@ -74,7 +83,7 @@ def leave_rate_by_losing_streak(events: DataFrame, rule: TiltRule = TILT) -> Dat
     # A streak is the losses so far less the losses as of the latest duel that was not lost.
     counted = running(duels, [Total("losses", F.sum, F.expr("bigint(lost)"))])
     settled = running(counted, [Total("settled", F.max, F.expr("if(lost, 0, losses)"))])
-    return settled.groupBy(F.expr("losses - settled AS streak")).agg(*_follow_rate("duel_count"))
+    return settled.groupBy(F.expr("losses - settled AS streak")).agg(*follow_rate("duel_count"))
 
 
 def leave_delay_quantiles(
@@ -108,11 +117,3 @@ def leave_delay_quantiles(
 def _triggers_and_outcomes(events: DataFrame, rule: TiltRule) -> DataFrame:
     roles = {**trigger_roles(rule), OUTCOME: rule.is_outcome()}
     return with_roles(events, roles).select(ACCOUNT, "micros", "kind").distinct()
-
-
-def _follow_rate(count_name: str) -> list[Column]:
-    return [
-        F.count("*").alias(count_name),
-        F.expr("count_if(followed) AS followed_count"),
-        F.expr("count_if(followed) / count(*) AS leave_rate"),
-    ]

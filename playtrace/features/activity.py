@@ -8,7 +8,7 @@ calendar bounds however many events an account has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrace.functions.clock import span_minutes, utc_date
+from playtrace.functions.clock import monday_of, span_minutes, utc_date
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import attributed, on_timeline
 from playtrace.operators.totals import Total, combined, seeds
@@ -76,6 +76,11 @@ def active_days(events: DataFrame) -> DataFrame:
     return on_timeline(events).select(ACCOUNT, "date").distinct()
 
 
+def active_weeks(events: DataFrame) -> DataFrame:
+    """The distinct weeks, named by their Mondays, in which each account has an event."""
+    return on_timeline(events).select(ACCOUNT, monday_of("date").alias("week")).distinct()
+
+
 def day_streaks(events: DataFrame) -> DataFrame:
     """Each account's runs of consecutive active days, and its longest break between two runs."""
     ordered = Window.partitionBy(ACCOUNT).orderBy("date")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtrace.functions.clock import HOUR, MINUTE, utc_date
 from playtrace.names import ACCOUNT, ACTION
 from playtrace.operators.decode import attributed, on_timeline
-from playtrace.operators.timeline import in_slice, overlapping_slices, sum_within
+from playtrace.operators.timeline import SLICE, in_slice, overlapping_slices, sum_within
 
 
 def action_mix(events: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def active_hours(events: DataFrame) -> DataFrame:
     )
     hours = (
         paced.where("lent = 0")
-        .groupBy("time_slice", ACCOUNT)
+        .groupBy(*SLICE)
         .agg(
             F.expr("count(*) AS event_count"),
             F.expr("max(minute_events) AS minute_events"),

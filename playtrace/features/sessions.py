@@ -39,15 +39,23 @@ def play_sessions(
     )
 
 
-def signed_in_time(events: DataFrame) -> DataFrame:
-    """Each account's visits, a visit being a sign-in whose next sign-in or leave is a leave."""
+def visit_entries(events: DataFrame) -> DataFrame:
+    """Each account's distinct sign-ins and `leaves`, with the `length` of the visits they open.
+
+    A visit is a sign-in whose next entry is a leave; at equal times the sign-in comes first.
+    """
     entries = on_timeline(events.where(F.col(ACTION).isin(SIGN_IN, LEAVE))).select(
         ACCOUNT, "micros", (F.col(ACTION) == LEAVE).alias("leaves")
     )
     paired = with_next(entries.distinct(), ["micros", "leaves"], tie_breakers=["leaves"])
-    length = F.expr("if(leaves_1 AND NOT leaves, micros_1 - micros, NULL)")
+    length = "if(leaves_1 AND NOT leaves, micros_1 - micros, NULL) AS length"
+    return paired.selectExpr(ACCOUNT, "micros", "leaves", length)
+
+
+def signed_in_time(events: DataFrame) -> DataFrame:
+    """The number and lengths of each account's visits, and the entries that belong to none."""
     return (
-        paired.withColumn("length", length)
+        visit_entries(events)
         .groupBy(ACCOUNT)
         .agg(
             F.expr("count(length) AS visit_count"),

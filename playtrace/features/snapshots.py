@@ -10,6 +10,8 @@ from playtrace.operators.intervals import join_preceding
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
 from playtrace.sinks.workspace import materialize
 
+SNAPSHOT_FEATURES = ("active_days", "idle_days", "leave_count", "tilt_count")
+
 
 def latest_arrival(log: DataFrame) -> Column:
     """The UTC date on which the log's latest row was received."""

@@ -1,4 +1,9 @@
-"""Strict readers of the log's text values. Malformed text gives null and never stops a job."""
+"""Strict readers of the log's text values. Malformed text gives null and never stops a job.
+
+Spark's casts do the reading, but they forgive too much: tabs, zones, one-digit months. So the text
+is checked first. These checks run on every row of the log, and a look at a few bytes spares the
+usual values the full one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,16 +13,30 @@ TIME_SHAPE = r"^ *+(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})? *+\z"
 
 def to_integer(column: str, integer_type: str = "bigint") -> Column:
     """Digits with an optional sign as a number: ' 07' is 7, while '2.0' and overflows are null."""
-    # The cast alone would also forgive surrounding tabs and control characters.
-    return F.expr(
-        f"CASE WHEN trim(LEADING '0123456789+- ' FROM {column}) = '' "
-        f"THEN try_cast({column} AS {integer_type}) END"
-    )
+    usual = f"{_digit_at(column, 1)} AND {_digit_at(column, -1)} AND NOT contains({column}, '.')"
+    well_formed = f"{usual} OR trim(LEADING '0123456789+- ' FROM {column}) = ''"
+    return F.expr(f"CASE WHEN {well_formed} THEN try_cast({column} AS {integer_type}) END")
 
 
 def to_micros(column: str) -> Column:
     """A real UTC `yyyy-MM-dd HH:mm:ss[.ffffff]` as epoch microseconds, anything else as null."""
+    # With the separators in these places, the cast accepts nothing but the right digit counts.
+    to_the_millisecond = [
+        f"octet_length({column}) = 23",
+        f"{_byte_at(column, 1)} BETWEEN binary('1') AND binary('9')",
+        *(f"{_byte_at(column, at)} = binary('{mark}')" for at, mark in zip((5, 11, 20), "- .")),
+        *(_digit_at(column, at) for at in (21, 22, 23)),
+    ]
+    well_formed = F.expr(" AND ".join(to_the_millisecond)) | F.rlike(column, F.lit(TIME_SHAPE))
     # Catalyst folds the condition, so UTC sessions do not pay for parsing a zone on every row.
     in_utc = f"if(current_timezone() IN ('UTC', 'Etc/UTC'), {column}, trim({column}) || 'Z')"
-    parsed = F.expr(f"unix_micros(try_cast({in_utc} AS timestamp_ltz))")
-    return F.when(F.rlike(column, F.lit(TIME_SHAPE)), parsed)
+    return F.when(well_formed, F.expr(f"unix_micros(try_cast({in_utc} AS timestamp_ltz))"))
+
+
+def _byte_at(column: str, position: int) -> str:
+    return f"substr(binary({column}), {position}, 1)"
+
+
+def _digit_at(column: str, position: int) -> str:
+    byte = _byte_at(column, position)
+    return f"{byte} >= binary('0') AND {byte} <= binary('9')"

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -62,7 +63,7 @@ def tilt_lift(table: DataFrame) -> Evaluated:
 
 
 def train(table: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> PipelineModel:
-    """One model from all labelled accounts. It reads the raw feature columns, so it can be saved."""
+    """One model from all labelled accounts. It does its own scaling, so it can be saved whole."""
     examples = _examples(table)
     if examples.isEmpty():
         raise ValueError("there is no labelled account to train on")
@@ -76,6 +77,34 @@ def rank_by_risk(table: DataFrame, model: PipelineModel) -> DataFrame:
     return with_global_rank(scores, "risk_rank", F.desc("churn_probability"), ACCOUNT)
 
 
+def campaign_gains(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """What a campaign reaches if it goes down the held-out predictions from the highest risk.
+
+    Accounts fall into equal bands. `captured_share` is the share of all churners in a band and
+    the riskier ones, and `lift` how many times as many that is as a random choice would reach.
+    """
+    ranked = with_global_rank(predictions, "risk_rank", F.desc("churn_probability"), ACCOUNT)
+    accounts, churners = ranked.agg(F.count("*"), F.expr("count_if(churn = 1)")).first()
+    per_band = ranked.groupBy(F.expr(f"int((risk_rank - 1) * {bands} div {accounts}) + 1 AS own"))
+    counted = per_band.agg(
+        F.expr("count(*) AS accounts"),
+        F.expr("sum(churn) AS churners"),
+        F.expr("avg(churn_probability) AS probability"),
+    )
+    return (
+        counted.selectExpr("*", f"explode(sequence(own, {bands})) AS band")
+        .groupBy("band")
+        .agg(
+            F.expr("max(accounts) FILTER (WHERE own = band) AS account_count"),
+            F.expr("max(churners) FILTER (WHERE own = band) AS churner_count"),
+            F.expr("max(probability) FILTER (WHERE own = band) AS mean_probability"),
+            F.expr(f"try_divide(sum(churners), {churners}) AS captured_share"),
+            F.expr(f"try_divide(sum(churners), {churners}) * {accounts} / sum(accounts) AS lift"),
+        )
+        .where("account_count IS NOT NULL")
+    )
+
+
 def explain(
     table: DataFrame, model: PipelineModel, features: Sequence[str] = CHURN_FEATURES
 ) -> DataFrame:
@@ -126,15 +155,17 @@ def odds_ratios(table: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> D
         F.expr("count_if(churn = 1) AS churner_count"),
         *(F.expr(f"stddev_samp(log1p(double(`{name}`))) AS `{name}`") for name in features),
     )
-    rows = []
+    ratios = {}
     if 0 < found["churner_count"] < found["account_count"]:
-        model = logistic("churn", tolerance=1e-10).fit(with_vector(complete, features))
-        rows = [
-            (name, found["account_count"], math.exp(weight * found[name]))
-            for name, weight in zip(features, model.coefficients, strict=True)
-        ]
-    schema = "feature string, account_count bigint, odds_ratio double"
-    return table.sparkSession.createDataFrame(rows, schema)
+        model = logistic("churn", tolerance=1e-9).fit(with_vector(complete, features))
+        weights = zip(features, model.coefficients, strict=True)
+        ratios = {name: math.exp(weight * found[name]) for name, weight in weights}
+    report = {
+        "feature": pa.array(ratios.keys(), pa.string()),
+        "account_count": pa.array([found["account_count"]] * len(ratios), pa.int64()),
+        "odds_ratio": pa.array(ratios.values(), pa.float64()),
+    }
+    return table.sparkSession.createDataFrame(pa.table(report))
 
 
 def _examples(table: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Quality of predictions on held-out accounts."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -28,12 +29,14 @@ class Evaluated(NamedTuple):
         return self.predictions
 
 
-def classifier_quality(scored: DataFrame, label: str, *probabilities: str) -> DataFrame:
+def classifier_quality(
+    scored: DataFrame, label: str, *probabilities: str, per: Sequence[str] = ()
+) -> DataFrame:
     """For each probability column: area under the ROC curve, Brier score and calibration."""
     classes = (
-        scored.select(F.col(label).cast("int").alias("label"), *probabilities)
-        .unpivot("label", list(probabilities), "model", "p")
-        .groupBy("model", F.expr(f"floor(p * {PROBABILITY_CLASSES}) AS class"))
+        scored.select(*per, F.col(label).cast("int").alias("label"), *probabilities)
+        .unpivot([*per, "label"], list(probabilities), "model", "p")
+        .groupBy("model", *per, F.expr(f"floor(p * {PROBABILITY_CLASSES}) AS class"))
         .agg(
             F.expr("sum(label) AS yes"),
             F.expr("sum(1 - label) AS no"),
@@ -41,10 +44,10 @@ def classifier_quality(scored: DataFrame, label: str, *probabilities: str) -> Da
             F.expr("sum(pow(p - label, 2)) AS error"),
         )
     )
-    no_so_far = F.sum("no").over(Window.partitionBy("model").orderBy("class"))
+    no_so_far = F.sum("no").over(Window.partitionBy("model", *per).orderBy("class"))
     return (
         classes.withColumn("no_so_far", no_so_far)
-        .groupBy("model")
+        .groupBy("model", *per)
         .agg(
             F.expr("sum(yes + no) AS row_count"),
             F.expr("try_divide(sum(yes * (no_so_far - no / 2)), 1D * sum(yes) * sum(no)) AS auc"),

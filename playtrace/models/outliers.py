@@ -56,7 +56,8 @@ def unusual_accounts(events: DataFrame) -> DataFrame:
         median, high = percentiles.get(name, (0, 0))
         spread = max((high - median) / _NORMAL_P90, _MIN_SPREAD)
         excess[name] = F.greatest((F.log1p(name) - median) / spread, F.lit(0))
-    strongest = F.greatest(*(F.struct(z.alias("z"), F.lit(n).alias("name")) for n, z in excess.items()))
+    named = (F.struct(z.alias("z"), F.lit(name).alias("name")) for name, z in excess.items())
+    strongest = F.greatest(*named)
     return signals.select(
         ACCOUNT,
         F.sqrt(sum(z * z for z in excess.values())).alias("unusual_score"),

@@ -6,10 +6,12 @@ Reports and saved models go below `out`, or below a new folder on the shared sto
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrace.features.activity import active_days
 from playtrace.features.churn_table import churn_features
 from playtrace.features.habits import action_mix
 from playtrace.features.series import daily_counts, filled_series
-from playtrace.models import churn, outliers, quick_leave, segments, series, survival
+from playtrace.features.snapshots import latest_arrival, weekly_snapshots
+from playtrace.models import backtest, churn, outliers, quick_leave, segments, series, survival
 from playtrace.operators.decode import on_timeline
 from playtrace.sinks.parquet import store
 from playtrace.sinks.workspace import new_folder
@@ -36,6 +38,19 @@ def score_all_accounts(spark: SparkSession, data_dir: str, out: str | None = Non
     return store(churn.rank_by_risk(table, PipelineModel.load(f"{out}/model")), f"{out}/scores")
 
 
+def retention_campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many churners a campaign reaches with each further tenth of the riskiest accounts."""
+    return churn.campaign_gains(churn.cross_validate(_feature_table(spark, data_dir)).predictions)
+
+
+def churn_backtest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each Monday's forecast of who will not play for two weeks, from what was known by then."""
+    data = GameData(spark, data_dir)
+    snapshots = weekly_snapshots(data.events(), latest_arrival(data.log()))
+    evaluated = backtest.walk_forward(snapshots, active_days(data.named_events()))
+    return evaluated.reported(out or new_folder(spark, "model"))
+
+
 def churn_risk_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's churn score split into the contributions of its features."""
     table = _feature_table(spark, data_dir)

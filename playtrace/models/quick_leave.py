@@ -56,7 +56,9 @@ def trigger_history(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
     )
 
 
-def predict_quick_leaves(events: DataFrame, rule: TiltRule = TILT, test_days: int = 14) -> Evaluated:
+def predict_quick_leaves(
+    events: DataFrame, rule: TiltRule = TILT, test_days: int = 14
+) -> Evaluated:
     """`leave_probability` for the triggers of the log's last days, learnt from the days before."""
     history = trigger_history(events, rule)
     features = [column for column in history.columns if column not in _IDENTITY]

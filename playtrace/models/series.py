@@ -25,8 +25,10 @@ def weekly_course(series: DataFrame, days: int = SERIES_DAYS) -> DataFrame:
     return series.groupBy(ACCOUNT).agg(*sums)
 
 
-def cross_validate_series(series: DataFrame, labels: DataFrame, days: int = SERIES_DAYS) -> Evaluated:
-    """Each labelled account's `churn_probability` from its series, by a model of the other folds."""
+def cross_validate_series(
+    series: DataFrame, labels: DataFrame, days: int = SERIES_DAYS
+) -> Evaluated:
+    """Each labelled account's `churn_probability` by a model of the other folds' series."""
     course = weekly_course(series, days)
     table = course.join(churn_by_account(labels), ACCOUNT)
     return cross_validate(table, course.drop(ACCOUNT).columns, SERIES_RIDGE)

@@ -26,10 +26,19 @@ from playtrace.operators.totals import Total, combined, seeds
 
 SLICE_WIDTH = HOUR
 
+# The columns that name a slice. Spark sorts fastest by the first key alone, and the hash of the
+# two others settles nearly every comparison.
+SLICE = ("slice_hash", "time_slice", ACCOUNT)
+_SLICING = ("slice_hash", "time_slice")
+
 
 def in_slice(*order: str | Column) -> WindowSpec:
     """The window over one account's rows in one slice."""
-    return Window.partitionBy("time_slice", ACCOUNT).orderBy(*order)
+    return Window.partitionBy(*SLICE).orderBy(*order)
+
+
+def _hashed(sliced: DataFrame) -> DataFrame:
+    return sliced.withColumn("slice_hash", F.xxhash64("time_slice", ACCOUNT))
 
 
 def overlapping_slices(
@@ -39,7 +48,7 @@ def overlapping_slices(
     width: int = SLICE_WIDTH,
     clock: str = "micros",
 ) -> DataFrame:
-    """Add `time_slice`, and repeat `lend` rows within `reach` of a slice's end in the next one.
+    """Add the `SLICE`, and repeat `lend` rows within `reach` of a slice's end in the next one.
 
     Repeats have `lent` = 1 and are to be dropped once the window has been applied.
     """
@@ -47,7 +56,7 @@ def overlapping_slices(
     own = period(clock, width)
     crosses = lend & F.expr(f"pmod({clock}, {width}) >= {width - reach}")
     slices = F.when(crosses, F.array(own, own + 1)).otherwise(F.array(own))
-    return rows.select("*", F.posexplode(slices).alias("lent", "time_slice"))
+    return _hashed(rows.select("*", F.posexplode(slices).alias("lent", "time_slice")))
 
 
 def sum_within(value: str | Column, reach: int) -> Column:
@@ -89,7 +98,7 @@ def _distances(
         .withColumns(gaps)
         .where("lent = 0")
         .withColumns(in_reach)
-        .drop("now", "lent", "time_slice")
+        .drop("now", "lent", *_SLICING)
     )
 
 
@@ -124,10 +133,10 @@ def running(
     )
     so_far = in_slice("now").rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
     return (
-        sliced.unionByName(opening_rows, allowMissingColumns=True)
+        _hashed(sliced.unionByName(opening_rows, allowMissingColumns=True))
         .withColumns(over(so_far))
         .where("now IS NOT NULL")
-        .drop("now", "time_slice")
+        .drop("now", *_SLICING)
     )
 
 
@@ -151,7 +160,7 @@ def with_next(
         }
 
     ordered = in_slice("micros", *tie_breakers)
-    placed = rows.withColumn("time_slice", period("micros", width)).withColumns(
+    placed = _hashed(rows.withColumn("time_slice", period("micros", width))).withColumns(
         {
             "near_start": F.lag("micros", depth).over(ordered).isNull(),
             "near_end": F.lead("micros", depth).over(ordered).isNull(),
@@ -163,5 +172,5 @@ def with_next(
     return (
         placed.where("NOT near_end")
         .unionByName(edges.where("near_end"))
-        .drop("time_slice", "near_start", "near_end")
+        .drop("near_start", "near_end", *_SLICING)
     )

@@ -1,11 +1,12 @@
 """The four named feature tables: building them, and keeping them current after a delivery."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace.concurrency import run_together
+from playtrace.concurrency import run_together, side_by_side
 from playtrace.features.activity import frequency, ranked_dates
 from playtrace.features.series import daily_counts, filled_series
 from playtrace.features.tilt import labelled_tilt
@@ -47,7 +48,7 @@ class FeatureTables:
 
     def build(self, events: DataFrame, labels: DataFrame | None = None) -> None:
         """Replace the tables by those of the events. Only `tilt_agg` needs labels."""
-        self._replace(self._compute(events, labels))
+        self._write(events, labels)
 
     def refresh(
         self,
@@ -65,13 +66,7 @@ class FeatureTables:
         lost = with_keys(log, gained, ["seq"])
         touched = materialize(lost.select(ACCOUNT).union(gained.select(ACCOUNT)).distinct())
         kept = without_keys(with_keys(log, touched, [ACCOUNT]), gained, ["seq"])
-        fresh = self._compute(decode(kept.unionByName(gained)), labels)
-        self._replace(
-            {
-                name: without_keys(table.read(), touched, [ACCOUNT]).unionByName(fresh[name])
-                for name, table in self._stored.items()
-            }
-        )
+        self._write(decode(kept.unionByName(gained)), labels, only=touched)
 
     def publish(self) -> None:
         """Name the stored tables in this session's catalog."""
@@ -110,26 +105,44 @@ class FeatureTables:
             "coalesce(active_days, 0) AS series_active_days",
         )
 
-    def _compute(self, events: DataFrame, labels: DataFrame | None) -> dict[str, DataFrame]:
-        """The tables' rows. Those that go by active day share one pass over the events."""
+    def _write(
+        self, events: DataFrame, labels: DataFrame | None, only: DataFrame | None = None
+    ) -> None:
+        """Store the events' features, in place of all rows or `only` those of some accounts."""
         if TILT_AGG in self._stored and labels is None:
             raise ValueError(f"{TILT_AGG} needs labels")
-        with_counts = TIME_SERIES in self._stored
-        days = daily_counts(events) if with_counts else events.select(ACCOUNT, "date")
-        if len(self._stored.keys() - {TILT_AGG}) > 1:
-            days = materialize(days if with_counts else days.distinct())
-        recipes = {
-            RANKED_DATES: lambda: ranked_dates(days),
-            TILT_AGG: lambda: labelled_tilt(events, labels, self.rule),
-            FREQUENCY: lambda: frequency(days),
-            TIME_SERIES: lambda: filled_series(days, self.series_days),
-        }
-        return {name: recipes[name]() for name in self._stored}
 
-    def _replace(self, rows: dict[str, DataFrame]) -> None:
-        run_together(self.spark, lambda name: self._stored[name].overwrite(rows[name]), rows)
+        def replace(name: str, rows: DataFrame) -> None:
+            table = self._stored[name]
+            if only is not None:
+                rows = without_keys(table.read(), only, [ACCOUNT]).unionByName(rows)
+            table.overwrite(rows)
+
+        def write_tilt() -> None:
+            if TILT_AGG in self._stored:
+                replace(TILT_AGG, labelled_tilt(events, labels, self.rule))
+
+        def write_by_day() -> None:
+            recipes = {
+                RANKED_DATES: ranked_dates,
+                FREQUENCY: frequency,
+                TIME_SERIES: partial(filled_series, days=self.series_days),
+            }
+            names = [name for name in recipes if name in self._stored]
+            days = self._active_days(events, names)
+            run_together(self.spark, lambda name: replace(name, recipes[name](days)), names)
+
+        side_by_side(self.spark, write_tilt, write_by_day)
         self.publish()
 
+    @staticmethod
+    def _active_days(events: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The input of the tables that go by day; several of them share one pass over the log."""
+        if len(names) <= 1:
+            return daily_counts(events) if TIME_SERIES in names else events
+        dates = events.select(ACCOUNT, "date")
+        return materialize(daily_counts(events) if TIME_SERIES in names else dates.distinct())
+
 
 def build_all(log: DataFrame, decoder: Decoder, labels: DataFrame, tables: FeatureTables) -> None:
     """Consolidate the log beside the tables, build them on it, and export the base table."""

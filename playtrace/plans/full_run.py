@@ -42,7 +42,7 @@ class FullRun:
             "unpacked": self._unpack,
             "landed": lambda folder: land_logs(self._stored("unpacked/members"), folder),
             "labels": lambda folder: load_labels(self._stored("unpacked/members"), folder),
-            "consolidated": lambda folder: consolidate(self._stored("landed/rows"), decoder, folder),
+            "consolidated": self._consolidate,
             "features": self._build_features,
         }
 
@@ -69,6 +69,9 @@ class FullRun:
     def _unpack(self, folder: str) -> None:
         unpack_archives(sort_archives(list_files(self.spark, self.archive_folder)), folder)
 
+    def _consolidate(self, folder: str) -> None:
+        consolidate(self._stored("landed/rows"), self.decoder, folder)
+
     def _build_features(self, _: str) -> None:
         self.tables.build(with_clock(self._stored("consolidated")), self._stored("labels/rows"))
         self.tables.export_tilt_csv()

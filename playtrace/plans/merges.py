@@ -44,8 +44,7 @@ def unrevised(labels: DataFrame) -> DataFrame:
 def merge_revisions(labels: StoredTable, revisions: DataFrame) -> None:
     """Give each revised account the label of its latest revision, or none if that withdraws it."""
     newest = F.max(F.struct("revised_at", "revision_id", "withdrawn", "churn_yn", "survival_time"))
-    deciding = (
-        attributed(revisions).groupBy(ACCOUNT).agg(newest.alias("latest")).select(ACCOUNT, "latest.*")
-    )
+    per_account = attributed(revisions).groupBy(ACCOUNT).agg(newest.alias("latest"))
+    deciding = per_account.select(ACCOUNT, "latest.*")
     standing = deciding.where("NOT withdrawn").drop("revised_at", "withdrawn")
     labels.upsert(standing, clear=deciding.where("withdrawn"))

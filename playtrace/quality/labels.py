@@ -1,6 +1,6 @@
 """Labels checked against the log before the two are joined."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
@@ -30,3 +30,30 @@ def label_coverage(events: DataFrame, labels: DataFrame) -> DataFrame:
                 WHEN least_label.churn_yn IN ('0', '1') THEN 'ok'
                 ELSE 'invalid' END AS status""",
     )
+
+
+def id_variants(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ids that differ from another only in case or surrounding spaces.
+
+    All jobs compare ids exactly, so such variants split one player's events or miss their label.
+    `main_account_id` is the variant with the most log rows, ties going to the smaller id.
+    """
+    uses = log.selectExpr(ACCOUNT, "true AS in_log").union(labels.selectExpr(ACCOUNT, "false"))
+    ids = (
+        attributed(uses)
+        .groupBy(ACCOUNT)
+        .agg(F.expr("count_if(in_log) AS log_rows"), F.expr("count_if(NOT in_log) AS label_rows"))
+        .withColumn("plain_id", F.lower(F.trim(ACCOUNT)))
+    )
+    alike = (
+        Window.partitionBy("plain_id")
+        .orderBy(F.desc("log_rows"), ACCOUNT)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    return ids.select(
+        ACCOUNT,
+        F.first(ACCOUNT).over(alike).alias("main_account_id"),
+        F.count("*").over(alike).alias("variant_count"),
+        "log_rows",
+        "label_rows",
+    ).where("variant_count > 1")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrace.features.queries import weekly_feature_snapshots
 from playtrace.names import ACCOUNT
-from playtrace.quality import decoding, files, labels, repeats, volume
+from playtrace.quality import decoding, drift, files, labels, repeats, volume
 from playtrace.sinks.workspace import new_folder
 from playtrace.sources.folders import list_files
 from playtrace.sources.game_data import GameData
@@ -53,6 +54,17 @@ def label_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_coverage(data.named_events(), data.labels())
 
 
+def account_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that differ only in case or padding, and so split one player into several accounts."""
+    data = GameData(spark, data_dir)
+    return labels.id_variants(data.log(), data.labels())
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each weekly feature's distribution has moved since the week before."""
+    return drift.feature_drift(weekly_feature_snapshots(spark, data_dir))
+
+
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damage, emptiness, header drift and ragged lines in the delivered log files."""
     folder = GameData(spark, data_dir).as_folder("log_files")

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.sinks.workspace import new_folder
+from playtrace.sinks.workspace import scratch_folder
 from playtrace.sources.folders import concatenate
 from playtrace.sources.schemas import text_schema
 
@@ -31,13 +31,12 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     schema = text_schema(*rows.columns)
     text = rows.select(*(rows[column].cast("string") for column in rows.columns))
 
-    parts = new_folder(spark, "csv-parts")
-    text.write.options(**_DIALECT).csv(parts)
-
     header = io.StringIO()
     csv.writer(header, lineterminator="\n").writerow(rows.columns)
-    part_files = sorted(map(unquote, spark.read.text(parts).inputFiles()))
-    concatenate(spark, header.getvalue().encode(), part_files, path)
+    with scratch_folder(spark, "csv-parts") as parts:
+        text.write.options(**_DIALECT).csv(parts)
+        part_files = sorted(map(unquote, spark.read.text(parts).inputFiles()))
+        concatenate(spark, header.getvalue().encode(), part_files, path)
 
     # Without line breaks inside values the file can be read back in parallel splits.
     multi_line = not text.where(F.concat_ws("", *text.columns).rlike(r"[\r\n]")).isEmpty()

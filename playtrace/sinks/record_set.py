@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace.operators.keys import without_keys
-from playtrace.paths import finished_children, mark_finished
+from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.sinks.parquet import store
 
 
@@ -24,19 +24,19 @@ class RecordSet:
         self._schema = None
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append the rows that are new and return them. A replayed batch is not written again."""
+        """Append the rows that are new and return them. `rows` are read twice."""
+        fresh = rows.distinct()
+        if earlier := finished_children(self.spark, self.folder):
+            known = self._read(earlier).where(on_dates_of(rows))
+            fresh = without_keys(fresh, known, rows.columns)
+        return self.append(fresh, batch_id)
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the rows without a lookup and return them. A replayed batch is not stored again."""
         name = f"{batch_id:010d}"
-        finished = finished_children(self.spark, self.folder)
-        if name in finished:
-            # A stateful stream saves its state only if the batch is computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            fresh = rows.distinct()
-            if finished:
-                known = self._read(finished).where(on_dates_of(rows))
-                fresh = without_keys(fresh, known, rows.columns)
-            stored = store(fresh.sortWithinPartitions("date"), f"{self.folder}/{name}")
-            self._schema = stored.schema
+        self._schema = rows.schema
+        if not is_finished(self.spark, f"{self.folder}/{name}"):
+            store(rows.sortWithinPartitions("date"), f"{self.folder}/{name}")
             mark_finished(self.spark, f"{self.folder}/{name}")
         return self._read([name])
 

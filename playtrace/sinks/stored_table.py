@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtrace.operators.keys import with_keys, without_keys
-from playtrace.paths import finished_children, mark_finished
+from playtrace.paths import finished_children, mark_finished, remove_own
 from playtrace.sinks.parquet import store
 
 MAX_PENDING_CHANGES = 8
@@ -27,9 +27,11 @@ class StoredTable:
     """Numbered folders under one location: a full snapshot, then the changes made since.
 
     A change holds only new rows and the keys that they replace, so merging a small delivery into
-    a huge table writes little. A folder counts once it is marked finished and is never touched
-    again: a stop at any moment leaves the old table or the new one, and open readers keep
-    working. There must be one writer at a time.
+    a huge table writes little. A folder counts once it is marked finished and is never changed:
+    a stop at any moment leaves the old table or the new one. There must be one writer at a time.
+
+    A writer that runs for long removes its own folders once two snapshots supersede them. Readers
+    of the previous snapshot keep working, and folders of earlier runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]) -> None:
@@ -60,7 +62,11 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, label: str = "all") -> None:
         """Make `rows` the whole table."""
+        superseded = [version for version in self._written if version.kind == "snapshot"]
         self._commit(rows, "snapshot", label)
+        for version in [v for v in self._written if superseded and v < superseded[-1]]:
+            remove_own(self.spark, self._path(version))
+            del self._written[version]
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None, label: str = "keys") -> None:
         """Replace all stored rows of the keys in `rows`; keys that are only in `clear` vanish."""

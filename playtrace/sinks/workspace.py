@@ -3,10 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from playtrace.paths import remove_own
 from playtrace.sinks.parquet import store
 
 
@@ -42,10 +45,21 @@ def materialize_measured(rows: DataFrame, *metrics: Column) -> tuple[DataFrame,
     return stored, stored.agg(*metrics).first()
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """`materialize`, with the number of rows."""
-    stored = materialize(rows)
-    return stored, stored.count()
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A `new_folder` that is removed at the end of the block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        remove_own(spark, folder)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, for steps that a stream repeats without end."""
+    with scratch_folder(rows.sparkSession, "step") as folder:
+        yield store(rows, folder)
 
 
 @cache

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT, ACTION, BAD_RESULT, GOOD_RESULT, SOLO_DUEL
 from playtrace.operators.decode import attributed
-from playtrace.sinks.workspace import materialize, materialize_measured
+from playtrace.sinks.workspace import materialize
 
 MAX_STEPS = 500
 
-# All accounts move at once, so a full step would make two frequent opponents overshoot in turn.
-_STEP_SIZE = 0.8
+# Two frequent opponents who move at once would overshoot in turn for ever. Keeping part of the
+# previous step damps that, and speeds up groups that have to move together.
+_MOMENTUM = 0.3
+_MAX_STEP = 1
 
 
 def duel_reports(events: DataFrame) -> DataFrame:
@@ -36,41 +38,43 @@ def duels(events: DataFrame) -> DataFrame:
     )
 
 
-def strengths(fought: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def strengths(fought: DataFrame, tolerance: float = 0.008) -> DataFrame:
     """Each duellist's `wins`, `losses` and Bradley-Terry `strength`.
 
-    One added win and loss against strength 1 keep unbeaten accounts finite. The update is
-    Newman's (2023): a strength is scaled by how surprising its wins are against how surprising
-    its losses are. It stops when every account's expected wins are within `tolerance` of its real
-    ones.
+    One added win and loss against strength 1 keep unbeaten accounts finite. All accounts take a
+    Newton step on their own log-strength at once, until the expected wins of each are within the
+    share `tolerance` of its real ones.
     """
     results = materialize(fought.groupBy("winner", "loser").count())
-    rated = results.selectExpr("*", "1D AS winner_strength", "1D AS loser_strength")
-    misfit = F.expr("coalesce(max(abs(win_surprise - loss_surprise) / (wins + 1)), 0) AS misfit")
+    unrated = "named_struct('strength', 1D, 'last_step', 0D)"
+    rated = results.selectExpr("*", f"{unrated} AS winner_state", f"{unrated} AS loser_state")
+    newton = f"least(greatest(unexpected_wins / variance, -{_MAX_STEP}), {_MAX_STEP})"
     for _ in range(MAX_STEPS):
-        accounts, found = materialize_measured(_surprises(rated), misfit)
-        if found["misfit"] <= tolerance:
+        accounts = materialize(_expectations(rated))
+        if accounts.where(f"abs(unexpected_wins) > {tolerance} * (wins + 1)").isEmpty():
             return accounts.select(ACCOUNT, "wins", "losses", "strength")
-        moved = accounts.selectExpr(
-            ACCOUNT, f"strength * pow(win_surprise / loss_surprise, {_STEP_SIZE})"
+        moved = accounts.selectExpr("*", f"{newton} + {_MOMENTUM} * last_step AS step").selectExpr(
+            ACCOUNT, "struct(strength * exp(step) AS strength, step AS last_step)"
         )
-        rated = results.join(moved.toDF("winner", "winner_strength"), "winner").join(
-            moved.toDF("loser", "loser_strength"), "loser"
+        rated = results.join(moved.toDF("winner", "winner_state"), "winner").join(
+            moved.toDF("loser", "loser_state"), "loser"
         )
     raise RuntimeError(f"duel ratings did not converge in {MAX_STEPS} steps")
 
 
-def _surprises(rated: DataFrame) -> DataFrame:
-    """Per account, the summed chances that its wins, and its losses, went the other way."""
+def _expectations(rated: DataFrame) -> DataFrame:
+    """Per account: how far its wins exceed those that the strengths predict, and their variance."""
     sides = rated.selectExpr(
         "count",
-        "count * loser_strength / (winner_strength + loser_strength) AS surprise",
-        "stack(2, winner, winner_strength, true, loser, loser_strength, false)"
-        f" AS ({ACCOUNT}, strength, won)",
-    )
-    return sides.groupBy(ACCOUNT, "strength").agg(
+        "loser_state.strength / (winner_state.strength + loser_state.strength) AS upset",
+        "stack(2, winner, winner_state, true, loser, loser_state, false)"
+        f" AS ({ACCOUNT}, state, won)",
+    ).select(ACCOUNT, "state.*", "won", "count", "upset")
+    # The chance of winning one of the two added duels.
+    added = "(strength / (strength + 1))"
+    return sides.groupBy(ACCOUNT, "strength", "last_step").agg(
         F.expr("sum(if(won, count, 0)) AS wins"),
         F.expr("sum(if(won, 0, count)) AS losses"),
-        F.expr("sum(if(won, surprise, 0)) + 1 / (strength + 1) AS win_surprise"),
-        F.expr("sum(if(won, 0, surprise)) + strength / (strength + 1) AS loss_surprise"),
+        F.expr(f"sum(if(won, count, -count) * upset) + 1 - 2 * {added} AS unexpected_wins"),
+        F.expr(f"sum(count * upset * (1 - upset)) + 2 * {added} * (1 - {added}) AS variance"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
 from playtrace.operators.keys import with_keys, without_keys
-from playtrace.sinks.workspace import materialize, materialize_counted
+from playtrace.sinks.workspace import materialize
 from playtrace.social.links import PlayGraph
 
 
@@ -21,10 +21,10 @@ def connected_groups(graph: PlayGraph) -> DataFrame:
             ACCOUNT, f"coalesce(leader, {ACCOUNT}) AS root"
         )
     )
-    groups = materialize(
-        placed.groupBy("root").agg(F.min(ACCOUNT).alias("group_id"), F.count("*").alias("group_size"))
+    groups = placed.groupBy("root").agg(
+        F.min(ACCOUNT).alias("group_id"), F.count("*").alias("group_size")
     )
-    return placed.join(groups, "root").drop("root")
+    return placed.join(materialize(groups), "root").drop("root")
 
 
 def _component_roots(edges: DataFrame) -> DataFrame:
@@ -35,8 +35,7 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     expectation at each step, so even a long chain takes a logarithmic number of steps.
     """
     merges = []
-    remaining = True
-    while remaining:
+    while not merges or not edges.isEmpty():
         views = edges.selectExpr(
             "stack(4, one, one, one, other, other, one, other, other) AS (node, leader)"
         )
@@ -52,7 +51,7 @@ def _component_roots(edges: DataFrame) -> DataFrame:
                 "greatest(one_leader, other_leader) AS other",
             )
         )
-        edges, remaining = materialize_counted(merged.distinct())
+        edges = materialize(merged.distinct())
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -69,9 +68,9 @@ def nearest_sources(graph: PlayGraph, sources: DataFrame) -> DataFrame:
     """
     members = graph.memberships.select("link_id", ACCOUNT)
     start = with_keys(graph.accounts, sources, [ACCOUNT])
-    wave, size = materialize_counted(start.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS nearest"))
+    wave = materialize(start.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS nearest"))
     waves = [wave]
-    while size:
+    while not wave.isEmpty():
         nearest = F.min("nearest").alias("nearest")
         links = members.join(wave, ACCOUNT).groupBy(F.col("link_id").alias("via")).agg(nearest)
         reached = (
@@ -81,6 +80,6 @@ def nearest_sources(graph: PlayGraph, sources: DataFrame) -> DataFrame:
         )
         # A wave's neighbours lie in the wave before it, in itself, or in the next.
         visited = reduce(DataFrame.union, waves[-2:])
-        wave, size = materialize_counted(without_keys(reached, visited, [ACCOUNT]))
+        wave = materialize(without_keys(reached, visited, [ACCOUNT]))
         waves.append(wave)
     return graph.accounts.join(reduce(DataFrame.union, waves), ACCOUNT, "left")

@@ -1,12 +1,12 @@
 """PageRank over the play graph: whose leaving would be felt most."""
 
-from collections.abc import Iterator
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
-from playtrace.sinks.workspace import materialize_counted, materialize_measured
+from playtrace.sinks.workspace import materialize
 from playtrace.social.links import PlayGraph
 from playtrace.social.neighbours import Neighbours
 
@@ -17,38 +17,45 @@ STEPS_PER_CHECK = 4
 def page_rank(graph: PlayGraph, damping: float = 0.85, tolerance: float = 0.004) -> DataFrame:
     """`neighbour_count` and `influence` of every account with a neighbour; influence sums to 1.
 
-    Ranks are scaled to a mean of 1. If no equation is then off by more than `tolerance` times
-    (1 - damping), no rank is off by more than `tolerance` of its true value, which is the
-    stopping rule. The graph is undirected, so Chebyshev acceleration applies and needs about a
+    Each value is within the share `tolerance` of the exact one. The graph is undirected, so every
+    step can overshoot by a fixed factor (second-order Richardson iteration), which needs about a
     third of the steps of plain power iteration.
     """
     neighbours = Neighbours(graph)
-    degrees = neighbours.with_sum(neighbours.accounts, "1L", "degree")
-    state, accounts = materialize_counted(degrees.selectExpr("*", "1D AS rank", "1D AS previous"))
-
-    weights = _chebyshev_weights(damping)
+    degrees = neighbours.with_sums(neighbours.accounts, degree="1L")
+    state = materialize(degrees.selectExpr("*", "1D AS rank", "1D AS previous"))
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+
+    def advance(state: DataFrame) -> DataFrame:
+        return neighbours.with_sums(state.drop("implied"), inflow="rank / degree").selectExpr(
+            ACCOUNT,
+            "degree",
+            f"{1 - damping}D + {damping}D * inflow AS implied",
+            f"previous + {overshoot}D * (implied - previous) AS rank",
+            "rank AS previous",
+        )
+
+    # A step through crowds reads the state twice, so it must start from a stored one.
     steps_per_check = 1 if graph.has_crowds else STEPS_PER_CHECK
     for _ in range(0, MAX_STEPS, steps_per_check):
         for _ in range(steps_per_check):
-            state = neighbours.with_sum(state.drop("implied"), "rank / degree", "inflow").selectExpr(
-                ACCOUNT,
-                "degree",
-                f"{1 - damping}D + {damping}D * inflow AS implied",
-                f"previous + {next(weights)}D * (implied - previous) AS rank",
-                "rank AS previous",
-            )
-        residual = F.expr("coalesce(max(abs(implied - previous)), 0) AS residual")
-        state, found = materialize_measured(state, residual)
-        if found["residual"] <= tolerance * (1 - damping):
+            state = advance(state)
+        state = materialize(state)
+        accounts, accurate = state.agg(F.count("*"), _is_accurate(damping, tolerance)).first()
+        if accurate or not accounts:
             return state.selectExpr(
                 ACCOUNT, "degree AS neighbour_count", f"implied / {accounts} AS influence"
             )
     raise RuntimeError(f"PageRank did not converge in {MAX_STEPS} steps")
 
 
-def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - spectral_radius**2 * weight / 4)
-        yield weight
+def _is_accurate(damping: float, tolerance: float) -> Column:
+    """Whether the residuals prove every rank, scaled to a mean of 1, to be within the tolerance.
+
+    Residuals of at most (1 - damping) (a + b degree) leave errors of at most a rank + b degree.
+    Each term gets half of the tolerance. The second spares a hub from being exact to a fixed
+    number of decimals, however large its rank is.
+    """
+    residual = f"abs(implied - previous) / {1 - damping}D"
+    per_neighbour = f"max(({residual} - {tolerance / 2}D) / degree)"
+    return F.expr(f"{per_neighbour} <= {tolerance / 2}D * min(implied / degree)")

@@ -10,7 +10,7 @@ from playtrace.social.links import PlayGraph
 
 
 class Neighbours:
-    """Sums a value over neighbours, counting once those that an account meets in several links."""
+    """Sums values over neighbours, counting once those that an account meets in several links."""
 
     def __init__(self, graph: PlayGraph) -> None:
         self.accounts = graph.memberships.select(ACCOUNT).distinct()
@@ -21,23 +21,23 @@ class Neighbours:
         own = self.accounts.selectExpr(f"{ACCOUNT} AS source", f"{ACCOUNT} AS target")
         self._ties = materialize(pairs.union(own))
 
-    def with_sum(self, state: DataFrame, value: str, name: str) -> DataFrame:
-        """Add to `state`, which has a row per account, the neighbours' sum of a SQL expression.
+    def with_sums(self, state: DataFrame, **values: str) -> DataFrame:
+        """Add to `state`, which has a row per account, the neighbours' sums of SQL expressions.
 
         An account's own columns travel along a tie to itself, so one join and one aggregate do it.
         """
-        carried = [column for column in state.columns if column not in (ACCOUNT, name)]
+        carried = [column for column in state.columns if column not in (ACCOUNT, *values)]
         sent = state.join(self._ties, F.expr(f"{ACCOUNT} <=> source")).selectExpr(
             f"target AS {ACCOUNT}",
             *(f"if(source = target, {column}, NULL) AS {column}" for column in carried),
-            f"if(source = target, 0, {value}) AS amount",
+            *(f"if(source = target, 0, {value}) AS {name}" for name, value in values.items()),
         )
         if self._crowds:
-            amounts = state.selectExpr(ACCOUNT, f"{value} AS amount")
+            amounts = state.selectExpr(ACCOUNT, *values.values()).toDF(ACCOUNT, *values)
             sent = sent.unionByName(self._crowds.sums(amounts), allowMissingColumns=True)
         return sent.groupBy(ACCOUNT).agg(
             *(F.expr(f"max({column}) AS {column}") for column in carried),
-            F.expr(f"sum(amount) AS {name}"),
+            *(F.sum(name).alias(name) for name in values),
         )
 
 
@@ -71,28 +71,29 @@ class _Crowds:
 
     def strangers(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`source`, `target`) that share no crowd."""
-        placed = pairs.join(self.members.withColumnRenamed(ACCOUNT, "target"), "target", "left").join(
-            self.members.selectExpr(f"{ACCOUNT} AS source", "circle AS other"), "source", "left"
-        )
+        targets = self.members.withColumnRenamed(ACCOUNT, "target")
+        sources = self.members.selectExpr(f"{ACCOUNT} AS source", "circle AS other")
+        placed = pairs.join(targets, "target", "left").join(sources, "source", "left")
         apart = without_keys(placed, self.in_hub, ["hub", "other"])
         return without_keys(apart, self.beyond_hub, ["circle", "other"]).select("source", "target")
 
     def sums(self, amounts: DataFrame) -> DataFrame:
-        """For each member of a crowd, the `amount` of all others that share a crowd with it."""
+        """For each member of a crowd, the `amounts` of all others that share a crowd with it."""
+        names = amounts.drop(ACCOUNT).columns
+        totals = [f"total_{name}" for name in names]
+        added = [F.sum(total).alias(total) for total in totals]
         placed = amounts.join(self.members, ACCOUNT)
-        total = F.sum("total").alias("total")
-        circles = materialize(
-            placed.groupBy(F.col("circle").alias("other")).agg(F.sum("amount").alias("total"))
-        )
-        hubs = self.in_hub.join(circles, "other").groupBy(F.col("hub").alias("crowd")).agg(total)
+        per_member = placed.select("circle", *names).toDF("other", *totals)
+        circles = materialize(per_member.groupBy("other").agg(*added))
+        hubs = self.in_hub.join(circles, "other").groupBy(F.col("hub").alias("crowd")).agg(*added)
         from_hub = self.parts.where("link_id = hub").join(hubs, F.expr("hub <=> crowd"))
         from_beyond = self.beyond_hub.join(circles, "other")
         reach = (
-            from_hub.select("circle", "total")
-            .union(from_beyond.select("circle", "total"))
+            from_hub.select("circle", *totals)
+            .union(from_beyond.select("circle", *totals))
             .groupBy(F.col("circle").alias("reaching"))
-            .agg(total)
+            .agg(*added)
         )
         return placed.join(reach, F.expr("circle <=> reaching")).selectExpr(
-            ACCOUNT, "total - amount AS amount"
+            ACCOUNT, *(f"total_{name} - {name} AS {name}" for name in names)
         )

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtrace.features.tilt import tilt_counts
+from playtrace.sinks.workspace import materialize
 from playtrace.social.communities import communities, community_health
 from playtrace.social.duels import duels, strengths
+from playtrace.social.exposure import churn_exposure
 from playtrace.social.groups import connected_groups, nearest_sources
 from playtrace.social.influence import page_rank
 from playtrace.social.links import PlayGraph
+from playtrace.social.upsets import leave_rate_by_odds
 from playtrace.sources.game_data import GameData
 from playtrace.sources.labels import churn_by_account
 
@@ -40,3 +43,16 @@ def play_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     data = GameData(spark, data_dir)
     members = communities(PlayGraph(data.log()))
     return community_health(members, tilt_counts(data.events()), data.labels())
+
+
+def neighbour_churn_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each account's fellow players churned, beside its own label."""
+    data = GameData(spark, data_dir)
+    return churn_exposure(PlayGraph(data.log()), data.labels())
+
+
+def upset_tilt_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the loser of a solo duel leaves at once, by the chance they had of winning."""
+    events = GameData(spark, data_dir).events()
+    fought = materialize(duels(events))
+    return leave_rate_by_odds(events, fought, strengths(fought))

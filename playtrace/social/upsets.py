@@ -1,0 +1,48 @@
+"""Whether an unexpected defeat drives a player out more often than an expected one."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playtrace.analysis.triggers import follow_rate, with_followed
+from playtrace.names import ACCOUNT, BAD_RESULT, SOLO_DUEL
+from playtrace.operators.decode import on_timeline
+from playtrace.rules import TILT, EventKind, TiltRule
+
+_DEFEAT = EventKind("defeat", SOLO_DUEL, BAD_RESULT)
+
+
+def leave_rate_by_odds(
+    events: DataFrame, fought: DataFrame, rated: DataFrame, rule: TiltRule = TILT, bands: int = 5
+) -> DataFrame:
+    """How often the loser of a duel leaves at once, by the chance that they had of winning it.
+
+    `fought` are the `duels` and `rated` their `strengths`. Chances fall into equal bands. Duels
+    whose loser reported no readable time are left out.
+    """
+    is_defeat = _DEFEAT.matches() & F.isnotnull("link_id")
+    moments = on_timeline(events.where(is_defeat | rule.is_outcome())).select(
+        ACCOUNT,
+        "micros",
+        F.when(is_defeat, F.col("link_id")).alias("link_id"),
+        rule.is_outcome().alias("leaves"),
+    )
+    defeats = (
+        with_followed(moments.distinct(), F.col("leaves"), rule)
+        .where("link_id IS NOT NULL")
+        .groupBy("link_id", F.col(ACCOUNT).alias("loser"))
+        .agg(F.bool_or("followed").alias("followed"))
+    )
+    strengths = rated.select(ACCOUNT, "strength")
+    chance = "loser_strength / (winner_strength + loser_strength)"
+    return (
+        defeats.join(fought, ["link_id", "loser"])
+        .join(strengths.toDF("winner", "winner_strength"), "winner")
+        .join(strengths.toDF("loser", "loser_strength"), "loser")
+        .groupBy(F.expr(f"least(floor({bands} * {chance}), {bands - 1}) AS band"))
+        .agg(*follow_rate("duel_count"))
+        .selectExpr(
+            f"band / {bands} AS chance_from",
+            f"(band + 1) / {bands} AS chance_to",
+            "* EXCEPT (band)",
+        )
+    )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.paths import qualified
+from playtrace.sinks.workspace import materialize
 from playtrace.sources.csv_files import GZIP_ERRORS
-from playtrace.sources.folders import for_each_file
+from playtrace.sources.folders import BYTES_PER_TASK, for_each_file, spread
 from playtrace.sources.schemas import text_schema
 from playtrace.sources.storage import CHUNK_BYTES, child_path, create_file, open_file
 
@@ -23,6 +24,8 @@ LABEL_FILE = "train_labeld.csv"
 
 LOGS, LABELS = "logs", "labels"
 
+_COMPRESSED_TAR = (".gz", ".tgz")
+
 # Arrow reports the seek to an impossible offset in a broken zip directory as ArrowInvalid.
 _ARCHIVE_ERRORS = (*GZIP_ERRORS, zipfile.BadZipFile, tarfile.TarError, pa.ArrowInvalid)
 
@@ -44,15 +47,18 @@ def unpack(archives: DataFrame, out: str) -> DataFrame:
 
     An archive that cannot be read to its end is listed as one row with an `error`, and none of
     its members is. Member names are encoded, so none can point outside the archive's folder.
+
+    A zip or plain tar that is larger than a task's share is unpacked by many tasks, each taking a
+    range of its bytes. A compressed tar can only be read from its start.
     """
     out = qualified(archives.sparkSession, out)
 
-    def unpack_one(archive: dict) -> list[dict]:
+    def unpack_range(archive: dict) -> list[dict]:
         folder = child_path(f"{out}/{archive['holds']}", archive["archive_name"])
         members = {}
         try:
             with open_file(archive["path"]) as stream:
-                for stored_name, content in _members(archive["archive_name"], stream):
+                for stored_name, content in _members(archive, stream):
                     name = stored_name.removeprefix("./")
                     path = child_path(folder, name)
                     with create_file(path) as target:
@@ -62,7 +68,14 @@ def unpack(archives: DataFrame, out: str) -> DataFrame:
             return [{"error": repr(error), "path": None}]
         return list(members.values())
 
-    return for_each_file(archives, unpack_one, _MEMBERS)
+    whole = archives.selectExpr("*", "0L AS start", "bigint(NULL) AS end")
+    total, largest = archives.agg(F.sum("size"), F.max("size")).first()
+    if (largest or 0) <= BYTES_PER_TASK:
+        return for_each_file(whole, unpack_range, _MEMBERS)
+    ranges = spread(for_each_file(whole, _byte_ranges, whole.schema), total)
+    members = materialize(for_each_file(ranges, unpack_range, _MEMBERS))
+    failed = members.where("error IS NOT NULL").dropDuplicates(["archive_name"])
+    return members.join(failed, "archive_name", "left_anti").unionByName(failed)
 
 
 def top_level_files(members: DataFrame, holds: str) -> DataFrame:
@@ -71,24 +84,52 @@ def top_level_files(members: DataFrame, holds: str) -> DataFrame:
     return members.where(wanted).select("archive_name", "file_name", "path", "size")
 
 
-def _members(archive_name: str, stream: IO[bytes]) -> Iterator[tuple[str, IO[bytes]]]:
-    if archive_name.endswith(".zip"):
-        return _zip_members(stream)
-    compressed = archive_name.endswith((".gz", ".tgz"))
-    return _tar_members(gzip.GzipFile(fileobj=stream) if compressed else stream)
-
-
-def _zip_members(stream: IO[bytes]) -> Iterator[tuple[str, IO[bytes]]]:
+def _byte_ranges(archive: dict) -> list[dict]:
+    """Ranges of about a task's share that begin at members, found from the headers alone."""
+    starts = [0]
+    if archive["size"] > BYTES_PER_TASK and not archive["archive_name"].endswith(_COMPRESSED_TAR):
+        for offset in _member_offsets(archive):
+            if offset - starts[-1] >= BYTES_PER_TASK:
+                starts.append(offset)
+    return [{"start": start, "end": end} for start, end in zip(starts, [*starts[1:], None])]
+
+
+def _member_offsets(archive: dict) -> list[int]:
+    """Where the members begin; nowhere if the archive is broken or its members' order matters."""
+    try:
+        with open_file(archive["path"]) as stream:
+            if archive["archive_name"].endswith(".zip"):
+                found = [(m.header_offset, m.filename) for m in zipfile.ZipFile(stream).infolist()]
+            else:
+                found = [(m.offset, m.name) for m in tarfile.open(fileobj=stream, mode="r:")]
+    except _ARCHIVE_ERRORS:
+        return []
+    repeats_a_name = len({name.removeprefix("./") for _, name in found}) < len(found)
+    return [] if repeats_a_name else sorted(offset for offset, _ in found)
+
+
+def _members(archive: dict, stream: IO[bytes]) -> Iterator[tuple[str, IO[bytes]]]:
+    name, start, end = archive["archive_name"], archive["start"], archive["end"] or float("inf")
+    if name.endswith(".zip"):
+        return _zip_members(stream, start, end)
+    stream.seek(start)
+    plain = gzip.GzipFile(fileobj=stream) if name.endswith(_COMPRESSED_TAR) else stream
+    return _tar_members(plain, end)
+
+
+def _zip_members(stream: IO[bytes], start: int, end: float) -> Iterator[tuple[str, IO[bytes]]]:
     with zipfile.ZipFile(stream) as archive:
         for entry in archive.infolist():
-            if not entry.is_dir():
+            if start <= max(entry.header_offset, 0) < end and not entry.is_dir():
                 with archive.open(entry) as content:
                     yield entry.filename, content
 
 
-def _tar_members(stream: IO[bytes]) -> Iterator[tuple[str, IO[bytes]]]:
+def _tar_members(stream: IO[bytes], end: float) -> Iterator[tuple[str, IO[bytes]]]:
     with tarfile.open(fileobj=stream, mode="r:") as archive:
         for entry in archive:
+            if entry.offset >= end:
+                return
             if entry.isfile():
                 yield entry.name, archive.extractfile(entry)
         # tarfile takes a cut between two members for the end; a whole archive has a closing block.

@@ -101,11 +101,11 @@ def read_columns(
     With `others_as`, a map column of that name keeps every further column of a file's header.
     """
     origin = origin_columns(inspected)
-    layout = [F.array_position("header", n).cast("int").alias(f"at_{i}") for i, n in enumerate(names)]
+    layout = [_position(name).alias(f"at_{i}") for i, name in enumerate(names)]
     values = [cell_at("cells", f"at_{i}").alias(name) for i, name in enumerate(names)]
     if others_as is not None:
         other_names = F.array_except("header", F.lit(list(names)))
-        positions = F.transform(other_names, lambda n: F.array_position("header", n).cast("int"))
+        positions = F.transform(other_names, _position)
         layout += [other_names.alias("other_names"), positions.alias("other_positions")]
         cells = F.expr("transform(other_positions, at -> nullif(get(cells, at - 1), ''))")
         others = F.when(F.size("other_names") > 0, F.map_from_arrays("other_names", cells))
@@ -113,6 +113,10 @@ def read_columns(
     return read_cells(inspected, *origin, *layout).select(*origin, *values)
 
 
+def _position(name: str | Column) -> Column:
+    return F.array_position("header", name).cast("int")
+
+
 @contextmanager
 def _open_text(path: str) -> Iterator[TextIO]:
     with open_file(path) as stream:

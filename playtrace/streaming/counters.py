@@ -24,7 +24,7 @@ class DailyCounts(StreamJob):
     """From a stream of events: the counts per account and day behind the daily series.
 
     The counts are distinct ones, so the job stores which event numbers it has seen and recounts
-    only the days that get a new one.
+    only the days that a micro-batch touches.
     """
 
     def __init__(
@@ -36,16 +36,18 @@ class DailyCounts(StreamJob):
         self.days = StoredTable(spark, f"{out}/days", key=[ACCOUNT, "date"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return daily_marks(on_timeline(stream), self.measures).writeStream.foreachBatch(self._absorb)
+        marks = daily_marks(on_timeline(stream), self.measures)
+        return marks.writeStream.foreachBatch(self._absorb)
 
     def result(self) -> DataFrame:
         return self.days.read()
 
     def _absorb(self, marks: DataFrame, batch_id: int) -> None:
-        new = self.marks.add(marks, batch_id)
-        changed_days = new.select(*self.days.key).distinct()
-        recent = self.marks.read().where(on_dates_of(new))
-        self.days.upsert(count_marks(with_keys(recent, changed_days, self.days.key)))
+        touched = new = self.marks.append(marks.distinct(), batch_id)
+        if self.days.exists():
+            recent = self.marks.read().where(on_dates_of(new))
+            touched = with_keys(recent, new.select(*self.days.key).distinct(), self.days.key)
+        self.days.upsert(count_marks(touched))
 
 
 class AccountProfiles(StreamJob):
@@ -125,4 +127,5 @@ class LeaveRateWindows(StreamJob):
 
 def _upserting(aggregate: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Write each micro-batch's changed groups over their stored rows."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    changes = aggregate.writeStream.outputMode("update")
+    return changes.foreachBatch(lambda rows, _: table.upsert(rows))

@@ -38,11 +38,11 @@ def replay_log(spark: SparkSession, path: str, batches: int, inbox: str) -> Data
     """A stored log as a stream of about `batches` micro-batches, to backfill a streaming job.
 
     A file is the smallest unit of a micro-batch. A log in enough files is read where it lies;
-    a smaller one is first delivered to `inbox` in pieces.
+    a smaller one is first delivered to `inbox` in a file per batch and core.
     """
     reader = spark.read.schema(LOG)
     if len(reader.parquet(path).inputFiles()) < max(batches, 2):
-        deliver(reader.parquet(path), inbox, batches)
+        deliver(reader.parquet(path), inbox, batches * spark.sparkContext.defaultParallelism)
         path = inbox
     return watch_log(spark, path, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
 

@@ -20,7 +20,7 @@ from playtrace.streaming.job import StreamJob
 from playtrace.streaming.sessions import InactivityAlerts, PlaySessions
 from playtrace.streaming.tilt_alerts import TiltAlerts
 
-REPLAY_BATCHES = 3
+REPLAY_BATCHES = 2
 
 
 def stream_land_log_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

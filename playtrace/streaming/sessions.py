@@ -15,7 +15,7 @@ from playtrace.operators.spans import blocks, merge_spans
 from playtrace.operators.totals import Total
 from playtrace.rules import SESSION_PAUSE
 from playtrace.sinks.stored_table import StoredTable
-from playtrace.sinks.workspace import materialize
+from playtrace.sinks.workspace import staged
 from playtrace.streaming.job import StreamJob
 
 
@@ -43,10 +43,14 @@ class SpanKeeper(StreamJob):
         if self.spans.has_applied(str(batch_id)):
             return
         spans = blocks(events, self.pause, self.totals)
-        if self.spans.exists():
-            new = materialize(spans)
+        if not self.spans.exists():
+            self._store(spans, batch_id)
+            return
+        with staged(spans) as new:
             stored = with_keys(self.spans.read(), new.select(ACCOUNT).distinct(), [ACCOUNT])
-            spans = stored.select(*new.columns).unionByName(new)
+            self._store(stored.select(*new.columns).unionByName(new), batch_id)
+
+    def _store(self, spans: DataFrame, batch_id: int) -> None:
         next_start = F.lead("first_micros").over(Window.partitionBy(ACCOUNT).orderBy("span_number"))
         merged = merge_spans(spans, self.pause, self.totals).withColumn("next_micros", next_start)
         self.spans.upsert(merged, label=str(batch_id))

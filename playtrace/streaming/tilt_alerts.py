@@ -10,6 +10,7 @@ from playtrace.names import ACCOUNT
 from playtrace.operators.decode import on_timeline
 from playtrace.rules import TILT, TiltRule
 from playtrace.sinks.record_set import RecordSet
+from playtrace.sinks.workspace import staged
 from playtrace.streaming.job import StreamJob
 
 
@@ -45,11 +46,16 @@ class TiltAlerts(StreamJob):
                 utc_date("micros").alias("date"),
             )
         )
-        return alerts.writeStream.outputMode("update").foreachBatch(self.alerts.add)
+        return alerts.writeStream.outputMode("update").foreachBatch(self._raise)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("date")
 
+    def _raise(self, alerts: DataFrame, batch_id: int) -> None:
+        # Computing the batch is what updates the state, so it must happen once, also in a replay.
+        with staged(alerts) as computed:
+            self.alerts.add(computed, batch_id)
+
     def _buckets(self, events: DataFrame) -> DataFrame:
         rule = self.rule
         is_leave = rule.is_outcome() & F.isnotnull("seq")
@@ -59,7 +65,8 @@ class TiltAlerts(StreamJob):
             "*", F.posexplode(reached).alias("lent", "bucket")
         )
         is_own = F.expr("lent = 0")
-        summary = [F.collect_set(F.when(is_leave & is_own, F.struct("seq", "micros"))).alias("leaves")]
+        leave = F.when(is_leave & is_own, F.struct("seq", "micros"))
+        summary = [F.collect_set(leave).alias("leaves")]
         for trigger in rule.triggers:
             time = F.when(trigger.matches(), F.col("micros"))
             summary.append(F.min(F.when(is_own, time)).alias(f"first_{trigger.name}"))

@@ -127,7 +127,7 @@ _PAUSES = [0, 0, 1e-6, 1, 5, 10, 10.000001, 60, 300, 1800, 1800.000001, 7 * 8640
 
 
 def odd_log(seed: int, size: int) -> list[dict]:
-    """Bursts of events across hours, midnights and Mondays, with ties, copies and malformed text."""
+    """Bursts of events across hours and midnights, with ties, copies and malformed text."""
     chance = random.Random(seed)
     names = [*_LOGIDS, "LeaveWorld", "LeaveWorld", "Die", "DuelEnd(PC)"]
     log = []
@@ -171,7 +171,7 @@ def archive(name: str, members: Mapping[str, bytes]) -> tuple[str, bytes]:
             for member, content in members.items():
                 target.writestr(member, content)
     else:
-        with tarfile.open(fileobj=packed, mode="w:gz" if name.endswith(".gz") else "w") as target:
+        with tarfile.open(fileobj=packed, mode="w:gz" if name.endswith("gz") else "w") as target:
             for member, content in members.items():
                 entry = tarfile.TarInfo(member)
                 entry.size = len(content)

@@ -96,5 +96,5 @@ def test_spans_cut_both_ends_to_whole_seconds(spark):
 
 def test_cells_are_split_as_the_csv_module_does(spark):
     long_cell = '"' + 'a,""' * 20_000 + '"'
-    lines = ["a,b", ",,", " a , b ", '"a,b",c', '"say ""hi""",', 'a"b,c', '"",x', "한,é", long_cell]
+    lines = ["a,b", ",,", " a , b ", '"a,b",c', '"say ""hi""",', 'a"b,c', '"",é', long_cell]
     assert_maps(spark, split_cells(F.col("value")), {x: next(csv.reader([x])) for x in lines})

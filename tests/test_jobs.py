@@ -79,7 +79,10 @@ def test_a_new_edition_redecodes_the_stored_events(spark, out):
 
 @pytest.mark.parametrize(
     ("job", "definition"),
-    [(jobs.upsert_redelivered_events, "merged_log"), (jobs.apply_label_revisions, "revised_labels")],
+    [
+        (jobs.upsert_redelivered_events, "merged_log"),
+        (jobs.apply_label_revisions, "revised_labels"),
+    ],
 )
 def test_merging_again_changes_nothing(spark, odd_game, out, job, definition):
     job(spark, odd_game, out)

@@ -12,11 +12,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from playtrace.plans import drift, landing
+from playtrace.plans import deliveries, drift, landing
 from playtrace.plans import queries as jobs
 from playtrace.plans.landing import LandingArea, land
 from playtrace.quality.queries import log_file_audit
-from playtrace.sources import csv_files
+from playtrace.sources import archives, csv_files
 from playtrace.sources.folders import list_files
 from playtrace.sources.schemas import LABEL_FIELDS, LOG_FIELDS
 from playtrace.streaming.queries import stream_land_log_files
@@ -44,12 +44,10 @@ FILES = {
 }
 LABEL_FILE = "﻿churn_yn,actor_account_id\r\n1,007\r\n1,007\r\n0,\r\n".encode()
 _LOGS = {"a.csv.gz": WHOLE, "cut.csv.gz": WHOLE[:99], "sub/b.csv.gz": WHOLE, "../c.csv.gz": WHOLE}
+_PACKED = [archive(f"traindata{suffix}", _LOGS) for suffix in (".zip", ".tar", ".tar.gz")]
 ARCHIVES = [
-    *(archive(f"traindata{suffix}", _LOGS) for suffix in (".zip", ".tar", ".tar.gz")),
-    *(
-        (name, content[: len(content) // 2])
-        for name, content in (archive(f"traindata_cut{s}", _LOGS) for s in (".zip", ".tar", ".tar.gz"))
-    ),
+    *_PACKED,
+    *((f"cut_{name}", content[: len(content) // 2]) for name, content in _PACKED),
     archive(".traindata.zip", _LOGS),
     archive("TrainData.zip", {**_LOGS, "train_labeld.csv": LABEL_FILE}),
     archive("labels.tar", {"train_labeld.csv": LABEL_FILE, "old/train_labeld.csv": LABEL_FILE}),
@@ -198,11 +196,32 @@ def test_only_whole_top_level_logs_of_whole_archives_are_landed(spark, game, out
     assert_rows(jobs.extract_deliveries(spark, game, out), expected)
     failures = spark.read.parquet(f"{out}/unpacked/members").where("error IS NOT NULL").collect()
     reported = {row.archive_name for row in failures}
-    assert {name for name, _ in ARCHIVES if "_cut" in name} <= reported
+    assert {name for name, _ in ARCHIVES if name.startswith("cut_")} <= reported
     assert Path(out, "unpacked/labels/labels.tar/train_labeld.csv").exists()
     assert not Path(out, "unpacked/logs/c.csv.gz").exists()
 
 
+def test_a_huge_archive_is_unpacked_in_ranges(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(archives, "BYTES_PER_TASK", 2 * len(WHOLE))
+    contents = {f"{'long name ' * n}{n}.csv.gz": WHOLE + bytes(n) for n in range(14)}
+    packed = dict(archive(f"traindata{suffix}", contents) for suffix in (".zip", ".tar", ".tgz"))
+    # One byte of the last member is changed on purpose, so only the last range fails.
+    flawed = bytearray(packed["traindata.zip"])
+    flawed[flawed.rindex(WHOLE) + 100] ^= 1
+    inbox = folder_of(tmp_path / "inbox", {**packed, "flawed_traindata.zip": bytes(flawed)})
+
+    listed = deliveries.unpack_archives(archives.sort_archives(list_files(spark, inbox)), out)
+    assert_rows(
+        listed.selectExpr("archive_name", "file_name", "error IS NOT NULL"),
+        [
+            ("flawed_traindata.zip", None, True),
+            *((name, member, False) for name in packed for member in contents),
+        ],
+    )
+    for name in packed:
+        assert {f.name: f.read_bytes() for f in Path(out, "logs", name).glob("*.gz")} == contents
+
+
 def test_labels_come_from_the_other_archives(spark, game):
     expected = [
         (name, *record)

@@ -1,5 +1,7 @@
 """Models judged on held-out accounts, and their arithmetic against NumPy."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -46,11 +48,12 @@ def test_churn_is_predicted_for_held_out_accounts(spark, medium_sample, table, o
 
 def test_an_accounts_own_label_never_affects_its_prediction(table):
     flipped = with_fold(table).withColumn("churn", F.expr("if(fold = 0, 1 - churn, churn)"))
-    first, second = (
-        dict(churn.cross_validate(labelled).predictions.where("fold = 0").drop("churn", "fold").collect())
-        for labelled in (table, flipped.drop("fold"))
-    )
-    assert first == pytest.approx(second, abs=1e-6)
+
+    def first_fold(labelled):
+        predictions = churn.cross_validate(labelled).predictions.where("fold = 0")
+        return dict(predictions.select(ACCOUNT, "churn_probability").collect())
+
+    assert first_fold(table) == pytest.approx(first_fold(flipped.drop("fold")), abs=1e-6)
 
 
 def test_the_gain_from_tilt_is_reported(spark, medium_sample, out):
@@ -73,6 +76,38 @@ def test_the_saved_model_ranks_every_account(spark, medium_sample, table, out):
     assert (1 / (1 + np.exp(-log_odds))).to_dict() == pytest.approx(probabilities.to_dict())
 
 
+def test_campaign_gains_add_up_the_riskiest_bands(spark, medium_sample, table):
+    scored = churn.cross_validate(table).predictions.toPandas()
+    ranked = scored.sort_values(["churn_probability", ACCOUNT], ascending=[False, True])
+    bands = ranked.groupby(np.arange(len(ranked)) * 10 // len(ranked) + 1)
+    captured = bands.churn.sum().cumsum() / ranked.churn.sum()
+    gains = queries.retention_campaign_gains(spark, medium_sample).toPandas().sort_values("band")
+    assert list(gains.account_count) == list(bands.size())
+    assert list(gains.captured_share) == pytest.approx(list(captured))
+    assert list(gains.lift) == pytest.approx(list(captured / bands.size().cumsum() * len(ranked)))
+    assert gains.lift.iloc[0] > 1.3
+
+
+def test_the_backtest_forecasts_lapses_from_earlier_weeks(spark, medium_sample, out):
+    days = {row[:2] for row in rows(defined("ranked_dates", medium_sample)) if row[1]}
+    snapshots = [row[:2] for row in rows(defined("weekly_feature_snapshots", medium_sample))]
+    first_tested = min(cutoff for _, cutoff in snapshots) + timedelta(14)
+    last_tested = max(day for _, day in days) - timedelta(13)
+    result = queries.churn_backtest(spark, medium_sample, out)
+    assert_rows(
+        result.drop("lapse_probability"),
+        [
+            (who, cutoff, int(all((who, cutoff + timedelta(n)) not in days for n in range(14))))
+            for who, cutoff in snapshots
+            if first_tested <= cutoff <= last_tested
+        ],
+    )
+    by_cutoff = result.toPandas().groupby("cutoff")
+    areas = {cutoff: auc(week.lapsed, week.lapse_probability) for cutoff, week in by_cutoff}
+    assert np.mean(list(areas.values())) > 0.65
+    assert reported(spark, out).set_index("cutoff").auc.to_dict() == pytest.approx(areas, abs=0.005)
+
+
 def test_explanations_put_the_strongest_feature_first(spark, small_sample):
     parts = queries.churn_risk_explanations(spark, small_sample).toPandas()
     for _, own in parts.sort_values("impact_rank").groupby(ACCOUNT):

@@ -1,4 +1,4 @@
-"""The skew-safe operators against brute force. Slices are made narrow, so rows keep crossing them."""
+"""The skew-safe operators against brute force, with slices so narrow that rows keep crossing."""
 
 import random
 from datetime import date, timedelta

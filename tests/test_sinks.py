@@ -13,7 +13,7 @@ from playtrace.sinks import stored_table
 from playtrace.sinks.csv_export import export_csv
 from playtrace.sinks.record_set import RecordSet
 from playtrace.sinks.stored_table import StoredTable
-from playtrace.sinks.workspace import materialize, shared_folder
+from playtrace.sinks.workspace import materialize, shared_folder, staged
 from playtrace.sources.storage import child_path, original_name
 from tests.made_up import frame
 from tests.support import assert_rows, in_order
@@ -43,6 +43,17 @@ def test_pending_changes_are_folded_into_a_snapshot(spark, pairs, out, monkeypat
     assert_rows(table.read(), [("same", 2), ("k0", 0), ("k1", 1), ("k2", 2)])
 
 
+def test_a_writer_removes_only_its_own_outdated_versions(spark, pairs, out):
+    StoredTable(spark, out, ["key"]).overwrite(pairs(("a", 0)))
+    table = StoredTable(spark, out, ["key"])
+    table.overwrite(pairs(("a", 1)))
+    table.overwrite(pairs(("a", 2)))
+    opened = table.read()
+    table.overwrite(pairs(("a", 3)))
+    assert sorted(int(folder.name[:8]) for folder in Path(out).iterdir()) == [1, 3, 4]
+    assert_rows(opened, [("a", 2)])
+
+
 def test_a_stop_during_a_change_leaves_the_old_table(spark, pairs, out, monkeypatch):
     table = StoredTable(spark, out, ["key"])
     table.overwrite(pairs(("a", 1)))
@@ -90,6 +101,13 @@ def test_steps_are_stored_in_the_shared_folder(spark, pairs):
     assert_rows(stored, [("a", 1)])
 
 
+def test_staged_rows_leave_nothing_behind(pairs):
+    with staged(pairs(("a", 1))) as stored:
+        folder = Path(stored.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists()
+    assert not folder.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

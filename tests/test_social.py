@@ -9,6 +9,7 @@ import pytest
 from playtrace.social import queries
 from playtrace.social.communities import communities
 from playtrace.social.duels import duels, strengths
+from playtrace.social.exposure import churn_exposure
 from playtrace.social.groups import connected_groups, nearest_sources
 from playtrace.social.influence import page_rank
 from playtrace.social.links import PlayGraph
@@ -35,7 +36,8 @@ NEIGHBOURS = {
 
 
 def graph_of(spark, memberships, **options) -> PlayGraph:
-    return PlayGraph(frame(spark, memberships, "actor_account_id string, link_id string"), **options)
+    log = frame(spark, memberships, "actor_account_id string, link_id string")
+    return PlayGraph(log, **options)
 
 
 def distances(start: str) -> dict[str, int]:
@@ -81,6 +83,21 @@ def test_influence_solves_the_page_rank_equations(spark, max_party_size):
     }
 
 
+def test_neighbours_met_in_several_crowds_count_once(spark):
+    churn = {account: len(account) % 2 for account in ACCOUNTS[::3]}
+    records = [(account, str(label)) for account, label in churn.items()]
+    labels = frame(spark, records, "actor_account_id string, churn_yn string")
+    exposure = churn_exposure(graph_of(spark, MEMBERSHIPS, max_party_size=2), labels)
+    assert_rows(
+        exposure.drop("churned_share"),
+        [
+            (a, churn.get(a), len(met), len(met & churn.keys()), sum(churn.get(b, 0) for b in met))
+            for a, met in NEIGHBOURS.items()
+            if met
+        ],
+    )
+
+
 def test_only_links_with_one_winner_and_one_loser_are_duels(spark):
     reports = {
         "plain": [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 1)],
@@ -100,6 +117,7 @@ def test_strengths_explain_each_duellists_wins(spark):
     chance = random.Random(12)
     fought = [tuple(chance.sample("abcdefghij", 2)) for _ in range(60)]
     fought += [("champion", "a")] * 25 + [("x", "y"), ("y", "x")] * 40 + [("x", "y")] * 30
+    fought += [(f"rung {n}", f"rung {n + 1}") for n in range(4)] * 20
     rated = rows(strengths(frame(spark, fought, "winner string, loser string")))
     strength = {account: rating for account, _, _, rating in rated}
     wins, losses = (Counter(duel[side] for duel in fought) for side in (0, 1))
@@ -110,14 +128,26 @@ def test_strengths_explain_each_duellists_wins(spark):
         assert 2 * own / (own + 1) + sum(shares) == pytest.approx(won + 1, rel=0.01)
 
 
+def test_defeats_are_told_apart_by_the_losers_chance(spark, tmp_path):
+    log = []
+    for n, (winner, loser) in enumerate([("strong", "weak")] * 20 + [("weak", "strong")] * 2):
+        log.append(event(winner, 100 * n, "DuelEnd(PC)", 1, link_id=f"duel {n}"))
+        log += [event(loser, 100 * n, "DuelEnd(PC)", 2, link_id=f"duel {n}")] * 2
+    log += [event("strong", at, "LeaveWorld") for at in (5, 2010, 2110.5)]
+    log.append(event("weak", 100, "LeaveWorld"))
+    found = queries.upset_tilt_rate(spark, write_game(tmp_path, action_log=log))
+    assert_rows(found, [(0.0, 0.2, 20, 1, 0.05), (0.8, 1.0, 2, 1, 0.5)])
+
+
 @pytest.mark.parametrize("max_party_size", [32, 4])
 def test_communities_part_circles_of_friends_that_one_link_joins(spark, max_party_size):
     circles = [[f"{name}{n}" for n in range(4)] for name in "abc"]
     links = {f"{circle[0]} raid {n}": circle for circle in circles for n in range(3)}
     links |= {"bridge": ["a0", "b0"], "festival": [name for circle in circles for name in circle]}
     memberships = [(account, link) for link, members in links.items() for account in members]
+    graph = graph_of(spark, memberships, max_party_size=max_party_size)
     found = defaultdict(list)
-    for account, label in rows(communities(graph_of(spark, memberships, max_party_size=max_party_size))):
+    for account, label in rows(communities(graph)):
         found[label].append(account)
     assert sorted(found.values()) == circles
 
@@ -127,4 +157,5 @@ def test_communities_report_their_churn_and_tilt(spark, tmp_path):
     log += [event("a", 1, "LeaveWorld"), event("alone", 0, "Mine")]
     game = write_game(tmp_path, action_log=log, churn_labels=[("a", "1", None), ("b", "0", None)])
     expected = [(account, "a", 3, 2, 0.5, 1 / 3) for account in "abc"]
-    assert_rows(queries.play_communities(spark, game), [*expected, ("alone", "alone", 1, 0, None, 0.0)])
+    expected.append(("alone", "alone", 1, 0, None, 0.0))
+    assert_rows(queries.play_communities(spark, game), expected)
