@@ -1,21 +1,27 @@
 """Landing: gzip CSV logs become Parquet, as text, each row traceable to its file."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.sinks.parquet import store
 from playtrace.sinks.workspace import materialize_measured
 from playtrace.sources.csv_files import DAMAGED, LOG_SUFFIX, inspect_files, read_columns
 from playtrace.sources.folders import spread
-from playtrace.sources.schemas import LOG_FIELDS
+from playtrace.sources.schemas import LOG_FIELDS, text_schema
 
 logger = logging.getLogger(__name__)
 
+EXTRA_COLUMNS = "extra_columns"
+
+_TEXT_MAP = MapType(StringType(), StringType())
+_ROWS = text_schema("file_name", *LOG_FIELDS).add(EXTRA_COLUMNS, _TEXT_MAP)
+_FILES = text_schema("file_name", "status")
+
 
 class Landed(NamedTuple):
     """The landed `rows`, and the `files` behind them with the status of each."""
@@ -45,7 +51,7 @@ def land(files: DataFrame, out: str) -> Landed:
     `extra_columns`, so the table's schema does not change when a header does.
     """
     inspected = check_in(files, out)
-    rows = read_columns(inspected, LOG_FIELDS, others_as="extra_columns")
+    rows = read_columns(inspected, LOG_FIELDS, others_as=EXTRA_COLUMNS)
     return Landed(store(rows, f"{out}/rows"), inspected)
 
 
@@ -73,27 +79,24 @@ class LandingArea:
         With `max_files` the run stops after that many and leaves the rest to the next.
         """
         batches = finished_children(self.spark, self.folder)
-        pending = log_files_among(files)
-        if batches:
-            pending = pending.join(self._read(batches, "files"), "file_name", "left_anti")
+        pending = log_files_among(files).join(self.read().files, "file_name", "left_anti")
         if max_files is not None:
             pending = pending.limit(max_files)
         pending, size = materialize_measured(
             pending, F.expr("count(*) AS files"), F.expr("coalesce(sum(size), 0) AS bytes")
         )
-        if size["files"] or not batches:
+        if size["files"]:
             number = int(batches[-1]) + 1 if batches else 0
             self.land_batch(spread(pending, size["bytes"]), number)
         return size["files"]
 
     def read(self) -> Landed:
-        batches = finished_children(self.spark, self.folder)
-        if not batches:
-            raise FileNotFoundError(f"nothing has been landed in {self.folder}")
-        return Landed(self._read(batches, "rows"), self._read(batches, "files"))
-
-    def _read(self, batches: Sequence[str], part: str) -> DataFrame:
-        return self.spark.read.parquet(*(f"{self.folder}/{batch}/{part}" for batch in batches))
+        """The rows and files of all finished batches."""
+        batches = [f"{self.folder}/{name}" for name in finished_children(self.spark, self.folder)]
+        return Landed(
+            self.spark.read.schema(_ROWS).parquet(*(f"{batch}/rows" for batch in batches)),
+            self.spark.read.schema(_FILES).parquet(*(f"{batch}/files" for batch in batches)),
+        )
 
 
 def rows_per_file(landed: Landed) -> DataFrame:
