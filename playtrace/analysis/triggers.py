@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.features.tilt import trigger_roles, with_roles
+from playtrace.features.tilt import OUTCOME, follow_rate, trigger_roles, with_followed, with_roles
 from playtrace.names import ACCOUNT, ACTION, BAD_RESULT, SOLO_DUEL, TEAM_DUEL
 from playtrace.operators.decode import on_timeline
-from playtrace.operators.timeline import look_ahead, running
+from playtrace.operators.timeline import running
 from playtrace.operators.totals import Total
 from playtrace.rules import TILT, TiltRule
 from playtrace.sinks.workspace import materialize
@@ -16,24 +16,6 @@ from playtrace.sources.labels import churn_by_account
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
-# The `kind` of the outcome events, where they share a table with the triggers.
-OUTCOME = "(outcome)"
-
-
-def with_followed(rows: DataFrame, is_outcome: Column, rule: TiltRule) -> DataFrame:
-    """Add `followed`: whether an outcome row of the account lies within the rule's window."""
-    waits = look_ahead(rows, {"wait": is_outcome}, rule.reach)
-    return waits.withColumn("followed", F.isnotnull("wait")).drop("wait")
-
-
-def follow_rate(count_name: str) -> list[Column]:
-    """Aggregates over `with_followed`: all rows, the followed ones, and their ratio."""
-    return [
-        F.count("*").alias(count_name),
-        F.expr("count_if(followed) AS followed_count"),
-        F.expr("count_if(followed) / count(*) AS leave_rate"),
-    ]
-
 
 def leave_rate_by_trigger(events: DataFrame, labels: DataFrame, rule: TiltRule = TILT) -> DataFrame:
     """For each trigger kind, the share of triggers followed by a leave, by churn label."""

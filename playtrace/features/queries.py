@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrace.features import activity, churn_table, habits, series, sessions, snapshots, tilt
 from playtrace.operators.decode import on_timeline
+from playtrace.rules import TILT, TiltRule
 from playtrace.sinks.parquet import store
 from playtrace.sinks.workspace import new_folder
 from playtrace.sources.game_data import GameData
 
 
-def tilt_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def tilt_counts(spark: SparkSession, data_dir: str, rule: TiltRule = TILT) -> DataFrame:
     """How often each account, labelled or not, leaves within ten seconds of a bad event."""
-    return tilt.tilt_counts(GameData(spark, data_dir).events())
+    return tilt.tilt_counts(GameData(spark, data_dir).events(), rule)
 
 
-def tilt_event_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def tilt_event_pairs(spark: SparkSession, data_dir: str, rule: TiltRule = TILT) -> DataFrame:
     """Each bad event with each leave that follows it within ten seconds."""
-    return tilt.tilt_pairs(GameData(spark, data_dir).events())
+    return tilt.tilt_pairs(GameData(spark, data_dir).events(), rule)
 
 
 def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,13 @@ from playtrace.functions.clock import utc_date
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import attributed, on_timeline
 from playtrace.operators.intervals import join_preceding
-from playtrace.operators.timeline import look_back
+from playtrace.operators.timeline import look_ahead, look_back
 from playtrace.operators.totals import Total, combined, seeds
 from playtrace.rules import TILT, TiltRule
 
+# The `kind` of the outcome events, where they share a table with the triggers.
+OUTCOME = "(outcome)"
+
 
 def tilt_counts(
     events: DataFrame, rule: TiltRule = TILT, per: Sequence[str] = (), totals: Sequence[Total] = ()
@@ -92,6 +95,21 @@ def trigger_roles(rule: TiltRule) -> dict[str, Column]:
     return {trigger.name: trigger.matches() for trigger in rule.triggers}
 
 
+def with_followed(rows: DataFrame, is_outcome: Column, rule: TiltRule) -> DataFrame:
+    """Add `followed`: whether an outcome row of the account lies within the rule's window."""
+    waits = look_ahead(rows, {"wait": is_outcome}, rule.reach)
+    return waits.withColumn("followed", F.isnotnull("wait")).drop("wait")
+
+
+def follow_rate(count_name: str) -> list[Column]:
+    """Aggregates over `with_followed`: all rows, the followed ones, and their ratio."""
+    return [
+        F.count("*").alias(count_name),
+        F.expr("count_if(followed) AS followed_count"),
+        F.expr("count_if(followed) / count(*) AS leave_rate"),
+    ]
+
+
 def tilt_pairs(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
     """The evidence behind the counts: each distinct trigger with each leave in its window."""
     triggers = with_roles(events, trigger_roles(rule)).selectExpr(

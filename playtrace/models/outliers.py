@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtrace.features.habits import action_mix, active_hours
 from playtrace.functions.reshape import stacked
 from playtrace.names import ACCOUNT, ACTION
+from playtrace.operators.keys import same_key
 from playtrace.sinks.workspace import materialize
 
 # An account's mix starts from this many events of the game-wide mix, so that a handful of events
@@ -75,7 +76,7 @@ def _mix_divergence(events: DataFrame) -> DataFrame:
     trust = f"sum(event_count) / (sum(event_count) + {_PRIOR_EVENTS})"
     distance = "greatest(sum(share * share / usual_share) - 1, 0)"
     return (
-        mix.join(usual, F.expr(f"{ACTION} <=> action"))
+        mix.join(usual, same_key(ACTION, "action"))
         .groupBy(ACCOUNT)
         .agg(F.expr(f"pow({trust}, 2) * {distance} AS mix_divergence"))
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.analysis.triggers import OUTCOME, with_followed
-from playtrace.features.tilt import trigger_roles, with_roles
+from playtrace.features.tilt import OUTCOME, trigger_roles, with_followed, with_roles
 from playtrace.functions.clock import HOUR, MINUTE, SECOND, utc_date
 from playtrace.models.evaluation import Evaluated, classifier_quality
 from playtrace.models.training import fit_probability

@@ -1,14 +1,14 @@
-"""Selecting and replacing rows by key, where a null key is a key like any other.
-
-These are semi and anti joins without hints: Spark broadcasts the keys while it measures them as
-small, and beyond that shuffles and splits the partition of a dominant key.
-"""
+"""Joins by key that stay balanced when one key holds much of a table. Null is a key too."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Far above Spark's own threshold, because the other side is the log, which then needs no shuffle.
+KEYS_MAX_BYTES = 128 * 2**20
+_BYTES_PER_ENTRY = 96
+
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`."""
@@ -20,7 +20,22 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return _match(rows, keys, key, "left_anti")
 
 
+def same_key(left: str, right: str) -> Column:
+    """A join condition under which Spark can split the partition of a dominant key.
+
+    Spark splits only shuffles that serve the join alone. Null-safe keys are hashed in a form of
+    their own, so an aggregate before or after the join cannot share its shuffle.
+    """
+    return F.expr(f"{left} <=> {right}")
+
+
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure stored keys, and mark them for broadcast if they fit; if not, the join shuffles."""
+    entry = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
+    (size,) = keys.agg(F.sum(entry)).first()
+    return F.broadcast(keys) if (size or 0) <= KEYS_MAX_BYTES else keys
+
+
 def _match(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     wanted = keys.selectExpr(*(f"{column} AS wanted_{column}" for column in key))
-    same_key = " AND ".join(f"{column} <=> wanted_{column}" for column in key)
-    return rows.join(wanted, F.expr(same_key), how)
+    return rows.join(wanted, [same_key(column, f"wanted_{column}") for column in key], how)

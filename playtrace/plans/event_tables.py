@@ -41,6 +41,6 @@ def store_typed_events(events: DataFrame, path: str) -> TypedEvents:
         "trunc(date, 'month') AS event_month",
     )
     stored = store(typed.hint("rebalance", "event_date"), path, partition_by=["event_date"])
-    unreadable = stored.where("event_date IS NULL").count()
-    logger.info("%d events have an unreadable time", unreadable)
+    if unreadable := stored.where("event_date IS NULL").count():
+        logger.warning("%d events with an unreadable time are stored without a date", unreadable)
     return TypedEvents(stored.select(*typed.columns), unreadable)

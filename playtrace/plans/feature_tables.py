@@ -12,7 +12,7 @@ from playtrace.features.series import daily_counts, filled_series
 from playtrace.features.tilt import labelled_tilt
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import Decoder, with_clock
-from playtrace.operators.keys import with_keys, without_keys
+from playtrace.operators.keys import broadcast_if_small, with_keys, without_keys
 from playtrace.plans.event_tables import consolidate
 from playtrace.plans.merges import winning_rows
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
@@ -63,9 +63,10 @@ class FeatureTables:
         a correction takes away. In that order either step can be repeated after a stop.
         """
         gained = materialize(winning_rows(delivery))
-        lost = with_keys(log, gained, ["seq"])
-        touched = materialize(lost.select(ACCOUNT).union(gained.select(ACCOUNT)).distinct())
-        kept = without_keys(with_keys(log, touched, [ACCOUNT]), gained, ["seq"])
+        numbers = broadcast_if_small(gained.select("seq").distinct())
+        owners = with_keys(log, numbers, ["seq"]).unionByName(gained).select(ACCOUNT)
+        touched = broadcast_if_small(materialize(owners.distinct()))
+        kept = without_keys(with_keys(log, touched, [ACCOUNT]), numbers, ["seq"])
         self._write(decode(kept.unionByName(gained)), labels, only=touched)
 
     def publish(self) -> None:

@@ -3,11 +3,13 @@
 Each writes below `out`, or below a new folder on the shared storage, and returns what it stored.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
-from playtrace.plans import deliveries, dictionaries, drift, event_tables, landing, merges
+from playtrace.plans import deliveries, dictionaries, event_tables, headers, landing, merges
 from playtrace.plans.feature_tables import (
     FREQUENCY,
     RANKED_DATES,
@@ -33,20 +35,19 @@ def land_log_files(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def resume_landing(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Land half of the log files, then let a second run find and land the rest."""
+    """Land the log files in runs that stop halfway, until a run finds nothing left to land."""
     files = _files(spark, data_dir, "log_files")
     out = out or new_folder(spark, "landed")
-    half = landing.log_files_among(files).count() // 2
-    landing.LandingArea(spark, out).land_pending(files, max_files=half)
-    resumed = landing.LandingArea(spark, out)
-    resumed.land_pending(files)
-    return landing.rows_per_file(resumed.read())
+    half = math.ceil(landing.log_files_among(files).count() / 2)
+    while landing.LandingArea(spark, out).land_pending(files, max_files=half):
+        pass
+    return landing.rows_per_file(landing.LandingArea(spark, out).read())
 
 
 def read_landed_logs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Land logs with their own columns, read them as one table, and report on each column."""
     files = _files(spark, data_dir, "log_files")
-    return drift.column_report(drift.land_by_header(files, out or new_folder(spark, "landed")))
+    return headers.column_report(headers.land_by_header(files, out or new_folder(spark, "landed")))
 
 
 def extract_deliveries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -47,7 +47,8 @@ def validate(log: DataFrame, decoder: Decoder, out: str) -> Validation:
     quarantined = stored.where("verdict = 'quarantined'").select(*log.columns, "reasons")
     counts = (f"count_if(contains(reasons, '{name}')) AS {name}" for name in faults())
     rows_per_fault = quarantined.selectExpr(*counts).first().asDict()
-    logger.info("rows per fault: %s", rows_per_fault)
+    if any(rows_per_fault.values()):
+        logger.warning("rows were quarantined in %s, per fault: %s", out, rows_per_fault)
     return Validation(sound, quarantined, rows_per_fault)
 
 

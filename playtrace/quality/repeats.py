@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
+from playtrace.operators.keys import broadcast_if_small, with_keys
+from playtrace.sinks.workspace import materialize
 from playtrace.sources.schemas import LOG_FIELDS
 
 
@@ -30,10 +32,8 @@ def repeated_numbers(log: DataFrame) -> DataFrame:
     are taken of their rows only.
     """
     numbered = log.where("seq IS NOT NULL")
-    repeated = numbered.groupBy("seq").count().where("count > 1").selectExpr("seq AS repeated")
-    # Joined null-safely, the rows are not left partitioned by seq, so a dominant number is split
-    # for the join and shrunk in each task before the counts.
-    suspects = numbered.join(repeated, F.expr("seq <=> repeated"), "left_semi")
+    repeated = materialize(numbered.groupBy("seq").count().where("count > 1").select("seq"))
+    suspects = with_keys(numbered, broadcast_if_small(repeated), ["seq"])
     return suspects.groupBy("seq").agg(
         F.count("*").alias("row_count"),
         F.count_distinct(F.struct(*LOG_FIELDS)).alias("variant_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrace.operators.keys import with_keys, without_keys
+from playtrace.operators.keys import broadcast_if_small, with_keys, without_keys
 from playtrace.paths import finished_children, mark_finished, remove_own
 from playtrace.sinks.parquet import store
 
@@ -54,11 +54,12 @@ class StoredTable:
             return rows
         numbered = (self._read(v).withColumn("version", F.lit(int(v.number))) for v in changes)
         changed = reduce(DataFrame.unionByName, numbered)
-        latest = changed.groupBy(*self.key).agg(F.max("version").alias("version"))
         added = changed.where("NOT key_only")
         if len(changes) > 1:
+            latest = changed.groupBy(*self.key).agg(F.max("version").alias("version"))
             added = with_keys(added, latest, [*self.key, "version"])
-        return without_keys(rows, latest, self.key).unionByName(added.select(*rows.columns))
+        replaced = broadcast_if_small(changed.select(*self.key).distinct())
+        return without_keys(rows, replaced, self.key).unionByName(added.select(*rows.columns))
 
     def overwrite(self, rows: DataFrame, label: str = "all") -> None:
         """Make `rows` the whole table."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
+from playtrace.operators.keys import same_key
 from playtrace.rules import TILT, TiltRule
 from playtrace.sinks.workspace import materialize, materialize_measured
 from playtrace.social.links import PlayGraph
@@ -25,7 +26,7 @@ def communities(graph: PlayGraph, max_passes: int = 15, settled_share: float = 0
     vote = F.expr(f"sum(greatest({_FULL_VOTE} div (size - 1), 1)) AS votes")
     closeness = graph.party_pairs.groupBy("source", "target").agg(vote)
     links = graph.memberships.groupBy(F.col(ACCOUNT).alias("voter")).count()
-    shares = closeness.join(links, F.expr("source <=> voter")).selectExpr(
+    shares = closeness.join(links, same_key("source", "voter")).selectExpr(
         "source", "target", "greatest(votes div count, 1) AS votes"
     )
     own = graph.accounts.selectExpr(f"{ACCOUNT} AS source", f"{ACCOUNT} AS target", "0L AS votes")
@@ -37,7 +38,7 @@ def communities(graph: PlayGraph, max_passes: int = 15, settled_share: float = 0
     labels = graph.accounts.selectExpr(ACCOUNT, f"xxhash64({ACCOUNT}) AS community")
     for number in range(max_passes):
         for half in (0, 1):
-            ballots = labels.join(ties, F.expr(f"{ACCOUNT} <=> source")).selectExpr(
+            ballots = labels.join(ties, same_key(ACCOUNT, "source")).selectExpr(
                 "target", "community", "votes", "source = target AS is_own"
             )
             if graph.has_crowds:

@@ -1,13 +1,12 @@
 """Reachability in the play graph: connected groups, and distance to the nearest churner."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
-from playtrace.operators.keys import with_keys, without_keys
-from playtrace.sinks.workspace import materialize
+from playtrace.operators.keys import same_key, with_keys, without_keys
+from playtrace.sinks.parquet import store
+from playtrace.sinks.workspace import materialize, new_folder
 from playtrace.social.links import PlayGraph
 
 
@@ -55,7 +54,7 @@ def _component_roots(edges: DataFrame) -> DataFrame:
 
     roots = merges.pop()
     for earlier in reversed(merges):
-        roots = earlier.join(roots.toDF("merged", "root"), F.expr("leader <=> merged"), "left")
+        roots = earlier.join(roots.toDF("merged", "root"), same_key("leader", "merged"), "left")
         roots = roots.selectExpr("node", "coalesce(root, leader) AS leader")
     return roots
 
@@ -68,18 +67,20 @@ def nearest_sources(graph: PlayGraph, sources: DataFrame) -> DataFrame:
     """
     members = graph.memberships.select("link_id", ACCOUNT)
     start = with_keys(graph.accounts, sources, [ACCOUNT])
-    wave = materialize(start.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS nearest"))
-    waves = [wave]
+    folder = new_folder(members.sparkSession, "waves")
+    wave = store(start.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS nearest"), f"{folder}/0")
+    visited, hops = wave, 0
+    nearest = F.min("nearest").alias("nearest")
     while not wave.isEmpty():
-        nearest = F.min("nearest").alias("nearest")
+        hops += 1
         links = members.join(wave, ACCOUNT).groupBy(F.col("link_id").alias("via")).agg(nearest)
         reached = (
-            members.join(links, F.expr("link_id <=> via"))
+            members.join(links, same_key("link_id", "via"))
             .groupBy(ACCOUNT)
-            .agg(F.lit(len(waves)).alias("hops"), nearest)
+            .agg(F.lit(hops).alias("hops"), nearest)
         )
+        previous, wave = wave, store(without_keys(reached, visited, [ACCOUNT]), f"{folder}/{hops}")
         # A wave's neighbours lie in the wave before it, in itself, or in the next.
-        visited = reduce(DataFrame.union, waves[-2:])
-        wave = materialize(without_keys(reached, visited, [ACCOUNT]))
-        waves.append(wave)
-    return graph.accounts.join(reduce(DataFrame.union, waves), ACCOUNT, "left")
+        visited = previous.union(wave)
+    waves = members.sparkSession.read.schema(wave.schema).parquet(folder, recursiveFileLookup=True)
+    return graph.accounts.join(waves, ACCOUNT, "left")

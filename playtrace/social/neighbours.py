@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
-from playtrace.operators.keys import without_keys
+from playtrace.operators.keys import same_key, without_keys
 from playtrace.sinks.workspace import materialize
 from playtrace.social.links import PlayGraph
 
@@ -27,7 +27,7 @@ class Neighbours:
         An account's own columns travel along a tie to itself, so one join and one aggregate do it.
         """
         carried = [column for column in state.columns if column not in (ACCOUNT, *values)]
-        sent = state.join(self._ties, F.expr(f"{ACCOUNT} <=> source")).selectExpr(
+        sent = state.join(self._ties, same_key(ACCOUNT, "source")).selectExpr(
             f"target AS {ACCOUNT}",
             *(f"if(source = target, {column}, NULL) AS {column}" for column in carried),
             *(f"if(source = target, 0, {value}) AS {name}" for name, value in values.items()),
@@ -86,7 +86,7 @@ class _Crowds:
         per_member = placed.select("circle", *names).toDF("other", *totals)
         circles = materialize(per_member.groupBy("other").agg(*added))
         hubs = self.in_hub.join(circles, "other").groupBy(F.col("hub").alias("crowd")).agg(*added)
-        from_hub = self.parts.where("link_id = hub").join(hubs, F.expr("hub <=> crowd"))
+        from_hub = self.parts.where("link_id = hub").join(hubs, same_key("hub", "crowd"))
         from_beyond = self.beyond_hub.join(circles, "other")
         reach = (
             from_hub.select("circle", *totals)
@@ -94,6 +94,6 @@ class _Crowds:
             .groupBy(F.col("circle").alias("reaching"))
             .agg(*added)
         )
-        return placed.join(reach, F.expr("circle <=> reaching")).selectExpr(
+        return placed.join(reach, same_key("circle", "reaching")).selectExpr(
             ACCOUNT, *(f"total_{name} - {name} AS {name}" for name in names)
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.analysis.triggers import follow_rate, with_followed
+from playtrace.features.tilt import follow_rate, with_followed
 from playtrace.names import ACCOUNT, BAD_RESULT, SOLO_DUEL
 from playtrace.operators.decode import on_timeline
 from playtrace.rules import TILT, EventKind, TiltRule

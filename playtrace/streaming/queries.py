@@ -20,14 +20,16 @@ from playtrace.streaming.job import StreamJob
 from playtrace.streaming.sessions import InactivityAlerts, PlaySessions
 from playtrace.streaming.tilt_alerts import TiltAlerts
 
-REPLAY_BATCHES = 2
+# The stored tables are fed in as several micro-batches.
+FILE_BATCHES = 3
+LOG_BATCHES = 2
 
 
 def stream_land_log_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Watch the folder of gzip CSV logs and land each file exactly once."""
     data = GameData(spark, data_dir)
     out = out or new_folder(spark, "stream")
-    per_batch = math.ceil(data.table("log_files").count() / REPLAY_BATCHES)
+    per_batch = math.ceil(data.table("log_files").count() / FILE_BATCHES)
     files = watch_files(spark, data.as_folder("log_files", f"{out}/inbox"), per_batch)
     return FileLanding(spark, out).catch_up(files).select("file_name", *LOG_FIELDS)
 
@@ -92,5 +94,5 @@ def _backfill(
     out: str | None,
 ) -> DataFrame:
     out = out or new_folder(data.spark, "stream")
-    log = replay_log(data.spark, data.path("action_log"), REPLAY_BATCHES, f"{out}/inbox")
+    log = replay_log(data.spark, data.path("action_log"), LOG_BATCHES, f"{out}/inbox")
     return job_type(data.spark, out).catch_up(decode(data.decoder, log))

@@ -19,6 +19,17 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        # Spark judges skew by bytes, and a test's few thousand copies would compress to nothing.
+        "spark.shuffle.compress": "false",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(
+            f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+            for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+        ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()

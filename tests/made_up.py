@@ -92,7 +92,7 @@ def write_game(folder: Path, added_to: str | None = None, **tables: Sequence) ->
         if added_to is not None:
             base = pq.read_table(f"{added_to}/{name}.parquet", columns=schema.names)
             table = pa.concat_tables([base.cast(table.schema), table])
-        pq.write_table(table, folder / f"{name}.parquet")
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size=5000)
     return str(folder)
 
 

@@ -12,7 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from playtrace.plans import deliveries, drift, landing
+from playtrace.plans import deliveries, headers, landing
 from playtrace.plans import queries as jobs
 from playtrace.plans.landing import LandingArea, land
 from playtrace.quality.queries import log_file_audit
@@ -151,9 +151,9 @@ def test_a_restart_discards_a_half_written_batch(spark, tmp_path, out, monkeypat
     assert area.read().rows.count() == 3 * len(records(unzipped(WHOLE)))
 
 
-@pytest.mark.parametrize("separate_headers", [drift.MAX_SEPARATE_HEADERS, 1])
+@pytest.mark.parametrize("separate_headers", [headers.MAX_SEPARATE_HEADERS, 1])
 def test_no_column_is_lost_across_headers(spark, game, monkeypatch, separate_headers):
-    monkeypatch.setattr(drift, "MAX_SEPARATE_HEADERS", separate_headers)
+    monkeypatch.setattr(headers, "MAX_SEPARATE_HEADERS", separate_headers)
     files, filled, total = Counter(), Counter(), 0
     for header, lines in (parse(text or b"") for text in logs(game).values()):
         files.update(header if lines else [])
