@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playtrace.functions.clock import micros_in
 from playtrace.names import ACCOUNT, ACTION, LEAVE
 from playtrace.operators.decode import on_timeline
-from playtrace.operators.keys import with_keys, without_keys
+from playtrace.operators.keys import same_key, without_keys
 from playtrace.operators.spans import blocks, merge_spans
 from playtrace.operators.totals import Total
 from playtrace.rules import SESSION_PAUSE
@@ -23,8 +23,8 @@ class SpanKeeper(StreamJob):
     """Keeps each account's spans of activity in a table, merging every micro-batch into them.
 
     A late event can extend a span or bridge two at any time. Spark's session windows would need a
-    watermark for that, or would rewrite all sessions in each batch; this rewrites only the
-    accounts in the batch.
+    watermark for that, or would rewrite all sessions in each batch; this rewrites only the spans
+    that the batch's events can reach.
     """
 
     def __init__(
@@ -33,27 +33,34 @@ class SpanKeeper(StreamJob):
         super().__init__(spark, out)
         self.pause = micros_in(pause)
         self.totals = totals
-        self.spans = StoredTable(spark, f"{out}/spans", key=[ACCOUNT])
+        self.spans = StoredTable(spark, f"{out}/spans", key=[ACCOUNT, "first_micros"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         events = on_timeline(stream).select(ACCOUNT, "micros", ACTION)
         return events.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, events: DataFrame, batch_id: int) -> None:
-        if self.spans.has_applied(str(batch_id)):
+        label = str(batch_id)
+        if self.spans.has_applied(label):
             return
         spans = blocks(events, self.pause, self.totals)
         if not self.spans.exists():
-            self._store(spans, batch_id)
+            self.spans.overwrite(self._merged(spans), label)
             return
         with staged(spans) as new:
-            stored = with_keys(self.spans.read(), new.select(ACCOUNT).distinct(), [ACCOUNT])
-            self._store(stored.select(*new.columns).unionByName(new), batch_id)
+            reached = self._stored_within_reach(new)
+            self.spans.upsert(self._merged(reached.unionByName(new)), clear=reached, label=label)
 
-    def _store(self, spans: DataFrame, batch_id: int) -> None:
-        next_start = F.lead("first_micros").over(Window.partitionBy(ACCOUNT).orderBy("span_number"))
-        merged = merge_spans(spans, self.pause, self.totals).withColumn("next_micros", next_start)
-        self.spans.upsert(merged, label=str(batch_id))
+    def _merged(self, spans: DataFrame) -> DataFrame:
+        return merge_spans(spans, self.pause, self.totals).drop("span_number")
+
+    def _stored_within_reach(self, new: DataFrame) -> DataFrame:
+        reach = new.groupBy(F.col(ACCOUNT).alias("owner")).agg(
+            (F.min("first_micros") - self.pause).alias("since"),
+            (F.max("last_micros") + self.pause).alias("until"),
+        )
+        overlaps = F.expr("last_micros >= since AND first_micros <= until")
+        return self.spans.read().join(reach, same_key(ACCOUNT, "owner") & overlaps, "left_semi")
 
 
 class PlaySessions(SpanKeeper):
@@ -94,19 +101,26 @@ class InactivityAlerts(SpanKeeper):
 
     def _absorb(self, events: DataFrame, batch_id: int) -> None:
         super()._absorb(events, batch_id)
+        if not self.alerts.exists():
+            self.alerts.overwrite(self._due())
+            return
+        with staged(self._due()) as due:
+            stored = self.alerts.read()
+            raised_or_closed = without_keys(due, stored, due.columns)
+            self.alerts.upsert(raised_or_closed, clear=without_keys(stored, due, self.alerts.key))
+
+    def _due(self) -> DataFrame:
+        """The alerts that the stored spans call for; an account has about one span per alert."""
         spans = self.spans.read()
         now = spans.agg(F.max("last_micros")).scalar()
-        due = spans.where(F.coalesce("next_micros", now) - F.col("last_micros") > self.pause)
-        due = due.selectExpr(
-            ACCOUNT,
-            "timestamp_micros(last_micros) AS last_seen",
-            f"timestamp_micros(last_micros + {self.pause}) AS alert_time",
-            "timestamp_micros(next_micros) AS returned_at",
+        next_start = F.lead("first_micros").over(Window.partitionBy(ACCOUNT).orderBy("last_micros"))
+        return (
+            spans.withColumn("next_micros", next_start)
+            .where(F.coalesce("next_micros", now) - F.col("last_micros") > self.pause)
+            .selectExpr(
+                ACCOUNT,
+                "timestamp_micros(last_micros) AS last_seen",
+                f"timestamp_micros(last_micros + {self.pause}) AS alert_time",
+                "timestamp_micros(next_micros) AS returned_at",
+            )
         )
-        if not self.alerts.exists():
-            self.alerts.overwrite(due)
-            return
-        stored = self.alerts.read()
-        raised_or_closed = without_keys(due, stored, due.columns)
-        withdrawn = without_keys(stored, due, self.alerts.key)
-        self.alerts.upsert(raised_or_closed, clear=withdrawn)
