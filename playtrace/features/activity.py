@@ -43,25 +43,30 @@ def activity_span(events: DataFrame) -> DataFrame:
     )
 
 
-def frequency(days: DataFrame, *totals: Total) -> DataFrame:
-    """Each account's number of active days and active months, and any further totals.
+def with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn("month", F.trunc("date", "month"))
 
-    A month's active days are the bits of one number, so the shuffle carries a row per account
-    and month, and no distinct count is needed.
+
+def days_of_month() -> Total:
+    """Within one month, the active days as the bits of one number."""
+    return Total("day_bits", F.bit_or, F.expr("shiftleft(1L, dayofmonth(date))"))
+
+
+def frequency_counts() -> list[Column]:
+    """Aggregates over one row per `month` with its `days_of_month`: active days and months."""
+    days = F.when(F.isnotnull("month"), F.bit_count("day_bits")).otherwise(0)
+    return [F.sum(days).alias("frequency_days"), F.count("month").alias("frequency_months")]
+
+
+def frequency(days: DataFrame) -> DataFrame:
+    """Each account's number of active days and active months.
+
+    The shuffle carries a row per account and month, and no distinct count is needed.
     """
-    marked = days.select(
-        ACCOUNT,
-        F.expr("trunc(date, 'month') AS month"),
-        F.expr("shiftleft(1L, dayofmonth(date)) AS day_bits"),
-        *seeds(totals),
-    )
-    carried = combined(totals)
-    months = marked.groupBy(ACCOUNT, "month").agg(F.expr("bit_or(day_bits) AS day_bits"), *carried)
-    return months.groupBy(ACCOUNT).agg(
-        F.expr("coalesce(sum(bit_count(day_bits)), 0) AS frequency_days"),
-        F.expr("count(month) AS frequency_months"),
-        *carried,
-    )
+    totals = [days_of_month()]
+    marked = with_month(days).select(ACCOUNT, "month", *seeds(totals))
+    months = marked.groupBy(ACCOUNT, "month").agg(*combined(totals))
+    return months.groupBy(ACCOUNT).agg(*frequency_counts())
 
 
 def ranked_dates(days: DataFrame) -> DataFrame:

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.features.activity import activity_totals, frequency, minutes_played
-from playtrace.features.tilt import tilt_counts
+from playtrace.features.activity import (
+    activity_totals,
+    days_of_month,
+    frequency_counts,
+    minutes_played,
+    with_month,
+)
+from playtrace.features.tilt import judged_moments, leaves_per_kind, shortest_delays
 from playtrace.functions.clock import utc_date
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import attributed
+from playtrace.operators.totals import combined
 from playtrace.rules import TILT, TiltRule
 from playtrace.sinks.workspace import materialize
 from playtrace.sources.labels import churn_by_account
@@ -27,13 +34,7 @@ def churn_features(events: DataFrame, labels: DataFrame, rule: TiltRule = TILT)
 
     `idle_days` counts from the account's last active date to the last date of the whole log.
     """
-    tilt = tilt_counts(events.where(rule.is_outcome() | rule.is_trigger()), rule)
-    accounts = materialize(
-        frequency(events, *activity_totals())
-        .withColumn("last_date", utc_date("last_micros"))
-        .join(tilt, ACCOUNT, "left")
-        .fillna(0, rule.columns)
-    )
+    accounts = materialize(_account_totals(events, rule))
     end_of_log = accounts.agg(F.max("last_date")).scalar()
     return (
         attributed(accounts)
@@ -48,3 +49,21 @@ def churn_features(events: DataFrame, labels: DataFrame, rule: TiltRule = TILT)
         )
         .join(churn_by_account(labels), ACCOUNT, "left")
     )
+
+
+def _account_totals(events: DataFrame, rule: TiltRule) -> DataFrame:
+    """Everything from one scan of the log: days are merged by month, and leaves by `seq`."""
+    totals = [days_of_month(), *activity_totals()]
+    merged = (
+        judged_moments(with_month(events), rule, ["month"], totals)
+        .groupingSets([[ACCOUNT, "month"], [ACCOUNT, "seq"]], ACCOUNT, "month", "seq")
+        .agg(*shortest_delays(rule), *combined(totals), F.grouping("seq").alias("by_month"))
+    )
+    return merged.groupBy(ACCOUNT).agg(
+        *leaves_per_kind(rule),
+        *frequency_counts(),
+        F.expr("sum(activity_count) FILTER (WHERE by_month = 1) AS activity_count"),
+        F.min("first_micros").alias("first_micros"),
+        F.max("last_micros").alias("last_micros"),
+        utc_date("max(last_micros)").alias("last_date"),
+    )

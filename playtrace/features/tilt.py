@@ -28,29 +28,41 @@ def tilt_counts(
     all events ride along in the same scan of the log.
     """
     keys = [ACCOUNT, *per]
+    carried = combined(totals)
+    return (
+        judged_moments(attributed(events), rule, per, totals)
+        .groupBy(*keys, "seq")
+        .agg(*shortest_delays(rule), *carried)
+        .groupBy(*keys)
+        .agg(*leaves_per_kind(rule), *carried)
+    )
+
+
+def judged_moments(
+    events: DataFrame, rule: TiltRule, per: Sequence[str], totals: Sequence[Total]
+) -> DataFrame:
+    """The events condensed for counting tilt: only the row of a tilting leave has a `seq`.
+
+    A column per trigger kind holds the leave's delay after it. Every event adds to the partial
+    `totals` of one row with its account and its `per` values.
+    """
+    keys = [ACCOUNT, *per]
     flags = [Total(trigger.name, F.bool_or, trigger.matches()) for trigger in rule.triggers]
     is_outcome = rule.is_outcome()
-    carried = combined(totals)
 
     # Events that play no part lose their time and shrink to one row per key before the shuffle.
     moments = (
-        attributed(events)
-        .select(
+        events.select(
             *keys,
             F.when(is_outcome | rule.is_trigger(), F.col("micros")).alias("micros"),
             F.when(is_outcome, F.col("seq")).alias("seq"),
             *seeds([*flags, *totals]),
         )
         .groupBy(*keys, "micros", F.expr("nvl2(micros, seq, NULL) AS seq"))
-        .agg(*combined(flags), *carried)
+        .agg(*combined([*flags, *totals]))
     )
     delays = look_back(moments, {kind: F.col(kind) for kind in rule.kinds}, rule.reach)
-    tilting_seq = F.when(_tilted(rule), F.col("seq")).alias("seq")
-    leaves = delays.groupBy(*keys, tilting_seq).agg(*shortest_delays(rule), *carried)
-    counts = [
-        F.expr(f"count(seq, `{trigger.name}`) AS `{trigger.column}`") for trigger in rule.triggers
-    ]
-    return leaves.groupBy(*keys).agg(*counts, *carried)
+    return delays.withColumn("seq", F.when(_tilted(rule), F.col("seq")))
 
 
 def labelled_tilt(events: DataFrame, labels: DataFrame, rule: TiltRule = TILT) -> DataFrame:
@@ -84,6 +96,11 @@ def shortest_delays(rule: TiltRule) -> list[Column]:
     return [F.expr(f"min(`{kind}`) AS `{kind}`") for kind in rule.kinds]
 
 
+def leaves_per_kind(rule: TiltRule) -> list[Column]:
+    """Aggregates that give the tilt columns, over rows in which each `seq` occurs once."""
+    return [F.expr(f"count(seq, `{kind.name}`)").alias(kind.column) for kind in rule.triggers]
+
+
 def with_roles(events: DataFrame, roles: dict[str, Column]) -> DataFrame:
     """The events on a timeline that play one of the roles, once for each, named in `kind`."""
     names = [F.when(plays, name) for name, plays in roles.items()]

@@ -20,11 +20,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playtrace.functions.clock import HOUR, period
+from playtrace.functions.clock import HOUR, MINUTE, period
 from playtrace.names import ACCOUNT
 from playtrace.operators.totals import Total, combined, seeds
 
+# Each slice costs a summary row, unless the reach is bounded. Then slices can be so narrow that
+# even an account's burst of a few minutes is shared among tasks.
 SLICE_WIDTH = HOUR
+NARROW_WIDTH = MINUTE
 
 # The columns that name a slice. Spark sorts fastest by the first key alone, and the hash of the
 # two others settles nearly every comparison.
@@ -42,11 +45,7 @@ def _hashed(sliced: DataFrame) -> DataFrame:
 
 
 def overlapping_slices(
-    rows: DataFrame,
-    reach: int,
-    lend: Column,
-    width: int = SLICE_WIDTH,
-    clock: str = "micros",
+    rows: DataFrame, reach: int, lend: Column, width: int, clock: str = "micros"
 ) -> DataFrame:
     """Add the `SLICE`, and repeat `lend` rows within `reach` of a slice's end in the next one.
 
@@ -69,7 +68,7 @@ def sum_within(value: str | Column, reach: int) -> Column:
 
 
 def look_back(
-    rows: DataFrame, markers: Mapping[str, Column], reach: int, width: int = SLICE_WIDTH
+    rows: DataFrame, markers: Mapping[str, Column], reach: int, width: int = NARROW_WIDTH
 ) -> DataFrame:
     """For each marker, add the microseconds since the account's latest row that satisfies it.
 
@@ -79,7 +78,7 @@ def look_back(
 
 
 def look_ahead(
-    rows: DataFrame, markers: Mapping[str, Column], reach: int, width: int = SLICE_WIDTH
+    rows: DataFrame, markers: Mapping[str, Column], reach: int, width: int = NARROW_WIDTH
 ) -> DataFrame:
     """The mirror image of `look_back`: microseconds until the account's next marked row."""
     return _distances(rows, markers, reach, width, "-micros")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace.operators.keys import without_keys
+from playtrace.operators.keys import broadcast_if_small, with_keys, without_keys
 from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.sinks.parquet import store
 
@@ -15,7 +15,8 @@ class RecordSet:
 
     What has been seen is looked up in the output itself and not in executor state, so history
     costs nothing until a late row refers to it. Records have a `date` column on which copies
-    agree. Files are sorted by it, and a lookup reads only the dates of the batch at hand.
+    agree. Files are sorted by it, and a lookup reads only the dates of the batch at hand. What it
+    reads is sifted by the batch's keys in the scan, so a small batch never shuffles the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -24,13 +25,19 @@ class RecordSet:
         self._schema = None
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append the rows that are new and return them. `rows` are read twice."""
+        """Append the rows that are new and return them. `rows` are read more than once."""
         fresh = rows.distinct()
-        if earlier := finished_children(self.spark, self.folder):
-            known = self._read(earlier).where(on_dates_of(rows))
-            fresh = without_keys(fresh, known, rows.columns)
+        if finished_children(self.spark, self.folder):
+            fresh = without_keys(fresh, self.resembling(rows, rows.columns), rows.columns)
         return self.append(fresh, batch_id)
 
+    def resembling(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """All stored records whose key has the same date and hash as that of one of the rows."""
+        digest = F.xxhash64(*key).alias("digest")
+        recent = self.read().where(_on_dates_of(rows)).select("*", digest)
+        wanted = broadcast_if_small(rows.select(digest).distinct())
+        return with_keys(recent, wanted, ["digest"]).drop("digest")
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows without a lookup and return them. A replayed batch is not stored again."""
         name = f"{batch_id:010d}"
@@ -50,7 +57,7 @@ class RecordSet:
         return self.spark.read.load(paths, "parquet", self._schema)
 
 
-def on_dates_of(rows: DataFrame) -> Column:
+def _on_dates_of(rows: DataFrame) -> Column:
     """A filter for the dates that occur in the rows, of the kind that Parquet can skip by."""
     dates = [date for (date,) in rows.select("date").distinct().collect()]
     listed = F.col("date").isin([date for date in dates if date is not None])

@@ -45,6 +45,23 @@ def materialize_measured(rows: DataFrame, *metrics: Column) -> tuple[DataFrame,
     return stored, stored.agg(*metrics).first()
 
 
+class Iteration:
+    """Stores the successive states of a loop, and removes each once the next one is complete."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        """`materialize` the next state. It may be computed from the last, which then is gone."""
+        spark = state.sparkSession
+        folder = new_folder(spark, "step")
+        stored = store(state, folder)
+        if self._folder is not None:
+            remove_own(spark, self._folder)
+        self._folder = folder
+        return stored
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A `new_folder` that is removed at the end of the block."""

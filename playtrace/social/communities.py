@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtrace.names import ACCOUNT
 from playtrace.operators.keys import same_key
 from playtrace.rules import TILT, TiltRule
-from playtrace.sinks.workspace import materialize, materialize_measured
+from playtrace.sinks.workspace import Iteration, materialize
 from playtrace.social.links import PlayGraph
 from playtrace.sources.labels import churn_by_account
 
@@ -36,6 +36,7 @@ def communities(graph: PlayGraph, max_passes: int = 15, settled_share: float = 0
     ).agg(vote)
 
     labels = graph.accounts.selectExpr(ACCOUNT, f"xxhash64({ACCOUNT}) AS community")
+    iteration = Iteration()
     for number in range(max_passes):
         for half in (0, 1):
             ballots = labels.join(ties, same_key(ACCOUNT, "source")).selectExpr(
@@ -44,8 +45,9 @@ def communities(graph: PlayGraph, max_passes: int = 15, settled_share: float = 0
             if graph.has_crowds:
                 ballots = ballots.unionByName(crowd_votes.withColumn("is_own", F.lit(False)))
             labels = _count_votes(ballots, moving=f"pmod(xxhash64({number}, target), 2) = {half}")
-        labels, found = materialize_measured(labels, F.expr("avg(int(settled)) AS share"))
-        if found["share"] is None or found["share"] >= settled_share:
+        labels = iteration.advance(labels)
+        (share,) = labels.agg(F.avg(F.col("settled").cast("int"))).first()
+        if share is None or share >= settled_share:
             break
     return labels.drop("settled")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT, ACTION, BAD_RESULT, GOOD_RESULT, SOLO_DUEL
 from playtrace.operators.decode import attributed
-from playtrace.sinks.workspace import materialize
+from playtrace.sinks.workspace import Iteration, materialize
 
 MAX_STEPS = 500
 
@@ -49,8 +49,9 @@ def strengths(fought: DataFrame, tolerance: float = 0.008) -> DataFrame:
     unrated = "named_struct('strength', 1D, 'last_step', 0D)"
     rated = results.selectExpr("*", f"{unrated} AS winner_state", f"{unrated} AS loser_state")
     newton = f"least(greatest(unexpected_wins / variance, -{_MAX_STEP}), {_MAX_STEP})"
+    iteration = Iteration()
     for _ in range(MAX_STEPS):
-        accounts = materialize(_expectations(rated))
+        accounts = iteration.advance(_expectations(rated))
         if accounts.where(f"abs(unexpected_wins) > {tolerance} * (wins + 1)").isEmpty():
             return accounts.select(ACCOUNT, "wins", "losses", "strength")
         moved = accounts.selectExpr("*", f"{newton} + {_MOMENTUM} * last_step AS step").selectExpr(

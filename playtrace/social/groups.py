@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from playtrace.names import ACCOUNT
 from playtrace.operators.keys import same_key, with_keys, without_keys
 from playtrace.sinks.parquet import store
-from playtrace.sinks.workspace import materialize, new_folder
+from playtrace.sinks.workspace import Iteration, materialize, new_folder, staged
 from playtrace.social.links import PlayGraph
 
 
 def connected_groups(graph: PlayGraph) -> DataFrame:
     """Each account's group of accounts that reach each other, named by its smallest id."""
     # Tying each member to its link's anchor connects a link of any size with one edge per member.
-    spokes = graph.memberships.selectExpr(f"{ACCOUNT} AS one", "anchor AS other")
-    roots = _component_roots(spokes.where("one != other")).withColumnRenamed("node", ACCOUNT)
+    anchors = graph.members.groupBy(F.col("link_id").alias("link")).agg(
+        F.min(ACCOUNT).alias("anchor"), F.count("*").alias("size")
+    )
+    spokes = graph.members.join(anchors.where("size > 1"), same_key("link_id", "link"))
+    edges = spokes.select(ACCOUNT, "anchor").toDF("one", "other").where("one != other")
+    roots = _component_roots(edges).withColumnRenamed("node", ACCOUNT)
     placed = materialize(
         graph.accounts.join(roots, ACCOUNT, "left").selectExpr(
             ACCOUNT, f"coalesce(leader, {ACCOUNT}) AS root"
@@ -29,28 +33,17 @@ def connected_groups(graph: PlayGraph) -> DataFrame:
 def _component_roots(edges: DataFrame) -> DataFrame:
     """For each `node` of the edges (`one`, `other`), a `leader` common to its whole component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the node with
-    the smallest hash among itself and its neighbours. The graph shrinks by a constant factor in
-    expectation at each step, so even a long chain takes a logarithmic number of steps.
+    Local contraction (Łącki, Mirrokni and Włodarczyk, 2018): each node merges into the node with
+    the smallest hash within two steps of it. A hub takes all its neighbours along at once, and
+    even a long chain needs only a logarithmic number of contractions.
     """
+    remaining = Iteration()
+    edges = remaining.advance(edges.distinct())
     merges = []
     while not merges or not edges.isEmpty():
-        views = edges.selectExpr(
-            "stack(4, one, one, one, other, other, one, other, other) AS (node, leader)"
-        )
-        lottery = F.expr(f"min_by(leader, xxhash64({len(merges)}, leader)) AS leader")
-        leaders = materialize(views.groupBy("node").agg(lottery))
+        leaders = materialize(_nearby_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        merged = (
-            edges.join(leaders.toDF("one", "one_leader"), "one")
-            .join(leaders.toDF("other", "other_leader"), "other")
-            .where("one_leader != other_leader")
-            .selectExpr(
-                "least(one_leader, other_leader) AS one",
-                "greatest(one_leader, other_leader) AS other",
-            )
-        )
-        edges = materialize(merged.distinct())
+        edges = remaining.advance(_contracted(edges, leaders))
 
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -59,13 +52,36 @@ def _component_roots(edges: DataFrame) -> DataFrame:
     return roots
 
 
+def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    views = edges.selectExpr(
+        "stack(4, one, one, one, other, other, one, other, other) AS (node, seen)"
+    )
+    lottery = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
+    one_step = views.toDF("via", "leader").groupBy("via").agg(lottery)
+    return views.join(one_step, same_key("seen", "via")).groupBy("node").agg(lottery)
+
+
+def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct edges that are left between the leaders."""
+    return (
+        edges.join(leaders.toDF("one", "one_leader"), "one")
+        .join(leaders.toDF("other", "other_leader"), "other")
+        .where("one_leader != other_leader")
+        .select(
+            F.least("one_leader", "other_leader").alias("one"),
+            F.greatest("one_leader", "other_leader").alias("other"),
+        )
+        .distinct()
+    )
+
+
 def nearest_sources(graph: PlayGraph, sources: DataFrame) -> DataFrame:
     """Each account's `hops` to the `nearest` of the source accounts; ties go to the smaller id.
 
     A breadth-first search from all sources at once. Each wave passes through the links, so a link
     costs one row per member whatever its size. Unreachable accounts get nulls.
     """
-    members = graph.memberships.select("link_id", ACCOUNT)
+    members = graph.members
     start = with_keys(graph.accounts, sources, [ACCOUNT])
     folder = new_folder(members.sparkSession, "waves")
     wave = store(start.selectExpr(ACCOUNT, "0 AS hops", f"{ACCOUNT} AS nearest"), f"{folder}/0")
@@ -73,13 +89,16 @@ def nearest_sources(graph: PlayGraph, sources: DataFrame) -> DataFrame:
     nearest = F.min("nearest").alias("nearest")
     while not wave.isEmpty():
         hops += 1
-        links = members.join(wave, ACCOUNT).groupBy(F.col("link_id").alias("via")).agg(nearest)
-        reached = (
-            members.join(links, same_key("link_id", "via"))
-            .groupBy(ACCOUNT)
-            .agg(F.lit(hops).alias("hops"), nearest)
-        )
-        previous, wave = wave, store(without_keys(reached, visited, [ACCOUNT]), f"{folder}/{hops}")
+        entered = members.join(wave, ACCOUNT).groupBy(F.col("link_id").alias("via")).agg(nearest)
+        # Stored, the links have a true size, so a small wave does not shuffle all memberships.
+        with staged(entered) as links:
+            reached = (
+                members.join(links, same_key("link_id", "via"))
+                .groupBy(ACCOUNT)
+                .agg(F.lit(hops).alias("hops"), nearest)
+            )
+            unvisited = without_keys(reached, visited, [ACCOUNT])
+            previous, wave = wave, store(unvisited, f"{folder}/{hops}")
         # A wave's neighbours lie in the wave before it, in itself, or in the next.
         visited = previous.union(wave)
     waves = members.sparkSession.read.schema(wave.schema).parquet(folder, recursiveFileLookup=True)

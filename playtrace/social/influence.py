@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
-from playtrace.sinks.workspace import materialize
+from playtrace.sinks.workspace import Iteration
 from playtrace.social.links import PlayGraph
 from playtrace.social.neighbours import Neighbours
 
@@ -23,10 +23,11 @@ def page_rank(graph: PlayGraph, damping: float = 0.85, tolerance: float = 0.004)
     """
     neighbours = Neighbours(graph)
     degrees = neighbours.with_sums(neighbours.accounts, degree="1L")
-    state = materialize(degrees.selectExpr("*", "1D AS rank", "1D AS previous"))
+    iteration = Iteration()
+    state = iteration.advance(degrees.selectExpr("*", "1D AS rank", "1D AS previous"))
     overshoot = 2 / (1 + math.sqrt(1 - damping**2))
 
-    def advance(state: DataFrame) -> DataFrame:
+    def step(state: DataFrame) -> DataFrame:
         return neighbours.with_sums(state.drop("implied"), inflow="rank / degree").selectExpr(
             ACCOUNT,
             "degree",
@@ -39,8 +40,8 @@ def page_rank(graph: PlayGraph, damping: float = 0.85, tolerance: float = 0.004)
     steps_per_check = 1 if graph.has_crowds else STEPS_PER_CHECK
     for _ in range(0, MAX_STEPS, steps_per_check):
         for _ in range(steps_per_check):
-            state = advance(state)
-        state = materialize(state)
+            state = step(state)
+        state = iteration.advance(state)
         accounts, accurate = state.agg(F.count("*"), _is_accurate(damping, tolerance)).first()
         if accurate or not accounts:
             return state.selectExpr(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import attributed
-from playtrace.sinks.workspace import materialize, materialize_measured
+from playtrace.operators.keys import same_key
+from playtrace.sinks.workspace import materialize
 
 # Links up to this size are parties, whose members are paired off. Larger ones are crowds, which
 # every algorithm treats as a whole, so the work stays linear in the number of memberships.
@@ -20,40 +21,41 @@ class PlayGraph:
     def __init__(self, log: DataFrame, max_party_size: int = MAX_PARTY_SIZE) -> None:
         self.max_party_size = max_party_size
         self._seen = materialize(attributed(log).select(ACCOUNT, "link_id").distinct())
-        links = (
-            self._seen.where("link_id IS NOT NULL")
-            .groupBy("link_id")
-            .agg(F.count("*").alias("size"), F.min(ACCOUNT).alias("anchor"))
-            .where("size > 1")
-        )
-        crowds = F.expr(f"count_if(size > {max_party_size}) AS crowds")
-        self._links, found = materialize_measured(links, crowds)
-        self.has_crowds = found["crowds"] > 0
 
-    @cached_property
+    @property
     def accounts(self) -> DataFrame:
         """Every account of the log, with or without neighbours."""
         return self._seen.select(ACCOUNT).distinct()
 
+    @property
+    def members(self) -> DataFrame:
+        """Each account with each `link_id` in which it took part, alone or not."""
+        return self._seen.where("link_id IS NOT NULL")
+
     @cached_property
     def memberships(self) -> DataFrame:
-        """The members of each shared link, with its `size` and smallest member (`anchor`)."""
-        return materialize(self._seen.join(self._links, "link_id"))
+        """The `members` of the links that have several, with the link's `size`."""
+        sizes = self.members.groupBy(F.col("link_id").alias("shared")).agg(
+            F.count("*").alias("size")
+        )
+        shared = self.members.join(sizes.where("size > 1"), same_key("link_id", "shared"))
+        return materialize(shared.drop("shared"))
 
-    @cached_property
+    @property
     def crowd_memberships(self) -> DataFrame:
-        return self.memberships.where(f"size > {self.max_party_size}")
+        return self.memberships.where(F.col("size") > self.max_party_size)
 
     @cached_property
+    def has_crowds(self) -> bool:
+        return not self.crowd_memberships.isEmpty()
+
+    @property
     def party_pairs(self) -> DataFrame:
-        """`source` and `target` for each ordered pair of members of each party, with its `size`."""
-        parties = (
-            self.memberships.where(f"size <= {self.max_party_size}")
-            .groupBy("link_id", "size")
-            .agg(F.collect_list(ACCOUNT).alias("members"))
-        )
+        """`source` and `target` for each member of a party and each of its fellows, with `size`."""
+        parties = self.memberships.where(F.col("size") <= self.max_party_size)
+        fellows = parties.select("link_id", F.col(ACCOUNT).alias("target"))
         return (
-            parties.selectExpr("size", "members", "explode(members) AS source")
-            .selectExpr("size", "source", "explode(members) AS target")
+            parties.join(fellows, "link_id")
+            .select("size", F.col(ACCOUNT).alias("source"), "target")
             .where("source != target")
         )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtrace.concurrency import side_by_side
 from playtrace.features.tilt import tilt_counts
 from playtrace.sinks.workspace import materialize
 from playtrace.social.communities import communities, community_health
@@ -41,8 +42,12 @@ def duel_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def play_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's tight community, with that community's churn rate and tilt rate."""
     data = GameData(spark, data_dir)
-    members = communities(PlayGraph(data.log()))
-    return community_health(members, tilt_counts(data.events()), data.labels())
+    members, tilt = side_by_side(
+        spark,
+        lambda: communities(PlayGraph(data.log())),
+        lambda: materialize(tilt_counts(data.events())),
+    )
+    return community_health(members, tilt, data.labels())
 
 
 def neighbour_churn_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,9 @@ from playtrace.features.series import count_marks, daily_marks
 from playtrace.functions.clock import micros_in
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import attributed, on_timeline, timed
-from playtrace.operators.keys import with_keys
 from playtrace.operators.totals import combined, seeds
 from playtrace.rules import DAILY_MEASURES, TILT, EventKind, TiltRule
-from playtrace.sinks.record_set import RecordSet, on_dates_of
+from playtrace.sinks.record_set import RecordSet
 from playtrace.sinks.stored_table import StoredTable
 from playtrace.streaming.job import StreamJob
 
@@ -43,10 +42,9 @@ class DailyCounts(StreamJob):
         return self.days.read()
 
     def _absorb(self, marks: DataFrame, batch_id: int) -> None:
-        touched = new = self.marks.append(marks.distinct(), batch_id)
+        touched = self.marks.append(marks.distinct(), batch_id)
         if self.days.exists():
-            recent = self.marks.read().where(on_dates_of(new))
-            touched = with_keys(recent, new.select(*self.days.key).distinct(), self.days.key)
+            touched = self.marks.resembling(touched, self.days.key)
         self.days.upsert(count_marks(touched))
 
 

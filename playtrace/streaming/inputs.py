@@ -1,53 +1,41 @@
-"""Watched folders, and stored logs replayed as streams."""
-
-import math
+"""Watched folders, and stored logs read as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from playtrace.paths import is_finished, mark_finished
-from playtrace.sinks.parquet import store
+from playtrace.sources.game_data import GameData
 from playtrace.sources.schemas import LOG
 
+# A backlog is worked off in micro-batches of this size, so a stop loses minutes and not days.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def watch_log(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Log rows as their Parquet files appear in a folder."""
-    reader = spark.readStream.schema(LOG).options(**_options(files_per_batch))
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return _reader(spark, files_per_batch).schema(LOG).parquet(folder, recursiveFileLookup=True)
+
+
+def watch_tables(data: GameData, *tables: str) -> DataFrame:
+    """The rows of stored logs as one stream, read where they lie, and any files added to them."""
+    # Spark refuses to watch a single file by its name, but takes a pattern that matches it.
+    return watch_log(data.spark, data.path("{" + ",".join(tables) + "}"))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Files (`file_name`, `path`, `size`) as they appear in a folder; no content is loaded."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    files = reader.options(**_options(files_per_batch)).load(folder)
+    files = _reader(spark, files_per_batch).load(folder, "binaryFile", _BINARY_FILES)
     stored_name = "substring_index(path, '/', -1)"
     name = F.expr(f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})")
     return files.select(name.alias("file_name"), "path", F.col("length").alias("size"))
 
 
-def deliver(rows: DataFrame, folder: str, pieces: int = 1) -> None:
-    """Put rows into a watched folder as at least `pieces` files, unless an earlier run has."""
-    if not is_finished(rows.sparkSession, folder):
-        store(rows, folder, rows_per_file=math.ceil(rows.count() / pieces) if pieces > 1 else None)
-        mark_finished(rows.sparkSession, folder)
-
-
-def replay_log(spark: SparkSession, path: str, batches: int, inbox: str) -> DataFrame:
-    """A stored log as a stream of about `batches` micro-batches, to backfill a streaming job.
-
-    A file is the smallest unit of a micro-batch. A log in enough files is read where it lies;
-    a smaller one is first delivered to `inbox` in a file per batch and core.
-    """
-    reader = spark.read.schema(LOG)
-    if len(reader.parquet(path).inputFiles()) < max(batches, 2):
-        deliver(reader.parquet(path), inbox, batches * spark.sparkContext.defaultParallelism)
-        path = inbox
-    return watch_log(spark, path, math.ceil(len(reader.parquet(path).inputFiles()) / batches))
-
-
-def _options(files_per_batch: int | None) -> dict[str, int | str]:
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark silently skips a file whose timestamp is a week older than the newest.
-    options = {"maxFileAge": "36500d"}
-    return options | {"maxFilesPerTrigger": files_per_batch} if files_per_batch else options
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    cores = spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)

@@ -1,7 +1,7 @@
 """The streaming jobs, run to the end over the tables in a data folder.
 
 Each keeps its output and progress below `out`, or below a new folder on the shared storage. Run
-again with the same `out`, it resumes and finds nothing left to do.
+again with the same `out`, it resumes and takes only the files that were added since.
 """
 
 import math
@@ -15,14 +15,13 @@ from playtrace.sources.game_data import GameData
 from playtrace.sources.schemas import LOG_FIELDS
 from playtrace.streaming.counters import AccountProfiles, DailyCounts, LeaveRateWindows
 from playtrace.streaming.ingest import Consolidation, Deduplication, FileLanding
-from playtrace.streaming.inputs import deliver, replay_log, watch_files, watch_log
+from playtrace.streaming.inputs import watch_files, watch_tables
 from playtrace.streaming.job import StreamJob
 from playtrace.streaming.sessions import InactivityAlerts, PlaySessions
 from playtrace.streaming.tilt_alerts import TiltAlerts
 
-# The stored tables are fed in as several micro-batches.
+# The folder of waiting logs is landed in this many micro-batches.
 FILE_BATCHES = 3
-LOG_BATCHES = 2
 
 
 def stream_land_log_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -36,12 +35,10 @@ def stream_land_log_files(spark: SparkSession, data_dir: str, out: str | None =
 
 def stream_dedupe_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Drop repeated deliveries from the log and, after a restart, from the later delivery."""
-    out = out or new_folder(spark, "stream")
-    job = Deduplication(spark, out)
-    for delivery in ("action_log", "log_redelivery"):
-        deliver(GameData(spark, data_dir).table(delivery), f"{out}/inbox/{delivery}")
-        job.start(watch_log(spark, f"{out}/inbox")).awaitTermination()
-    return job.result()
+    data = GameData(spark, data_dir)
+    job = Deduplication(spark, out or new_folder(spark, "stream"))
+    job.start(watch_tables(data, "action_log")).awaitTermination()
+    return job.catch_up(watch_tables(data, "action_log", "log_redelivery"))
 
 
 def stream_consolidate_events(
@@ -93,6 +90,5 @@ def _backfill(
     data: GameData,
     out: str | None,
 ) -> DataFrame:
-    out = out or new_folder(data.spark, "stream")
-    log = replay_log(data.spark, data.path("action_log"), LOG_BATCHES, f"{out}/inbox")
-    return job_type(data.spark, out).catch_up(decode(data.decoder, log))
+    job = job_type(data.spark, out or new_folder(data.spark, "stream"))
+    return job.catch_up(decode(data.decoder, watch_tables(data, "action_log")))
