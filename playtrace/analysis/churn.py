@@ -47,6 +47,42 @@ def tilt_association(tilt: DataFrame, labels: DataFrame, rule: TiltRule = TILT)
     )
 
 
+def adjusted_risk(table: DataFrame, rule: TiltRule = TILT) -> DataFrame:
+    """From churn features: per trigger kind, the churn risk of tilting against calm accounts.
+
+    Whoever plays more has more chances to tilt and is less likely to quit, which can hide tilt's
+    effect in the crude ratio. The adjusted one (Mantel and Haenszel, 1959) compares only accounts
+    with the same number of active days.
+    """
+    tilted, churned = F.col("ever_tilted"), F.col("churn") == 1
+    by_kind = {trigger.name: F.col(trigger.column) > 0 for trigger in rule.triggers}
+    strata = (
+        table.where("churn IS NOT NULL")
+        .select("churn", "frequency_days", stacked(by_kind, "kind", "ever_tilted"))
+        .groupBy("kind", "frequency_days")
+        .agg(
+            F.count_if(tilted).alias("tilted"),
+            F.count_if(~tilted).alias("calm"),
+            F.count_if(tilted & churned).alias("tilted_churners"),
+            F.count_if(~tilted & churned).alias("calm_churners"),
+        )
+    )
+    crude = F.try_divide(
+        F.try_divide(F.sum("tilted_churners"), F.sum("tilted")),
+        F.try_divide(F.sum("calm_churners"), F.sum("calm")),
+    )
+    adjusted = F.try_divide(
+        F.expr("sum(tilted_churners / (tilted + calm) * calm)"),
+        F.expr("sum(calm_churners / (tilted + calm) * tilted)"),
+    )
+    return strata.groupBy("kind").agg(
+        F.sum("tilted").alias("tilted_accounts"),
+        F.sum("calm").alias("calm_accounts"),
+        crude.alias("crude_risk_ratio"),
+        adjusted.alias("adjusted_risk_ratio"),
+    )
+
+
 def series_profile(series: DataFrame, labels: DataFrame) -> DataFrame:
     """The average course of the daily series, for churners and for stayers."""
     means = [F.avg(measure).alias(f"mean_{measure}") for measure in measure_columns(series)]

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrace.analysis import audience, churn, leaves, presence, sequences, tilt, triggers, views
+from playtrace.analysis import (
+    audience,
+    churn,
+    leaves,
+    newcomers,
+    presence,
+    sequences,
+    tilt,
+    triggers,
+    views,
+)
 from playtrace.features.churn_table import churn_features
 from playtrace.features.series import daily_counts, filled_series
 from playtrace.features.tilt import tilt_counts
@@ -99,6 +109,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.cohort_retention(GameData(spark, data_dir).named_events())
 
 
+def first_day_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which actions on a newcomer's first day go with coming back within a week."""
+    return newcomers.first_day_retention(GameData(spark, data_dir).named_events())
+
+
 def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's accounts split into new, retained and returning, and those that lapsed."""
     return presence.weekly_lifecycle(GameData(spark, data_dir).named_events())
@@ -120,6 +135,12 @@ def tilt_churn_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.tilt_association(tilt_counts(data.events()), data.labels())
 
 
+def adjusted_tilt_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more tilting accounts churn than calm ones that played on as many days."""
+    data = GameData(spark, data_dir)
+    return churn.adjusted_risk(churn_features(data.events(), data.labels()))
+
+
 def series_profile_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average 28-day course of churners and of stayers."""
     data = GameData(spark, data_dir)

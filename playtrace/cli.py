@@ -15,14 +15,15 @@ from playtrace.plans.deliveries import extract
 from playtrace.plans.event_tables import consolidate
 from playtrace.plans.feature_tables import FeatureTables
 from playtrace.plans.full_run import FullRun
-from playtrace.plans.landing import LandingArea, land
+from playtrace.plans.landing import LandingArea, land, read_log
+from playtrace.plans.warehouse import Warehouse
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
 from playtrace.session import open_session
 from playtrace.sinks.parquet import store
 from playtrace.sources.dictionaries import decoder_from_csv
 from playtrace.sources.folders import list_files
 from playtrace.sources.labels import read_labels
-from playtrace.sources.schemas import CONSOLIDATED, LANDED
+from playtrace.sources.schemas import CONSOLIDATED, REVISIONS
 from playtrace.streaming.counters import AccountProfiles, DailyCounts, LeaveRateWindows
 from playtrace.streaming.ingest import Consolidation, Deduplication, FileLanding
 from playtrace.streaming.inputs import watch_files, watch_log
@@ -59,7 +60,7 @@ def land_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def consolidate_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Decode landed logs against the two dictionaries into one event table."""
-    log = spark.read.schema(LANDED).parquet(*args.landed)
+    log = read_log(spark, *args.landed)
     return consolidate(log, _decoder(spark, args), f"{args.out}/consolidated")
 
 
@@ -79,6 +80,21 @@ def full_run_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return chain.labelled_features()
 
 
+def load_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Start a warehouse of log, labels and feature tables that later deliveries can update."""
+    warehouse = _warehouse(spark, args)
+    warehouse.load(read_log(spark, *args.landed), read_labels(spark, args.labels))
+    return warehouse.tables.summary()
+
+
+def update_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take a later delivery into a warehouse, recomputing only the accounts that it touches."""
+    warehouse = _warehouse(spark, args)
+    revisions = spark.read.schema(REVISIONS).parquet(args.revisions) if args.revisions else None
+    warehouse.update(args.name, read_log(spark, *args.landed), revisions)
+    return warehouse.tables.summary()
+
+
 def sql_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a SQL question over the views full_data and labels."""
     register_views(_consolidated(spark, args), read_labels(spark, args.labels))
@@ -139,6 +155,10 @@ def _rule(args: argparse.Namespace) -> TiltRule:
     return TiltRule(window=timedelta(seconds=args.tilt_seconds))
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.out, _decoder(spark, args), _rule(args), args.series_days)
+
+
 def _print_queries() -> None:
     for package in PACKAGES:
         print(f"\n{package}")
@@ -167,23 +187,27 @@ def _parser() -> argparse.ArgumentParser:
     decode = command("consolidate", consolidate_command)
     features = command("features", features_command, consolidated=events)
     chain = command("full-run", full_run_command, archives=archives)
+    load = command("load", load_command)
+    update = command("update", update_command, name="tells deliveries apart, such as a date")
     sql = command("sql", sql_command, consolidated=events, question="a Spark SQL query")
     watch = command("watch", watch_command)
     query = command("query", query_command, name="see `list`", data="folder of input tables")
 
     convert.add_argument("--incremental", action="store_true", help="land only new files")
-    decode.add_argument("landed", nargs="+", help="Parquet folders of landed rows")
+    update.add_argument("--revisions", help="Parquet folder of label revisions")
     watch.add_argument("job", choices=["landing", "deduplication", *EVENT_STREAMS])
     watch.add_argument("inbox", help="folder of arriving logs: .csv.gz for landing, else Parquet")
     watch.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
-    for sub in (unpack, convert, decode, features, chain, watch, query):
+    for sub in (decode, load, update):
+        sub.add_argument("landed", nargs="+", help="Parquet folders of landed rows")
+    for sub in (unpack, convert, decode, features, chain, load, update, watch, query):
         sub.add_argument("--out", required=sub is not query, help="folder for the job's outputs")
-    for sub in (decode, chain, watch):
+    for sub in (decode, chain, load, update, watch):
         sub.add_argument("--actions", required=sub is not watch, help="action dictionary (CSV)")
         sub.add_argument("--codes", required=sub is not watch, help="code dictionary (CSV)")
-    for sub in (features, sql):
+    for sub in (features, load, sql):
         sub.add_argument("--labels", required=True, help="a .csv file or a Parquet folder")
-    for sub in (features, chain):
+    for sub in (features, chain, load, update):
         sub.add_argument("--tilt-seconds", type=float, default=TILT.window.total_seconds())
         sub.add_argument("--series-days", type=int, default=SERIES_DAYS)
     return parser

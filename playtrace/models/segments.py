@@ -25,14 +25,9 @@ def play_styles(mix: DataFrame, segments: int = 5, starts: int = 3) -> Segments:
     mix, found = materialize_measured(
         mix.select(ACCOUNT, ACTION, "share"), F.collect_set(ACTION).alias("actions")
     )
-    actions = F.lit(sorted(found["actions"])).cast("array<string>")
-    vectors = materialize(
-        mix.groupBy(ACCOUNT)
-        .agg(F.expr(f"map_from_entries(collect_list(struct({ACTION}, share))) AS by_name"))
-        .withColumn("actions", actions)
-        .selectExpr(ACCOUNT, "transform(actions, name -> coalesce(by_name[name], 0)) AS shares")
-    )
-    if found["actions"]:
+    actions = sorted(found["actions"])
+    vectors = materialize(_share_vectors(mix, actions))
+    if actions:
         assigned = materialize(_cluster(vectors, segments, starts))
     else:
         assigned = vectors.withColumn("segment", F.lit(0))
@@ -50,10 +45,18 @@ def play_styles(mix: DataFrame, segments: int = 5, starts: int = 3) -> Segments:
     accounts = assigned.join(F.broadcast(centres), "segment").selectExpr(
         ACCOUNT, "segment", f"sqrt(aggregate({squares}, 0D, (sum, x) -> sum + x)) AS distance"
     )
-    name = F.get(actions, F.col("place")).alias(ACTION)
+    name = F.get(F.lit(actions).cast("array<string>"), F.col("place")).alias(ACTION)
     return Segments(accounts, mixes.select("segment", name, "mean_share", "account_count"))
 
 
+def _share_vectors(mix: DataFrame, actions: list[str]) -> DataFrame:
+    """Each account's `shares` as an array in the order of `actions`."""
+    place = F.array_position(F.lit(actions).cast("array<string>"), F.col(ACTION)) - 1
+    shares = [F.expr(f"sum(if(place = {at}, share, 0))") for at in range(len(actions))]
+    vector = F.array(*shares).cast("array<double>").alias("shares")
+    return mix.withColumn("place", place).groupBy(ACCOUNT).agg(vector)
+
+
 def _cluster(vectors: DataFrame, segments: int, starts: int) -> DataFrame:
     points = vectors.withColumn("features", array_to_vector("shares"))
     models = run_together(

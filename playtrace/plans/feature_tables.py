@@ -56,8 +56,9 @@ class FeatureTables:
         delivery: DataFrame,
         decode: Callable[[DataFrame], DataFrame],
         labels: DataFrame | None = None,
+        relabelled: DataFrame | None = None,
     ) -> None:
-        """Recompute the accounts that gain or lose rows when `delivery` is merged into `log`.
+        """Recompute the accounts that `delivery` changes in `log`, and those in `relabelled`.
 
         Refresh first and merge the stored log afterwards: only the unmerged log shows whose rows
         a correction takes away. In that order either step can be repeated after a stop.
@@ -65,6 +66,8 @@ class FeatureTables:
         gained = materialize(winning_rows(delivery))
         numbers = broadcast_if_small(gained.select("seq").distinct())
         owners = with_keys(log, numbers, ["seq"]).unionByName(gained).select(ACCOUNT)
+        if relabelled is not None:
+            owners = owners.union(relabelled.select(ACCOUNT))
         touched = broadcast_if_small(materialize(owners.distinct()))
         kept = without_keys(with_keys(log, touched, [ACCOUNT]), numbers, ["seq"])
         self._write(decode(kept.unionByName(gained)), labels, only=touched)
@@ -78,6 +81,10 @@ class FeatureTables:
         """Write the named table `tilt_agg` to `<folder>/tilt_agg.csv`, and return its records."""
         return export_csv(self.spark.table(TILT_AGG), f"{self.folder}/{TILT_AGG}.csv")
 
+    def labelled_features(self) -> DataFrame:
+        """The named base table, with each account's active days and months."""
+        return self.spark.table(TILT_AGG).join(self.spark.table(FREQUENCY), ACCOUNT)
+
     def summary(self) -> DataFrame:
         """What all four stored tables hold for each account, the null account included."""
         tilt_total = " + ".join(f"`{column}`" for column in self.rule.columns)

@@ -4,12 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtrace.names import ACCOUNT
 from playtrace.operators.decode import Decoder, with_clock
 from playtrace.paths import is_finished, mark_finished
 from playtrace.plans.deliveries import land_logs, load_labels, unpack_archives
 from playtrace.plans.event_tables import consolidate
-from playtrace.plans.feature_tables import FREQUENCY, TILT_AGG, FeatureTables
+from playtrace.plans.feature_tables import FeatureTables
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
 from playtrace.sources.archives import sort_archives
 from playtrace.sources.folders import list_files
@@ -64,7 +63,7 @@ class FullRun:
     def labelled_features(self) -> DataFrame:
         """The finished run's base table, with each account's active days and months."""
         self.tables.publish()
-        return self.spark.table(TILT_AGG).join(self.spark.table(FREQUENCY), ACCOUNT)
+        return self.tables.labelled_features()
 
     def _unpack(self, folder: str) -> None:
         unpack_archives(sort_archives(list_files(self.spark, self.archive_folder)), folder)

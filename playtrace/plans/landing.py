@@ -5,14 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import MapType, StringType, StructType
 
 from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.sinks.parquet import store
 from playtrace.sinks.workspace import materialize_measured
 from playtrace.sources.csv_files import DAMAGED, LOG_SUFFIX, inspect_files, read_columns
 from playtrace.sources.folders import spread
-from playtrace.sources.schemas import LOG_FIELDS, text_schema
+from playtrace.sources.schemas import LOG, LOG_FIELDS, text_schema
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +55,12 @@ def land(files: DataFrame, out: str) -> Landed:
     return Landed(store(rows, f"{out}/rows"), inspected)
 
 
+def read_log(spark: SparkSession, *folders: str) -> DataFrame:
+    """Folders of landed rows as one log. Rows without a `source_file` get their file's name."""
+    rows = spark.read.schema(StructType([*LOG, _ROWS["file_name"]])).parquet(*folders)
+    return rows.withColumn("source_file", F.coalesce("source_file", "file_name")).drop("file_name")
+
+
 class LandingArea:
     """Lands files in batches, each exactly once, however often the job is stopped.
 

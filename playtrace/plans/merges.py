@@ -27,13 +27,15 @@ def winning_rows(delivery: DataFrame) -> DataFrame:
     return with_keys(numbered, latest, ["seq", "received_at"])
 
 
-def merge_delivery(log: StoredTable, delivery: DataFrame, quarantine: str) -> None:
+def merge_delivery(
+    log: StoredTable, delivery: DataFrame, quarantine: str, label: str = "delivery"
+) -> None:
     """Let the delivery's rows replace the stored rows of the same event number.
 
     Rows without a number match nothing and would pile up on every rerun, so they are set aside.
     """
     store(delivery.where("seq IS NULL"), quarantine)
-    log.upsert(winning_rows(delivery))
+    log.upsert(winning_rows(delivery), label=label)
 
 
 def unrevised(labels: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from playtrace.plans.feature_tables import (
     build_all,
 )
 from playtrace.plans.full_run import FullRun
+from playtrace.plans.warehouse import Warehouse
 from playtrace.sinks.workspace import new_folder
 from playtrace.sources.archives import LABELS, sort_archives
 from playtrace.sources.dictionaries import read_action_dictionary, read_code_dictionary, usable
@@ -203,6 +204,16 @@ def refresh_time_series(spark: SparkSession, data_dir: str, out: str | None = No
     return spark.table(TIME_SERIES)
 
 
+def update_warehouse(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Take the later delivery and label revisions into the log, the labels and all four tables."""
+    data = GameData(spark, data_dir)
+    warehouse = Warehouse(spark, out or new_folder(spark, "warehouse"), data.decoder)
+    if not warehouse.is_loaded():
+        warehouse.load(data.log(), data.labels())
+    warehouse.update("next-week", data.table("log_redelivery"), data.table("label_revisions"))
+    return warehouse.tables.labelled_features()
+
+
 def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return list_files(spark, GameData(spark, data_dir).as_folder(table))
 

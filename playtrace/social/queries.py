@@ -6,12 +6,12 @@ from playtrace.concurrency import side_by_side
 from playtrace.features.tilt import tilt_counts
 from playtrace.sinks.workspace import materialize
 from playtrace.social.communities import communities, community_health
+from playtrace.social.defeats import leave_rate_by_odds, leave_rate_by_teammates
 from playtrace.social.duels import duels, strengths
 from playtrace.social.exposure import churn_exposure
 from playtrace.social.groups import connected_groups, nearest_sources
 from playtrace.social.influence import page_rank
 from playtrace.social.links import PlayGraph
-from playtrace.social.upsets import leave_rate_by_odds
 from playtrace.sources.game_data import GameData
 from playtrace.sources.labels import churn_by_account
 
@@ -61,3 +61,8 @@ def upset_tilt_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     events = GameData(spark, data_dir).events()
     fought = materialize(duels(events))
     return leave_rate_by_odds(events, fought, strengths(fought))
+
+
+def team_tilt_contagion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the loser of a team duel is likelier to leave at once when teammates do."""
+    return leave_rate_by_teammates(GameData(spark, data_dir).events())

@@ -82,6 +82,10 @@ def write_files(files: DataFrame, folder: str) -> None:
             target.write(file["content"])
 
     make_folder(folder)
+    # Each file costs a request however small it is, so even a table of one split is shared out.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores)
     _run_in_tasks(files, write)
 
 

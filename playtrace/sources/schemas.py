@@ -30,9 +30,14 @@ def text_schema(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-LANDED = text_schema(*LOG_FIELDS)
 LOG = text_schema(*LOG_FIELDS, "source_file").add("received_at", TimestampType())
 LABELS = text_schema(*LABEL_FIELDS)
+REVISIONS = (
+    text_schema(*LABEL_FIELDS)
+    .add("revision_id", LongType())
+    .add("withdrawn", BooleanType())
+    .add("revised_at", TimestampType())
+)
 CONSOLIDATED = (
     text_schema("seq", "entity_code", "target_code", "log_detail_code", "time", "actor_account_id")
     .add("logname_en", StringType())
@@ -49,12 +54,7 @@ TABLES = {
         text_schema("category").add("code", IntegerType()).add("code_description", StringType())
     ),
     "churn_labels": LABELS,
-    "label_revisions": (
-        text_schema(*LABEL_FIELDS)
-        .add("revision_id", LongType())
-        .add("withdrawn", BooleanType())
-        .add("revised_at", TimestampType())
-    ),
+    "label_revisions": REVISIONS,
     "log_files": text_schema("file_name").add("content", BinaryType()),
     "delivery_archives": text_schema("archive_name").add("content", BinaryType()),
     "dictionary_files": text_schema("file_name").add("content", BinaryType()),

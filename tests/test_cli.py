@@ -49,6 +49,16 @@ def test_one_command_runs_the_whole_chain(run, spark, tmp_path):
     assert_rows(kept.select("actor_account_id", "count_die_tilt", "frequency_days"), [("a", 0, 1)])
 
 
+def test_a_warehouse_takes_in_a_later_delivery(run, tmp_path):
+    folder_of(tmp_path / "later", {"a.csv.gz": log_file([event("a", 15, "Die")])})
+    run("extract @/archives --out @/raw")
+    run("land @/later --out @/landed")
+    run("load @/raw/landed/rows --labels @/raw/labels/rows DICTIONARIES --out @/store --show 0")
+    run("update 2024-01-02 @/landed/rows DICTIONARIES --out @/store --show 0")
+    export = Path(tmp_path, "store/features/tilt_agg.csv")
+    assert export.read_text().splitlines()[1:] == ["a,1,0,0,0,0.333333,3,1,3"]
+
+
 def test_landed_logs_can_be_watched(run, spark, tmp_path):
     run("land @/logs --incremental --out @/landed")
     run("watch play-sessions @/landed/0000000000/rows DICTIONARIES --out @/live --save @/kept")

@@ -12,6 +12,7 @@ import pytest
 
 from playtrace.catalog import all_queries
 from playtrace.operators import keys
+from playtrace.sinks.record_set import RecordSet
 from tests.made_up import ACTIONS, event, write_game
 
 QUERIES = all_queries()
@@ -79,10 +80,15 @@ def rows_per_task(spark, run) -> list[list[int]]:
     return [tasks for stage, tasks in received.items() if stage in stages and any(tasks)]
 
 
-def run_as_on_a_cluster(spark, query: str, game: str) -> list[list[int]]:
+def as_on_a_cluster(spark):
     session = spark.newSession()
     for name, value in AS_ON_A_CLUSTER.items():
         session.conf.set(name, value)
+    return session
+
+
+def run_as_on_a_cluster(spark, query: str, game: str) -> list[list[int]]:
+    session = as_on_a_cluster(spark)
     return rows_per_task(
         spark, lambda: QUERIES[query](session, game).write.format("noop").mode("append").save()
     )
@@ -93,6 +99,7 @@ def run_as_on_a_cluster(spark, query: str, game: str) -> list[list[int]]:
     [
         "tilt_agg",
         "time_series_table",
+        "churn_feature_table",
         "tilt_event_pairs",
         "action_transitions",
         "last_action_before_leave",
@@ -100,6 +107,7 @@ def run_as_on_a_cluster(spark, query: str, game: str) -> list[list[int]]:
         "dedupe_events",
         "repeated_seq_audit",
         "upsert_redelivered_events",
+        "team_tilt_contagion",
     ],
 )
 def test_no_task_gets_a_dominant_group(spark, lopsided_game, monkeypatch, query):
@@ -110,6 +118,22 @@ def test_no_task_gets_a_dominant_group(spark, lopsided_game, monkeypatch, query)
         assert max(tasks) < max(THIRD / 4, 2 * sum(tasks) / PARTITIONS)
 
 
+def test_a_burst_within_one_hour_is_shared_among_tasks(spark, tmp_path):
+    burst = [event("bot", n * 3600 / THIRD, ("Die", "LeaveWorld")[n % 2]) for n in range(THIRD)]
+    game = write_game(tmp_path, action_log=burst)
+    assert max(map(max, run_as_on_a_cluster(spark, "tilt_counts", game))) < THIRD / 4
+
+
+def test_late_copies_are_found_without_shuffling_the_history(spark, out):
+    session = as_on_a_cluster(spark)
+    records = session.range(THIRD + 50).selectExpr("id", "date'2024-01-01' AS date")
+    seen = RecordSet(session, out)
+    seen.add(records.where(f"id < {THIRD}"), 0)
+    stages = rows_per_task(spark, lambda: seen.add(records.where(f"id >= {THIRD - 50}"), 1))
+    assert sum(map(sum, stages)) < 1000
+    assert seen.read().count() == THIRD + 50
+
+
 def test_a_small_delivery_is_merged_without_shuffling_the_log(spark, lopsided_game):
     stages = run_as_on_a_cluster(spark, "upsert_redelivered_events", lopsided_game)
     assert sum(map(sum, stages)) < THIRD / 4

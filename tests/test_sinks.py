@@ -13,7 +13,7 @@ from playtrace.sinks import stored_table
 from playtrace.sinks.csv_export import export_csv
 from playtrace.sinks.record_set import RecordSet
 from playtrace.sinks.stored_table import StoredTable
-from playtrace.sinks.workspace import materialize, shared_folder, staged
+from playtrace.sinks.workspace import Iteration, materialize, shared_folder, staged
 from playtrace.sources.storage import child_path, original_name
 from tests.made_up import frame
 from tests.support import assert_rows, in_order
@@ -108,6 +108,15 @@ def test_staged_rows_leave_nothing_behind(pairs):
     assert not folder.exists()
 
 
+def test_an_iteration_keeps_only_its_latest_state(pairs):
+    iteration, state, files = Iteration(), pairs(("a", 0)), []
+    for _ in range(3):
+        state = iteration.advance(state.withColumn("n", F.col("n") + 1))
+        files.append(Path(state.inputFiles()[0].removeprefix("file://")))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert_rows(state, [("a", 3)])
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

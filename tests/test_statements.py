@@ -31,6 +31,7 @@ OTHER_NAMES = {
     "stream_leave_rate_windows": "leave_rate_windows",
     "stream_play_sessions": "sessions_with_leaves",
     "stream_tilt_alerts": "tilt_alerts",
+    "update_warehouse": "updated_features",
     "upsert_redelivered_events": "merged_log",
     "validate_raw_events": "faulty_rows",
 }

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from playtrace.sources.schemas import LOG
+from playtrace.streaming import inputs, queries
 from playtrace.streaming.counters import AccountProfiles, DailyCounts, LeaveRateWindows
 from playtrace.streaming.ingest import Consolidation, Deduplication
 from playtrace.streaming.inputs import watch_log
@@ -31,6 +32,10 @@ DEFINITIONS = {
 }
 
 
+def write_log(log: list[dict], file: Path) -> None:
+    pq.write_table(pa.Table.from_pylist(log, to_arrow_schema(LOG)), file)
+
+
 class Feed:
     """Delivers a file at a time, and starts the job afresh for each."""
 
@@ -43,7 +48,7 @@ class Feed:
     def deliver(self, log: list[dict]):
         count = len(list(self.inbox.iterdir()))
         file = self.inbox / f"{count}.parquet"
-        pq.write_table(pa.Table.from_pylist(log, to_arrow_schema(LOG)), file)
+        write_log(log, file)
         # Each file looks a month older than the one before, as copied files may.
         os.utime(file, (0, file.stat().st_mtime - count * 30 * 86400))
         return self.restart()
@@ -74,6 +79,20 @@ def test_order_restarts_and_replays_change_nothing(spark, tmp_path, job_type):
     assert_as_defined(result, DEFINITIONS[job_type], write_game(tmp_path / "game", action_log=log))
 
 
+def test_a_stored_log_is_worked_off_in_bounded_batches(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    log = odd_log(seed=13, size=300)
+    whole = write_game(tmp_path / "whole", action_log=log)
+    split = write_game(tmp_path / "split")
+    parts = Path(split, "action_log.parquet")
+    parts.unlink()
+    parts.mkdir()
+    for n in range(3):
+        write_log(log[n::3], parts / f"{n}.parquet")
+    assert_as_defined(queries.stream_tilt_alerts(spark, split, out), "tilt_alerts", whole)
+    assert len(list(Path(out, "progress/commits").glob("[0-9]*"))) == 3
+
+
 def test_an_alert_is_raised_when_its_trigger_arrives_late(spark, tmp_path):
     feed = Feed(spark, TiltAlerts, tmp_path)
     assert_rows(feed.deliver([event("a", 10, "LeaveWorld", seq="bye")]), [])
