@@ -36,10 +36,8 @@ def page_rank(graph: PlayGraph, damping: float = 0.85, tolerance: float = 0.004)
             "rank AS previous",
         )
 
-    # A step through crowds reads the state twice, so it must start from a stored one.
-    steps_per_check = 1 if graph.has_crowds else STEPS_PER_CHECK
-    for _ in range(0, MAX_STEPS, steps_per_check):
-        for _ in range(steps_per_check):
+    for _ in range(0, MAX_STEPS, STEPS_PER_CHECK):
+        for _ in range(STEPS_PER_CHECK):
             state = step(state)
         state = iteration.advance(state)
         accounts, accurate = state.agg(F.count("*"), _is_accurate(damping, tolerance)).first()

@@ -1,6 +1,12 @@
-"""Exact sums over each account's distinct neighbours, without pairing the members of crowds."""
+"""Exact sums over each account's distinct neighbours, without pairing the members of crowds.
 
-from pyspark.sql import DataFrame
+Values travel along weighted ties. Members of a party are tied directly. Members of a crowd reach
+each other in three legs: into pools, from pools to circles, and from circles back to accounts.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
@@ -14,39 +20,52 @@ class Neighbours:
 
     def __init__(self, graph: PlayGraph) -> None:
         self.accounts = graph.memberships.select(ACCOUNT).distinct()
-        self._crowds = _Crowds(graph.crowd_memberships) if graph.has_crowds else None
         pairs = graph.party_pairs.select("source", "target").distinct()
-        if self._crowds:
-            pairs = self._crowds.strangers(materialize(pairs))
-        own = self.accounts.selectExpr(f"{ACCOUNT} AS source", f"{ACCOUNT} AS target")
-        self._ties = materialize(pairs.union(own))
+        loops = self.accounts.select(ACCOUNT, ACCOUNT)
+        if not graph.has_crowds:
+            self._legs = [_leg(_ties(loops, weight=0), _ties(pairs))]
+            return
+        crowds = _Crowds(graph.crowd_memberships)
+        self._legs = [
+            _leg(
+                _ties(loops, weight=0),
+                _ties(crowds.strangers(materialize(pairs))),
+                _ties(crowds.feeds, to_pool=True),
+                # The pools also bring a member its own value.
+                _ties(crowds.members.select(ACCOUNT, ACCOUNT), weight=-1),
+            ),
+            _leg(_ties(loops), _ties(crowds.draws, from_pool=True, to_pool=True)),
+            _leg(_ties(loops), _ties(crowds.members.select("circle", ACCOUNT), from_pool=True)),
+        ]
 
     def with_sums(self, state: DataFrame, **values: str) -> DataFrame:
         """Add to `state`, which has a row per account, the neighbours' sums of SQL expressions.
 
-        An account's own columns travel along a tie to itself, so one join and one aggregate do it.
+        An account's own columns travel along a tie to itself, so `state` is read only once.
         """
         carried = [column for column in state.columns if column not in (ACCOUNT, *values)]
-        sent = state.join(self._ties, same_key(ACCOUNT, "source")).selectExpr(
-            f"target AS {ACCOUNT}",
-            *(f"if(source = target, {column}, NULL) AS {column}" for column in carried),
-            *(f"if(source = target, 0, {value}) AS {name}" for name, value in values.items()),
-        )
-        if self._crowds:
-            amounts = state.selectExpr(ACCOUNT, *values.values()).toDF(ACCOUNT, *values)
-            sent = sent.unionByName(self._crowds.sums(amounts), allowMissingColumns=True)
-        return sent.groupBy(ACCOUNT).agg(
-            *(F.expr(f"max({column}) AS {column}") for column in carried),
-            *(F.sum(name).alias(name) for name in values),
-        )
+        arriving = [
+            *(F.expr(f"max(if(source = target, {name}, NULL)) AS {name}") for name in carried),
+            *(F.expr(f"sum(weight * {name}) AS {name}") for name in values),
+        ]
+        sent = (f"{value} AS {name}" for name, value in values.items())
+        rows = state.selectExpr(ACCOUNT, "false AS is_pool", *carried, *sent)
+        for ties in self._legs:
+            rows = (
+                rows.join(ties, [same_key(ACCOUNT, "source"), same_key("is_pool", "from_pool")])
+                .groupBy(F.col("target").alias(ACCOUNT), F.col("to_pool").alias("is_pool"))
+                .agg(*arriving)
+            )
+        return rows.drop("is_pool")
 
 
 class _Crowds:
-    """Neighbours through large links.
+    """Who is whose neighbour through large links.
 
     Accounts that belong to exactly the same crowds form a circle and have the same neighbours
     there: all of their largest crowd, their hub, and the further circles that their other crowds
-    bring in. Totals per hub and per circle therefore replace pairs of accounts.
+    bring in. So every crowd and every circle is a pool that each of its members `feeds`, and each
+    circle `draws` on pools that have no member in common.
     """
 
     def __init__(self, memberships: DataFrame) -> None:
@@ -58,42 +77,50 @@ class _Crowds:
                 F.expr("max(struct(size, link_id)).link_id AS hub"),
             )
         )
-        self.parts = materialize(
+        parts = materialize(
             memberships.join(self.members, ACCOUNT).select("link_id", "circle", "hub").distinct()
         )
-        self.in_hub = self.parts.selectExpr("link_id AS hub", "circle AS other")
-        met = (
-            self.parts.where("link_id != hub")
-            .join(self.parts.selectExpr("link_id", "circle AS other"), "link_id")
-            .select("circle", "hub", "other")
-        )
-        self.beyond_hub = materialize(without_keys(met, self.in_hub, ["hub", "other"]).distinct())
+        self._in_hub = parts.selectExpr("link_id AS hub", "circle AS other")
+        self._beyond_hub = materialize(self._circles_beyond_hub(parts))
+        into_crowds = memberships.select(ACCOUNT, _crowd_pool("link_id"))
+        self.feeds = into_crowds.union(self.members.select(ACCOUNT, "circle"))
+        from_hubs = parts.where("link_id = hub").select(_crowd_pool("hub"), "circle")
+        self.draws = from_hubs.union(self._beyond_hub.select("other", "circle"))
 
     def strangers(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`source`, `target`) that share no crowd."""
         targets = self.members.withColumnRenamed(ACCOUNT, "target")
         sources = self.members.selectExpr(f"{ACCOUNT} AS source", "circle AS other")
         placed = pairs.join(targets, "target", "left").join(sources, "source", "left")
-        apart = without_keys(placed, self.in_hub, ["hub", "other"])
-        return without_keys(apart, self.beyond_hub, ["circle", "other"]).select("source", "target")
-
-    def sums(self, amounts: DataFrame) -> DataFrame:
-        """For each member of a crowd, the `amounts` of all others that share a crowd with it."""
-        names = amounts.drop(ACCOUNT).columns
-        totals = [f"total_{name}" for name in names]
-        added = [F.sum(total).alias(total) for total in totals]
-        placed = amounts.join(self.members, ACCOUNT)
-        per_member = placed.select("circle", *names).toDF("other", *totals)
-        circles = materialize(per_member.groupBy("other").agg(*added))
-        hubs = self.in_hub.join(circles, "other").groupBy(F.col("hub").alias("crowd")).agg(*added)
-        from_hub = self.parts.where("link_id = hub").join(hubs, same_key("hub", "crowd"))
-        from_beyond = self.beyond_hub.join(circles, "other")
-        reach = (
-            from_hub.select("circle", *totals)
-            .union(from_beyond.select("circle", *totals))
-            .groupBy(F.col("circle").alias("reaching"))
-            .agg(*added)
-        )
-        return placed.join(reach, same_key("circle", "reaching")).selectExpr(
-            ACCOUNT, *(f"total_{name} - {name} AS {name}" for name in names)
-        )
+        apart = without_keys(placed, self._in_hub, ["hub", "other"])
+        return without_keys(apart, self._beyond_hub, ["circle", "other"]).select("source", "target")
+
+    def _circles_beyond_hub(self, parts: DataFrame) -> DataFrame:
+        """Each `circle` with each `other` one that it meets only outside its hub.
+
+        What a crowd adds to a hub is worked out once for all the circles that belong to both, so
+        circles that already share the hub never meet.
+        """
+        lesser = parts.where("link_id != hub")
+        inside = parts.selectExpr("link_id", "circle AS other")
+        offered = lesser.select("hub", "link_id").distinct().join(inside, "link_id")
+        added = without_keys(offered, self._in_hub, ["hub", "other"])
+        return lesser.join(added, ["hub", "link_id"]).select("circle", "other").distinct()
+
+
+def _crowd_pool(link_id: str) -> Column:
+    """The name of a crowd's pool, which cannot be that of a circle."""
+    return F.concat(F.lit("crowd "), link_id)
+
+
+def _ties(
+    ends: DataFrame, weight: int = 1, from_pool: bool = False, to_pool: bool = False
+) -> DataFrame:
+    """Ties from the first column of `ends` to the second."""
+    return ends.toDF("source", "target").withColumns(
+        {"weight": F.lit(weight), "from_pool": F.lit(from_pool), "to_pool": F.lit(to_pool)}
+    )
+
+
+def _leg(*ties: DataFrame) -> DataFrame:
+    return materialize(reduce(DataFrame.union, ties))
