@@ -1,5 +1,6 @@
 """Churn classifiers on the table of `churn_features`: validated, saved and explained."""
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -28,6 +29,8 @@ from playtrace.names import ACCOUNT
 from playtrace.operators.ranking import with_global_rank
 from playtrace.sinks.workspace import materialize, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 
 def cross_validate(
     table: DataFrame, features: Sequence[str] = CHURN_FEATURES, ridge: float = RIDGE
@@ -66,7 +69,9 @@ def train(table: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> Pipelin
     """One model from all labelled accounts. It does its own scaling, so it can be saved whole."""
     examples = _examples(table)
     if examples.isEmpty():
-        raise ValueError("there is no labelled account to train on")
+        logger.warning("no account is labelled, so the model gives everyone even odds")
+        blank = (F.lit(0).alias(name) for name in features)
+        examples = table.sparkSession.range(2).select(F.col("id").alias("churn"), *blank)
     return Pipeline(stages=[*vector_stages(features), logistic("churn")]).fit(examples)
 
 
@@ -116,7 +121,8 @@ def explain(
     """
     classifier = model.stages[-1]
     weights = dict(zip(features, map(float, classifier.coefficients), strict=True))
-    means = table.selectExpr(*(f"avg({log_scaled(name)}) AS `{name}`" for name in features)).first()
+    averages = (f"coalesce(avg({log_scaled(name)}), 0) AS `{name}`" for name in features)
+    means = table.selectExpr(*averages).first()
     base = classifier.intercept + sum(weight * means[name] for name, weight in weights.items())
     parts = []
     for name, weight in weights.items():

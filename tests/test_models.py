@@ -210,3 +210,8 @@ def test_a_lone_account_without_readable_times_is_scored(spark, tmp_path, query)
     game = write_game(tmp_path, action_log=log, churn_labels=[("a", "1", "0")])
     (row,) = query(spark, game).collect()
     assert np.isfinite(row[-1])
+
+
+def test_without_labels_everyone_has_even_odds(spark, tmp_path):
+    game = write_game(tmp_path, action_log=[event("b", 0, "Mine"), event("a", 9, "Die")])
+    assert_rows(queries.score_all_accounts(spark, game), [("a", None, 0.5, 1), ("b", None, 0.5, 2)])
