@@ -18,7 +18,7 @@ from playtrace.sources.archives import (
     unpack,
 )
 from playtrace.sources.csv_files import inspect_files, read_columns
-from playtrace.sources.folders import spread
+from playtrace.sources.folders import spread, workload
 from playtrace.sources.schemas import LABEL_FIELDS
 
 logger = logging.getLogger(__name__)
@@ -62,5 +62,5 @@ def load_labels(members: DataFrame, out: str) -> DataFrame:
 
 def _dealt_out(files: DataFrame) -> DataFrame:
     """The members of one huge archive must not stay together in the task that unpacked them."""
-    (total_bytes,) = files.agg(F.sum("size")).first()
-    return spread(files, total_bytes or 0)
+    (total_bytes,) = files.agg(workload()).first()
+    return spread(files, total_bytes)

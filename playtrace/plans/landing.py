@@ -11,7 +11,7 @@ from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.sinks.parquet import store
 from playtrace.sinks.workspace import materialize_measured
 from playtrace.sources.csv_files import DAMAGED, LOG_SUFFIX, inspect_files, read_columns
-from playtrace.sources.folders import spread
+from playtrace.sources.folders import spread, workload
 from playtrace.sources.schemas import LOG, LOG_FIELDS, text_schema
 
 logger = logging.getLogger(__name__)
@@ -89,7 +89,7 @@ class LandingArea:
         if max_files is not None:
             pending = pending.limit(max_files)
         pending, size = materialize_measured(
-            pending, F.expr("count(*) AS files"), F.expr("coalesce(sum(size), 0) AS bytes")
+            pending, F.count("*").alias("files"), workload().alias("bytes")
         )
         if size["files"]:
             number = int(batches[-1]) + 1 if batches else 0

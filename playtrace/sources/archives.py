@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from playtrace.paths import qualified
 from playtrace.sinks.workspace import materialize
 from playtrace.sources.csv_files import GZIP_ERRORS
-from playtrace.sources.folders import BYTES_PER_TASK, for_each_file, spread
+from playtrace.sources.folders import BYTES_PER_TASK, for_each_file, spread, workload
 from playtrace.sources.schemas import text_schema
 from playtrace.sources.storage import CHUNK_BYTES, child_path, create_file, open_file
 
@@ -69,7 +69,7 @@ def unpack(archives: DataFrame, out: str) -> DataFrame:
         return list(members.values())
 
     whole = archives.selectExpr("*", "0L AS start", "bigint(NULL) AS end")
-    total, largest = archives.agg(F.sum("size"), F.max("size")).first()
+    total, largest = archives.agg(workload(), F.max("size")).first()
     if (largest or 0) <= BYTES_PER_TASK:
         return for_each_file(whole, unpack_range, _MEMBERS)
     ranges = spread(for_each_file(whole, _byte_ranges, whole.schema), total)

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructType
 
 from playtrace.functions.csv_cells import cell_at, split_cells
 from playtrace.paths import qualified
-from playtrace.sources.folders import BYTES_PER_TASK, for_each_file, spread
+from playtrace.sources.folders import BYTES_PER_TASK, for_each_file, spread, workload
 from playtrace.sources.schemas import text_schema
 from playtrace.sources.storage import CHUNK_BYTES, child_path, create_file, open_file
 
@@ -75,7 +75,7 @@ def read_cells(inspected: DataFrame, *per_file: str | Column) -> DataFrame:
     than a task's share, its blocks are dealt out again before they are parsed.
     """
     readable = inspected.where("text_length > 0")
-    total, largest = readable.agg(F.sum("text_length"), F.max("text_length")).first()
+    total, largest = readable.agg(workload("text_length"), F.max("text_length")).first()
 
     def read(file: dict) -> Iterator[dict]:
         with _open_text(file["path"]) as text:
@@ -83,7 +83,7 @@ def read_cells(inspected: DataFrame, *per_file: str | Column) -> DataFrame:
             for block in _blocks(text):
                 yield {"block": block}
 
-    files = spread(readable.select("path", *per_file), total or 0)
+    files = spread(readable.select("path", *per_file), total)
     kept = files.drop("path")
     blocks = for_each_file(files, read, StructType([*kept.schema, *text_schema("block")]))
     if (largest or 0) > BYTES_PER_TASK:

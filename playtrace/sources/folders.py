@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,9 @@ from playtrace.sources.storage import (
 
 BYTES_PER_TASK = 128 * 2**20
 
+# Opening a file counts as reading this much, so that a task gets some two thousand files at most.
+OPEN_COST_BYTES = 64 * 2**10
+
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 4 * 2**20
 
@@ -39,7 +43,12 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             "size": pa.array([info.size for info in found], pa.int64()),
         }
     )
-    return spread(spark.createDataFrame(listing), sum(info.size for info in found))
+    return spread(spark.createDataFrame(listing), sum(f.size + OPEN_COST_BYTES for f in found))
+
+
+def workload(size: str = "size") -> Column:
+    """The aggregate over files that `spread` expects: their bytes, and the cost of opening them."""
+    return F.coalesce(F.sum(F.col(size) + OPEN_COST_BYTES), F.lit(0))
 
 
 def spread(files: DataFrame, total_bytes: int) -> DataFrame:

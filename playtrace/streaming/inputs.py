@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from playtrace.session import fill_in
 from playtrace.sources.game_data import GameData
 from playtrace.sources.schemas import LOG
 
 # A backlog is worked off in micro-batches of this size, so a stop loses minutes and not days.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+_MIN_LOOKUP_TASKS = 32
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -26,6 +28,9 @@ def watch_tables(data: GameData, *tables: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Files (`file_name`, `path`, `size`) as they appear in a folder; no content is loaded."""
+    # Left alone, Spark would start a task for each file of a micro-batch just to learn its size.
+    lookups = max(spark.sparkContext.defaultParallelism, _MIN_LOOKUP_TASKS)
+    fill_in(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(lookups)})
     files = _reader(spark, files_per_batch).load(folder, "binaryFile", _BINARY_FILES)
     stored_name = "substring_index(path, '/', -1)"
     name = F.expr(f"coalesce(try_url_decode(replace({stored_name}, '+', '%2B')), {stored_name})")
