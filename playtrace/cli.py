@@ -96,7 +96,9 @@ def update_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def sql_command(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Answer a SQL question over the views full_data and labels."""
+    """Answer a SQL question over the views full_data and labels, and the feature tables."""
+    if args.features:
+        FeatureTables(spark, args.features).publish()
     register_views(_consolidated(spark, args), read_labels(spark, args.labels))
     return spark.sql(args.question)
 
@@ -194,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", query_command, name="see `list`", data="folder of input tables")
 
     convert.add_argument("--incremental", action="store_true", help="land only new files")
+    sql.add_argument("--features", help="folder of stored feature tables, to query them by name")
     update.add_argument("--revisions", help="Parquet folder of label revisions")
     watch.add_argument("job", choices=["landing", "deduplication", *EVENT_STREAMS])
     watch.add_argument("inbox", help="folder of arriving logs: .csv.gz for landing, else Parquet")

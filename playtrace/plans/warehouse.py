@@ -1,5 +1,6 @@
 """The stored log, labels and feature tables, kept current from one delivery to the next."""
 
+import hashlib
 import logging
 import re
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtrace.concurrency import side_by_side
 from playtrace.operators.decode import Decoder
+from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.plans import merges
 from playtrace.plans.feature_tables import FeatureTables
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
@@ -31,34 +33,34 @@ class Warehouse:
         self.log = merges.log_table(spark, f"{folder}/log")
         self.labels = merges.label_table(spark, f"{folder}/labels")
         self.tables = FeatureTables(spark, f"{folder}/features", rule=rule, series_days=series_days)
+        # Recorded by the load, so that no update can mix rows of two definitions in one table.
+        self._definition = hashlib.sha256(repr((rule, series_days)).encode()).hexdigest()
 
     def is_loaded(self) -> bool:
-        return self.labels.exists()
+        return bool(finished_children(self.spark, f"{self.folder}/loaded"))
 
     def load(self, log: DataFrame, labels: DataFrame) -> None:
-        """Start from a whole log and its labels. The labels are stored last and mark the end."""
+        """Start from a whole log and its labels. A stopped load can be started again."""
         if self.is_loaded():
             raise FileExistsError(f"{self.folder} already holds a warehouse")
         side_by_side(
             self.spark,
             lambda: self.log.overwrite(log),
+            lambda: self.labels.overwrite(merges.unrevised(labels)),
             lambda: self.tables.build(self.decoder.events(log), labels),
         )
         self.tables.export_tilt_csv()
-        self.labels.overwrite(merges.unrevised(labels))
+        mark_finished(self.spark, f"{self.folder}/loaded/{self._definition}")
 
     def update(self, name: str, delivery: DataFrame, revisions: DataFrame | None = None) -> None:
         """Take in a delivery of log rows and label revisions, recomputing only their accounts.
 
-        `name` tells deliveries apart. The log changes last and records the name, so a stopped
-        update can be started again, and a finished one cannot undo those that came after it.
+        A stopped update can be started again. A finished one is skipped by its `name`, so it
+        cannot undo those that came after it. Rows without `seq` stay in `deliveries/<name>`.
         """
-        if not re.fullmatch(r"\w[\w.-]*", name):
-            raise ValueError(f"{name!r} cannot name a delivery; use letters, digits, '.' and '-'")
-        if not self.is_loaded():
-            raise FileNotFoundError(f"{self.folder} holds no warehouse; load one first")
-        label = f"delivery-{name}"
-        if self.log.has_applied(label):
+        self._check_update(name)
+        record = f"{self.folder}/deliveries/{name}"
+        if is_finished(self.spark, record):
             logger.info("delivery %s has already been taken in", name)
             self.tables.publish()
             return
@@ -68,4 +70,13 @@ class Warehouse:
             self.log.read(), delivery, self.decoder.events, self.labels.read(), relabelled=revisions
         )
         self.tables.export_tilt_csv()
-        merges.merge_delivery(self.log, delivery, f"{self.folder}/without_seq/{label}", label)
+        merges.merge_delivery(self.log, delivery, f"{record}/without_seq")
+        mark_finished(self.spark, record)
+
+    def _check_update(self, name: str) -> None:
+        if not re.fullmatch(r"\w[\w.-]*", name):
+            raise ValueError(f"{name!r} cannot name a delivery; use letters, digits, '.' and '-'")
+        if not self.is_loaded():
+            raise FileNotFoundError(f"{self.folder} holds no warehouse; load one first")
+        if not is_finished(self.spark, f"{self.folder}/loaded/{self._definition}"):
+            raise ValueError(f"{self.folder} was loaded with another tilt rule or series length")

@@ -30,7 +30,7 @@ def run(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_three_commands_lead_from_archives_to_the_export(run, tmp_path, capsys):
+def test_three_commands_lead_from_archives_to_the_export(run, spark, tmp_path, capsys):
     run("extract @/archives --out @/raw")
     run("consolidate @/raw/landed/rows DICTIONARIES --out @/events")
     run("features @/events/consolidated --labels @/raw/labels/rows --out @/abt --tilt-seconds 20")
@@ -40,6 +40,9 @@ def test_three_commands_lead_from_archives_to_the_export(run, tmp_path, capsys):
     question = "SELECT max(logname_en) FROM full_data JOIN labels USING (actor_account_id)"
     run("sql @/events/consolidated --labels @/raw/labels/rows", question)
     assert "LeaveWorld|" in capsys.readouterr().out.splitlines()[-3]
+    spark.sql("DROP TABLE tilt_agg")
+    run("sql @/events/consolidated --labels @/raw/labels/rows --features @/abt", "TABLE tilt_agg")
+    assert "0.333333|" in capsys.readouterr().out
 
 
 def test_one_command_runs_the_whole_chain(run, spark, tmp_path):

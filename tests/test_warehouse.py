@@ -40,6 +40,8 @@ def test_an_old_delivery_cannot_undo_a_later_one(spark, out):
     assert_rows(spark.table("tilt_agg").select("count_die_tilt", "activity_count"), [(1, 2)])
     with pytest.raises(FileExistsError):
         warehouse.load(log, labels)
+    with pytest.raises(ValueError, match="series length"):
+        Warehouse(spark, out, decoder(spark), series_days=7).update("third", leave_at(9))
 
 
 @pytest.mark.parametrize(("name", "error"), [("../up", ValueError), ("fine", FileNotFoundError)])
