@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.features.tilt import with_roles
-from playtrace.names import ACCOUNT, ACTION, LEAVE, SIGN_IN
+from playtrace.features.tilt import role_moments
+from playtrace.names import ACCOUNT, ACTION, LEAVE
 from playtrace.operators.decode import on_timeline
 from playtrace.operators.timeline import look_back, running
 from playtrace.operators.totals import Total
-from playtrace.rules import TILT, TiltRule
+from playtrace.rules import OUTCOME, SIGNING_IN, TILT, TiltRule
 
 
 def last_actions(events: DataFrame) -> DataFrame:
@@ -33,16 +33,14 @@ def last_actions(events: DataFrame) -> DataFrame:
 
 def returns(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
     """For each leave, whether it tilted and how long it took until the account's next sign-in."""
-    roles = {
-        "leave": rule.is_outcome(),
-        "trigger": rule.is_trigger(),
-        "sign_in": F.col(ACTION) == SIGN_IN,
-    }
-    moments = with_roles(events, roles).select(ACCOUNT, "micros", "kind").distinct()
-    next_sign_in = Total("back", F.min, F.expr("if(kind = 'sign_in', micros, NULL)"))
+    kind = F.col("kind")
+    moments = role_moments(events, [*rule.roles, SIGNING_IN])
+    next_sign_in = Total("back", F.min, F.when(kind == SIGNING_IN.name, F.col("micros")))
     with_return = running(moments, [next_sign_in], from_end=True, strict=True)
-    judged = look_back(with_return, {"delay": F.expr("kind = 'trigger'")}, rule.reach)
-    return judged.where("kind = 'leave'").selectExpr(
+    judged = look_back(
+        with_return.where(kind != SIGNING_IN.name), {"delay": kind.isin(rule.kinds)}, rule.reach
+    )
+    return judged.where(kind == OUTCOME).selectExpr(
         ACCOUNT,
         "timestamp_micros(micros) AS leave_time",
         "delay IS NOT NULL AS tilted",

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.features.tilt import OUTCOME, follow_rate, trigger_roles, with_followed, with_roles
+from playtrace.features.tilt import follow_rate, role_moments, with_followed
 from playtrace.names import ACCOUNT, ACTION, BAD_RESULT, SOLO_DUEL, TEAM_DUEL
 from playtrace.operators.decode import on_timeline
 from playtrace.operators.timeline import running
 from playtrace.operators.totals import Total
-from playtrace.rules import TILT, TiltRule
+from playtrace.rules import OUTCOME, TILT, TiltRule
 from playtrace.sinks.workspace import materialize
 from playtrace.sources.labels import churn_by_account
 
@@ -21,7 +21,7 @@ def leave_rate_by_trigger(events: DataFrame, labels: DataFrame, rule: TiltRule =
     """For each trigger kind, the share of triggers followed by a leave, by churn label."""
     is_outcome = F.col("kind") == OUTCOME
     per_account = (
-        with_followed(_triggers_and_outcomes(events, rule), is_outcome, rule)
+        with_followed(role_moments(events, rule.roles), is_outcome, rule)
         .where(~is_outcome)
         .groupBy(ACCOUNT, "kind")
         .agg(F.expr("count(*) AS triggers"), F.expr("count_if(followed) AS followed"))
@@ -81,7 +81,7 @@ def leave_delay_quantiles(
     is_outcome = F.col("kind") == OUTCOME
     next_leave = Total("next_leave", F.min, F.when(is_outcome, F.col("micros")))
     delays = (
-        running(_triggers_and_outcomes(events, rule), [next_leave], from_end=True)
+        running(role_moments(events, rule.roles), [next_leave], from_end=True)
         .where(~is_outcome & F.isnotnull("next_leave"))
         .selectExpr("kind", "next_leave - micros AS delay")
     )
@@ -94,8 +94,3 @@ def leave_delay_quantiles(
     return summary.select("kind", "delay_count", each.alias("percentile", "delay_micros")).select(
         "kind", "percentile", "delay_count", "delay_micros"
     )
-
-
-def _triggers_and_outcomes(events: DataFrame, rule: TiltRule) -> DataFrame:
-    roles = {**trigger_roles(rule), OUTCOME: rule.is_outcome()}
-    return with_roles(events, roles).select(ACCOUNT, "micros", "kind").distinct()

@@ -44,6 +44,7 @@ def activity_span(events: DataFrame) -> DataFrame:
 
 
 def with_month(days: DataFrame) -> DataFrame:
+    """Add `month`, the first day of the month of `date`."""
     return days.withColumn("month", F.trunc("date", "month"))
 
 

@@ -12,10 +12,7 @@ from playtrace.operators.decode import attributed, on_timeline
 from playtrace.operators.intervals import join_preceding
 from playtrace.operators.timeline import look_ahead, look_back
 from playtrace.operators.totals import Total, combined, seeds
-from playtrace.rules import TILT, TiltRule
-
-# The `kind` of the outcome events, where they share a table with the triggers.
-OUTCOME = "(outcome)"
+from playtrace.rules import TILT, EventKind, TiltRule, matches_any
 
 
 def tilt_counts(
@@ -48,14 +45,13 @@ def judged_moments(
     """
     keys = [ACCOUNT, *per]
     flags = [Total(trigger.name, F.bool_or, trigger.matches()) for trigger in rule.triggers]
-    is_outcome = rule.is_outcome()
 
     # Events that play no part lose their time and shrink to one row per key before the shuffle.
     moments = (
         events.select(
             *keys,
-            F.when(is_outcome | rule.is_trigger(), F.col("micros")).alias("micros"),
-            F.when(is_outcome, F.col("seq")).alias("seq"),
+            F.when(matches_any(rule.roles), F.col("micros")).alias("micros"),
+            F.when(rule.is_outcome(), F.col("seq")).alias("seq"),
             *seeds([*flags, *totals]),
         )
         .groupBy(*keys, "micros", F.expr("nvl2(micros, seq, NULL) AS seq"))
@@ -78,11 +74,10 @@ def judged_leaves(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
 
     A column per trigger kind holds the microseconds since the latest such trigger in the window.
     """
-    is_leave = rule.is_outcome() & F.isnotnull("seq")
-    moments = on_timeline(events.where(is_leave | rule.is_trigger())).select(
+    moments = on_timeline(events.where(matches_any(rule.roles))).select(
         ACCOUNT,
         "micros",
-        F.when(is_leave, F.col("seq")).alias("seq"),
+        F.when(rule.is_outcome(), F.col("seq")).alias("seq"),
         *(trigger.matches().alias(trigger.name) for trigger in rule.triggers),
     )
     delays = look_back(moments.distinct(), {kind: F.col(kind) for kind in rule.kinds}, rule.reach)
@@ -101,15 +96,16 @@ def leaves_per_kind(rule: TiltRule) -> list[Column]:
     return [F.expr(f"count(seq, `{kind.name}`)").alias(kind.column) for kind in rule.triggers]
 
 
-def with_roles(events: DataFrame, roles: dict[str, Column]) -> DataFrame:
+def with_roles(events: DataFrame, roles: Sequence[EventKind]) -> DataFrame:
     """The events on a timeline that play one of the roles, once for each, named in `kind`."""
-    names = [F.when(plays, name) for name, plays in roles.items()]
-    cast = on_timeline(events.where(F.coalesce(*names).isNotNull()))
-    return cast.withColumn("kind", F.explode(F.array(*names))).where("kind IS NOT NULL")
+    names = F.array(*(F.when(role.matches(), role.name) for role in roles))
+    cast = on_timeline(events.where(matches_any(roles)))
+    return cast.withColumn("kind", F.explode(names)).where("kind IS NOT NULL")
 
 
-def trigger_roles(rule: TiltRule) -> dict[str, Column]:
-    return {trigger.name: trigger.matches() for trigger in rule.triggers}
+def role_moments(events: DataFrame, roles: Sequence[EventKind]) -> DataFrame:
+    """The distinct instants at which each account has an event of each `kind` of role."""
+    return with_roles(events, roles).select(ACCOUNT, "micros", "kind").distinct()
 
 
 def with_followed(rows: DataFrame, is_outcome: Column, rule: TiltRule) -> DataFrame:
@@ -129,7 +125,7 @@ def follow_rate(count_name: str) -> list[Column]:
 
 def tilt_pairs(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
     """The evidence behind the counts: each distinct trigger with each leave in its window."""
-    triggers = with_roles(events, trigger_roles(rule)).selectExpr(
+    triggers = with_roles(events, rule.triggers).selectExpr(
         ACCOUNT, "kind", "seq AS trigger_seq", "micros AS earlier_micros"
     )
     leaves = on_timeline(events.where(rule.is_outcome())).select(ACCOUNT, "seq", "micros")

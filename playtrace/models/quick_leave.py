@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtrace.features.tilt import OUTCOME, trigger_roles, with_followed, with_roles
+from playtrace.features.tilt import role_moments, with_followed
 from playtrace.functions.clock import HOUR, MINUTE, SECOND, utc_date
 from playtrace.models.evaluation import Evaluated, classifier_quality
 from playtrace.models.training import fit_probability
-from playtrace.names import ACCOUNT, ACTION, SIGN_IN
+from playtrace.names import ACCOUNT
 from playtrace.operators.timeline import look_back, running
 from playtrace.operators.totals import Total
-from playtrace.rules import TILT, TiltRule
+from playtrace.rules import OUTCOME, SIGNING_IN, TILT, TiltRule
 from playtrace.sinks.workspace import materialize
 
-_SIGN_IN = "(sign-in)"
-
 # An account's own tilt rate starts from this much imagined history, so newcomers are average.
 _PRIOR_TILTS, _PRIOR_TRIGGERS = 1, 8
 
@@ -23,8 +21,7 @@ _IDENTITY = (ACCOUNT, "kind", "micros", "followed")
 
 def trigger_history(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
     """Each distinct trigger, whether a leave `followed`, and features known just before it."""
-    roles = {**trigger_roles(rule), OUTCOME: rule.is_outcome(), _SIGN_IN: F.col(ACTION) == SIGN_IN}
-    moments = with_roles(events, roles).select(ACCOUNT, "micros", "kind").distinct()
+    moments = role_moments(events, [*rule.roles, SIGNING_IN])
     kind, micros = F.col("kind"), F.col("micros")
     is_trigger, is_leave = kind.isin(rule.kinds), kind == OUTCOME
 
@@ -35,7 +32,7 @@ def trigger_history(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
             Total("triggers", F.sum, is_trigger.cast("bigint")),
             Total("tilts", F.sum, (is_leave & F.isnotnull("provoked")).cast("bigint")),
             Total("last_trigger", F.max, F.when(is_trigger, micros)),
-            Total("last_sign_in", F.max, F.when(kind == _SIGN_IN, micros)),
+            Total("last_sign_in", F.max, F.when(kind == SIGNING_IN.name, micros)),
         ],
         strict=True,
     )

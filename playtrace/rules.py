@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import reduce
@@ -12,7 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from playtrace.functions.clock import micros_in
-from playtrace.names import ACTION, BAD_RESULT, DIE, ITEM_UPGRADE, LEAVE, SOLO_DUEL, TEAM_DUEL
+from playtrace.names import (
+    ACTION,
+    BAD_RESULT,
+    DIE,
+    ITEM_UPGRADE,
+    LEAVE,
+    SIGN_IN,
+    SOLO_DUEL,
+    TEAM_DUEL,
+)
 
 
 @dataclass(frozen=True)
@@ -38,9 +47,11 @@ class Trigger(EventKind):
     column: str = field(kw_only=True)
 
 
-def matches_any(kinds: Iterable[EventKind]) -> Column:
+def matches_any(kinds: Sequence[EventKind]) -> Column:
     """True for events of at least one of the kinds."""
-    return reduce(operator.or_, (kind.matches() for kind in kinds))
+    # As a term of its own, the list of actions filters the log before result codes are decoded.
+    has_action = F.col(ACTION).isin([kind.action for kind in kinds])
+    return has_action & reduce(operator.or_, (kind.matches() for kind in kinds))
 
 
 BAD_EVENTS = (
@@ -50,6 +61,8 @@ BAD_EVENTS = (
     Trigger("lost_duel_team", TEAM_DUEL, BAD_RESULT, column="lost_duel_team_tilt"),
 )
 
+SIGNING_IN = EventKind("(sign-in)", SIGN_IN)
+
 DAILY_MEASURES = (
     EventKind("die_count", DIE),
     EventKind("leave_world_count", LEAVE),
@@ -58,6 +71,9 @@ DAILY_MEASURES = (
     EventKind("lost_duel_team_count", TEAM_DUEL, BAD_RESULT),
 )
 
+# The `kind` of the outcome events, where they share a table with the triggers.
+OUTCOME = "(outcome)"
+
 SERIES_DAYS = 28
 SESSION_PAUSE = timedelta(minutes=30)
 
@@ -91,6 +107,11 @@ class TiltRule:
     def columns(self) -> list[str]:
         return [trigger.column for trigger in self.triggers]
 
+    @property
+    def roles(self) -> tuple[EventKind, ...]:
+        """The kinds of event that play a part: the triggers, and the outcome named `OUTCOME`."""
+        return (*self.triggers, EventKind(OUTCOME, self.outcome))
+
     def is_outcome(self) -> Column:
         return F.col(ACTION) == self.outcome
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtrace.features.tilt import follow_rate, with_followed
 from playtrace.names import ACCOUNT, BAD_RESULT, SOLO_DUEL, TEAM_DUEL
 from playtrace.operators.decode import on_timeline
-from playtrace.rules import TILT, EventKind, TiltRule
+from playtrace.rules import OUTCOME, TILT, EventKind, TiltRule, matches_any
 
 
 def defeats(events: DataFrame, action: str, rule: TiltRule = TILT) -> DataFrame:
@@ -14,11 +14,11 @@ def defeats(events: DataFrame, action: str, rule: TiltRule = TILT) -> DataFrame:
 
     Losers who reported no readable time are left out.
     """
-    is_defeat = EventKind("defeat", action, BAD_RESULT).matches() & F.isnotnull("link_id")
-    moments = on_timeline(events.where(is_defeat | rule.is_outcome())).select(
+    defeat, leave = EventKind("defeat", action, BAD_RESULT), EventKind(OUTCOME, rule.outcome)
+    moments = on_timeline(events.where(matches_any([defeat, leave]))).select(
         ACCOUNT,
         "micros",
-        F.when(is_defeat, F.col("link_id")).alias("link_id"),
+        F.when(defeat.matches(), F.col("link_id")).alias("link_id"),
         rule.is_outcome().alias("leaves"),
     )
     return (

@@ -8,7 +8,7 @@ from playtrace.functions.clock import period, utc_date
 from playtrace.functions.reshape import stacked
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import on_timeline
-from playtrace.rules import TILT, TiltRule
+from playtrace.rules import TILT, TiltRule, matches_any
 from playtrace.sinks.record_set import RecordSet
 from playtrace.sinks.workspace import staged
 from playtrace.streaming.job import StreamJob
@@ -61,7 +61,7 @@ class TiltAlerts(StreamJob):
         is_leave = rule.is_outcome() & F.isnotnull("seq")
         own = period("micros", max(rule.reach, 1))
         reached = F.when(rule.is_trigger(), F.array(own, own + 1)).otherwise(F.array(own))
-        placed = on_timeline(events.where(is_leave | rule.is_trigger())).select(
+        placed = on_timeline(events.where(matches_any(rule.roles))).select(
             "*", F.posexplode(reached).alias("lent", "bucket")
         )
         is_own = F.expr("lent = 0")

@@ -164,3 +164,12 @@ def test_the_log_is_scanned_once_and_narrowly(spark, small_sample, capsys, query
     assert "IsNotNull(actor_account_id)" in scan[0]
     assert re.findall(r"(\w+):", scan[1]) == columns.split()
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("query", ["daily_tilt_trend", "tilt_rate_by_trigger"])
+def test_actions_that_play_no_part_are_dropped_by_the_first_join(
+    spark, small_sample, capsys, query
+):
+    plan = plan_of(QUERIES[query](spark, small_sample), capsys)
+    (filters,) = re.findall(r"action_dictionary.parquet\]\nPushedFilters: (.*)", plan)
+    assert "In(logname_en" in filters
