@@ -14,10 +14,17 @@ RECOMMENDED = {
     "spark.sql.files.openCostInBytes": str(2**20),
 }
 
+# Settings that Spark reads only when it starts.
+AT_START = {
+    # One job can generate more than the hundred classes that Spark keeps, and would then compile
+    # the same code again for each of its steps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def open_session(name: str = "playtrace", hive: bool = False) -> SparkSession:
     """The running session or a new one, with the recommended settings where it has none."""
-    builder = SparkSession.builder.appName(name)
+    builder = SparkSession.builder.appName(name).config(map=AT_START)
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
     fill_in(spark, RECOMMENDED)
     return spark

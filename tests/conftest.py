@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from playtrace.session import RECOMMENDED
+from playtrace.session import AT_START, RECOMMENDED
 from tests import made_up
 
 
@@ -12,6 +12,7 @@ from tests import made_up
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        **AT_START,
         **RECOMMENDED,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

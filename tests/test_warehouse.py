@@ -1,9 +1,10 @@
 """The warehouse gives the tables of a full rebuild, however its updates are stopped or repeated."""
 
+from unittest.mock import patch
+
 import pytest
 
 from playtrace import GameData
-from playtrace.plans import merges
 from playtrace.plans.warehouse import Warehouse
 from tests.made_up import decoder, event, frame, log_of
 from tests.support import assert_as_defined, assert_rows
@@ -11,13 +12,14 @@ from tests.support import assert_as_defined, assert_rows
 LABEL_COLUMNS = "actor_account_id string, churn_yn string, survival_time string"
 
 
-def test_an_update_that_was_stopped_is_finished_by_the_next_run(spark, odd_game, out, monkeypatch):
+def test_an_update_that_was_stopped_is_finished_by_the_next_run(spark, odd_game, out):
     data = GameData(spark, odd_game)
     delivery, revisions = data.table("log_redelivery"), data.table("label_revisions")
     Warehouse(spark, out, data.decoder).load(data.log(), data.labels())
-    with monkeypatch.context() as stopped:
-        stopped.setattr(merges, "merge_delivery", lambda *_: None)
-        Warehouse(spark, out, data.decoder).update("march", delivery, revisions)
+    for step in ("merges.merge_delivery", "warehouse.mark_finished"):
+        stop = patch(f"playtrace.plans.{step}", side_effect=InterruptedError)
+        with stop, pytest.raises(InterruptedError):
+            Warehouse(spark, out, data.decoder).update("march", delivery, revisions)
 
     warehouse = Warehouse(spark, out, data.decoder)
     warehouse.update("march", delivery, revisions)
