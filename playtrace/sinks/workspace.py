@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from playtrace.paths import remove_own
 from playtrace.sinks.parquet import store
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; a temporary one only on a single machine."""
@@ -79,6 +81,13 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield store(rows, folder)
 
 
+@contextmanager
+def steps(spark: SparkSession) -> Iterator[Keep]:
+    """A `materialize` for the inner steps of a job. All its tables go at the end of the block."""
+    with scratch_folder(spark, "step") as folder:
+        yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="playtrace-", ignore_cleanup_errors=True)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
+from playtrace.operators.components import component_roots
 from playtrace.operators.keys import same_key, with_keys, without_keys
 from playtrace.sinks.parquet import store
-from playtrace.sinks.workspace import Iteration, materialize, new_folder, staged
+from playtrace.sinks.workspace import materialize, new_folder, staged, steps
 from playtrace.social.links import PlayGraph
 
 
@@ -18,63 +19,19 @@ def connected_groups(graph: PlayGraph) -> DataFrame:
     )
     spokes = graph.members.join(anchors.where("size > 1"), same_key("link_id", "link"))
     edges = spokes.select(ACCOUNT, "anchor").toDF("one", "other").where("one != other")
-    roots = _component_roots(edges).withColumnRenamed("node", ACCOUNT)
-    placed = materialize(
-        graph.accounts.join(roots, ACCOUNT, "left").selectExpr(
-            ACCOUNT, f"coalesce(leader, {ACCOUNT}) AS root"
+    with steps(edges.sparkSession) as keep:
+        roots = component_roots(edges, keep).withColumnRenamed("node", ACCOUNT)
+        placed = materialize(
+            graph.accounts.join(roots, ACCOUNT, "left").selectExpr(
+                ACCOUNT, f"coalesce(leader, {ACCOUNT}) AS root"
+            )
         )
-    )
     groups = placed.groupBy("root").agg(
         F.min(ACCOUNT).alias("group_id"), F.count("*").alias("group_size")
     )
     return placed.join(materialize(groups), "root").drop("root")
 
 
-def _component_roots(edges: DataFrame) -> DataFrame:
-    """For each `node` of the edges (`one`, `other`), a `leader` common to its whole component.
-
-    Local contraction (Łącki, Mirrokni and Włodarczyk, 2018): each node merges into the node with
-    the smallest hash within two steps of it. A hub takes all its neighbours along at once, and
-    even a long chain needs only a logarithmic number of contractions.
-    """
-    remaining = Iteration()
-    edges = remaining.advance(edges.distinct())
-    merges = []
-    while not merges or not edges.isEmpty():
-        leaders = materialize(_nearby_leaders(edges, seed=len(merges)))
-        merges.append(leaders)
-        edges = remaining.advance(_contracted(edges, leaders))
-
-    roots = merges.pop()
-    for earlier in reversed(merges):
-        roots = earlier.join(roots.toDF("merged", "root"), same_key("leader", "merged"), "left")
-        roots = roots.selectExpr("node", "coalesce(root, leader) AS leader")
-    return roots
-
-
-def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    views = edges.selectExpr(
-        "stack(4, one, one, one, other, other, one, other, other) AS (node, seen)"
-    )
-    lottery = F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader")
-    one_step = views.toDF("via", "leader").groupBy("via").agg(lottery)
-    return views.join(one_step, same_key("seen", "via")).groupBy("node").agg(lottery)
-
-
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct edges that are left between the leaders."""
-    return (
-        edges.join(leaders.toDF("one", "one_leader"), "one")
-        .join(leaders.toDF("other", "other_leader"), "other")
-        .where("one_leader != other_leader")
-        .select(
-            F.least("one_leader", "other_leader").alias("one"),
-            F.greatest("one_leader", "other_leader").alias("other"),
-        )
-        .distinct()
-    )
-
-
 def nearest_sources(graph: PlayGraph, sources: DataFrame) -> DataFrame:
     """Each account's `hops` to the `nearest` of the source accounts; ties go to the smaller id.
 
