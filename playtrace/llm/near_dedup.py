@@ -103,9 +103,11 @@ def _forest(members: np.ndarray, radius: int) -> np.ndarray:
 
 
 def _ascii_lower(of: Column) -> Column:
-    """`lower` is much faster than `translate`, and equal to it on ASCII."""
-    translated = F.translate(of, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(of) == F.length(of), F.lower(of)).otherwise(translated)
+    """`lower` is right for ASCII texts. For others, 26 replacements are faster than `translate`."""
+    replaced = of
+    for letter in string.ascii_uppercase:
+        replaced = F.replace(replaced, F.lit(letter), F.lit(letter.lower()))
+    return F.when(F.octet_length(of) == F.length(of), F.lower(of)).otherwise(replaced)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
