@@ -19,14 +19,19 @@ from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
-_SLICE_BYTES = 2 * 2**20
+_SLICE_BYTES = 4 * 2**20
 _CACHE_BYTES = 96 * 2**20
 _CACHE_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 1024
 
+# The Latin letters up to U+00FF. A run of them, after at most one space, is a plain word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_MARKS = ".,;:!?#$%&*"
+
 # Texts on which a tokenizer must agree with itself word by word; if not, it gets texts whole.
 _PROBES = [
-    "It's  3.14, they'd say.\n\n\tNo... e.g., U.S.A. \n x,\r\n(café).  ",
+    "It's  3.14, they'd say.\n\n\tNo... e.g., U.S.A. \n x,\r\n(café).  Olé!\nA;b:c?d#e$f%g&h*",
     " á ́b.  c   d 中文, \U0001f600.com ΟΣ. in the",
 ]
 
@@ -37,7 +42,7 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 
 
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about two megabytes of `text`, or one longer text."""
+    """The same rows in batches with about four megabytes of `text`, or one longer text."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         _, firsts = np.unique((np.cumsum(sizes) - sizes) // _SLICE_BYTES, return_index=True)
@@ -72,7 +77,7 @@ class _WordByWord:
 
     def _respects_words(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.rstrip or re.search(r"[\s.,]", token.content) for token in added):
+        if any(token.rstrip or re.search(rf"[\s{_MARKS}]", token.content) for token in added):
             return False
 
         def tokens(parts: list[str]) -> list[tuple[int, int, int]]:
@@ -92,7 +97,7 @@ class _WordByWord:
         """The numbers of all tokens, the words, and the token bounds of words and of texts."""
         words, text_bounds = _cut(texts, self._by_word)
         encoded = words.dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self._known_bytes > _CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
         new = [word for word in distinct if word not in self._known]
@@ -108,10 +113,18 @@ class _WordByWord:
 
 
 class IdEncoder(_WordByWord):
-    """Encodes texts to ids, adding no special tokens."""
+    """Encodes texts to ids, adding no special tokens.
+
+    Normalising and cutting cost the library more than finding the subwords. For a plain word both
+    only respell each letter, so it goes straight to the tokenizer's model, respelled by a table.
+    """
 
     width = 1
 
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        self._spelling = self._find_spelling() if self._by_word else None
+
     def ids(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the bounds between the texts."""
         ids, _, _, bounds = self._gather(texts)
@@ -119,8 +132,30 @@ class IdEncoder(_WordByWord):
         return closed, bounds + np.arange(len(bounds))
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        subwords, spelling = self._tokenizer.model.tokenize, self._spelling
+        found = (
+            [token.id for token in subwords(word.translate(spelling))]
+            if spelling and _PLAIN_WORD.fullmatch(word)
+            else self._tokenizer.encode(word, add_special_tokens=False).ids
+            for word in words
+        )
+        return [array("I", ids).tobytes() for ids in found]
+
+    def _find_spelling(self) -> dict[int, str] | None:
+        """How the model sees each letter and a leading space, if that is all there is to it."""
+        normalizer, cutter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if cutter is None or any(token.content.isalpha() for token in added):
+            return None
+
+        def seen(word: str) -> list[str]:
+            normal = word if normalizer is None else normalizer.normalize_str(word)
+            return [part for part, _ in cutter.pre_tokenize_str(normal)]
+
+        spelling = {ord(letter): "".join(seen(letter)) for letter in _LETTERS}
+        spelling[ord(" ")] = "".join(seen(" a")).removesuffix(spelling[ord("a")])
+        probes = (_LETTERS, f" {_LETTERS[::-1]}")
+        return spelling if all(seen(p) == [p.translate(spelling)] for p in probes) else None
 
 
 class SpanEncoder(_WordByWord):
@@ -156,18 +191,22 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _cut(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, each with the space before it, and the bounds between the texts.
 
-    A word ends where white space follows a visible ASCII character, or `.` or `,` an ASCII letter.
+    A word ends where white space follows a visible character, or one of `_MARKS` a letter. A single
+    line break before a letter stands alone. Only characters up to U+00FF are looked at.
     """
     offsets, content = _buffers(texts.cast(pa.large_string()))
     cuts = np.zeros(len(content) + 1, bool)
     if by_word:
-        last, following = content[:-1], content[1:]
-        is_letter = ((last | 0x20) >= ord("a")) & ((last | 0x20) <= ord("z"))
-        is_visible = (last > 0x20) & (last < 0x7F)
-        cuts[1:-1] = is_visible & ((following == ord(" ")) | (following == ord("\n")))
-        cuts[1:-1] |= is_letter & ((following == ord(".")) | (following == ord(",")))
-        # Two-byte letters end words too. Only those that start with 0xC2 include white space.
-        cuts[2:-1] |= (content[:-2] > 0xC2) & (content[:-2] < 0xE0) & (content[2:] == ord(" "))
+        starts_letter = (content | 0x20) - np.uint8(ord("a")) < 26
+        # In UTF-8, 0xC3 leads the letters from U+00C0, and the signs for times and divided by.
+        ends_letter = starts_letter.copy()
+        ends_letter[1:] |= (content[:-1] == 0xC3) & ((content[1:] | 0x20) != 0xB7)
+        ends_visible = ends_letter | ((content > 0x20) & (content < 0x7F))
+        is_break = content == ord("\n")
+        is_mark = np.logical_or.reduce([content == mark for mark in _MARKS.encode()])
+        cuts[1:-1] = ends_visible[:-1] & (is_break | (content == ord(" ")))[1:]
+        cuts[1:-1] |= ends_letter[:-1] & is_mark[1:]
+        cuts[2:-1] |= ends_visible[:-2] & is_break[1:-1] & starts_letter[2:]
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts).astype(np.int64, copy=False)
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]

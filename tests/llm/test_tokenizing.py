@@ -11,7 +11,7 @@ from playtrace.llm.tokenizing import IdEncoder, SpanEncoder, read_tokenizer
 
 BITS = [
     *(" ", " ", "  ", "\n", "\r\n", "\t", "\x0b", "\x1c", "\x85", " ", " ", "　"),
-    *("the", "The", "it", "'s", "'", "'LL", ".", ",", "...", "!", "12", "3", "<|endoftext|>", "\x00"),
+    *("the", "The", "it", "'s", "'", "'LL", ".", ",", "...", "!", "#", "÷", "Éh", "12", "3", "<|endoftext|>", "\x00"),
     *("é", "é", "́", "ß", "İ", "Σ", "×", "中文", "\U0001f600", "가", "<", "̸"),
 ]
 
