@@ -26,6 +26,9 @@ _PRICE_POWER = 1.001
 # Pricing stops at a configuration that is proven to be within this share of the best.
 _PRICING_SLACK = 2e-4
 
+# It also stops once so many lengths are in its table. Any other length can still complete them.
+_CORE_LENGTHS = 24
+
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
     """Whole numbers of configurations that hold exactly the pieces of the histogram.
@@ -82,8 +85,8 @@ def most_valuable(prices: np.ndarray) -> Configuration:
     rates = prices / np.maximum(sizes, 1)
     best = np.zeros(capacity + 1)
     admitted = []
-    while True:
-        completed = prices + best[::-1]
+    completed = prices
+    while len(admitted) < _CORE_LENGTHS:
         # Any room that is left to waiting lengths earns at most the best rate of those that fit it.
         bounds = best[::-1] + np.maximum.accumulate(rates) * sizes
         room = bounds.argmax()
@@ -96,6 +99,7 @@ def most_valuable(prices: np.ndarray) -> Configuration:
             np.maximum(best[span:], best[:-span] + worth, out=best[span:])
             span, worth = 2 * span, 2 * worth
         rates[prices <= best] = 0
+        completed = prices + best[::-1]
 
     chosen = [int(np.where(prices > 0, completed, 0).argmax())]
     options, room = np.array(admitted, int), capacity - chosen[0]
