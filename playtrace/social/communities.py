@@ -1,71 +1,77 @@
 """Tight communities inside the connected groups, and how each fares in churn and tilt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
 from playtrace.operators.keys import same_key
 from playtrace.rules import TILT, TiltRule
-from playtrace.sinks.workspace import Iteration, materialize
+from playtrace.sinks.workspace import Iteration, materialize, staged
 from playtrace.social.links import PlayGraph
 from playtrace.sources.labels import churn_by_account
 
+MAX_STEPS = 400
+
 # Votes are whole numbers, so that ties do not depend on the order of additions.
-_FULL_VOTE = 720_720
+_WHOLE = 55_440
 
 
-def communities(graph: PlayGraph, max_passes: int = 15, settled_share: float = 0.99) -> DataFrame:
+def communities(graph: PlayGraph) -> DataFrame:
     """Each account's `community` label, by weighted label propagation (Raghavan et al., 2007).
 
-    Every account has one vote, which it splits among its fellow players by how closely they play,
-    and takes the label that gets the most votes. So the label of an account that plays with
-    everyone cannot flood the graph. A crowd votes for a label of its own with the weight of a
-    single member, which decides only for accounts with no closer company. In each pass one half
-    of the accounts moves and then the other, so that two friends cannot swap labels for ever.
+    Every account has one vote, which it splits among its links, and within a link among its
+    fellows. So neither an account that plays with everyone nor a link that holds everyone can
+    flood the graph. Votes pass through the links, by one rule for every size: a link offers its
+    two leading labels, and an account moves if an offer beats what its own label gets.
+
+    The labels are returned once no account wants to move. In one step accounts move only up in a
+    random order of the labels, and in the next only down, so friends cannot swap labels for ever.
     """
-    vote = F.expr(f"sum(greatest({_FULL_VOTE} div (size - 1), 1)) AS votes")
-    closeness = graph.party_pairs.groupBy("source", "target").agg(vote)
     links = graph.memberships.groupBy(F.col(ACCOUNT).alias("voter")).count()
-    shares = closeness.join(links, same_key("source", "voter")).selectExpr(
-        "source", "target", "greatest(votes div count, 1) AS votes"
-    )
-    own = graph.accounts.selectExpr(f"{ACCOUNT} AS source", f"{ACCOUNT} AS target", "0L AS votes")
-    ties = materialize(shares.union(own))
-    crowd_votes = graph.crowd_memberships.groupBy(
-        F.col(ACCOUNT).alias("target"), F.expr("xxhash64('crowd', link_id) AS community")
-    ).agg(vote)
-
-    labels = graph.accounts.selectExpr(ACCOUNT, f"xxhash64({ACCOUNT}) AS community")
+    weight = f"greatest({_WHOLE} div (size - 1), 1) * greatest({_WHOLE} div count, 1)"
+    weighted = graph.memberships.join(links, same_key(ACCOUNT, "voter"))
+    labels = links.selectExpr(f"voter AS {ACCOUNT}", "xxhash64(voter) AS community")
     iteration = Iteration()
-    for number in range(max_passes):
-        for half in (0, 1):
-            ballots = labels.join(ties, same_key(ACCOUNT, "source")).selectExpr(
-                "target", "community", "votes", "source = target AS is_own"
-            )
-            if graph.has_crowds:
-                ballots = ballots.unionByName(crowd_votes.withColumn("is_own", F.lit(False)))
-            labels = _count_votes(ballots, moving=f"pmod(xxhash64({number}, target), 2) = {half}")
-        labels = iteration.advance(labels)
-        (share,) = labels.agg(F.avg(F.col("settled").cast("int"))).first()
-        if share is None or share >= settled_share:
-            break
-    return labels.drop("settled")
+    with staged(weighted.selectExpr("voter", "link_id", f"{weight} AS weight")) as voices:
+        for step in range(MAX_STEPS):
+            seats = voices.join(labels.select(ACCOUNT, "community"), same_key("voter", ACCOUNT))
+            labels = iteration.advance(_moved(_ballots(seats), step))
+            if labels.where("NOT settled").isEmpty():
+                return graph.accounts.join(labels, ACCOUNT, "left").selectExpr(
+                    ACCOUNT, f"coalesce(community, xxhash64({ACCOUNT})) AS community"
+                )
+    raise RuntimeError(f"communities did not settle in {MAX_STEPS} steps")
 
 
-def _count_votes(ballots: DataFrame, moving: str) -> DataFrame:
-    """The `moving` accounts take their leading label; in a tie an account keeps its own."""
-    tallies = ballots.groupBy("target", "community").agg(
-        F.expr("sum(votes) AS votes"), F.expr("bool_or(is_own) AS is_own")
+def _ballots(seats: DataFrame) -> DataFrame:
+    """For each member of a link, its fellows' `votes` for its own and for the leading labels."""
+    tallies = seats.groupBy(F.col("link_id").alias("link"), F.col("community").alias("label")).agg(
+        F.sum("weight").alias("votes")
     )
-    choices = tallies.groupBy("target").agg(
-        F.expr("max(struct(votes, is_own, community)).community AS leading"),
-        F.expr("max(community) FILTER (WHERE is_own) AS current"),
+    place = F.row_number().over(Window.partitionBy("link").orderBy(F.desc("votes"), F.desc("label")))
+    leading = tallies.withColumn("place", place).where("place <= 2")
+    in_link = same_key("link_id", "link")
+    own = seats.join(tallies, [in_link, same_key("community", "label")])
+    offered = seats.join(leading, in_link).where("label != community")
+    return own.selectExpr(ACCOUNT, "community", "label", "votes - weight AS votes").union(
+        offered.select(ACCOUNT, "community", "label", "votes")
     )
-    return choices.selectExpr(
-        f"target AS {ACCOUNT}",
-        f"if({moving}, leading, current) AS community",
-        "leading = current AS settled",
+
+
+def _moved(ballots: DataFrame, step: int) -> DataFrame:
+    """Accounts take their best label if it lies in this step's direction; a tie keeps their own."""
+    choices = (
+        ballots.groupBy(ACCOUNT, "community", "label")
+        .agg(F.sum("votes").alias("votes"))
+        .groupBy(ACCOUNT, "community")
+        .agg(F.expr("max(struct(votes, label = community, label)).label AS best"))
     )
+    upwards = f"xxhash64({step // 2}, best) > xxhash64({step // 2}, community)"
+    return choices.selectExpr(
+        ACCOUNT,
+        f"if(int({upwards}) = {step % 2}, best, community) AS moved",
+        "best = community AS settled",
+    ).withColumnRenamed("moved", "community")
 
 
 def community_health(

@@ -30,20 +30,16 @@ def defeats(events: DataFrame, action: str, rule: TiltRule = TILT) -> DataFrame:
 
 
 def leave_rate_by_odds(
-    events: DataFrame, fought: DataFrame, rated: DataFrame, rule: TiltRule = TILT, bands: int = 5
+    events: DataFrame, judged: DataFrame, rule: TiltRule = TILT, bands: int = 5
 ) -> DataFrame:
     """How often the loser of a solo duel leaves at once, by the chance that they had of winning.
 
-    `fought` are the `duels` and `rated` their `strengths`. Chances fall into equal bands.
+    `judged` are duels `with_losers_chance`. Chances fall into equal bands.
     """
-    strengths = rated.select(ACCOUNT, "strength")
-    chance = "loser_strength / (winner_strength + loser_strength)"
     return (
         defeats(events, SOLO_DUEL, rule)
-        .join(fought, ["link_id", "loser"])
-        .join(strengths.toDF("winner", "winner_strength"), "winner")
-        .join(strengths.toDF("loser", "loser_strength"), "loser")
-        .groupBy(F.expr(f"least(floor({bands} * {chance}), {bands - 1}) AS band"))
+        .join(judged, ["link_id", "loser"])
+        .groupBy(F.expr(f"least(floor({bands} * chance), {bands - 1}) AS band"))
         .agg(*follow_rate("duel_count"))
         .selectExpr(
             f"band / {bands} AS chance_from",

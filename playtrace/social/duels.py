@@ -1,6 +1,6 @@
 """Strength ratings from who beat whom in solo duels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT, ACTION, BAD_RESULT, GOOD_RESULT, SOLO_DUEL
@@ -63,6 +63,28 @@ def strengths(fought: DataFrame, tolerance: float = 0.008) -> DataFrame:
     raise RuntimeError(f"duel ratings did not converge in {MAX_STEPS} steps")
 
 
+def with_losers_chance(fought: DataFrame, folds: int = 5) -> DataFrame:
+    """Add to stored `duels` the `chance` that the loser had, by ratings that never saw the duel.
+
+    A rating that includes a defeat makes that defeat look expected. So duels fall into folds by
+    their link, and each fold is judged by the others. All fits run as one, on tagged accounts.
+    """
+
+    def tagged(side: str) -> Column:
+        return F.concat_ws("/", "fold", side)
+
+    own_fold = F.expr(f"int(pmod(xxhash64(link_id), {folds}))")
+    others = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), own_fold)
+    training = fought.withColumn("fold", F.explode(others))
+    rated = strengths(training.withColumns({side: tagged(side) for side in ("winner", "loser")}))
+    judged = fought.withColumn("fold", own_fold)
+    for side in ("winner", "loser"):
+        known = judged.join(rated, tagged(side) == F.col(ACCOUNT), "left")
+        judged = known.selectExpr(*judged.columns, f"coalesce(strength, 1) AS {side}_strength")
+    chance = "loser_strength / (winner_strength + loser_strength) AS chance"
+    return judged.selectExpr(*fought.columns, chance)
+
+
 def _expectations(rated: DataFrame) -> DataFrame:
     """Per account: how far its wins exceed those that the strengths predict, and their variance."""
     sides = rated.selectExpr(

@@ -10,8 +10,8 @@ from playtrace.operators.decode import attributed
 from playtrace.operators.keys import same_key
 from playtrace.sinks.workspace import materialize
 
-# Links up to this size are parties, whose members are paired off. Larger ones are crowds, which
-# every algorithm treats as a whole, so the work stays linear in the number of memberships.
+# Sums over distinct neighbours pair off the members of links up to this size, the parties, and sum
+# larger links, the crowds, as wholes. The size changes the plan, never the result.
 MAX_PARTY_SIZE = 32
 
 

@@ -14,6 +14,8 @@ from playtrace.operators.keys import same_key, without_keys
 from playtrace.sinks.workspace import materialize
 from playtrace.social.links import PlayGraph
 
+MAX_ORDINARY_CROWDS = 7
+
 
 class Neighbours:
     """Sums values over neighbours, counting once those that an account meets in several links."""
@@ -63,9 +65,14 @@ class _Crowds:
     """Who is whose neighbour through large links.
 
     Accounts that belong to exactly the same crowds form a circle and have the same neighbours
-    there: all of their largest crowd, their hub, and the further circles that their other crowds
-    bring in. So every crowd and every circle is a pool that each of its members `feeds`, and each
-    circle `draws` on pools that have no member in common.
+    there. Accounts `feed` pools, and each circle `draws` on pools, with weights under which every
+    neighbour counts once.
+
+    Ordinary accounts meet by inclusion and exclusion: there is a pool for each subset of their
+    crowds, and pools of an even number of crowds count negatively. No pairs arise from that.
+
+    A `busy` account has too many subsets. Where one is involved, a circle draws on its largest
+    crowd, its hub, as a whole, and on each further circle that its other crowds bring in.
     """
 
     def __init__(self, memberships: DataFrame) -> None:
@@ -75,50 +82,72 @@ class _Crowds:
             memberships.groupBy(ACCOUNT).agg(
                 F.expr(f"concat_ws('/', {', '.join(hashes)}) AS circle"),
                 F.expr("max(struct(size, link_id)).link_id AS hub"),
+                F.expr(f"count(*) > {MAX_ORDINARY_CROWDS} AS busy"),
             )
         )
-        parts = materialize(
-            memberships.join(self.members, ACCOUNT).select("link_id", "circle", "hub").distinct()
-        )
+        seats = memberships.join(self.members, ACCOUNT)
+        parts = materialize(seats.select("link_id", "circle", "hub", "busy").distinct())
         self._in_hub = parts.selectExpr("link_id AS hub", "circle AS other")
         self._beyond_hub = materialize(self._circles_beyond_hub(parts))
-        into_crowds = memberships.select(ACCOUNT, _crowd_pool("link_id"))
-        self.feeds = into_crowds.union(self.members.select(ACCOUNT, "circle"))
-        from_hubs = parts.where("link_id = hub").select(_crowd_pool("hub"), "circle")
-        self.draws = from_hubs.union(self._beyond_hub.select("other", "circle"))
+        listed = F.sort_array(F.collect_list("link_id")).alias("crowds")
+        self._ordinary = materialize(parts.where("NOT busy").groupBy("circle").agg(listed))
+
+        subsets = _subset_pools(self._ordinary)
+        self.feeds = (
+            seats.select(ACCOUNT, _crowd_pool(F.lit(True)))
+            .union(seats.where("busy").select(ACCOUNT, _crowd_pool(F.lit(False))))
+            .union(self.members.select(ACCOUNT, "circle"))
+            .union(self.members.join(subsets, "circle").select(ACCOUNT, "pool"))
+        )
+        from_hubs = parts.where("link_id = hub").select(_crowd_pool(F.col("busy")), "circle")
+        once = from_hubs.union(self._beyond_hub.select("other", "circle"))
+        self.draws = subsets.union(once.withColumn("weight", F.lit(1)))
 
     def strangers(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`source`, `target`) that share no crowd."""
-        targets = self.members.withColumnRenamed(ACCOUNT, "target")
-        sources = self.members.selectExpr(f"{ACCOUNT} AS source", "circle AS other")
+        members = self.members.join(self._ordinary, "circle", "left")
+        targets = members.withColumnRenamed(ACCOUNT, "target")
+        sources = members.selectExpr(f"{ACCOUNT} AS source", "circle AS other", "crowds AS theirs")
         placed = pairs.join(targets, "target", "left").join(sources, "source", "left")
-        apart = without_keys(placed, self._in_hub, ["hub", "other"])
+        apart = placed.where("arrays_overlap(crowds, theirs) IS NOT TRUE")
+        apart = without_keys(apart, self._in_hub, ["hub", "other"])
         return without_keys(apart, self._beyond_hub, ["circle", "other"]).select("source", "target")
 
     def _circles_beyond_hub(self, parts: DataFrame) -> DataFrame:
-        """Each `circle` with each `other` one that it meets only outside its hub.
+        """Each `circle` with each `other` one that it meets only outside its hub, if one is busy.
 
         What a crowd adds to a hub is worked out once for all the circles that belong to both, so
         circles that already share the hub never meet.
         """
         lesser = parts.where("link_id != hub")
-        inside = parts.selectExpr("link_id", "circle AS other")
-        offered = lesser.select("hub", "link_id").distinct().join(inside, "link_id")
+        wanted_by = "explode(if(busy, array(true, false), array(true))) AS busy"
+        inside = parts.selectExpr("link_id", "circle AS other", wanted_by)
+        offered = lesser.select("hub", "link_id", "busy").distinct().join(inside, ["link_id", "busy"])
         added = without_keys(offered, self._in_hub, ["hub", "other"])
-        return lesser.join(added, ["hub", "link_id"]).select("circle", "other").distinct()
+        return lesser.join(added, ["hub", "link_id", "busy"]).select("circle", "other").distinct()
+
+
+def _subset_pools(circles: DataFrame) -> DataFrame:
+    chosen = "filter(crowds, (crowd, place) -> bit_get(choice, place) = 1) AS chosen"
+    return (
+        circles.selectExpr("*", "explode(sequence(1, shiftleft(1, size(crowds)) - 1)) AS choice")
+        .selectExpr("circle", chosen)
+        .selectExpr("to_json(chosen) AS pool", "circle", "size(chosen) % 2 * 2 - 1 AS weight")
+    )
 
 
-def _crowd_pool(link_id: str) -> Column:
-    """The name of a crowd's pool, which cannot be that of a circle."""
-    return F.concat(F.lit("crowd "), link_id)
+def _crowd_pool(whole: Column) -> Column:
+    """The name of the pool of a whole crowd or of its busy members, unlike that of any other."""
+    return F.concat(F.when(whole, "all of ").otherwise("busy in "), "link_id")
 
 
 def _ties(
     ends: DataFrame, weight: int = 1, from_pool: bool = False, to_pool: bool = False
 ) -> DataFrame:
-    """Ties from the first column of `ends` to the second."""
-    return ends.toDF("source", "target").withColumns(
-        {"weight": F.lit(weight), "from_pool": F.lit(from_pool), "to_pool": F.lit(to_pool)}
+    """Ties from the first column of `ends` to the second. A third column replaces `weight`."""
+    weighted = ends if len(ends.columns) == 3 else ends.withColumn("weight", F.lit(weight))
+    return weighted.toDF("source", "target", "weight").withColumns(
+        {"from_pool": F.lit(from_pool), "to_pool": F.lit(to_pool)}
     )
 
 

@@ -7,7 +7,7 @@ from playtrace.features.tilt import tilt_counts
 from playtrace.sinks.workspace import materialize
 from playtrace.social.communities import communities, community_health
 from playtrace.social.defeats import leave_rate_by_odds, leave_rate_by_teammates
-from playtrace.social.duels import duels, strengths
+from playtrace.social.duels import duels, strengths, with_losers_chance
 from playtrace.social.exposure import churn_exposure
 from playtrace.social.groups import connected_groups, nearest_sources
 from playtrace.social.influence import page_rank
@@ -59,8 +59,7 @@ def neighbour_churn_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def upset_tilt_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the loser of a solo duel leaves at once, by the chance they had of winning."""
     events = GameData(spark, data_dir).events()
-    fought = materialize(duels(events))
-    return leave_rate_by_odds(events, fought, strengths(fought))
+    return leave_rate_by_odds(events, with_losers_chance(materialize(duels(events))))
 
 
 def team_tilt_contagion(spark: SparkSession, data_dir: str) -> DataFrame:

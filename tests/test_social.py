@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from playtrace.social import queries
+from playtrace.social import communities as propagation
+from playtrace.social import neighbours, queries
 from playtrace.social.communities import communities
-from playtrace.social.duels import duels, strengths
+from playtrace.social.duels import duels, strengths, with_losers_chance
 from playtrace.social.exposure import churn_exposure
 from playtrace.social.groups import connected_groups, nearest_sources
 from playtrace.social.influence import page_rank
@@ -83,7 +84,9 @@ def test_influence_solves_the_page_rank_equations(spark, max_party_size):
     }
 
 
-def test_neighbours_met_in_several_crowds_count_once(spark):
+@pytest.mark.parametrize("ordinary_crowds", [0, 2, 7])
+def test_neighbours_met_in_several_crowds_count_once(spark, monkeypatch, ordinary_crowds):
+    monkeypatch.setattr(neighbours, "MAX_ORDINARY_CROWDS", ordinary_crowds)
     churn = {account: len(account) % 2 for account in ACCOUNTS[::3]}
     records = [(account, str(label)) for account, label in churn.items()]
     labels = frame(spark, records, "actor_account_id string, churn_yn string")
@@ -159,3 +162,38 @@ def test_communities_report_their_churn_and_tilt(spark, tmp_path):
     expected = [(account, "a", 3, 2, 0.5, 1 / 3) for account in "abc"]
     expected.append(("alone", "alone", 1, 0, None, 0.0))
     assert_rows(queries.play_communities(spark, game), expected)
+
+
+def test_a_guild_is_one_community_whatever_the_size_of_its_raids(spark):
+    chance = random.Random(13)
+    memberships = [
+        (f"guild {size} player {member}", f"guild {size} raid {raid}")
+        for size in (32, 33)
+        for raid in range(30)
+        for member in chance.sample(range(60), size)
+    ]
+    found = Counter((a[:8], label) for a, label in rows(communities(graph_of(spark, memberships))))
+    assert sorted(found.values()) == [60, 60]
+
+
+def test_unsettled_communities_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(propagation, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        communities(graph_of(spark, MEMBERSHIPS))
+
+
+def test_members_of_overlapping_raids_are_not_paired_off(spark):
+    chance = random.Random(14)
+    memberships = [(f"p{n}", f"raid {r}") for n in range(2000) for r in chance.sample(range(60), 3)]
+    ties = neighbours.Neighbours(graph_of(spark, memberships))._legs
+    assert sum(leg.count() for leg in ties) < 10 * len(memberships)
+
+
+def test_a_lost_coin_flip_does_not_look_expected(spark):
+    chance = random.Random(15)
+    flips = [(f"duel {n}", *map(str, chance.sample(range(1000), 2))) for n in range(1500)]
+    judged = with_losers_chance(frame(spark, flips, "link_id string, winner string, loser string"))
+    chances = np.array([row.chance for row in judged.collect()])
+    assert len(chances) == len(flips)
+    assert chances.mean() == pytest.approx(0.5, abs=0.02)
+    assert (chances < 0.4).mean() == pytest.approx((chances > 0.6).mean(), abs=0.06)
