@@ -61,8 +61,8 @@ def tilt_lift(table: DataFrame) -> Evaluated:
         table, {"base_probability": ACTIVITY_FEATURES, "full_probability": CHURN_FEATURES}
     )
     quality = materialize(quality)
-    base_auc = quality.where("model = 'base_probability'").select("auc").scalar()
-    return Evaluated(scored, quality.withColumn("auc_gain", F.col("auc") - base_auc))
+    base_auc = quality.where("model = 'base_probability'").select("approx_auc").scalar()
+    return Evaluated(scored, quality.withColumn("auc_gain", F.col("approx_auc") - base_auc))
 
 
 def train(table: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> PipelineModel:

@@ -11,7 +11,8 @@ from playtrace.sinks.parquet import store
 
 logger = logging.getLogger(__name__)
 
-# Predictions are compared in this many classes, which replaces pairs of accounts by counts.
+# Predictions are compared in this many classes, which replaces pairs of accounts by counts. Pairs
+# within one class count as ties, so the measures of order are reported as approximate.
 PROBABILITY_CLASSES = 10_000
 CLASSES_PER_LOG_DAY = 200
 
@@ -44,13 +45,14 @@ def classifier_quality(
             F.expr("sum(pow(p - label, 2)) AS error"),
         )
     )
+    in_order = "sum(yes * (no_so_far - no / 2))"
     no_so_far = F.sum("no").over(Window.partitionBy("model", *per).orderBy("class"))
     return (
         classes.withColumn("no_so_far", no_so_far)
         .groupBy("model", *per)
         .agg(
             F.expr("sum(yes + no) AS row_count"),
-            F.expr("try_divide(sum(yes * (no_so_far - no / 2)), 1D * sum(yes) * sum(no)) AS auc"),
+            F.expr(f"try_divide({in_order}, 1D * sum(yes) * sum(no)) AS approx_auc"),
             F.expr("sum(error) / sum(yes + no) AS brier_score"),
             F.expr("sum(expected) / sum(yes + no) AS mean_probability"),
             F.expr("sum(yes) / sum(yes + no) AS positive_share"),
@@ -81,6 +83,6 @@ def survival_quality(scored: DataFrame) -> DataFrame:
         .withColumn("outlasting", F.sum("longer").over(same_days))
         .selectExpr(
             "sum(accounts) AS row_count",
-            "try_divide(sum(quit * in_order), sum(quit * outlasting)) AS concordance",
+            "try_divide(sum(quit * in_order), sum(quit * outlasting)) AS approx_concordance",
         )
     )

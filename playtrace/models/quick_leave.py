@@ -8,6 +8,7 @@ from playtrace.functions.clock import HOUR, MINUTE, SECOND, utc_date
 from playtrace.models.evaluation import Evaluated, classifier_quality
 from playtrace.models.training import fit_probability
 from playtrace.names import ACCOUNT
+from playtrace.operators.decode import on_timeline
 from playtrace.operators.timeline import look_back, running
 from playtrace.operators.totals import Total
 from playtrace.rules import OUTCOME, SIGNING_IN, TILT, TiltRule
@@ -58,7 +59,7 @@ def predict_quick_leaves(
     """`leave_probability` for the triggers of the log's last days, learnt from the days before."""
     history = trigger_history(events, rule)
     features = [column for column in history.columns if column not in _IDENTITY]
-    end_of_log = events.agg(F.max("date")).scalar()
+    end_of_log = on_timeline(events).agg(F.max("date")).scalar()
     is_test = F.datediff(end_of_log, utc_date("micros")) < test_days
     examples = materialize(history.withColumn("is_test", is_test))
     training = examples.where("NOT is_test").selectExpr("*", "int(followed) AS label")

@@ -1,5 +1,6 @@
 """How many more days an account will play, learnt from labels that may be lower bounds."""
 
+import logging
 import math
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from playtrace.names import ACCOUNT
 from playtrace.sinks.workspace import materialize
 from playtrace.sources.labels import survival_by_account
 
+logger = logging.getLogger(__name__)
+
 # A log-linear model extrapolates without limit; nobody plays on for more than a century.
 MAX_PREDICTED_DAYS = 36_500
 
@@ -29,14 +32,18 @@ def cross_validate_survival(
 
 
 def _fit_median_days(training: DataFrame, features: Sequence[str]) -> Column:
-    quit_days, mean_days = training.selectExpr(
-        "count(DISTINCT if(censored, NULL, days))", "coalesce(avg(days), 0)"
-    ).first()
-    # With no more observed endings than parameters, the likelihood has no maximum.
-    if quit_days <= len(features) + 2:
-        return F.lit(mean_days)
     # The model works on the logarithm of the duration, so quitting at once counts as day 1.
     durations = training.selectExpr("*", "days + 1D AS duration", "double(NOT censored) AS quit")
+    quitters, watched_days, is_spread = durations.selectExpr(
+        "count_if(NOT censored)",
+        "coalesce(sum(duration), 0)",
+        "min(days) FILTER (WHERE NOT censored) < max(days)",
+    ).first()
+    # The likelihood has no maximum with no more endings than parameters, or if nobody outlasts the
+    # first. One rate of quitting for everyone is then all that can be learnt.
+    if quitters <= len(features) + 2 or not is_spread:
+        logger.warning("%d observed endings allow no survival fit; using a constant rate", quitters)
+        return F.lit(max(math.log(2) * watched_days / max(quitters, 1) - 1, 0.0))
     regression = AFTSurvivalRegression(labelCol="duration", censorCol="quit", tol=1e-5)
     model = regression.fit(with_vector(durations, features))
     median = F.exp(linear_predictor(model, features)) * math.log(2) ** model.scale - 1

@@ -12,7 +12,8 @@ from playtrace import GameData
 from playtrace.features.churn_table import CHURN_FEATURES, churn_features
 from playtrace.models import churn, queries
 from playtrace.models.outliers import unusual_accounts
-from playtrace.models.quick_leave import trigger_history
+from playtrace.models.quick_leave import predict_quick_leaves, trigger_history
+from playtrace.models.survival import cross_validate_survival
 from playtrace.models.training import with_fold
 from playtrace.sinks.workspace import materialize
 from tests.made_up import event, events_of, odd_log, write_game
@@ -43,7 +44,7 @@ def test_churn_is_predicted_for_held_out_accounts(spark, medium_sample, table, o
     area = auc(scored.churn, scored.churn_probability)
     assert area >= 0.62
     assert scored.churn_probability.mean() == pytest.approx(scored.churn.mean(), abs=0.05)
-    assert reported(spark, out).auc[0] == pytest.approx(area, abs=0.002)
+    assert reported(spark, out).approx_auc[0] == pytest.approx(area, abs=0.002)
 
 
 def test_an_accounts_own_label_never_affects_its_prediction(table):
@@ -105,7 +106,7 @@ def test_the_backtest_forecasts_lapses_from_earlier_weeks(spark, medium_sample,
     by_cutoff = result.toPandas().groupby("cutoff")
     areas = {cutoff: auc(week.lapsed, week.lapse_probability) for cutoff, week in by_cutoff}
     assert np.mean(list(areas.values())) > 0.65
-    assert reported(spark, out).set_index("cutoff").auc.to_dict() == pytest.approx(areas, abs=0.005)
+    assert reported(spark, out).set_index("cutoff").approx_auc.to_dict() == pytest.approx(areas, abs=0.005)
 
 
 def test_explanations_put_the_strongest_feature_first(spark, small_sample):
@@ -148,7 +149,7 @@ def test_survival_predictions_put_quitters_first(spark, medium_sample, out):
     concordance = (1 - np.sign(np.subtract.outer(predicted, predicted))[comparable].mean()) / 2
     assert concordance >= 0.62
     assert np.isfinite(predicted).all() and (predicted >= 0).all()
-    assert reported(spark, out).concordance[0] == pytest.approx(concordance, abs=0.005)
+    assert reported(spark, out).approx_concordance[0] == pytest.approx(concordance, abs=0.005)
 
 
 def test_quick_leaves_are_predicted_for_the_last_two_weeks(spark, medium_sample):
@@ -215,3 +216,23 @@ def test_a_lone_account_without_readable_times_is_scored(spark, tmp_path, query)
 def test_without_labels_everyone_has_even_odds(spark, tmp_path):
     game = write_game(tmp_path, action_log=[event("b", 0, "Mine"), event("a", 9, "Die")])
     assert_rows(queries.score_all_accounts(spark, game), [("a", None, 0.5, 1), ("b", None, 0.5, 2)])
+
+
+def test_survival_is_learnt_from_labels_in_steps_of_a_month(spark, medium_sample, table):
+    days = "try_cast(regexp_extract(survival_time, '^([0-9]+)[+]?$') AS bigint)"
+    coarse = F.expr(f"concat({days} div 30 * 30, if(endswith(survival_time, '+'), '+', ''))")
+    labels = GameData(spark, medium_sample).labels().withColumn("survival_time", coarse)
+    assert cross_validate_survival(table, labels).quality.first().approx_concordance >= 0.62
+
+
+def test_labels_that_allow_no_survival_fit_are_reported(spark, table, caplog):
+    labels = table.select(ACCOUNT, F.lit("9+").alias("survival_time"))
+    predictions = cross_validate_survival(table, labels).predictions
+    assert predictions.where("predicted_days < 9").isEmpty()
+    assert "no survival fit" in caplog.text
+
+
+def test_an_event_without_an_account_does_not_move_the_test_period(spark):
+    log = [event("a", timedelta(days=day), "Die") for day in range(14)]
+    log.append(event(None, timedelta(days=23), "Mine"))
+    assert predict_quick_leaves(events_of(spark, log)).predictions.count() == 14
