@@ -5,48 +5,43 @@ from pyspark.sql import functions as F
 
 from playtrace.features.activity import active_weeks
 from playtrace.features.sessions import visit_entries
-from playtrace.functions.clock import DAY, HOUR, MINUTE, period
+from playtrace.functions.clock import HOUR, period
 from playtrace.names import ACCOUNT
-
-_DAY_MINUTES = DAY // MINUTE
+from playtrace.sinks.workspace import materialize
 
 
 def concurrent_accounts(events: DataFrame) -> DataFrame:
-    """For each hour, the most and the mean number of accounts signed in at its full minutes.
+    """The most and the mean number of accounts signed in, for each hour from first visit to last.
 
-    A visit adds one at its first full minute and takes it back after its last. Visits are cut at
-    midnight, so each date is a running sum of its own over at most a row per minute.
+    A visit adds one at its sign-in and takes it back at its leave, and the mean is over time.
+    Visits are cut at full hours, so each hour is a running sum of its own over its instants.
     """
-    visits = visit_entries(events).select(
-        period(f"micros + {MINUTE - 1}", MINUTE).alias("first"),
-        period("micros + length - 1", MINUTE).alias("last"),
-    )
-    days = F.sequence(period("first", _DAY_MINUTES), period("last", _DAY_MINUTES))
-    opens = f"greatest(first, day * {_DAY_MINUTES})"
-    closes = f"least(last + 1, (day + 1) * {_DAY_MINUTES})"
+    visits = visit_entries(events).where("length > 0")
+    hours = F.sequence(period("micros", HOUR), period("micros + length - 1", HOUR))
+    opens = f"greatest(micros - hour * {HOUR}, 0)"
+    closes = f"least(micros + length - hour * {HOUR}, {HOUR})"
     changes = (
-        visits.where("first <= last")
-        .withColumn("day", F.explode(days))
-        .selectExpr("day", f"stack(2, {opens}, 1, {closes}, -1) AS (minute, change)")
-        .groupBy("day", "minute")
+        visits.withColumn("hour", F.explode(hours))
+        .selectExpr("hour", f"stack(2, {opens}, 1, {closes}, -1) AS (instant, change)")
+        .groupBy("hour", "instant")
         .agg(F.sum("change").alias("change"))
     )
-    ordered = Window.partitionBy("day").orderBy("minute")
-    levels = changes.withColumns(
-        {"accounts": F.sum("change").over(ordered), "until": F.lead("minute").over(ordered)}
-    )
-    return (
-        levels.where("accounts > 0")
-        .selectExpr("accounts", "explode(sequence(minute, until - 1)) AS minute")
-        .groupBy(F.timestamp_micros(period("minute", 60) * HOUR).alias("hour_start"))
+    level = F.sum("change").over(Window.partitionBy("hour").orderBy("instant"))
+    occupied = (
+        changes.withColumn("accounts", level)
+        .groupBy("hour")
         .agg(
-            F.expr("max(accounts) AS peak_accounts"), F.expr("sum(accounts) / 60 AS mean_accounts")
+            F.expr("max(accounts) AS peak_accounts"),
+            F.expr(f"sum(change * ({HOUR} - instant)) / {HOUR} AS mean_accounts"),
         )
     )
+    return _with_empty_periods(occupied, "hour", "1").selectExpr(
+        f"timestamp_micros(hour * {HOUR}) AS hour_start", "peak_accounts", "mean_accounts"
+    )
 
 
 def weekly_lifecycle(events: DataFrame) -> DataFrame:
-    """For each week with play: its new, retained and returning accounts, and the lapsed ones.
+    """For each week of the log: its new, retained and returning accounts, and the lapsed ones.
 
     Retained accounts also played the week before, and returning ones only earlier. Lapsed accounts
     played the week before but not in this one.
@@ -62,18 +57,21 @@ def weekly_lifecycle(events: DataFrame) -> DataFrame:
             F.expr("count_if(days_since = 7) AS retained"),
         )
     )
-    with_week_before = weeks.selectExpr(
-        "stack(2, week, active, new, retained, 0L, date_add(week, 7), 0L, 0L, 0L, active)"
-        " AS (week_start, active, new, retained, active_before)"
-    )
-    return (
-        with_week_before.groupBy("week_start")
-        .agg(
-            F.expr("sum(active) AS active_accounts"),
-            F.expr("sum(new) AS new_accounts"),
-            F.expr("sum(retained) AS retained_accounts"),
-            F.expr("sum(active - new - retained) AS returning_accounts"),
-            F.expr("sum(active_before - retained) AS lapsed_accounts"),
-        )
-        .where("active_accounts > 0")
+    calendar = _with_empty_periods(weeks, "week", "INTERVAL 7 DAYS")
+    before = calendar.selectExpr("date_add(week, 7) AS week", "active AS active_before")
+    return calendar.join(before, "week", "left").selectExpr(
+        "week AS week_start",
+        "active AS active_accounts",
+        "new AS new_accounts",
+        "retained AS retained_accounts",
+        "active - new - retained AS returning_accounts",
+        "coalesce(active_before, 0) - retained AS lapsed_accounts",
     )
+
+
+def _with_empty_periods(counts: DataFrame, column: str, step: str) -> DataFrame:
+    """Add a row of zeros for each period that is missing between the first and the last."""
+    stored = materialize(counts)
+    periods = stored.selectExpr(f"sequence(min({column}), max({column}), {step}) AS periods")
+    calendar = periods.select(F.explode("periods").alias(column))
+    return calendar.join(stored, column, "left").fillna(0)
