@@ -44,7 +44,7 @@ def unpack_archives(archives: DataFrame, out: str) -> DataFrame:
     """Unpack into `<out>/logs` and `<out>/labels`; `<out>/members` lists files and failures."""
     stored = store(unpack(archives, out), f"{out}/members")
     if unreadable := stored.where("error IS NOT NULL").count():
-        logger.warning("%d unreadable archives are listed in %s/members", unreadable, out)
+        logger.warning("%d unreadable archives or files are in %s/members", unreadable, out)
     return stored
 
 

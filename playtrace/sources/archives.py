@@ -1,10 +1,12 @@
 """Delivered zip and tar archives, unpacked in parallel onto shared storage."""
 
 import gzip
+import lzma
 import shutil
 import tarfile
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import IO
 
 import pyarrow as pa
@@ -26,8 +28,21 @@ LOGS, LABELS = "logs", "labels"
 
 _COMPRESSED_TAR = (".gz", ".tgz")
 
-# Arrow reports the seek to an impossible offset in a broken zip directory as ArrowInvalid.
-_ARCHIVE_ERRORS = (*GZIP_ERRORS, zipfile.BadZipFile, tarfile.TarError, pa.ArrowInvalid)
+# Arrow reports the seek to an impossible offset in a broken zip directory as ArrowInvalid, and
+# zipfile an unknown compression method as NotImplementedError.
+_ARCHIVE_ERRORS = (
+    *GZIP_ERRORS,
+    zipfile.BadZipFile,
+    tarfile.TarError,
+    lzma.LZMAError,
+    pa.ArrowInvalid,
+    NotImplementedError,
+    UnicodeDecodeError,
+)
+_ENCRYPTED = 0x1
+
+# A member's name, and what opens it.
+_Member = tuple[str, Callable[[], IO[bytes]]]
 
 _MEMBERS = text_schema("archive_name", "holds", "error", "file_name", "path").add("size", "long")
 
@@ -46,7 +61,8 @@ def unpack(archives: DataFrame, out: str) -> DataFrame:
     """Write every member to `<out>/<holds>/<archive>/` and list it as a file.
 
     An archive that cannot be read to its end is listed as one row with an `error`, and none of
-    its members is. Member names are encoded, so none can point outside the archive's folder.
+    its members is. An unreadable member of a zip is listed with its `error` beside the sound ones.
+    Member names are encoded, so none can point outside the archive's folder.
 
     A zip or plain tar that is larger than a task's share is unpacked by many tasks, each taking a
     range of its bytes. A compressed tar can only be read from its start.
@@ -55,15 +71,18 @@ def unpack(archives: DataFrame, out: str) -> DataFrame:
 
     def unpack_range(archive: dict) -> list[dict]:
         folder = child_path(f"{out}/{archive['holds']}", archive["archive_name"])
+        # Zip members are compressed one by one, so a broken one spoils nothing else.
+        member_errors = _ARCHIVE_ERRORS if archive["archive_name"].endswith(".zip") else ()
         members = {}
         try:
             with open_file(archive["path"]) as stream:
-                for stored_name, content in _members(archive, stream):
-                    name = stored_name.removeprefix("./")
-                    path = child_path(folder, name)
-                    with create_file(path) as target:
-                        shutil.copyfileobj(content, target, CHUNK_BYTES)
-                        members[name] = {"file_name": name, "path": path, "size": target.tell()}
+                for stored_name, open_member in _members(archive, stream):
+                    name = stored_name.encode(errors="replace").decode().removeprefix("./")
+                    try:
+                        outcome = _store_member(open_member, child_path(folder, name))
+                    except member_errors as error:
+                        outcome = {"error": repr(error), "path": None}
+                    members[name] = {"file_name": name, **outcome}
         except _ARCHIVE_ERRORS as error:
             return [{"error": repr(error), "path": None}]
         return list(members.values())
@@ -74,14 +93,15 @@ def unpack(archives: DataFrame, out: str) -> DataFrame:
         return for_each_file(whole, unpack_range, _MEMBERS)
     ranges = spread(for_each_file(whole, _byte_ranges, whole.schema), total)
     members = materialize(for_each_file(ranges, unpack_range, _MEMBERS))
-    failed = members.where("error IS NOT NULL").dropDuplicates(["archive_name"])
+    failed = members.where("file_name IS NULL").dropDuplicates(["archive_name"])
     return members.join(failed, "archive_name", "left_anti").unionByName(failed)
 
 
 def top_level_files(members: DataFrame, holds: str) -> DataFrame:
     """From a stored result of `unpack`: the files outside subfolders in one kind of archive."""
     wanted = (F.col("holds") == holds) & ~F.col("file_name").contains("/")
-    return members.where(wanted).select("archive_name", "file_name", "path", "size")
+    readable = members.where(wanted & F.isnull("error"))
+    return readable.select("archive_name", "file_name", "path", "size")
 
 
 def _byte_ranges(archive: dict) -> list[dict]:
@@ -108,7 +128,7 @@ def _member_offsets(archive: dict) -> list[int]:
     return [] if repeats_a_name else sorted(offset for offset, _ in found)
 
 
-def _members(archive: dict, stream: IO[bytes]) -> Iterator[tuple[str, IO[bytes]]]:
+def _members(archive: dict, stream: IO[bytes]) -> Iterator[_Member]:
     name, start, end = archive["archive_name"], archive["start"], archive["end"] or float("inf")
     if name.endswith(".zip"):
         return _zip_members(stream, start, end)
@@ -117,21 +137,38 @@ def _members(archive: dict, stream: IO[bytes]) -> Iterator[tuple[str, IO[bytes]]
     return _tar_members(plain, end)
 
 
-def _zip_members(stream: IO[bytes], start: int, end: float) -> Iterator[tuple[str, IO[bytes]]]:
+def _store_member(open_member: Callable[[], IO[bytes]], path: str) -> dict:
+    with open_member() as content, create_file(path) as target:
+        try:
+            shutil.copyfileobj(content, target, CHUNK_BYTES)
+        except OSError as error:
+            # Only its message tells broken bzip2 data from a storage error, which must be retried.
+            if str(error) == "Invalid data stream":
+                raise zipfile.BadZipFile(str(error)) from error
+            raise
+        return {"path": path, "size": target.tell()}
+
+
+def _zip_members(stream: IO[bytes], start: int, end: float) -> Iterator[_Member]:
     with zipfile.ZipFile(stream) as archive:
         for entry in archive.infolist():
             if start <= max(entry.header_offset, 0) < end and not entry.is_dir():
-                with archive.open(entry) as content:
-                    yield entry.filename, content
+                yield entry.filename, partial(_open_zip_member, archive, entry)
+
+
+def _open_zip_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> IO[bytes]:
+    if entry.flag_bits & _ENCRYPTED:
+        raise zipfile.BadZipFile("the member is encrypted")
+    return archive.open(entry)
 
 
-def _tar_members(stream: IO[bytes], end: float) -> Iterator[tuple[str, IO[bytes]]]:
+def _tar_members(stream: IO[bytes], end: float) -> Iterator[_Member]:
     with tarfile.open(fileobj=stream, mode="r:") as archive:
         for entry in archive:
             if entry.offset >= end:
                 return
             if entry.isfile():
-                yield entry.name, archive.extractfile(entry)
+                yield entry.name, partial(archive.extractfile, entry)
         # tarfile takes a cut between two members for the end; a whole archive has a closing block.
         if stream.tell() < archive.offset + tarfile.BLOCKSIZE:
             raise tarfile.ReadError("the archive has no end marker")

@@ -1,5 +1,6 @@
 """Byte streams on shared storage, for tasks that handle whole files."""
 
+import hashlib
 import os
 import re
 import uuid
@@ -18,6 +19,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # What would leave a folder, hide a file from Spark, or be read as a pattern.
 _UNSAFE_IN_NAME = re.compile(r"^[._]|[\x00-\x1f%/\\:*?\[\]{}]")
 
+# File systems allow 255 bytes in a name, and Hadoop's checksum files add a few.
+_MAX_NAME_BYTES = 240
+
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
 
@@ -35,12 +39,18 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def child_path(folder: str, name: str) -> str:
-    """A path inside the folder for a name taken from the data, percent-encoded where unsafe."""
-    return f"{folder}/{_UNSAFE_IN_NAME.sub(lambda found: f'%{ord(found[0]):02X}', name)}"
+    """A path inside the folder for a name taken from the data, percent-encoded where unsafe.
+
+    In a name that would be too long, a hash stands for the middle.
+    """
+    safe = _UNSAFE_IN_NAME.sub(lambda found: f"%{ord(found[0]):02X}", name)
+    if len(safe.encode()) > _MAX_NAME_BYTES:
+        safe = f"{safe[:20]}~{hashlib.sha256(safe.encode()).hexdigest()}~{safe[-20:]}"
+    return f"{folder}/{safe}"
 
 
 def original_name(path: str) -> str:
-    """The name that `child_path` was given."""
+    """The name that `child_path` was given, unless it had to be shortened."""
     return unquote(path.rpartition("/")[2])
 
 

@@ -230,3 +230,27 @@ def test_labels_come_from_the_other_archives(spark, game):
         for record in records(members(name, content).get("train_labeld.csv"), LABEL_FIELDS)
     ]
     assert_rows(jobs.load_label_files(spark, game), expected)
+
+
+def test_unreadable_zip_members_are_reported_and_their_siblings_land(spark, tmp_path, out):
+    def tampered(name: str, field_offset: int, value: int) -> tuple[str, bytes]:
+        """A zip in which one byte of the first member's directory entry is changed on purpose."""
+        _, content = archive(name, {"bad.csv.gz": WHOLE, "good.csv.gz": WHOLE})
+        at = content.index(b"PK\x01\x02") + field_offset
+        return name, content[:at] + bytes([content[at] ^ value]) + content[at + 1 :]
+
+    delivered = [
+        tampered("encrypted_traindata.zip", 8, 0x01),
+        tampered("method_traindata.zip", 10, 0x01),
+        tampered("checksum_traindata.zip", 16, 0xFF),
+        archive("deep_traindata.tar", {"folder/" * 43 + "stray": b"x", "é" * 150 + ".csv.gz": WHOLE}),
+    ]
+    (tmp_path / "in").mkdir()
+    for name, content in delivered:
+        (tmp_path / "in" / name).write_bytes(content)
+    landed = deliveries.extract(list_files(spark, str(tmp_path / "in")), out).log.rows
+    per_log = len(gzip.decompress(WHOLE).splitlines()) - 1
+    assert_rows(landed.groupBy("archive_name").count(), [(name, per_log) for name, _ in delivered])
+    failed = spark.read.parquet(f"{out}/unpacked/members").where("error IS NOT NULL")
+    expected = [(name, "bad.csv.gz") for name, _ in delivered[:3]]
+    assert_rows(failed.select("archive_name", "file_name"), expected)
