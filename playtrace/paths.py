@@ -29,6 +29,12 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, located = _locate(spark, folder)
+    return file_system.getContentSummary(located).getLength()
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself has made in this run."""
     file_system, located = _locate(spark, folder)

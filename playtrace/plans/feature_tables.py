@@ -18,7 +18,7 @@ from playtrace.plans.merges import winning_rows
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
 from playtrace.sinks.csv_export import export_csv
 from playtrace.sinks.stored_table import StoredTable
-from playtrace.sinks.workspace import materialize
+from playtrace.sinks.workspace import Keep, steps
 
 RANKED_DATES = "ranked_dates"
 TILT_AGG = "tilt_agg"
@@ -26,6 +26,9 @@ FREQUENCY = "frequency_table"
 TIME_SERIES = "time_series_table"
 ALL_TABLES = (RANKED_DATES, TILT_AGG, FREQUENCY, TIME_SERIES)
 
+# All that the tables need of the log.
+_LOG_COLUMNS = ("seq", "time", "logid", ACCOUNT, "log_detail_code")
+
 
 class FeatureTables:
     """Some or all of the feature tables, stored under `folder` and named in Spark's catalog."""
@@ -46,6 +49,9 @@ class FeatureTables:
         self.series_days = series_days
         self._stored = {name: StoredTable(spark, f"{folder}/{name}", [ACCOUNT]) for name in names}
 
+    def exist(self) -> bool:
+        return all(table.exists() for table in self._stored.values())
+
     def build(self, events: DataFrame, labels: DataFrame | None = None) -> None:
         """Replace the tables by those of the events. Only `tilt_agg` needs labels."""
         self._write(events, labels)
@@ -63,14 +69,18 @@ class FeatureTables:
         Refresh first and merge the stored log afterwards: only the unmerged log shows whose rows
         a correction takes away. In that order either step can be repeated after a stop.
         """
-        gained = materialize(winning_rows(delivery))
-        numbers = broadcast_if_small(gained.select("seq").distinct())
-        owners = with_keys(log, numbers, ["seq"]).unionByName(gained).select(ACCOUNT)
-        if relabelled is not None:
-            owners = owners.union(relabelled.select(ACCOUNT))
-        touched = broadcast_if_small(materialize(owners.distinct()))
-        kept = without_keys(with_keys(log, touched, [ACCOUNT]), numbers, ["seq"])
-        self._write(decode(kept.unionByName(gained)), labels, only=touched)
+        if not self.exist():
+            raise FileNotFoundError(f"{self.folder} holds no tables to refresh; build them first")
+        with steps(self.spark) as keep:
+            gained = keep(winning_rows(delivery).select(*_LOG_COLUMNS))
+            numbers = broadcast_if_small(gained.select("seq").distinct())
+            owners = with_keys(log, numbers, ["seq"]).select(ACCOUNT).union(gained.select(ACCOUNT))
+            if relabelled is not None:
+                owners = owners.union(relabelled.select(ACCOUNT))
+            touched = broadcast_if_small(keep(owners.distinct()))
+            kept = without_keys(with_keys(log, touched, [ACCOUNT]), numbers, ["seq"])
+            events = keep(decode(kept.select(*_LOG_COLUMNS).union(gained)).drop("time"))
+            self._write(events, labels, only=touched)
 
     def publish(self) -> None:
         """Name the stored tables in this session's catalog."""
@@ -121,10 +131,10 @@ class FeatureTables:
             raise ValueError(f"{TILT_AGG} needs labels")
 
         def replace(name: str, rows: DataFrame) -> None:
-            table = self._stored[name]
-            if only is not None:
-                rows = without_keys(table.read(), only, [ACCOUNT]).unionByName(rows)
-            table.overwrite(rows)
+            if only is None:
+                self._stored[name].overwrite(rows)
+            else:
+                self._stored[name].upsert(rows, clear=only)
 
         def write_tilt() -> None:
             if TILT_AGG in self._stored:
@@ -137,19 +147,20 @@ class FeatureTables:
                 TIME_SERIES: partial(filled_series, days=self.series_days),
             }
             names = [name for name in recipes if name in self._stored]
-            days = self._active_days(events, names)
-            run_together(self.spark, lambda name: replace(name, recipes[name](days)), names)
+            with steps(self.spark) as keep:
+                days = self._active_days(events, names, keep)
+                run_together(self.spark, lambda name: replace(name, recipes[name](days)), names)
 
         side_by_side(self.spark, write_tilt, write_by_day)
         self.publish()
 
     @staticmethod
-    def _active_days(events: DataFrame, names: Sequence[str]) -> DataFrame:
+    def _active_days(events: DataFrame, names: Sequence[str], keep: Keep) -> DataFrame:
         """The input of the tables that go by day; several of them share one pass over the log."""
         if len(names) <= 1:
             return daily_counts(events) if TIME_SERIES in names else events
         dates = events.select(ACCOUNT, "date")
-        return materialize(daily_counts(events) if TIME_SERIES in names else dates.distinct())
+        return keep(daily_counts(events) if TIME_SERIES in names else dates.distinct())
 
 
 def build_all(log: DataFrame, decoder: Decoder, labels: DataFrame, tables: FeatureTables) -> None:

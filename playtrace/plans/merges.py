@@ -8,6 +8,7 @@ from playtrace.operators.decode import attributed
 from playtrace.operators.keys import with_keys
 from playtrace.sinks.parquet import store
 from playtrace.sinks.stored_table import StoredTable
+from playtrace.sinks.workspace import staged
 
 
 def log_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -42,9 +43,18 @@ def unrevised(labels: DataFrame) -> DataFrame:
 
 
 def merge_revisions(labels: StoredTable, revisions: DataFrame) -> None:
-    """Give each revised account the label of its latest revision, or none if that withdraws it."""
-    newest = F.max(F.struct("revised_at", "revision_id", "withdrawn", "churn_yn", "survival_time"))
-    per_account = attributed(revisions).groupBy(ACCOUNT).agg(newest.alias("latest"))
-    deciding = per_account.select(ACCOUNT, "latest.*")
-    standing = deciding.where("NOT withdrawn").drop("revised_at", "withdrawn")
-    labels.upsert(standing, clear=deciding.where("withdrawn"))
+    """Give each revised account the label of its latest revision, or none if that withdraws it.
+
+    Each account's deciding revision is kept beside the labels, also if it withdrew one. An older
+    revision that arrives later is held against it, and loses.
+    """
+    fields = ("revised_at", "revision_id", "withdrawn", "churn_yn", "survival_time")
+    decided = StoredTable(labels.spark, f"{labels.folder}/deciding_revisions", [ACCOUNT])
+    known = attributed(revisions).select(ACCOUNT, *fields)
+    if decided.exists():
+        known = known.unionByName(with_keys(decided.read(), known.select(ACCOUNT).distinct(), [ACCOUNT]))
+    per_account = known.groupBy(ACCOUNT).agg(F.max(F.struct(*fields)).alias("latest"))
+    with staged(per_account.select(ACCOUNT, "latest.*")) as deciding:
+        decided.upsert(deciding)
+        standing = deciding.where("NOT withdrawn").drop("revised_at", "withdrawn")
+        labels.upsert(standing, clear=deciding.where("withdrawn"))

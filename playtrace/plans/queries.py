@@ -181,7 +181,8 @@ def refresh_tilt_agg(spark: SparkSession, data_dir: str, out: str | None = None)
     """Build the base table, then update the accounts that the later delivery touches."""
     data = GameData(spark, data_dir)
     tables = _tables(spark, out, TILT_AGG)
-    tables.build(data.events(), data.labels())
+    if not tables.exist():
+        tables.build(data.events(), data.labels())
     tables.refresh(data.log(), data.table("log_redelivery"), data.decoder.events, data.labels())
     return spark.table(TILT_AGG)
 
@@ -190,7 +191,8 @@ def refresh_active_days(spark: SparkSession, data_dir: str, out: str | None = No
     """Build ranked days and frequency, then update the accounts that the delivery touches."""
     data = GameData(spark, data_dir)
     tables = _tables(spark, out, RANKED_DATES, FREQUENCY)
-    tables.build(data.named_events())
+    if not tables.exist():
+        tables.build(data.named_events())
     tables.refresh(data.log(), data.table("log_redelivery"), data.decoder.named_events)
     return spark.table(RANKED_DATES).join(spark.table(FREQUENCY), ACCOUNT)
 
@@ -199,7 +201,8 @@ def refresh_time_series(spark: SparkSession, data_dir: str, out: str | None = No
     """Build the 28-day series, then move and repair those that the later delivery touches."""
     data = GameData(spark, data_dir)
     tables = _tables(spark, out, TIME_SERIES)
-    tables.build(data.events())
+    if not tables.exist():
+        tables.build(data.events())
     tables.refresh(data.log(), data.table("log_redelivery"), data.decoder.events)
     return spark.table(TIME_SERIES)
 

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtrace.operators.keys import broadcast_if_small, with_keys, without_keys
-from playtrace.paths import finished_children, mark_finished, remove_own
+from playtrace.paths import finished_children, mark_finished, qualified, remove_own, size_of
 from playtrace.sinks.parquet import store
 
+# So many changes are merged into one. Only once they reach a share of the snapshot's bytes is the
+# snapshot itself rewritten, so the cost of keeping a table follows what changes in it.
 MAX_PENDING_CHANGES = 8
+REWRITE_SHARE = 0.25
 
 
 class _Version(NamedTuple):
@@ -52,14 +55,10 @@ class StoredTable:
         rows = self._read(snapshot)
         if not changes:
             return rows
-        numbered = (self._read(v).withColumn("version", F.lit(int(v.number))) for v in changes)
-        changed = reduce(DataFrame.unionByName, numbered)
-        added = changed.where("NOT key_only")
-        if len(changes) > 1:
-            latest = changed.groupBy(*self.key).agg(F.max("version").alias("version"))
-            added = with_keys(added, latest, [*self.key, "version"])
+        changed = self._net_change(changes)
         replaced = broadcast_if_small(changed.select(*self.key).distinct())
-        return without_keys(rows, replaced, self.key).unionByName(added.select(*rows.columns))
+        added = changed.where("NOT key_only").select(*rows.columns)
+        return without_keys(rows, replaced, self.key).unionByName(added)
 
     def overwrite(self, rows: DataFrame, label: str = "all") -> None:
         """Make `rows` the whole table."""
@@ -79,8 +78,13 @@ class StoredTable:
             cleared = clear.select(*self.key, F.lit(True).alias("key_only"))
             change = change.unionByName(cleared, allowMissingColumns=True)
         self._commit(change, "change", label)
-        if len(self._live_versions()) > MAX_PENDING_CHANGES:
+        snapshot, *changes = self._live_versions()
+        if len(changes) < MAX_PENDING_CHANGES:
+            return
+        if self._bytes(changes) >= REWRITE_SHARE * self._bytes([snapshot]):
             self.compact()
+        else:
+            self._commit(self._net_change(changes), "changes", "all")
 
     def compact(self) -> None:
         """Fold the pending changes into a new snapshot."""
@@ -88,12 +92,44 @@ class StoredTable:
             self.overwrite(self.read())
 
     def publish(self, name: str) -> DataFrame:
-        """Point the catalog table `name` at the current rows, and return it."""
-        self.compact()
-        (snapshot,) = self._live_versions()
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": name})
-        schema = self._read(snapshot).schema
-        return self.spark.catalog.createTable(name, self._path(snapshot), "parquet", schema)
+        """Name the current rows in the catalog: a snapshot as a table, with changes as a view."""
+        snapshot, *changes = self._live_versions()
+        catalog, named = self.spark.catalog, {"name": name}
+        if catalog.tableExists(name):
+            kind = "VIEW" if catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} IDENTIFIER(:name)", args=named)
+        if not changes:
+            return catalog.createTable(name, self._path(snapshot), "parquet", self._read(snapshot).schema)
+        self.spark.sql(f"CREATE VIEW {_quoted(name)} AS {self._as_sql(snapshot, changes)}")
+        return self.spark.table(name)
+
+    def _as_sql(self, snapshot: _Version, changes: Sequence[_Version]) -> str:
+        """The table as a query over its folders, in which each change replaces the rows of its keys."""
+
+        def files(version: _Version) -> str:
+            return f"parquet.{_quoted(qualified(self.spark, self._path(version)))}"
+
+        columns = ", ".join(map(_quoted, self._read(snapshot).columns))
+        same = " AND ".join(f"kept.{key} <=> changed.{key}" for key in map(_quoted, self.key))
+        query = f"SELECT {columns} FROM {files(snapshot)}"
+        for change in changes:
+            query = (
+                f"SELECT * FROM ({query}) kept ANTI JOIN {files(change)} changed ON {same}"
+                f" UNION ALL SELECT {columns} FROM {files(change)} WHERE NOT key_only"
+            )
+        return query
+
+    def _net_change(self, changes: Sequence[_Version]) -> DataFrame:
+        """The changes as one, in which each key has its rows from the latest that names it."""
+        if len(changes) == 1:
+            return self._read(changes[0])
+        numbered = (self._read(v).withColumn("version", F.lit(int(v.number))) for v in changes)
+        changed = reduce(DataFrame.unionByName, numbered)
+        latest = changed.groupBy(*self.key).agg(F.max("version").alias("version"))
+        return with_keys(changed, latest, [*self.key, "version"]).drop("version")
+
+    def _bytes(self, versions: Sequence[_Version]) -> int:
+        return sum(size_of(self.spark, self._path(version)) for version in versions)
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         last = max((int(version.number) for version in self._versions()), default=0)
@@ -106,15 +142,21 @@ class StoredTable:
         return [_Version(*name.split("-", 2)) for name in names]
 
     def _live_versions(self) -> list[_Version]:
-        """The latest snapshot and the changes after it."""
+        """The latest snapshot and the changes after it, from their latest merger on."""
         versions = self._versions()
         snapshots = [at for at, version in enumerate(versions) if version.kind == "snapshot"]
         if not snapshots:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
-        return versions[snapshots[-1] :]
+        snapshot, *changes = versions[snapshots[-1] :]
+        merged = [at for at, version in enumerate(changes) if version.kind == "changes"]
+        return [snapshot, *changes[max(merged, default=0) :]]
 
     def _path(self, version: _Version) -> str:
         return f"{self.folder}/{'-'.join(version)}"
 
     def _read(self, version: _Version) -> DataFrame:
         return self.spark.read.load(self._path(version), "parquet", self._written.get(version))
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -1,12 +1,17 @@
 """The warehouse gives the tables of a full rebuild, however its updates are stopped or repeated."""
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from playtrace import GameData
+from playtrace.plans import merges
+from playtrace.plans.queries import refresh_tilt_agg
 from playtrace.plans.warehouse import Warehouse
-from tests.made_up import decoder, event, frame, log_of
+from playtrace.sinks.stored_table import StoredTable
+from playtrace.sinks.workspace import shared_folder
+from tests.made_up import decoder, event, frame, log_of, write_game
 from tests.support import assert_as_defined, assert_rows
 
 LABEL_COLUMNS = "actor_account_id string, churn_yn string, survival_time string"
@@ -50,3 +55,45 @@ def test_an_old_delivery_cannot_undo_a_later_one(spark, out):
 def test_an_update_needs_a_plain_name_and_a_loaded_warehouse(spark, out, name, error):
     with pytest.raises(error):
         Warehouse(spark, out, decoder(spark)).update(name, log_of(spark, []))
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_any_split_of_the_revisions_gives_the_same_labels(spark, medium_sample, out, order):
+    data = GameData(spark, medium_sample)
+    merges.label_table(spark, out).overwrite(merges.unrevised(data.labels()))
+    for part in order:
+        revisions = data.table("label_revisions").where(f"pmod(revision_id, 3) = {part}")
+        merges.merge_revisions(merges.label_table(spark, out), revisions)
+    assert_as_defined(merges.label_table(spark, out).read(), "revised_labels", medium_sample)
+
+
+def test_a_refresh_writes_only_the_touched_account_and_leaves_no_steps(spark, tmp_path, out):
+    def step_folders() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("playtrace/step-*"))
+
+    accounts = [f"p{n}" for n in range(20)]
+    game = write_game(
+        tmp_path,
+        action_log=[event(account, 0, "Die") for account in accounts],
+        log_redelivery=[event("p3", 5, "LeaveWorld")],
+        churn_labels=[(account, "1", "2") for account in accounts],
+    )
+    before = step_folders()
+    for _ in range(2):
+        refreshed = refresh_tilt_agg(spark, game, out).select("actor_account_id", "count_die_tilt")
+        assert_rows(refreshed, [(account, int(account == "p3")) for account in accounts])
+    _, *later = sorted(map(str, Path(out, "tilt_agg").iterdir()))
+    assert_rows(spark.read.parquet(*later).select("actor_account_id").distinct(), [("p3",)])
+    assert step_folders() == before
+
+
+def test_many_tiny_changes_do_not_rewrite_a_large_table(spark, out):
+    table = StoredTable(spark, out, ["id"])
+    table.overwrite(spark.range(50_000).selectExpr("id", "xxhash64(id) AS value"))
+    for number in range(10):
+        change = spark.range(1, numPartitions=1).selectExpr(f"{number % 4}L AS id", f"{number}L AS value")
+        table.upsert(change, clear=spark.range(100 + number, 101 + number, numPartitions=1))
+    assert len(list(Path(out).glob("*-snapshot-*"))) == 1
+    for stored in (table.read(), table.publish("barely_changed")):
+        assert stored.count() == 50_000 - 10
+        assert_rows(stored.where("id < 4"), [(0, 8), (1, 9), (2, 6), (3, 7)])
