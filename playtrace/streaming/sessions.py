@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playtrace.functions.clock import micros_in
 from playtrace.names import ACCOUNT, ACTION, LEAVE
 from playtrace.operators.decode import on_timeline
-from playtrace.operators.keys import same_key, without_keys
+from playtrace.operators.keys import broadcast_if_small, same_key, with_keys, without_keys
 from playtrace.operators.spans import blocks, merge_spans
 from playtrace.operators.totals import Total
 from playtrace.rules import SESSION_PAUSE
@@ -40,27 +40,32 @@ class SpanKeeper(StreamJob):
         return events.writeStream.foreachBatch(self._absorb)
 
     def _absorb(self, events: DataFrame, batch_id: int) -> None:
-        label = str(batch_id)
-        if self.spans.has_applied(label):
-            return
-        spans = blocks(events, self.pause, self.totals)
+        with staged(blocks(events, self.pause, self.totals)) as new:
+            self._take_in(new, str(batch_id))
+
+    def _take_in(self, new: DataFrame, label: str) -> None:
         if not self.spans.exists():
-            self.spans.overwrite(self._merged(spans), label)
-            return
-        with staged(spans) as new:
-            reached = self._stored_within_reach(new)
-            self.spans.upsert(self._merged(reached.unionByName(new)), clear=reached, label=label)
+            self.spans.overwrite(self._merged(new), label)
+        elif not self.spans.has_applied(label):
+            with staged(self._stored_within_reach(new)) as reached:
+                merged = self._merged(reached.unionByName(new))
+                self.spans.upsert(merged, clear=reached, label=label)
 
     def _merged(self, spans: DataFrame) -> DataFrame:
         return merge_spans(spans, self.pause, self.totals).drop("span_number")
 
     def _stored_within_reach(self, new: DataFrame) -> DataFrame:
-        reach = new.groupBy(F.col(ACCOUNT).alias("owner")).agg(
+        """The batch's time range and accounts sift the stored spans before anything is shuffled."""
+        extent = [
             (F.min("first_micros") - self.pause).alias("since"),
             (F.max("last_micros") + self.pause).alias("until"),
-        )
+        ]
+        since, until = map(F.lit, new.agg(*extent).first())
+        in_range = (F.col("last_micros") >= since) & (F.col("first_micros") <= until)
+        near = with_keys(self.spans.read().where(in_range), _accounts_of(new), [ACCOUNT])
+        reach = new.groupBy(F.col(ACCOUNT).alias("owner")).agg(*extent)
         overlaps = F.expr("last_micros >= since AND first_micros <= until")
-        return self.spans.read().join(reach, same_key(ACCOUNT, "owner") & overlaps, "left_semi")
+        return near.join(reach, same_key(ACCOUNT, "owner") & overlaps, "left_semi")
 
 
 class PlaySessions(SpanKeeper):
@@ -95,24 +100,35 @@ class InactivityAlerts(SpanKeeper):
     ) -> None:
         super().__init__(spark, out, silence)
         self.alerts = StoredTable(spark, f"{out}/alerts", key=[ACCOUNT, "last_seen"])
+        self._clock = StoredTable(spark, f"{out}/clock", key=[])
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _absorb(self, events: DataFrame, batch_id: int) -> None:
-        super()._absorb(events, batch_id)
-        if not self.alerts.exists():
-            self.alerts.overwrite(self._due())
-            return
-        with staged(self._due()) as due:
-            stored = self.alerts.read()
-            raised_or_closed = without_keys(due, stored, due.columns)
-            self.alerts.upsert(raised_or_closed, clear=without_keys(stored, due, self.alerts.key))
-
-    def _due(self) -> DataFrame:
-        """The alerts that the stored spans call for; an account has about one span per alert."""
-        spans = self.spans.read()
-        now = spans.agg(F.max("last_micros")).scalar()
+    def _take_in(self, new: DataFrame, label: str) -> None:
+        """Revisit the batch's accounts, and those whose deadline the clock has just passed.
+
+        The clock is stored last, so a batch that was stopped revisits the same accounts again.
+        """
+        super()._take_in(new, label)
+        spans, latest = self.spans.read(), F.max("last_micros").alias("last_micros")
+        if not self._clock.exists():
+            clock = spans.agg(latest)
+            self.alerts.overwrite(self._due(spans, clock.scalar()))
+        else:
+            clock = self._clock.read().union(new.select("last_micros")).agg(latest)
+            before, now = (F.lit(time.first()[0]).cast("long") for time in (self._clock.read(), clock))
+            passed = F.col("last_micros").between(before - self.pause, now - self.pause - 1)
+            with staged(spans.where(passed).union(new).select(ACCOUNT).distinct()) as concerned:
+                accounts = _accounts_of(concerned)
+                due = self._due(with_keys(spans, accounts, [ACCOUNT]), now)
+                stored = with_keys(self.alerts.read(), accounts, [ACCOUNT])
+                disproved = without_keys(stored, due, self.alerts.key)
+                self.alerts.upsert(without_keys(due, stored, due.columns), clear=disproved)
+        self._clock.overwrite(clock)
+
+    def _due(self, spans: DataFrame, now: Column) -> DataFrame:
+        """The alerts that accounts' spans call for; an account has about one span per alert."""
         next_start = F.lead("first_micros").over(Window.partitionBy(ACCOUNT).orderBy("last_micros"))
         return (
             spans.withColumn("next_micros", next_start)
@@ -124,3 +140,7 @@ class InactivityAlerts(SpanKeeper):
                 "timestamp_micros(next_micros) AS returned_at",
             )
         )
+
+
+def _accounts_of(rows: DataFrame) -> DataFrame:
+    return broadcast_if_small(rows.select(ACCOUNT).distinct())

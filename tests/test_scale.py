@@ -13,6 +13,7 @@ import pytest
 from playtrace.catalog import all_queries
 from playtrace.operators import keys
 from playtrace.sinks.record_set import RecordSet
+from playtrace.streaming.sessions import InactivityAlerts, PlaySessions
 from tests.made_up import ACTIONS, event, write_game
 
 QUERIES = all_queries()
@@ -134,6 +135,19 @@ def test_late_copies_are_found_without_shuffling_the_history(spark, out):
     assert seen.read().count() == THIRD + 50
 
 
+@pytest.mark.parametrize("job", [PlaySessions, InactivityAlerts])
+def test_a_small_batch_does_not_shuffle_the_stored_spans(spark, out, job):
+    session = as_on_a_cluster(spark)
+    events = session.range(THIRD + 50).selectExpr(
+        "string(id % 5000) AS actor_account_id", "id * 600000000 AS micros", "'Mine' AS logname_en"
+    )
+    keeper, is_early = job(session, out), f"micros < {THIRD} * 600000000L"
+    keeper._absorb(events.where(is_early), 0)
+    stages = rows_per_task(spark, lambda: keeper._absorb(events.where(f"NOT {is_early}"), 1))
+    assert keeper.result().count() > THIRD / 2
+    assert sum(map(sum, stages)) < THIRD / 4
+
+
 def test_a_small_delivery_is_merged_without_shuffling_the_log(spark, lopsided_game):
     stages = run_as_on_a_cluster(spark, "upsert_redelivered_events", lopsided_game)
     assert sum(map(sum, stages)) < THIRD / 4
