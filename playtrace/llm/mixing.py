@@ -134,10 +134,10 @@ def _quotas(stock: DataFrame, recipe: Recipe, keep: Keep) -> DataFrame:
         levels.append(level)
         nodes = level.groupBy(F.col("parent").alias("path")).agg(F.sum("capacity").alias("capacity"))
 
-    wanted = F.round(F.sum("stock") * recipe.share) if recipe.tokens is None else recipe.tokens
-    quotas = stock.agg(
-        F.array().cast("array<string>").alias("path"), F.lit(wanted).cast("long").alias("quota")
-    )
+    budget = recipe.tokens
+    if budget is None:
+        budget = round(recipe.share * (stock.agg(F.sum("stock")).first()[0] or 0))
+    quotas = keep(_share_out(levels.pop().withColumn("budget", F.lit(budget))))
     for level in reversed(levels):
         quotas = keep(_share_out(level.join(quotas.toDF("parent", "budget"), "parent")))
     return (
