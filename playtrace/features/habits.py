@@ -3,10 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtrace.functions.clock import HOUR, MINUTE, utc_date
+from playtrace.functions.clock import HOUR, MINUTE, period, utc_date
 from playtrace.names import ACCOUNT, ACTION
 from playtrace.operators.decode import attributed, on_timeline
-from playtrace.operators.timeline import SLICE, in_slice, overlapping_slices, sum_within
+from playtrace.operators.timeline import (
+    PARTS_PER_SLICE,
+    SLICE,
+    in_slice,
+    overlapping_slices,
+    sum_within,
+)
 
 
 def action_mix(events: DataFrame) -> DataFrame:
@@ -28,35 +34,44 @@ def active_hours(events: DataFrame) -> DataFrame:
     A span or pause belongs to the hour in which it ends.
     """
     steps = on_timeline(events).select(ACCOUNT, "micros", ACTION).distinct().drop(ACTION)
-    paced = overlapping_slices(steps, MINUTE, F.lit(True), width=HOUR).withColumns(
+    paced = overlapping_slices(steps, MINUTE, F.lit(True), HOUR // PARTS_PER_SLICE).withColumns(
         {
             "minute_events": sum_within(F.lit(1), MINUTE),
             "pause": F.col("micros") - F.lag("micros").over(in_slice("micros")),
+            "event_count": F.lit(1),
+            "first_micros": F.col("micros"),
+            "last_micros": F.col("micros"),
         }
     )
-    hours = (
-        paced.where("lent = 0")
-        .groupBy(*SLICE)
-        .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr("max(minute_events) AS minute_events"),
-            F.expr("max(pause) AS pause"),
-            F.expr("min(micros) AS first_micros"),
-            F.expr("max(micros) AS last_micros"),
-        )
-        .withColumnRenamed("time_slice", "hour")
-    )
-    previous_end = F.lag("last_micros").over(Window.partitionBy(ACCOUNT).orderBy("hour"))
-    return hours.select(
+    parts = _merged_spans(paced.where("lent = 0"), *SLICE)
+    parts = _with_pause_before(parts.withColumn("hour", period("first_micros", HOUR)), "hour")
+    return _with_pause_before(_merged_spans(parts, ACCOUNT, "hour")).select(
         ACCOUNT,
         utc_date("first_micros").alias("date"),
         F.expr("int(pmod(hour, 24)) AS hour_of_day"),
         "event_count",
         "minute_events",
-        F.greatest("pause", F.col("first_micros") - previous_end).alias("pause"),
+        "pause",
     )
 
 
+def _merged_spans(spans: DataFrame, *keys: str) -> DataFrame:
+    return spans.groupBy(*keys).agg(
+        F.expr("sum(event_count) AS event_count"),
+        F.expr("max(minute_events) AS minute_events"),
+        F.expr("max(pause) AS pause"),
+        F.expr("min(first_micros) AS first_micros"),
+        F.expr("max(last_micros) AS last_micros"),
+    )
+
+
+def _with_pause_before(spans: DataFrame, *within: str) -> DataFrame:
+    """Let each span's `pause` include the gap since the account's span before it."""
+    in_order = Window.partitionBy(ACCOUNT, *within).orderBy("first_micros")
+    gap = F.col("first_micros") - F.lag("last_micros").over(in_order)
+    return spans.withColumn("pause", F.greatest("pause", gap))
+
+
 def automation_signals(hours: DataFrame) -> DataFrame:
     """From `active_hours`, what gives a bot away: bursts, sleepless days and no long pause."""
     days = hours.groupBy(ACCOUNT, "date").agg(

@@ -9,6 +9,9 @@ over in one of three ways:
 * running totals: each slice starts from the total of the slices before it (`running`);
 * neighbours: only the few rows at the edges of the slices meet per account (`with_next`).
 
+The last two hand over twice, from minutes to hours and from hours to the account, so that neither
+a burst nor years of steady play end up in one task.
+
 All inputs need the account column and `micros`. Callers collapse repeated rows first, so the size
 of a slice is limited by the clock, and the number of an account's slices by the calendar.
 """
@@ -23,11 +26,13 @@ from pyspark.sql import functions as F
 from playtrace.functions.clock import HOUR, MINUTE, period
 from playtrace.names import ACCOUNT
 from playtrace.operators.totals import Total, combined, seeds
+from playtrace.sinks.workspace import materialize
 
 # Each slice costs a summary row, unless the reach is bounded. Then slices can be so narrow that
 # even an account's burst of a few minutes is shared among tasks.
 SLICE_WIDTH = HOUR
 NARROW_WIDTH = MINUTE
+PARTS_PER_SLICE = 20
 
 # The columns that name a slice. Spark sorts fastest by the first key alone, and the hash of the
 # two others settles nearly every comparison.
@@ -114,29 +119,34 @@ def running(
     unless `strict`. A running minimum or maximum of times is an as-of join.
     """
     clock = "-micros" if from_end else "micros"
-    sliced = rows.select(
-        "*", *seeds(totals), F.expr(clock).alias("now"), period(clock, width).alias("time_slice")
-    )
+    seeded = materialize(rows.select("*", *seeds(totals), F.expr(clock).alias("now")))
+    return _accumulated(seeded, totals, _widths(width), strict).drop("now")
 
-    def over(window: WindowSpec) -> dict[str, Column]:
-        return {total.name: total.combine(total.name).over(window) for total in totals}
 
-    earlier_slices = (
-        Window.partitionBy(ACCOUNT).orderBy("time_slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+def _widths(width: int) -> list[int]:
+    return [max(1, width // PARTS_PER_SLICE), width]
+
+
+def _accumulated(
+    rows: DataFrame, totals: Sequence[Total], widths: Sequence[int], strict: bool
+) -> DataFrame:
+    """Running totals by `now` in slices of the first width, carried on through the wider ones."""
+
+    def over(window: WindowSpec) -> dict[str, Column]:
+        so_far = window.rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
+        return {total.name: total.combine(total.name).over(so_far) for total in totals}
+
+    if not widths:
+        return rows.withColumns(over(Window.partitionBy(ACCOUNT).orderBy("now")))
+    width, *wider = widths
+    own = period("now", width)
+    summaries = rows.groupBy(ACCOUNT, (own * width).alias("now")).agg(*combined(totals))
+    carried = _accumulated(summaries, totals, wider, strict=True)
     # An opening row has no time, so it sorts first and every row of its slice builds on it.
-    opening_rows = (
-        sliced.groupBy(ACCOUNT, "time_slice")
-        .agg(*combined(totals))
-        .withColumns(over(earlier_slices))
-    )
-    so_far = in_slice("now").rangeBetween(Window.unboundedPreceding, -1 if strict else 0)
-    return (
-        _hashed(sliced.unionByName(opening_rows, allowMissingColumns=True))
-        .withColumns(over(so_far))
-        .where("now IS NOT NULL")
-        .drop("now", *_SLICING)
-    )
+    opening_rows = carried.withColumn("time_slice", own).drop("now")
+    sliced = rows.withColumn("time_slice", own).unionByName(opening_rows, allowMissingColumns=True)
+    summed = _hashed(sliced).withColumns(over(in_slice("now")))
+    return summed.where("now IS NOT NULL").drop(*_SLICING)
 
 
 def with_next(
@@ -158,18 +168,21 @@ def with_next(
             for step in range(1, depth + 1)
         }
 
-    ordered = in_slice("micros", *tie_breakers)
-    placed = _hashed(rows.withColumn("time_slice", period("micros", width))).withColumns(
-        {
-            "near_start": F.lag("micros", depth).over(ordered).isNull(),
-            "near_end": F.lead("micros", depth).over(ordered).isNull(),
-            **following(ordered),
-        }
-    )
-    across_slices = Window.partitionBy(ACCOUNT).orderBy("micros", *tie_breakers)
-    edges = placed.where("near_start OR near_end").withColumns(following(across_slices))
-    return (
-        placed.where("NOT near_end")
-        .unionByName(edges.where("near_end"))
-        .drop("near_start", "near_end", *_SLICING)
-    )
+    def linked(some: DataFrame, widths: Sequence[int]) -> DataFrame:
+        if not widths:
+            whole = Window.partitionBy(ACCOUNT).orderBy("micros", *tie_breakers)
+            return some.withColumns(following(whole))
+        ordered, near_end = in_slice("micros", *tie_breakers), f"near_end_{len(widths)}"
+        placed = _hashed(some.withColumn("time_slice", period("micros", widths[0]))).withColumns(
+            {
+                "near_start": F.lag("micros", depth).over(ordered).isNull(),
+                near_end: F.lead("micros", depth).over(ordered).isNull(),
+                **following(ordered),
+            }
+        )
+        placed = materialize(placed.drop(*_SLICING))
+        edges = linked(placed.where(f"near_start OR {near_end}").drop("near_start"), widths[1:])
+        inner = placed.where(f"NOT {near_end}").drop("near_start")
+        return inner.unionByName(edges.where(near_end)).drop(near_end)
+
+    return linked(rows, _widths(width))

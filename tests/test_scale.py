@@ -119,10 +119,13 @@ def test_no_task_gets_a_dominant_group(spark, lopsided_game, monkeypatch, query)
         assert max(tasks) < max(THIRD / 4, 2 * sum(tasks) / PARTITIONS)
 
 
-def test_a_burst_within_one_hour_is_shared_among_tasks(spark, tmp_path):
+@pytest.mark.parametrize(
+    "query", ["tilt_counts", "action_transitions", "last_action_before_leave", "automation_signals"]
+)
+def test_a_burst_within_one_hour_is_shared_among_tasks(spark, tmp_path, query):
     burst = [event("bot", n * 3600 / THIRD, ("Die", "LeaveWorld")[n % 2]) for n in range(THIRD)]
     game = write_game(tmp_path, action_log=burst)
-    assert max(map(max, run_as_on_a_cluster(spark, "tilt_counts", game))) < THIRD / 4
+    assert max(map(max, run_as_on_a_cluster(spark, query, game))) < THIRD / 4
 
 
 def test_late_copies_are_found_without_shuffling_the_history(spark, out):
