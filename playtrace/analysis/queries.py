@@ -7,6 +7,7 @@ from playtrace.analysis import (
     churn,
     leaves,
     newcomers,
+    patches,
     presence,
     sequences,
     tilt,
@@ -52,6 +53,12 @@ def tilt_rate_by_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     return triggers.leave_rate_by_trigger(data.events(), data.labels())
 
 
+def patch_tilt_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the chance of leaving at once after a bad event changed with each game patch."""
+    data = GameData(spark, data_dir)
+    return patches.tilt_effect(data.events(), data.table("game_patches"))
+
+
 def quick_leave_by_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for further triggers: how often players leave at once after each result."""
     return triggers.leave_rate_by_action(GameData(spark, data_dir).events())

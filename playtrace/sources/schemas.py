@@ -1,6 +1,7 @@
 """Declared schemas of the input tables. The logs start life as CSV, so most values are text."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     IntegerType,
@@ -58,4 +59,10 @@ TABLES = {
     "log_files": text_schema("file_name").add("content", BinaryType()),
     "delivery_archives": text_schema("archive_name").add("content", BinaryType()),
     "dictionary_files": text_schema("file_name").add("content", BinaryType()),
+    "game_patches": (
+        StructType()
+        .add("patch_id", LongType())
+        .add("released_at", TimestampType())
+        .add("changed_actions", ArrayType(StringType()))
+    ),
 }

@@ -1,12 +1,25 @@
 """Reports on cases that are small enough to work out by hand."""
 
+import math
 from datetime import date, timedelta
 
+from playtrace import TiltRule
+from playtrace.analysis.churn import adjusted_risk, survival_curves, tilt_association
+from playtrace.analysis.newcomers import first_day_retention
+from playtrace.analysis.patches import tilt_effect
 from playtrace.analysis.presence import concurrent_accounts, weekly_lifecycle
+from playtrace.analysis.triggers import leave_rate_by_losing_streak
+from playtrace.quality.drift import feature_drift
+from playtrace.quality.labels import id_variants
+from playtrace.rules import BAD_EVENTS
 from playtrace.social.defeats import leave_rate_by_teammates
-from tests.made_up import START, event, events_of
+from tests.made_up import START, event, events_of, frame, log_of
 from tests.support import assert_rows
 
+DEATHS = TiltRule(triggers=BAD_EVENTS[:1])
+LABELS = "actor_account_id string, churn_yn string, survival_time string"
+TILTS = "actor_account_id string, count_die_tilt long"
+
 
 def test_short_visits_count_towards_the_peak_and_an_outage_shows_as_zeros(spark):
     visits = [("a", 10, 40), ("b", 15, 45), ("c", 20, 50), ("d", 25, 55), ("e", 40, 100)]
@@ -40,3 +53,82 @@ def test_each_loser_of_a_team_duel_sees_the_others_leave(spark):
     log += [event("a", 3, "LeaveWorld"), event("b", 10, "LeaveWorld"), event("c", 11, "LeaveWorld")]
     expected = [(2, 1, 2, 2, 1.0), (2, 2, 1, 0, 0.0)]
     assert_rows(leave_rate_by_teammates(events_of(spark, log)), expected)
+
+
+def test_a_patchs_periods_include_their_start_and_exclude_their_end(spark):
+    log = [event("a", at, "Die") for at in (-3601, -3600, -1, 100, 3600)] + [event("b", 0, "Die")]
+    log += [event("a", 5, "LeaveWorld"), event("a", 110, "LeaveWorld"), event("b", 0, "LeaveWorld")]
+    later = START + timedelta(days=9)
+    patches = frame(
+        spark,
+        [(1, START, [None, "Die"]), (2, later, [None, "die"]), (3, None, None)],
+        "patch_id long, released_at timestamp, changed_actions array<string>",
+    )
+    assert_rows(
+        tilt_effect(events_of(spark, log), patches, DEATHS, timedelta(hours=1)),
+        [
+            (1, "die", START, True, 2, 1, 0.5, 2, 2, 1.0, 0.5, 0.5 / math.sqrt(3 / 16)),
+            (2, "die", later, False, 0, 0, None, 0, 0, None, None, None),
+        ],
+    )
+
+
+def test_newcomers_count_as_back_up_to_the_seventh_day(spark):
+    played = [("a", 0, "Mine"), ("a", 0, "Die"), ("a", 7, "Mine"), ("b", 0, "Mine")]
+    played += [("b", 8, "Die"), ("c", 1, "SignIn"), ("too new", 2, "Mine")]
+    log = [event(account, timedelta(days=day), action) for account, day, action in played]
+    assert_rows(
+        first_day_retention(events_of(spark, log)),
+        [("Mine", 2, 1, 0.5, 0.0), ("Die", 1, 1, 1.0, 0.0), ("SignIn", 1, 0, 0.0, 0.5)],
+    )
+
+
+def test_a_win_ends_a_losing_streak(spark):
+    log = [event("a", n * 5000, "DuelEnd(PC)", code) for n, code in enumerate([2, 2, 1, 2, 2, 2])]
+    log += [event("a", 5010, "LeaveWorld"), event("a", 25001, "LeaveWorld")]
+    assert_rows(
+        leave_rate_by_losing_streak(events_of(spark, log)),
+        [(0, 1, 0, 0.0), (1, 2, 0, 0.0), (2, 2, 1, 0.5), (3, 1, 1, 1.0)],
+    )
+
+
+def test_heavy_play_hides_a_doubled_risk_from_the_crude_ratio(spark):
+    groups = [(1, 1, [1]), (1, 0, [1, 1, 0, 0]), (9, 1, [1, 1, 0, 0]), (9, 0, [1, 0, 0, 0])]
+    accounts = [(days, tilts, churn) for days, tilts, churns in groups for churn in churns]
+    table = frame(spark, accounts, "frequency_days long, count_die_tilt long, churn int")
+    assert_rows(adjusted_risk(table, DEATHS), [("die", 5, 8, (3 / 5) / (3 / 8), 2.0)])
+
+
+def test_tilt_against_churn_in_a_table_of_eight(spark):
+    tilt = frame(spark, list(zip("abcdefgh", [3, 1, 1, 1, 0, 0, 0, 0])), TILTS)
+    labels = frame(spark, list(zip("abcdefgh", "11101000", "1" * 8)), LABELS)
+    assert_rows(tilt_association(tilt, labels, DEATHS), [("die", 4, 3, 4, 1, 3.0, 2.0)])
+
+
+def test_censored_accounts_are_at_risk_up_to_their_last_day(spark):
+    tilt = frame(spark, [(account, 1) for account in "abcd"], TILTS)
+    labels = frame(spark, list(zip("abcd", "1010", ["2", "2+", "5", "9+"])), LABELS)
+    assert_rows(
+        survival_curves(tilt, labels, DEATHS),
+        [(True, 2, 4, 1, 1, 0.75), (True, 5, 2, 1, 0, 0.375), (True, 9, 1, 0, 1, 0.375)],
+    )
+
+
+def test_the_busiest_spelling_of_an_id_is_the_main_one(spark):
+    log = log_of(spark, [event(account, 0, "Die") for account in ("ab", "ab", "AB", "c", None)])
+    assert_rows(
+        id_variants(log, frame(spark, [(" ab", "1", "3")], LABELS)),
+        [("ab", "ab", 3, 2, 0), ("AB", "ab", 3, 1, 0), (" ab", "ab", 3, 0, 1)],
+    )
+
+
+def test_drift_stays_finite_when_everybody_changes_class(spark):
+    weeks = [(date(2024, 1, 1), 0, 2), (date(2024, 1, 8), 1, 3)]
+    snapshots = frame(spark, weeks, "cutoff date, moved long, steady long")
+    assert_rows(
+        feature_drift(snapshots, ["moved", "steady"]),
+        [
+            (date(2024, 1, 8), "moved", 1, 1, math.log(3), "shifted"),
+            (date(2024, 1, 8), "steady", 1, 1, 0.0, "stable"),
+        ],
+    )
