@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playtrace.llm.documents import WORD, bind, document_key, keyed_rows, text
 from playtrace.llm.suffix_array import longest_earlier_matches, sort_suffixes
-from playtrace.sinks.workspace import materialize, steps
+from playtrace.sinks.workspace import Keep, materialize, steps
 
 MIN_RUN_CHARS = 50
 
@@ -52,54 +52,103 @@ def without_repeated_lines(
 
 def _cleaned(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
     """Only hashes enter the suffix array; the texts meet their deletions in one join."""
-    line = F.col("line")
-    symbol = F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low"))
-    split = F.transform(
-        F.split(text(), "\n"),
-        lambda content, place: F.struct(place.alias("place"), content.alias("line")),
-    )
     with steps(docs.sparkSession) as keep:
-        lines = keep(
-            docs.select(document_key().alias("key"), split.alias("lines"))
-            .select("key", F.inline_outer("lines"))
-            .select("key", "place", symbol.alias("symbol"), F.length(line).alias("chars"))
-            .distinct()
-        )
-        matches = longest_earlier_matches(sort_suffixes(lines.drop("chars"), keep), keep)
-        repeats = matches.where("matched > 0").join(lines.drop("symbol"), ["key", "place"])
-        deletions = materialize(_deletions(repeats, min_chars, min_lines))
+        passages = keep(_shared_passages(docs, min_chars, min_lines, keep))
+        runs = F.sort_array(F.collect_list(F.struct("line", "length"))).alias("runs")
+        later = _later_runs(passages, min_chars, min_lines, keep)
+        deletions = materialize(later.groupBy("key").agg(runs))
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed")
         return F.array_join(F.transform(kept, lambda place: all_lines[place]), "\n")
 
+    # Maximal runs end later and later, so each adds only the lines beyond the one before it.
+    removed = F.expr(
+        """flatten(transform(runs, (run, i) -> sequence(
+            greatest(run.line, get(runs, i - 1).line + get(runs, i - 1).length),
+            run.line + run.length - 1)))"""
+    )
     left = F.when(F.col("removed").isNull() | F.col("row.text").isNull(), F.col("row.text"))
     left = left.otherwise(bind(F.split("row.text", "\n"), remaining))
-    return keyed_rows(docs, document_key()).join(deletions, "key", "left").withColumn("text", left)
+    rows = keyed_rows(docs, document_key()).join(deletions, "key", "left")
+    return rows.withColumn("removed", removed).withColumn("text", left)
+
 
+def _shared_passages(docs: DataFrame, min_chars: int, min_lines: int, keep: Keep) -> DataFrame:
+    """The stretches between unique lines that are long enough to hold a run.
+
+    Each has its document's `key`, its first `line`, its `length` and its hashed `lines`.
+    """
+    lines = keep(
+        docs.select(document_key().alias("key"), F.split(text(), "\n").alias("lines"))
+        .select("key.*", F.posexplode_outer("lines").alias("place", "line"))
+        .selectExpr(
+            "doc_id",
+            "digest",
+            "place",
+            "xxhash64(line) AS high",
+            "xxhash64(1, line) AS low",
+            "length(line) AS chars",
+        )
+    )
+    repeated = keep(lines.groupBy("high").count().where("count > 1").select("high"))
+    edges = """filter(sequence(0, size(shared)), i ->
+        NOT get(shared, i).place - get(shared, i - 1).place <=> 1)"""
+    between_edges = """transform(slice(edges, 2, size(edges)), (stop, i) ->
+        slice(shared, edges[i] + 1, stop - edges[i]))"""
+    return (
+        lines.join(repeated, "high", "left_semi")
+        .groupBy("doc_id", "digest")
+        .agg(F.expr("sort_array(collect_set(struct(place, high, low, chars))) AS shared"))
+        .selectExpr("struct(doc_id, digest) AS key", "shared", f"{edges} AS edges")
+        .selectExpr("key", f"explode_outer({between_edges}) AS lines")
+        .where(f"size(lines) >= {min_lines}")
+        .where(f"aggregate(lines.chars, 0L, (total, chars) -> total + chars) >= {min_chars}")
+        .selectExpr("key", "lines[0].place AS line", "size(lines) AS length", "lines")
+    )
 
-def _deletions(repeats: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """Per document, the `removed` lines and the maximal `runs`, from the lines that match earlier.
+
+def _later_runs(passages: DataFrame, min_chars: int, min_lines: int, keep: Keep) -> DataFrame:
+    """`key`, `line` and `length` of the maximal runs that also start earlier.
+
+    Equal passages enter the suffix array once, by their earliest. The others repeat it in full.
+    """
+    content = F.expr("xxhash64(lines.high)"), F.expr("xxhash64(lines.low)")
+    originals = keep(
+        passages.groupBy(*content)
+        .agg(F.min(F.struct("key", "line", "lines")).alias("earliest"))
+        .select("earliest.*")
+        .orderBy("key.doc_id", "key.digest", "line")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    symbols = originals.selectExpr(
+        "number AS key", "posexplode_outer(lines) AS (place, hashed)"
+    ).selectExpr("key", "place", "struct(hashed.high, hashed.low) AS symbol", "hashed.chars")
+    matches = longest_earlier_matches(sort_suffixes(symbols.drop("chars"), keep), keep)
+    repeats = matches.where("matched > 0").join(symbols.drop("symbol"), ["key", "place"])
+    inner = (
+        _maximal_runs(repeats, min_chars, min_lines)
+        .withColumnRenamed("key", "number")
+        .join(originals, "number")
+        .selectExpr("key", "line + place AS line", "matched AS length")
+    )
+    copies = passages.join(originals, ["key", "line"], "left_anti")
+    return inner.union(copies.select(*inner.columns))
+
+
+def _maximal_runs(repeats: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+    """Those matches (`key`, `place`, `matched`) that are long enough and lie within no other.
 
     Every line of a match has a match itself, so the row of its last line is there to measure it.
     """
-    in_text = Window.partitionBy("key").orderBy("place")
-    summed = repeats.withColumn("through", F.sum("chars").over(in_text))
+    in_passage = Window.partitionBy("key").orderBy("place")
+    summed = repeats.withColumn("through", F.sum("chars").over(in_passage))
     fields = F.struct("place", "matched", "chars", "through")
-    texts = summed.groupBy("key").agg(F.sort_array(F.collect_list(fields)).alias("lines"))
+    passages = summed.groupBy("key").agg(F.sort_array(F.collect_list(fields)).alias("lines"))
     runs = F.expr(
-        f"""transform(
-            filter(lines, (head, i) ->
-                head.matched >= {min_lines}
-                AND lines[i + head.matched - 1].through - head.through + head.chars >= {min_chars}
-                AND (i = 0 OR lines[i - 1].place + lines[i - 1].matched < head.place + head.matched)),
-            head -> named_struct('line', head.place, 'length', head.matched))"""
-    )
-    # Maximal runs end later and later, so each adds only the lines beyond the one before it.
-    removed = F.expr(
-        """flatten(transform(runs, (run, i) -> sequence(
-            greatest(run.line, get(runs, i - 1).line + get(runs, i - 1).length),
-            run.line + run.length - 1)))"""
+        f"""filter(lines, (head, i) ->
+            head.matched >= {min_lines}
+            AND lines[i + head.matched - 1].through - head.through + head.chars >= {min_chars}
+            AND (i = 0 OR lines[i - 1].place + lines[i - 1].matched < head.place + head.matched))"""
     )
-    found = texts.select("key", runs.alias("runs")).where("size(runs) > 0")
-    return found.withColumn("removed", removed)
+    return passages.select("key", F.inline(runs)).select("key", "place", "matched")

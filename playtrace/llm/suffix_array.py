@@ -1,7 +1,7 @@
 """A suffix array over many sequences of symbols, and the repeats that it reveals.
 
-Symbols are rows with the `key` of their sequence, their `place` in it, and a `symbol`: a struct
-whose field `high` is a uniform 64-bit hash. Sequences follow each other in the order of their keys.
+Symbols are rows with the integer `key` of their sequence, their `place` in it, and a `symbol`: a
+struct whose field `high` is a uniform 64-bit hash. Sequences follow each other by their keys.
 A symbol that occurs once can be part of no repeat, so it is dropped and ends the suffixes before it.
 """
 
@@ -16,6 +16,12 @@ from playtrace.sinks.workspace import Keep
 # So many stretches of the suffix array are merged into one by each pass over its intervals.
 _FAN_IN = 1024
 
+# While any tie holds more suffixes than this, ties are counted in slices instead of sorted whole.
+_SMALL_TIE = 256
+
+# So many pairs of suffixes are broadcast to look up their continuations; more are shuffled.
+_BROADCAST_PAIRS = 100_000
+
 
 def sort_suffixes(symbols: DataFrame, keep: Keep) -> DataFrame:
     """Rank the suffixes of stored symbols by prefix doubling (Manber and Myers, 1993).
@@ -28,13 +34,18 @@ def sort_suffixes(symbols: DataFrame, keep: Keep) -> DataFrame:
     suffixes = keep(_by_first_symbol(symbols, keep))
     total = suffixes.count()
     finished, depth = [], 1
-    while not suffixes.where(tied := f"equals > 1 AND length >= {depth}").isEmpty():
+    while True:
+        tied = F.expr(f"equals > 1 AND length >= {depth}")
+        (largest,) = suffixes.where(tied).agg(F.max("equals")).first()
+        if largest is None:
+            break
         finished.append(suffixes.where(f"stretch < {depth}"))
         following = F.lead("rank", depth).over(Window.partitionBy("key").orderBy("place"))
         paired = suffixes.where(f"stretch >= {depth}").withColumn(
-            "next", F.when(F.expr(tied), F.when(F.col("length") > depth, following).otherwise(-1))
+            "next", F.when(tied, F.when(F.col("length") > depth, following).otherwise(-1))
         )
-        suffixes = keep(_split_ties(paired, total).select(*suffixes.columns))
+        split = _sort_ties(paired) if largest <= _SMALL_TIE else _count_ties(paired, total)
+        suffixes = keep(_reranked(split).select(*suffixes.columns))
         depth *= 2
     return keep(reduce(DataFrame.union, finished, suffixes).drop("stretch").hint("rebalance"))
 
@@ -78,14 +89,30 @@ def _by_first_symbol(symbols: DataFrame, keep: Keep) -> DataFrame:
     )
 
 
-def _split_ties(paired: DataFrame, total: int) -> DataFrame:
-    """Order the suffixes of each rank by the rank of what comes `next`, where that is given."""
+def _count_ties(paired: DataFrame, total: int) -> DataFrame:
+    """Add how many suffixes of the rank have a smaller `next` (`before`) and the same (`count`)."""
     pairs = paired.where("next IS NOT NULL").groupBy("rank", "next").count()
     ordered = with_total_before(
         pairs, F.col("count"), F.col("rank"), ["next"], F.col("next") / total
     )
+    return paired.join(ordered, ["rank", "next"], "left")
+
+
+def _sort_ties(paired: DataFrame) -> DataFrame:
+    """`_count_ties` in one shuffle. Suffixes without a `next` stay with their own sequence."""
+    tied = F.col("next").isNotNull()
+    in_tie = Window.partitionBy("tie").orderBy("next")
+    return paired.withColumn("tie", F.expr("nvl2(next, rank, -1 - abs(key))")).withColumns(
+        {
+            "before": F.when(tied, F.rank().over(in_tie) - 1),
+            "count": F.when(tied, F.count("*").over(Window.partitionBy("tie", "next"))),
+        }
+    )
+
+
+def _reranked(split: DataFrame) -> DataFrame:
     rank = F.col("rank") + F.coalesce("before", F.lit(0))
-    return paired.join(ordered, ["rank", "next"], "left").withColumns(
+    return split.withColumns(
         {
             "rank": rank,
             "equals": F.coalesce("count", "equals"),
@@ -104,11 +131,6 @@ def _common_prefixes(entries: DataFrame, suffixes: DataFrame, keep: Keep) -> Dat
     skip = F.when(F.col("other").isNotNull() & (agreed > 0), F.pow(2, agreed - 1)).otherwise(0)
     goes_on = F.expr("skip > 1 AND skip < least(one.length, other.length)")
 
-    def skipped(pairs: DataFrame, side: str) -> DataFrame:
-        there = F.expr(f"key = {side}.key AND place = {side}.place + skip")
-        moved = pairs.join(suffixes.drop("rank", "equals"), there)
-        return moved.withColumn(side, F.struct("key", "place", "length", "ranks"))[pairs.columns]
-
     previous = entries.selectExpr("rank + equals AS rank", "suffix AS other")
     pairs = entries.join(previous, "rank", "left").selectExpr(
         "rank", "struct(suffix.key, suffix.place) AS start", "suffix AS one", "other", "0 AS lcp"
@@ -119,9 +141,23 @@ def _common_prefixes(entries: DataFrame, suffixes: DataFrame, keep: Keep) -> Dat
         pairs = keep(pairs.withColumn("lcp", F.col("lcp") + F.col("skip")))
         measured.append(pairs.where(~goes_on).select("rank", "start", "lcp"))
         pairs = pairs.where(goes_on)
-        if pairs.isEmpty():
+        if not (count := pairs.count()):
             return reduce(DataFrame.union, measured)
-        pairs = skipped(skipped(pairs, "one"), "other")
+        pairs = _skipped(pairs, count, suffixes)
+
+
+def _skipped(pairs: DataFrame, count: int, suffixes: DataFrame) -> DataFrame:
+    """Move both suffixes of each of `count` pairs on by its `skip`, in one join."""
+    wanted = pairs.selectExpr("*", "explode(array(one, other)) AS side").selectExpr(
+        "rank", "start", "lcp", "side.key", "side.place + skip AS place"
+    )
+    wanted = F.broadcast(wanted) if count <= _BROADCAST_PAIRS else wanted
+    return (
+        wanted.join(suffixes.drop("rank", "equals"), ["key", "place"])
+        .groupBy("rank", "start", "lcp")
+        .agg(F.collect_list(F.struct("key", "place", "length", "ranks")).alias("sides"))
+        .selectExpr("rank", "start", "sides[0] AS one", "sides[1] AS other", "lcp")
+    )
 
 
 def _interval_depths(entries: DataFrame, keep: Keep) -> DataFrame:
@@ -148,19 +184,20 @@ def _within_stretches(entries: DataFrame, width: int) -> DataFrame:
     """Add each entry's deepest `depth` within its stretch, and whether it stays `open`.
 
     An entry is open if it is at an edge of the stretch, or the earliest of an interval that is.
+    No interval spans two first symbols, so an entry is tried only at the depths of its own.
     """
-    stretch = Window.partitionBy("stretch")
-    in_order = stretch.orderBy("rank")
+    in_order = Window.partitionBy("stretch").orderBy("rank")
     after = F.lead("lcp").over(in_order)
     placed = entries.withColumn("stretch", F.expr(f"rank div {width}")).withColumns(
         {
             "at_edge": after.isNull() | (F.row_number().over(in_order) == 1),
             "deepest": F.greatest("lcp", after),
-            "depths": F.collect_set("lcp").over(stretch),
+            "initial": F.count_if(F.col("lcp") == 0).over(in_order),
         }
     )
-    members = placed.select(
-        *placed.drop("deepest", "depths").columns,
+    depths = F.collect_set("lcp").over(Window.partitionBy("stretch", "initial"))
+    members = placed.withColumn("depths", depths).select(
+        *placed.drop("deepest", "initial").columns,
         F.expr("explode_outer(filter(depths, depth -> depth BETWEEN 1 AND deepest)) AS depth"),
     )
     at_depth = Window.partitionBy("stretch", "depth").orderBy("rank")

@@ -3,6 +3,8 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from itertools import takewhile
 
+import pytest
+
 from playtrace.llm import suffix_array
 from playtrace.llm.line_dedup import dedup_lines, without_repeated_lines
 from playtrace.llm.queries import deduplicated_lines
@@ -56,7 +58,9 @@ def test_the_sample_equals_brute_force(spark, small_sample):
     assert_rows(deduplicated_lines(spark, small_sample), expected)
 
 
-def test_ranks_are_those_of_the_sorted_suffixes(spark):
+@pytest.mark.parametrize("small_tie", [0, 256])
+def test_ranks_are_those_of_the_sorted_suffixes(spark, monkeypatch, small_tie):
+    monkeypatch.setattr(suffix_array, "_SMALL_TIE", small_tie)
     rng = random.Random(11)
     sequences = [rng.choices([-(2**62), 5, 2**62], k=rng.randint(1, 9)) for _ in range(40)]
     rows = [(n, at, (high,)) for n, found in enumerate(sequences) for at, high in enumerate(found)]
