@@ -50,6 +50,11 @@ def medium_sample() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_sample() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_game(tmp_path_factory, small_sample) -> str:
     """The small sample, with made-up rows that sit on every boundary the jobs have."""

@@ -142,6 +142,22 @@ def test_the_series_alone_predicts_churn(spark, medium_sample):
     assert scored.churn_probability.mean() == pytest.approx(scored.churn.mean(), abs=0.05)
 
 
+def test_with_thousands_of_accounts_tilt_beats_idleness_and_activity(spark, large_sample):
+    data = GameData(spark, large_sample)
+    idle = churn_features(data.events(), data.labels()).select(ACCOUNT, "idle_days").fillna(0)
+    scored = queries.churn_model(spark, large_sample).join(idle, ACCOUNT).toPandas()
+    assert len(scored) >= 3000
+    assert auc(scored.churn, scored.churn_probability) > auc(scored.churn, scored.idle_days)
+    both = queries.tilt_feature_lift(spark, large_sample).toPandas()
+    assert auc(both.churn, both.full_probability) > auc(both.churn, both.base_probability)
+
+
+def test_with_thousands_of_accounts_the_series_predicts_well(spark, large_sample):
+    scored = queries.series_churn_model(spark, large_sample).toPandas()
+    assert len(scored) >= 3000
+    assert auc(scored.churn, scored.churn_probability) >= 0.6
+
+
 def test_survival_predictions_put_quitters_first(spark, medium_sample, out):
     scored = queries.survival_time_model(spark, medium_sample, out).toPandas()
     days, predicted = scored.days.to_numpy(), scored.predicted_days.to_numpy()

@@ -1,5 +1,7 @@
 """Every query that plain SQL can state returns exactly what its statement does."""
 
+from pathlib import Path
+
 import pytest
 
 from playtrace.catalog import all_queries
@@ -37,11 +39,18 @@ OTHER_NAMES = {
 }
 STATEMENTS = {name: name for name in QUERIES if name in statement_names()} | OTHER_NAMES
 
+# The names and types that readers of a query's result rely on.
+_LISTED = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8")
+COLUMNS = dict(line.split(": ") for line in _LISTED.splitlines())
+
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_statement(spark, odd_game, query):
     assert defined(STATEMENTS[query], odd_game).num_rows > 0
-    assert_as_defined(QUERIES[query](spark, odd_game), STATEMENTS[query], odd_game)
+    result = QUERIES[query](spark, odd_game)
+    assert_as_defined(result, STATEMENTS[query], odd_game)
+    if query in COLUMNS:
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[query]
 
 
 @pytest.mark.parametrize("query", ["typed_event_table", "weekly_feature_snapshots"])
