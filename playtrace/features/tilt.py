@@ -12,7 +12,7 @@ from playtrace.operators.decode import attributed, on_timeline
 from playtrace.operators.intervals import join_preceding
 from playtrace.operators.timeline import look_ahead, look_back
 from playtrace.operators.totals import Total, combined, seeds
-from playtrace.rules import TILT, EventKind, TiltRule, matches_any
+from playtrace.rules import OUTCOME, TILT, EventKind, TiltRule, matches_any
 
 
 def tilt_counts(
@@ -125,11 +125,17 @@ def follow_rate(count_name: str) -> list[Column]:
 
 def tilt_pairs(events: DataFrame, rule: TiltRule = TILT) -> DataFrame:
     """The evidence behind the counts: each distinct trigger with each leave in its window."""
-    triggers = with_roles(events, rule.triggers).selectExpr(
+    # Filters on an aggregate stay above its shuffle, so both sides share that and one scan.
+    cast = (
+        with_roles(events, rule.roles)
+        .groupBy(ACCOUNT, "kind", "seq", "micros")
+        .agg(F.max(F.col("kind") == OUTCOME).alias("is_leave"))
+    )
+    triggers = cast.where("NOT is_leave").selectExpr(
         ACCOUNT, "kind", "seq AS trigger_seq", "micros AS earlier_micros"
     )
-    leaves = on_timeline(events.where(rule.is_outcome())).select(ACCOUNT, "seq", "micros")
-    return join_preceding(leaves.distinct(), triggers.distinct(), rule.reach).selectExpr(
+    leaves = cast.where("is_leave").select(ACCOUNT, "seq", "micros")
+    return join_preceding(leaves, triggers, rule.reach).selectExpr(
         ACCOUNT,
         "kind",
         "trigger_seq",

@@ -183,6 +183,14 @@ def test_the_log_is_scanned_once_and_narrowly(spark, small_sample, capsys, query
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_both_sides_of_the_tilt_pairs_share_one_scan(spark, small_sample, capsys):
+    pairs = QUERIES["tilt_event_pairs"](as_on_a_cluster(spark), small_sample)
+    assert pairs.collect()
+    pairs.explain()
+    executed, _ = capsys.readouterr().out.split("== Initial Plan ==")
+    assert executed.count("FileScan parquet [seq#") == 1
+
+
 @pytest.mark.parametrize("query", ["daily_tilt_trend", "tilt_rate_by_trigger"])
 def test_actions_that_play_no_part_are_dropped_by_the_first_join(
     spark, small_sample, capsys, query
