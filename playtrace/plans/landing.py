@@ -10,7 +10,14 @@ from pyspark.sql.types import MapType, StringType, StructType
 from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.sinks.parquet import store
 from playtrace.sinks.workspace import materialize_measured
-from playtrace.sources.csv_files import DAMAGED, LOG_SUFFIX, inspect_files, read_columns
+from playtrace.sources.csv_files import (
+    DAMAGED,
+    LOG_SUFFIX,
+    READABLE,
+    inspect_files,
+    origin_columns,
+    read_sound_files,
+)
 from playtrace.sources.folders import spread, workload
 from playtrace.sources.schemas import LOG, LOG_FIELDS, text_schema
 
@@ -35,9 +42,15 @@ def log_files_among(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").endswith(LOG_SUFFIX))
 
 
-def check_in(files: DataFrame, out: str) -> DataFrame:
-    """Inspect the log files into `<out>/files`, and copy damaged ones to `<out>/quarantine`."""
+def check_in(files: DataFrame, out: str, sound: DataFrame | None = None) -> DataFrame:
+    """Inspect the log files into `<out>/files`, and copy damaged ones to `<out>/quarantine`.
+
+    Further files that are known to be `sound` are listed there without being opened.
+    """
     inspected = inspect_files(log_files_among(files), quarantine=f"{out}/quarantine")
+    if sound is not None:
+        listed = sound.withColumn("status", F.lit(READABLE))
+        inspected = inspected.select(*listed.columns).union(listed)
     stored = store(inspected, f"{out}/files")
     if damaged := stored.where(F.col("status") == DAMAGED).count():
         logger.warning("%d unreadable log files were quarantined in %s", damaged, out)
@@ -48,11 +61,15 @@ def land(files: DataFrame, out: str) -> Landed:
     """Land the log files in `<out>/rows`, replacing an earlier run. Source files stay untouched.
 
     A damaged file gives no rows at all. Columns beyond the log fields are kept in the map
-    `extra_columns`, so the table's schema does not change when a header does.
+    `extra_columns`, so the table's schema does not change when a header does. Only the files that
+    gave no rows are inspected, to tell the damaged from the empty.
     """
-    inspected = check_in(files, out)
-    rows = read_columns(inspected, LOG_FIELDS, others_as=EXTRA_COLUMNS)
-    return Landed(store(rows, f"{out}/rows"), inspected)
+    logs = log_files_among(files)
+    rows = store(read_sound_files(logs, LOG_FIELDS, EXTRA_COLUMNS), f"{out}/rows")
+    origin = origin_columns(logs)
+    with_rows = rows.select(*origin).distinct()
+    silent, sound = (logs.join(with_rows, origin, how) for how in ("left_anti", "left_semi"))
+    return Landed(rows, check_in(silent, out, sound))
 
 
 def read_log(spark: SparkSession, *folders: str) -> DataFrame:

@@ -11,6 +11,7 @@ import shutil
 import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 from typing import TextIO
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +32,12 @@ READABLE, EMPTY, DAMAGED = "readable", "empty", "damaged"
 # retries it.
 GZIP_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
 
+# A task holds back at most this many blocks of one file, each of about a million characters.
+HELD_BLOCKS = 64
+
+# About how much longer a log's text is than its gzip. It only sizes tasks.
+_GZIP_RATIO = 5
+
 _BLANK = " \t\n"
 _FILE_DETAILS = ("path", "size", "status", "text_length", "header")
 
@@ -78,29 +85,66 @@ def read_cells(inspected: DataFrame, *per_file: str | Column) -> DataFrame:
     total, largest = readable.agg(workload("text_length"), F.max("text_length")).first()
 
     def read(file: dict) -> Iterator[dict]:
-        with _open_text(file["path"]) as text:
-            _read_header(text)
-            for block in _blocks(text):
-                yield {"block": block}
+        return ({"block": block} for block in _body(file["path"]))
 
     files = spread(readable.select("path", *per_file), total)
-    kept = files.drop("path")
-    blocks = for_each_file(files, read, StructType([*kept.schema, *text_schema("block")]))
-    if (largest or 0) > BYTES_PER_TASK:
-        blocks = spread(blocks, total)
-    lines = blocks.select(*kept.columns, F.explode(F.split("block", "\n")).alias("line"))
-    records = lines.where(F.ltrim("line", F.lit(_BLANK)) != "")
-    return records.select(*kept.columns, split_cells(F.col("line")).alias("cells"))
+    schema = StructType([*files.drop("path").schema, *text_schema("block")])
+    return _records(for_each_file(files, read, schema), total, largest or 0)
+
+
+def read_columns(inspected: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records with their origin and the named columns as text; absent and empty are null."""
+    origin = origin_columns(inspected)
+    layout, values = _layout(names)
+    return read_cells(inspected, *origin, *layout).select(*origin, *values)
 
 
-def read_columns(
-    inspected: DataFrame, names: Sequence[str], others_as: str | None = None
-) -> DataFrame:
-    """The records with their origin and the named columns as text; absent and empty are null.
+def read_sound_files(files: DataFrame, names: Sequence[str], others_as: str) -> DataFrame:
+    """`read_columns` without an inspection before it. Damaged files give no rows.
 
-    With `others_as`, a map column of that name keeps every further column of a file's header.
+    The map column `others_as` keeps every further column of a file's header. A task holds a file's
+    text back until it has ended cleanly, so the file is opened and decompressed once. Only a text
+    too long to hold is read a second time.
     """
-    origin = origin_columns(inspected)
+    origin = origin_columns(files)
+    total, largest = files.agg(workload(), F.max("size")).first()
+
+    def read(file: dict) -> Iterator[dict]:
+        try:
+            with _open_text(file["path"]) as text:
+                header = _read_header(text)
+                held = list(islice(_blocks(text), HELD_BLOCKS))
+                surplus = sum(map(len, _blocks(text)))
+        except GZIP_ERRORS:
+            return
+        for block in _body(file["path"]) if surplus else held:
+            yield {"header": header, "block": block}
+
+    schema = StructType([*files.select(*origin).schema, *text_schema("header", "block")])
+    layout, values = _layout(names, others_as)
+    blocks = _with_split_header(for_each_file(files, read, schema)).select(*origin, *layout, "block")
+    records = _records(blocks, total * _GZIP_RATIO, (largest or 0) * _GZIP_RATIO)
+    return records.select(*origin, *values)
+
+
+def _with_split_header(files: DataFrame) -> DataFrame:
+    return files.withColumn("header", split_cells(F.lower("header")))
+
+
+def _records(blocks: DataFrame, total_bytes: int, largest_file: int) -> DataFrame:
+    """Replace each `block` by the `cells` of each of its lines that is not blank."""
+    if largest_file > BYTES_PER_TASK:
+        blocks = spread(blocks, total_bytes)
+    kept = blocks.drop("block").columns
+    lines = blocks.select(*kept, F.explode(F.split("block", "\n")).alias("line"))
+    records = lines.where(F.ltrim("line", F.lit(_BLANK)) != "")
+    return records.select(*kept, split_cells(F.col("line")).alias("cells"))
+
+
+def _layout(
+    names: Sequence[str], others_as: str | None = None
+) -> tuple[list[Column], list[Column]]:
+    """Where a `header` puts the columns, and the values that those places give in `cells`."""
     layout = [_position(name).alias(f"at_{i}") for i, name in enumerate(names)]
     values = [cell_at("cells", f"at_{i}").alias(name) for i, name in enumerate(names)]
     if others_as is not None:
@@ -110,7 +154,7 @@ def read_columns(
         cells = F.expr("transform(other_positions, at -> nullif(get(cells, at - 1), ''))")
         others = F.when(F.size("other_names") > 0, F.map_from_arrays("other_names", cells))
         values.append(others.alias(others_as))
-    return read_cells(inspected, *origin, *layout).select(*origin, *values)
+    return layout, values
 
 
 def _position(name: str | Column) -> Column:
@@ -128,6 +172,13 @@ def _read_header(text: TextIO) -> str | None:
     return next((line.rstrip("\n") for line in text if line.strip(_BLANK)), None)
 
 
+def _body(path: str) -> Iterator[str]:
+    """The `_blocks` after the header of a file that is known to be sound."""
+    with _open_text(path) as text:
+        _read_header(text)
+        yield from _blocks(text)
+
+
 def _blocks(text: TextIO) -> Iterator[str]:
     """The remaining text in pieces that end at line ends."""
     while block := text.read(CHUNK_BYTES):

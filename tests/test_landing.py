@@ -126,6 +126,28 @@ def test_a_huge_file_is_parsed_by_many_tasks(spark, tmp_path, out, monkeypatch):
     assert_rows(landed.select(*LOG_FIELDS), records(unzipped(WHOLE)))
 
 
+@pytest.mark.parametrize(("held_blocks", "times"), [(1000, 1), (2, 2)])
+def test_a_sound_log_is_opened_again_only_if_too_long_to_hold(
+    spark, tmp_path, out, monkeypatch, held_blocks, times
+):
+    journal, open_file = str(tmp_path / "opened"), csv_files.open_file
+
+    def noted(path: str):
+        with open(journal, "a") as opened:
+            opened.write(f"{path}\n")
+        return open_file(path)
+
+    monkeypatch.setattr(csv_files, "open_file", noted)
+    monkeypatch.setattr(csv_files, "CHUNK_BYTES", 500)
+    monkeypatch.setattr(csv_files, "HELD_BLOCKS", held_blocks)
+    fates = {"whole.csv.gz": "readable", "no checksum.csv.gz": "damaged", "empty.csv.gz": "empty"}
+    inbox = folder_of(tmp_path / "inbox", {name: FILES[name] for name in fates})
+    landed = land(list_files(spark, inbox), out)
+    assert_rows(landed.rows.select(*LOG_FIELDS), records(unzipped(WHOLE)))
+    assert dict(landed.files.select("file_name", "status").collect()) == fates
+    assert Path(journal).read_text().count("whole.csv.gz") == times
+
+
 def test_a_resumed_landing_accounts_for_every_file(spark, game):
     expected = [
         (
@@ -205,7 +227,7 @@ def test_a_huge_archive_is_unpacked_in_ranges(spark, tmp_path, out, monkeypatch)
     monkeypatch.setattr(archives, "BYTES_PER_TASK", 2 * len(WHOLE))
     contents = {f"{'long name ' * n}{n}.csv.gz": WHOLE + bytes(n) for n in range(14)}
     packed = dict(archive(f"traindata{suffix}", contents) for suffix in (".zip", ".tar", ".tgz"))
-    # One byte of the last member is changed on purpose, so only the last range fails.
+    # One byte of the last member is changed on purpose, so only that member fails.
     flawed = bytearray(packed["traindata.zip"])
     flawed[flawed.rindex(WHOLE) + 100] ^= 1
     inbox = folder_of(tmp_path / "inbox", {**packed, "flawed_traindata.zip": bytes(flawed)})
@@ -214,7 +236,7 @@ def test_a_huge_archive_is_unpacked_in_ranges(spark, tmp_path, out, monkeypatch)
     assert_rows(
         listed.selectExpr("archive_name", "file_name", "error IS NOT NULL"),
         [
-            ("flawed_traindata.zip", None, True),
+            *(("flawed_traindata.zip", member, member == [*contents][-1]) for member in contents),
             *((name, member, False) for name in packed for member in contents),
         ],
     )
