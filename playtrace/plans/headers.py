@@ -12,15 +12,20 @@ from playtrace.sources.csv_files import read_columns
 ORIGIN = "_landed_from"
 
 MAX_SEPARATE_HEADERS = 15
+MAX_COLUMNS = 1000
 
 
-def land_by_header(files: DataFrame, out: str) -> Landed:
+def land_by_header(files: DataFrame, out: str, max_columns: int = MAX_COLUMNS) -> Landed:
     """Land each file with all the columns of its header, one Parquet input per set of columns.
 
     The commonest sets get an input of their own. Any others share one with all their columns.
+    A delivery with over `max_columns` different names is refused before any row is landed. Files
+    that lack their header line cause that, since each brings its first record as new names.
     """
     spark = files.sparkSession
     inspected = check_in(files, out).withColumnRenamed("file_name", ORIGIN)
+    if (width := _column_names(inspected).count()) > max_columns:
+        raise ValueError(f"the files name {width} columns, over {max_columns}; are headers missing?")
     names = F.expr("array_sort(array_distinct(header))")
     headers = inspected.where("header IS NOT NULL").groupBy(names.alias("names")).count()
     ranked = headers.orderBy(F.desc("count"), "names").take(MAX_SEPARATE_HEADERS + 1)
@@ -29,7 +34,7 @@ def land_by_header(files: DataFrame, out: str) -> Landed:
     inputs = [(names == F.lit(columns), columns) for columns in common]
     if len(ranked) > len(common) or not common:
         rare = ~names.isin([F.lit(columns) for columns in common])
-        rare_columns = inspected.where(rare).select(F.explode("header")).distinct().collect()
+        rare_columns = _column_names(inspected.where(rare)).collect()
         inputs.append((rare, sorted(name for (name,) in rare_columns)))
 
     def write(number: int) -> str:
@@ -64,3 +69,7 @@ def column_report(landed: Landed) -> DataFrame:
         .agg(F.expr("count(*) AS file_count"), F.expr("sum(filled[column_name]) AS filled_count"))
         .withColumn("null_count", all_rows - F.col("filled_count"))
     )
+
+
+def _column_names(files: DataFrame) -> DataFrame:
+    return files.select(F.explode("header")).distinct()

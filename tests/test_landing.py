@@ -276,3 +276,18 @@ def test_unreadable_zip_members_are_reported_and_their_siblings_land(spark, tmp_
     failed = spark.read.parquet(f"{out}/unpacked/members").where("error IS NOT NULL")
     expected = [(name, "bad.csv.gz") for name, _ in delivered[:3]]
     assert_rows(failed.select("archive_name", "file_name"), expected)
+
+
+def test_logs_without_header_lines_cannot_widen_the_table_without_end(spark, tmp_path, out):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    for number in range(20):
+        (folder / f"{number}.csv.gz").write_bytes(gzip.compress(f"{number},a\n99,b\n".encode()))
+    files = list_files(spark, str(folder))
+    with pytest.raises(ValueError, match="21 columns"):
+        headers.land_by_header(files, out, max_columns=20)
+    assert not Path(out, "rows").exists()
+
+    rows = headers.land_by_header(files, out, max_columns=21).rows
+    assert set(rows.columns) == {headers.ORIGIN, "a", *map(str, range(20))}
+    assert_rows(rows.select("a"), [("b",)] * 20)
