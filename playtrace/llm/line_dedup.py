@@ -14,10 +14,15 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_lines: int
     """For each row: `doc_id`, the `text` that is left, `n_lines`, `n_removed_lines` and `runs`.
 
     Lines end at `\\n` and compare exactly, by 128 bits of hash. A run of consecutive lines goes if
-    it has at least `min_lines` lines and `min_chars` code points, and also starts earlier in the
-    same text or in one with a smaller id. So a short line such as `}` goes only as part of a
-    longer run, and the first occurrence of a line always stays. `runs` lists the maximal runs that
-    went, by `line` (from 0) and `length`; they may overlap.
+    it also starts earlier in the same text or in one with a smaller id, has at least `min_lines`
+    lines, and holds either `min_chars` code points or a line of boilerplate. The first occurrence
+    of a line always stays. `runs` lists the maximal runs that went, by `line` (from 0) and
+    `length`; they may overlap.
+
+    A line is boilerplate, however short, if it has a letter or digit and its later copies in the
+    corpus add up to `min_chars` code points. The shorter a line, the likelier it repeats by chance,
+    and the more copies that takes. Rarer short lines, blank ones and those such as `}` go only as
+    part of a longer run.
 
     A null or empty text is one empty line, and a text that loses nothing is returned as it was.
     Null ids come first, and different texts under one id are ordered by their hash. Rows equal in
@@ -75,9 +80,10 @@ def _cleaned(docs: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
 
 
 def _shared_passages(docs: DataFrame, min_chars: int, min_lines: int, keep: Keep) -> DataFrame:
-    """The stretches between unique lines that are long enough to hold a run.
+    """The stretches between unique lines that can hold a run.
 
-    Each has its document's `key`, its first `line`, its `length` and its hashed `lines`.
+    Each has its document's `key`, its first `line`, its `length` and its hashed `lines`. A line's
+    `weight` is its code points, or `min_chars` for boilerplate, which suffices by itself.
     """
     lines = keep(
         docs.select(document_key().alias("key"), F.split(text(), "\n").alias("lines"))
@@ -89,21 +95,30 @@ def _shared_passages(docs: DataFrame, min_chars: int, min_lines: int, keep: Keep
             "xxhash64(line) AS high",
             "xxhash64(1, line) AS low",
             "length(line) AS chars",
+            r"line RLIKE r'[\p{L}\p{N}]' AS worded",
         )
     )
-    repeated = keep(lines.groupBy("high").count().where("count > 1").select("high"))
+    # Copies are counted by their places, because equal rows are one document.
+    copy = F.expr(f"if(worded AND chars < {min_chars}, struct(doc_id, digest, place), NULL)")
+    weight = f"if((copies - 1) * chars >= {min_chars}, {min_chars}, chars)"
+    repeated = keep(
+        lines.groupBy("high", "low", "chars")
+        .agg(F.count("*").alias("count"), F.count_distinct(copy).alias("copies"))
+        .where("count > 1")
+        .selectExpr("high", "low", f"{weight} AS weight")
+    )
     edges = """filter(sequence(0, size(shared)), i ->
         NOT get(shared, i).place - get(shared, i - 1).place <=> 1)"""
     between_edges = """transform(slice(edges, 2, size(edges)), (stop, i) ->
         slice(shared, edges[i] + 1, stop - edges[i]))"""
     return (
-        lines.join(repeated, "high", "left_semi")
+        lines.join(repeated, ["high", "low"])
         .groupBy("doc_id", "digest")
-        .agg(F.expr("sort_array(collect_set(struct(place, high, low, chars))) AS shared"))
+        .agg(F.expr("sort_array(collect_set(struct(place, high, low, weight))) AS shared"))
         .selectExpr("struct(doc_id, digest) AS key", "shared", f"{edges} AS edges")
         .selectExpr("key", f"explode_outer({between_edges}) AS lines")
         .where(f"size(lines) >= {min_lines}")
-        .where(f"aggregate(lines.chars, 0L, (total, chars) -> total + chars) >= {min_chars}")
+        .where(f"aggregate(lines.weight, 0L, (total, weight) -> total + weight) >= {min_chars}")
         .selectExpr("key", "lines[0].place AS line", "size(lines) AS length", "lines")
     )
 
@@ -123,8 +138,8 @@ def _later_runs(passages: DataFrame, min_chars: int, min_lines: int, keep: Keep)
     )
     symbols = originals.selectExpr(
         "number AS key", "posexplode_outer(lines) AS (place, hashed)"
-    ).selectExpr("key", "place", "struct(hashed.high, hashed.low) AS symbol", "hashed.chars")
-    matches = longest_earlier_matches(sort_suffixes(symbols.drop("chars"), keep), keep)
+    ).selectExpr("key", "place", "struct(hashed.high, hashed.low) AS symbol", "hashed.weight")
+    matches = longest_earlier_matches(sort_suffixes(symbols.drop("weight"), keep), keep)
     repeats = matches.where("matched > 0").join(symbols.drop("symbol"), ["key", "place"])
     inner = (
         _maximal_runs(repeats, min_chars, min_lines)
@@ -137,18 +152,18 @@ def _later_runs(passages: DataFrame, min_chars: int, min_lines: int, keep: Keep)
 
 
 def _maximal_runs(repeats: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """Those matches (`key`, `place`, `matched`) that are long enough and lie within no other.
+    """Those matches (`key`, `place`, `matched`) that weigh enough and lie within no other.
 
     Every line of a match has a match itself, so the row of its last line is there to measure it.
     """
     in_passage = Window.partitionBy("key").orderBy("place")
-    summed = repeats.withColumn("through", F.sum("chars").over(in_passage))
-    fields = F.struct("place", "matched", "chars", "through")
+    summed = repeats.withColumn("through", F.sum("weight").over(in_passage))
+    fields = F.struct("place", "matched", "weight", "through")
     passages = summed.groupBy("key").agg(F.sort_array(F.collect_list(fields)).alias("lines"))
     runs = F.expr(
         f"""filter(lines, (head, i) ->
             head.matched >= {min_lines}
-            AND lines[i + head.matched - 1].through - head.through + head.chars >= {min_chars}
+            AND lines[i + head.matched - 1].through - head.through + head.weight >= {min_chars}
             AND (i = 0 OR lines[i - 1].place + lines[i - 1].matched < head.place + head.matched))"""
     )
     return passages.select("key", F.inline(runs)).select("key", "place", "matched")

@@ -16,13 +16,17 @@ from tests.support import assert_rows
 def plain_dedup(records: list[tuple], min_chars: int, min_lines: int) -> list[tuple]:
     """Compare each line's continuation with that of every earlier equal line."""
     earlier, expected = defaultdict(list), []
+    copies = Counter(line for _, text, *_ in records for line in text.split("\n"))
+    worded = (line for line in copies if any(map(str.isalnum, line)))
+    boilerplate = {line for line in worded if (copies[line] - 1) * len(line) >= min_chars}
     for number, text, *_ in sorted(records):
         lines, removed, runs = text.split("\n"), set(), []
         for place, line in enumerate(lines):
             rest = lines[place:]
             agreeing = (takewhile(lambda pair: pair[0] == pair[1], zip(rest, other)) for other in earlier[line])
             length = max((len(list(pairs)) for pairs in agreeing), default=0)
-            if length >= min_lines and sum(map(len, rest[:length])) >= min_chars:
+            run = rest[:length]
+            if length >= min_lines and (sum(map(len, run)) >= min_chars or boilerplate & set(run)):
                 if place + length - 1 not in removed:
                     runs.append({"line": place, "length": length})
                 removed |= set(range(place, place + length))
@@ -45,9 +49,11 @@ def tangled_sequences(rng: random.Random) -> list[list[str]]:
     return found
 
 
-def test_nested_and_periodic_repeats_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("signs", ["}-*", "}-c"], ids=["by length", "with boilerplate"])
+def test_nested_and_periodic_repeats_equal_brute_force(spark, monkeypatch, signs):
     monkeypatch.setattr(suffix_array, "_FAN_IN", 8)
-    records = numbered("\n".join(lines) for lines in tangled_sequences(random.Random(10)))
+    texts = ("\n".join(lines) for lines in tangled_sequences(random.Random(10)))
+    records = numbered(text.translate(str.maketrans("abc", signs)) for text in texts)
     result = dedup_lines(frame(spark, records), min_chars=9, min_lines=3)
     assert_rows(result, plain_dedup(records, 9, 3))
 
@@ -58,6 +64,17 @@ def test_the_sample_equals_brute_force(spark, small_sample):
     assert_rows(deduplicated_lines(spark, small_sample), expected)
 
 
+def test_short_boilerplate_goes_but_blank_trivial_and_rare_lines_stay(spark):
+    pages = [f"top {n}\nShare this\nbody {n}\n\nmore {n}\n}}\nend {n}\nÜber" for n in range(60)]
+    rare = [f"note {n}\nSee you soon, I hope." for n in range(2)]
+    records = numbered(pages + rare)
+    left = [page.replace("\nShare this", "").replace("\nÜber", "") for page in pages[1:]]
+    expected = list(enumerate([pages[0], *left, *rare]))
+    # Equal rows are one document, so they do not make the rare line a common one.
+    result = dedup_lines(frame(spark, records + records[-1:] * 9))
+    assert_rows(result.select("doc_id", "text"), expected + expected[-1:] * 9)
+
+
 @pytest.mark.parametrize("small_tie", [0, 256])
 def test_ranks_are_those_of_the_sorted_suffixes(spark, monkeypatch, small_tie):
     monkeypatch.setattr(suffix_array, "_SMALL_TIE", small_tie)
