@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtrace.names import ACCOUNT
 from playtrace.operators.keys import same_key
 from playtrace.rules import TILT, TiltRule
-from playtrace.sinks.workspace import Iteration, materialize, staged
+from playtrace.sinks.workspace import Iteration, Keep, materialize, staged, steps
 from playtrace.social.links import PlayGraph
 from playtrace.sources.labels import churn_by_account
 
@@ -24,32 +24,43 @@ def communities(graph: PlayGraph) -> DataFrame:
     flood the graph. Votes pass through the links, by one rule for every size: a link offers its
     two leading labels, and an account moves if an offer beats what its own label gets.
 
-    The labels are returned once no account wants to move. In one step accounts move only up in a
-    random order of the labels, and in the next only down, so friends cannot swap labels for ever.
+    Once no offer does, the steps go on with every vote that could change a choice. The labels are
+    returned when no account's fellows give any label more votes than its own. In one step accounts
+    move only up in a random order of the labels, and in the next only down, so friends cannot swap
+    labels for ever.
     """
     links = graph.memberships.groupBy(F.col(ACCOUNT).alias("voter")).count()
     weight = f"greatest({_WHOLE} div (size - 1), 1) * greatest({_WHOLE} div count, 1)"
     weighted = graph.memberships.join(links, same_key(ACCOUNT, "voter"))
     labels = links.selectExpr(f"voter AS {ACCOUNT}", "xxhash64(voter) AS community")
-    iteration = Iteration()
+    iteration, in_full = Iteration(), False
     with staged(weighted.selectExpr("voter", "link_id", f"{weight} AS weight")) as voices:
         for step in range(MAX_STEPS):
             seats = voices.join(labels.select(ACCOUNT, "community"), same_key("voter", ACCOUNT))
-            labels = iteration.advance(_moved(_ballots(seats), step))
-            if labels.where("NOT settled").isEmpty():
+            with steps(seats.sparkSession) as keep:
+                ballots = _full_ballots(seats, keep) if in_full else _ballots(seats, _tallies(seats))
+                labels = iteration.advance(_moved(ballots, step))
+            settled = labels.where("NOT settled").isEmpty()
+            if settled and in_full:
                 return graph.accounts.join(labels, ACCOUNT, "left").selectExpr(
                     ACCOUNT, f"coalesce(community, xxhash64({ACCOUNT})) AS community"
                 )
+            in_full |= settled
     raise RuntimeError(f"communities did not settle in {MAX_STEPS} steps")
 
 
-def _ballots(seats: DataFrame) -> DataFrame:
-    """For each member of a link, its fellows' `votes` for its own and for the leading labels."""
+def _tallies(seats: DataFrame) -> DataFrame:
+    """The `votes` for each `label` in each `link`, and its `place` there."""
     tallies = seats.groupBy(F.col("link_id").alias("link"), F.col("community").alias("label")).agg(
         F.sum("weight").alias("votes")
     )
     place = F.row_number().over(Window.partitionBy("link").orderBy(F.desc("votes"), F.desc("label")))
-    leading = tallies.withColumn("place", place).where("place <= 2")
+    return tallies.withColumn("place", place)
+
+
+def _ballots(seats: DataFrame, tallies: DataFrame) -> DataFrame:
+    """For each member of a link, its fellows' `votes` for its own and for the leading labels."""
+    leading = tallies.where("place <= 2")
     in_link = same_key("link_id", "link")
     own = seats.join(tallies, [in_link, same_key("community", "label")])
     offered = seats.join(leading, in_link).where("label != community")
@@ -58,6 +69,33 @@ def _ballots(seats: DataFrame) -> DataFrame:
     )
 
 
+def _full_ballots(seats: DataFrame, keep: Keep) -> DataFrame:
+    """`_ballots`, with all further votes for each label that could beat the account's own.
+
+    In a link where it does not lead, a label has at most the votes of the third. So it can win only
+    if its offers exceed the account's `lead`: its own votes less those of all its links' thirds.
+    Where that is negative, even a label that was never offered can win, and all are counted.
+    """
+    seats = keep(seats)
+    tallies = keep(_tallies(seats))
+    total = F.sum("votes").alias("votes")
+    counted = keep(_ballots(seats, tallies).groupBy(ACCOUNT, "community", "label").agg(total))
+    mixed = keep(
+        seats.join(tallies.where("place = 3"), same_key("link_id", "link")).select(
+            ACCOUNT, "community", "link", "votes"
+        )
+    )
+    own = counted.where("label = community").select(ACCOUNT, "votes")
+    balance = own.union(mixed.select(ACCOUNT, -F.col("votes")))
+    leads = keep(balance.groupBy(ACCOUNT).agg(F.sum("votes").alias("lead")))
+    rivals = counted.join(leads, ACCOUNT).where("label != community AND lead >= 0 AND votes > lead")
+    asked, trailing = mixed.drop("votes"), tallies.where("place > 2")
+    for_rivals = asked.join(rivals.select(ACCOUNT, "label"), ACCOUNT).join(trailing, ["link", "label"])
+    for_all = asked.join(leads.where("lead < 0"), ACCOUNT, "left_semi").join(trailing, "link")
+    further = for_rivals.unionByName(for_all).where("label != community")
+    return counted.union(further.select(*counted.columns))
+
+
 def _moved(ballots: DataFrame, step: int) -> DataFrame:
     """Accounts take their best label if it lies in this step's direction; a tie keeps their own."""
     choices = (

@@ -176,6 +176,16 @@ def test_a_guild_is_one_community_whatever_the_size_of_its_raids(spark):
     assert sorted(found.values()) == [60, 60]
 
 
+def test_a_label_that_leads_in_no_link_wins_if_it_has_the_most_votes_in_all(spark):
+    links = {f"r raid {n}": ["r0", "r1", "r2"] for n in range(4)}
+    for n, (one, other) in enumerate(["ab", "cd", "ef"]):
+        links |= {f"{c} raid {m}": [f"{c}0", f"{c}1"] for c in (one, other) for m in range(3)}
+        links[f"meeting {n}"] = ["guest", f"{one}0", f"{one}1", f"{other}0", f"{other}1", f"r{n}"]
+    memberships = [(account, link) for link, members in links.items() for account in members]
+    labels = dict(rows(communities(graph_of(spark, memberships))))
+    assert {a for a in labels if labels[a] == labels["guest"]} == {"guest", "r0", "r1", "r2"}
+
+
 def test_unsettled_communities_are_never_returned(spark, monkeypatch):
     monkeypatch.setattr(propagation, "MAX_STEPS", 1)
     with pytest.raises(RuntimeError, match="did not settle"):
