@@ -26,9 +26,6 @@ _PRICE_POWER = 1.001
 # Pricing stops at a configuration that is proven to be within this share of the best.
 _PRICING_SLACK = 2e-4
 
-# It also stops once so many lengths are in its table. Any other length can still complete them.
-_CORE_LENGTHS = 24
-
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Counter[Configuration]:
     """Whole numbers of configurations that hold exactly the pieces of the histogram.
@@ -86,7 +83,7 @@ def most_valuable(prices: np.ndarray) -> Configuration:
     best = np.zeros(capacity + 1)
     admitted = []
     completed = prices
-    while len(admitted) < _CORE_LENGTHS:
+    while rates.any():
         # Any room that is left to waiting lengths earns at most the best rate of those that fit it.
         bounds = best[::-1] + np.maximum.accumulate(rates) * sizes
         room = bounds.argmax()

@@ -82,6 +82,13 @@ def test_pricing_equals_the_textbook_knapsack():
         assert prices[chosen].sum() == pytest.approx(best[-1], rel=3e-4)
 
 
+def test_pricing_looks_past_many_lengths_that_promise_more_but_fit_badly():
+    prices = np.zeros(301)
+    prices[201:261] = 1.1 * np.arange(201, 261)
+    prices[100] = 100
+    assert most_valuable(prices) == (100, 100, 100)
+
+
 def test_the_linear_program_finds_the_optimum_that_best_fit_misses():
     # Johnson's example, for which best fit decreasing takes eleven sequences where nine suffice.
     histogram = {51: 6 * 10**9, 27: 6 * 10**9, 26: 6 * 10**9, 23: 12 * 10**9}
