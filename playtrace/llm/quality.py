@@ -16,6 +16,10 @@ from playtrace.llm.robust_covariance import (
 from playtrace.llm.text_statistics import text_statistics
 from playtrace.sinks.workspace import Keep, materialize, steps
 
+# The arcsine of a share is bounded, and alone would keep any repetition within the cut. This factor
+# stays near 1 up to a third, which sound texts reach, is 2 at 45% and grows steeply from there.
+_REPETITION = "asin(sqrt({share})) * (1 + pow({share} / 0.45, 6))"
+
 # Statistics that describe a text whatever its length, transformed towards a normal distribution,
 # and for each the difference that is too small to matter.
 FEATURES = {
@@ -23,8 +27,8 @@ FEATURES = {
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.03,
     "asin(sqrt(n_non_letters / word_chars))": 0.04,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    _REPETITION.format(share="n_dup_lines / n_lines"): 0.2,
+    _REPETITION.format(share="n_repeat_words / n_words"): 0.15,
 }
 
 

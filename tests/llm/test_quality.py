@@ -65,6 +65,18 @@ def test_a_text_is_judged_by_its_own_cohort_despite_a_flood_of_copies(spark):
     assert_rows(kept.select("doc_id", "text", "lang", "source"), records + sound)
 
 
+def test_either_kind_of_heavy_repetition_rejects_an_otherwise_ordinary_text(spark):
+    rng = random.Random(16)
+    sound = [prose(rng, 200) for _ in range(60)]
+    refrain, passage = prose(rng, 20), prose(rng, 47)
+    sound.append(f"{refrain}\n{prose(rng, 160)}\n{refrain}")
+    # Deliberately repetitive texts, made up for the test.
+    repetitive = [prose(rng, 200) + "\nonble" * 10, f"{passage} {prose(rng, 106)} {passage}"]
+    verdicts = judge_quality(frame(spark, numbered(sound + repetitive)), QualityRules(min_cohort=30))
+    expected = [(n, False, n < len(sound)) for n in range(len(sound + repetitive))]
+    assert_rows(verdicts.select("doc_id", "base_failed", "kept"), expected)
+
+
 def test_too_few_texts_are_judged_by_the_fixed_bounds_alone(spark):
     docs = frame(spark, numbered([prose(random.Random(1), 50), prose(random.Random(1), 49)]))
     verdicts = judge_quality(docs).select("doc_id", "kept", "distance")
