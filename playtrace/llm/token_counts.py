@@ -1,4 +1,4 @@
-"""Token counts per field or section, from one encoding of each whole document.
+"""Token counts per field or section, from the tokens of each whole document.
 
 Encoding sections one by one would cut tokens at their edges and count too many. Here the counts of
 a document's sections add up to its true total.
@@ -50,9 +50,9 @@ def count_tokens(
     By `rule`, a crossing token goes to the section of its `first` or its `last` character, or to
     the one that holds the `majority` of its characters, the earliest of them in a tie.
 
-    Empty sections count nothing, and a null or empty text is one of them. Every row is encoded
-    whole and by itself, with no shuffle, so repeated rows and null ids get their own results, and
-    an empty table gives an empty one.
+    Empty sections count nothing, and a null or empty text is one of them. Every row gets the tokens
+    of its whole text, gathered word by word where the tokenizer allows. There is no shuffle, so
+    repeated rows and null ids get their own results, and an empty table gives an empty one.
     """
     if rule not in ("first", "last", "majority"):
         raise ValueError(f"unknown rule for crossing tokens: {rule!r}")

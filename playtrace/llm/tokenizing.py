@@ -2,9 +2,11 @@
 
 A subword tokenizer cuts a text into words and encodes each by itself. Most words of a task's texts
 are repeats, so each different word is encoded once and the results are gathered with Arrow. Ids and
-offsets are those of encoding each text whole.
+offsets are those of encoding each text whole. A tokenizer that is not known to keep words apart is
+given the texts whole.
 """
 
+import json
 import os
 import re
 from array import array
@@ -29,6 +31,23 @@ _LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x10
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 _MARKS = ".,;:!?#$%&*"
 
+# The normalisers and pre-tokenizers, in pairs, that are known never to reach across a `_cut`.
+_AS_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_INTO_WORDS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+_WORDWISE = [
+    (None, _AS_BYTES | {"use_regex": True}),
+    (
+        {"type": "Sequence", "normalizers": [{"type": "NFC"}, _ONE_SPACE, {"type": "Lowercase"}]},
+        {"type": "Sequence", "pretokenizers": [_INTO_WORDS, _AS_BYTES | {"use_regex": False}]},
+    ),
+]
+
 # Texts on which a tokenizer must agree with itself word by word; if not, it gets texts whole.
 _PROBES = [
     "It's  3.14, they'd say.\n\n\tNo... e.g., U.S.A. \n x,\r\n(café).  Olé!\nA;b:c?d#e$f%g&h*",
@@ -70,7 +89,7 @@ class _WordByWord:
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
-        self._by_word = self._respects_words()
+        self._by_word = _is_wordwise(definition) and self._respects_words()
 
     def _encode(self, words: list[str]) -> list[bytes]:
         raise NotImplementedError
@@ -176,6 +195,17 @@ class SpanEncoder(_WordByWord):
         return [array("I", chain(*encoding.offsets)).tobytes() for encoding in encodings]
 
 
+def _is_wordwise(definition: str) -> bool:
+    """Whether the tokenizer's steps keep words apart on all texts, which no probe can show."""
+    parts = json.loads(definition)
+    return (
+        (parts.get("normalizer"), parts.get("pre_tokenizer")) in _WORDWISE
+        and parts.get("post_processor") is None
+        and not parts["model"].get("dropout")
+        and not any(token["lstrip"] for token in parts.get("added_tokens", []))
+    )
+
+
 def _starts(strings: pa.Array) -> np.ndarray:
     lengths = pc.utf8_length(strings).to_numpy().astype(np.int64)
     return np.cumsum(lengths) - lengths

@@ -38,6 +38,22 @@ def test_gathered_words_equal_whole_texts(name, monkeypatch):
         assert spans == [encoding.offsets for encoding in expected]
 
 
+def test_a_tokenizer_that_reaches_across_words_gets_texts_whole():
+    parts = json.loads(read_tokenizer(BYTE_TOKENIZER))
+    parts["normalizer"] = {"type": "Replace", "pattern": {"String": "New York"}, "content": "NYC"}
+    definition, text = json.dumps(parts), "From New York to the sea"
+    whole = Tokenizer.from_str(definition).encode(text, add_special_tokens=False)
+    ids, _ = IdEncoder(definition).ids(pa.array([text]), 7)
+    (spans,) = SpanEncoder(definition).spans(pa.array([text]))
+    assert ids.tolist() == whole.ids + [7]
+    assert list(map(tuple, spans.tolist())) == whole.offsets
+
+
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_the_production_tokenizers_go_word_by_word(name):
+    assert SpanEncoder(read_tokenizer(name))._by_word
+
+
 def test_a_batch_of_empty_texts_has_only_end_ids():
     ids, bounds = IdEncoder(read_tokenizer(WORD_TOKENIZER)).ids(pa.array(["", ""]), 1)
     assert (ids.tolist(), bounds.tolist()) == ([1, 1], [0, 1, 2])
