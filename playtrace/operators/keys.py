@@ -36,6 +36,11 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if (size or 0) <= KEYS_MAX_BYTES else keys
 
 
+def broadcast_if_few(rows: DataFrame, count: int, width: int) -> DataFrame:
+    """`broadcast_if_small` for rows known to be at most `count`, of `width` bytes each."""
+    return F.broadcast(rows) if count * (width + _BYTES_PER_ENTRY) <= KEYS_MAX_BYTES else rows
+
+
 def _match(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     wanted = keys.selectExpr(*(f"{column} AS wanted_{column}" for column in key))
     return rows.join(wanted, [same_key(column, f"wanted_{column}") for column in key], how)

@@ -1,10 +1,10 @@
 """Tight communities inside the connected groups, and how each fares in churn and tilt."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
-from playtrace.operators.keys import same_key
+from playtrace.operators.keys import broadcast_if_few, same_key, with_keys
 from playtrace.rules import TILT, TiltRule
 from playtrace.sinks.workspace import Iteration, Keep, materialize, staged, steps
 from playtrace.social.links import PlayGraph
@@ -28,27 +28,129 @@ def communities(graph: PlayGraph) -> DataFrame:
     returned when no account's fellows give any label more votes than its own. In one step accounts
     move only up in a random order of the labels, and in the next only down, so friends cannot swap
     labels for ever.
+
+    A settled account would choose the same again until a fellow moves. So a step asks only the
+    accounts that are `awake`, and shuffles only the seats in their links.
     """
-    links = graph.memberships.groupBy(F.col(ACCOUNT).alias("voter")).count()
-    weight = f"greatest({_WHOLE} div (size - 1), 1) * greatest({_WHOLE} div count, 1)"
-    weighted = graph.memberships.join(links, same_key(ACCOUNT, "voter"))
-    labels = links.selectExpr(f"voter AS {ACCOUNT}", "xxhash64(voter) AS community")
     iteration, in_full = Iteration(), False
-    with staged(weighted.selectExpr("voter", "link_id", f"{weight} AS weight")) as voices:
+    with staged(_voices(graph)) as voices:
+        (width,) = voices.selectExpr("coalesce(max(octet_length(voter || link_id)), 0)").first()
+        voters = voices.groupBy(F.col("voter").alias(ACCOUNT)).agg(
+            F.expr("count(*) AS links"), F.expr("sum(size) AS seats")
+        )
+        labels = iteration.advance(
+            voters.selectExpr("*", f"xxhash64({ACCOUNT}) AS community", "true AS awake")
+        )
+        extent = _extent(labels, width)
         for step in range(MAX_STEPS):
-            seats = voices.join(labels.select(ACCOUNT, "community"), same_key("voter", ACCOUNT))
-            with steps(seats.sparkSession) as keep:
-                ballots = _full_ballots(seats, keep) if in_full else _ballots(seats, _tallies(seats))
-                labels = iteration.advance(_moved(ballots, step))
-            settled = labels.where("NOT settled").isEmpty()
-            if settled and in_full:
+            with steps(voices.sparkSession) as keep:
+                seats = _seats(voices, labels, extent)
+                ballots = _all_ballots(seats, graph.has_crowds, in_full, keep)
+                unsettled = keep(_moved(ballots, step))
+                labels = iteration.advance(_relabelled(labels, unsettled, voices, extent))
+            extent = _extent(labels, width)
+            if extent.accounts:
+                continue
+            if in_full:
                 return graph.accounts.join(labels, ACCOUNT, "left").selectExpr(
                     ACCOUNT, f"coalesce(community, xxhash64({ACCOUNT})) AS community"
                 )
-            in_full |= settled
+            labels, in_full = labels.withColumn("awake", F.lit(True)), True
+            extent = _extent(labels, width)
     raise RuntimeError(f"communities did not settle in {MAX_STEPS} steps")
 
 
+def _voices(graph: PlayGraph) -> DataFrame:
+    """The `weight` of each `voter` in each link. Parties of the same players vote as one link."""
+    links = graph.memberships.groupBy(F.col(ACCOUNT).alias("voter")).count()
+    weight = f"greatest({_WHOLE} div (size - 1), 1) * greatest({_WHOLE} div count, 1)"
+    weighted = graph.memberships.join(links, same_key(ACCOUNT, "voter")).selectExpr(
+        "voter", "link_id", "size", f"{weight} AS weight", f"size > {graph.max_party_size} AS crowd"
+    )
+    parties = (
+        weighted.where("NOT crowd")
+        .groupBy("link_id")
+        .agg(F.expr("sort_array(collect_list(struct(voter, weight))) AS members"))
+        .groupBy("members")
+        .agg(F.expr("min(link_id) AS link_id"), F.expr("count(*) AS meetings"))
+        .selectExpr("link_id", "meetings", "size(members) AS size", "inline(members)")
+        .selectExpr("voter", "link_id", "size", "weight * meetings AS weight", "false AS crowd")
+    )
+    return parties.union(weighted.where("crowd")) if graph.has_crowds else parties
+
+
+def _extent(labels: DataFrame, width: int) -> Row:
+    """Upper bounds for a step: the awake `accounts`, their `links` and the `seats` in those."""
+    return labels.selectExpr(
+        "count_if(awake) AS accounts",
+        "coalesce(sum(links) FILTER (WHERE awake), 0) AS links",
+        "coalesce(sum(seats) FILTER (WHERE awake), 0) AS seats",
+        "count_if(NOT awake) = 0 AS everyone",
+        f"{width} AS width",
+    ).first()
+
+
+def _in_links_of(accounts: DataFrame, voices: DataFrame, extent: Row) -> DataFrame:
+    """All voices in the links of some awake accounts."""
+    voters = accounts.selectExpr(f"{ACCOUNT} AS voter")
+    own = with_keys(voices, broadcast_if_few(voters, extent.accounts, extent.width), ["voter"])
+    links = broadcast_if_few(own.select("link_id").distinct(), extent.links, extent.width)
+    return with_keys(voices, links, ["link_id"])
+
+
+def _seats(voices: DataFrame, labels: DataFrame, extent: Row) -> DataFrame:
+    """The voices that the awake accounts hear, each with the label of its account."""
+    if not extent.everyone:
+        heard = _in_links_of(labels.where("awake"), voices, extent)
+        voices = broadcast_if_few(heard, extent.seats, extent.width)
+    seats = voices.join(labels, same_key("voter", ACCOUNT))
+    return seats.select(ACCOUNT, "community", "awake", "link_id", "weight", "crowd")
+
+
+def _relabelled(labels: DataFrame, unsettled: DataFrame, voices: DataFrame, extent: Row) -> DataFrame:
+    """The labels after a step. Awake are the unsettled accounts and the fellows of movers."""
+    fellows = _in_links_of(unsettled.where("moved IS NOT NULL"), voices, extent)
+    woken = fellows.selectExpr("voter", "NULL AS moved").union(unsettled)
+    news = woken.groupBy("voter").agg(F.max("moved").alias("moved"))
+    news = broadcast_if_few(news, extent.seats, extent.width)
+    return labels.join(news, F.expr(f"{ACCOUNT} = voter"), "left").selectExpr(
+        ACCOUNT,
+        "links",
+        "seats",
+        "coalesce(moved, community) AS community",
+        "voter IS NOT NULL AS awake",
+    )
+
+
+def _all_ballots(seats: DataFrame, has_crowds: bool, in_full: bool, keep: Keep) -> DataFrame:
+    """The ballots of the awake accounts, from their parties and their crowds."""
+    if not has_crowds:
+        return _party_ballots(seats, in_full)
+    seats = keep(seats)
+    from_parties, crowds = _party_ballots(seats.where("NOT crowd"), in_full), seats.where("crowd")
+    if in_full:
+        return _full_ballots(crowds, from_parties, keep)
+    return from_parties.union(_ballots(crowds.where("awake"), _tallies(crowds)))
+
+
+def _party_ballots(seats: DataFrame, in_full: bool) -> DataFrame:
+    """`_ballots` of links small enough to be counted in one shuffle; `in_full`, for all labels."""
+    votes = F.sum("weight").over(Window.partitionBy("link_id", "community"))
+    tally = F.struct("votes", F.col("community").alias("label"))
+    tallies = F.sort_array(F.collect_set(tally).over(Window.partitionBy("link_id")), asc=False)
+    offers = F.array_remove("tallies" if in_full else F.slice("tallies", 1, 2), tally)
+    own = F.expr("struct(votes - weight AS votes, community AS label)")
+    return (
+        seats.repartition("link_id")
+        .withColumn("votes", votes)
+        .withColumn("tallies", tallies)
+        .where("awake")
+        .select(ACCOUNT, "community", F.inline(F.concat(offers, F.array(own))))
+        .where("votes > 0")
+        .select(ACCOUNT, "community", "label", "votes")
+    )
+
+
 def _tallies(seats: DataFrame) -> DataFrame:
     """The `votes` for each `label` in each `link`, and its `place` there."""
     tallies = seats.groupBy(F.col("link_id").alias("link"), F.col("community").alias("label")).agg(
@@ -69,17 +171,19 @@ def _ballots(seats: DataFrame, tallies: DataFrame) -> DataFrame:
     )
 
 
-def _full_ballots(seats: DataFrame, keep: Keep) -> DataFrame:
+def _full_ballots(seats: DataFrame, from_parties: DataFrame, keep: Keep) -> DataFrame:
     """`_ballots`, with all further votes for each label that could beat the account's own.
 
     In a link where it does not lead, a label has at most the votes of the third. So it can win only
     if its offers exceed the account's `lead`: its own votes less those of all its links' thirds.
     Where that is negative, even a label that was never offered can win, and all are counted.
+    The ballots `from_parties` are complete already.
     """
-    seats = keep(seats)
     tallies = keep(_tallies(seats))
+    seats = seats.where("awake")
     total = F.sum("votes").alias("votes")
-    counted = keep(_ballots(seats, tallies).groupBy(ACCOUNT, "community", "label").agg(total))
+    ballots = _ballots(seats, tallies).union(from_parties)
+    counted = keep(ballots.groupBy(ACCOUNT, "community", "label").agg(total))
     mixed = keep(
         seats.join(tallies.where("place = 3"), same_key("link_id", "link")).select(
             ACCOUNT, "community", "link", "votes"
@@ -97,7 +201,10 @@ def _full_ballots(seats: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _moved(ballots: DataFrame, step: int) -> DataFrame:
-    """Accounts take their best label if it lies in this step's direction; a tie keeps their own."""
+    """The accounts whose own label is outvoted; a tie keeps it.
+
+    `moved` is their best label if it lies in this step's direction, and else null.
+    """
     choices = (
         ballots.groupBy(ACCOUNT, "community", "label")
         .agg(F.sum("votes").alias("votes"))
@@ -105,11 +212,9 @@ def _moved(ballots: DataFrame, step: int) -> DataFrame:
         .agg(F.expr("max(struct(votes, label = community, label)).label AS best"))
     )
     upwards = f"xxhash64({step // 2}, best) > xxhash64({step // 2}, community)"
-    return choices.selectExpr(
-        ACCOUNT,
-        f"if(int({upwards}) = {step % 2}, best, community) AS moved",
-        "best = community AS settled",
-    ).withColumnRenamed("moved", "community")
+    return choices.where("best != community").selectExpr(
+        ACCOUNT, f"if(int({upwards}) = {step % 2}, best, NULL) AS moved"
+    )
 
 
 def community_health(

@@ -13,6 +13,8 @@ import pytest
 from playtrace.catalog import all_queries
 from playtrace.operators import keys
 from playtrace.sinks.record_set import RecordSet
+from playtrace.social.communities import communities
+from playtrace.social.links import PlayGraph
 from playtrace.streaming.sessions import InactivityAlerts, PlaySessions
 from tests.made_up import ACTIONS, event, write_game
 
@@ -88,6 +90,12 @@ def as_on_a_cluster(spark):
     return session
 
 
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def run_as_on_a_cluster(spark, query: str, game: str) -> list[list[int]]:
     session = as_on_a_cluster(spark)
     return rows_per_task(
@@ -156,6 +164,14 @@ def test_a_small_delivery_is_merged_without_shuffling_the_log(spark, lopsided_ga
     assert sum(map(sum, stages)) < THIRD / 4
 
 
+def test_communities_do_not_shuffle_every_membership_in_every_step(spark):
+    rematches = without_broadcasts(spark).range(THIRD).selectExpr(
+        "string(id % 200) AS actor_account_id", "string(id div 2) AS link_id"
+    )
+    stages = rows_per_task(spark, lambda: communities(PlayGraph(rematches)))
+    assert sum(map(sum, stages)) < 8 * THIRD
+
+
 def test_a_link_that_everyone_shares_is_not_paired_off(spark, lopsided_game):
     stages = run_as_on_a_cluster(spark, "neighbour_churn_exposure", lopsided_game)
     assert sum(map(sum, stages)) < 10 * THIRD

@@ -1,10 +1,12 @@
 """The play graph against brute force, with and without links too large to pair off."""
 
 import random
+import struct
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from playtrace.social import communities as propagation
 from playtrace.social import neighbours, queries
@@ -186,6 +188,42 @@ def test_a_label_that_leads_in_no_link_wins_if_it_has_the_most_votes_in_all(spar
     assert {a for a in labels if labels[a] == labels["guest"]} == {"guest", "r0", "r1", "r2"}
 
 
+def spark_hash(*values: bytes) -> int:
+    digest = 42
+    for value in values:
+        digest = xxhash.xxh64_intdigest(value, digest)
+    return (digest + 2**63) % 2**64 - 2**63
+
+
+def labels_by_asking_everyone(links: list[list[str]]) -> dict[str, int]:
+    joined = Counter(account for link in links for account in link)
+    labels, in_full = {account: spark_hash(account.encode()) for account in joined}, False
+    for step in range(propagation.MAX_STEPS):
+        votes = defaultdict(Counter)
+        for link in links:
+            weights = {a: 55_440 // (len(link) - 1) * (55_440 // joined[a]) for a in link}
+            tally = sum((Counter({labels[a]: weights[a]}) for a in link), Counter())
+            ranked = [label for _, label in sorted(zip(tally.values(), tally), reverse=True)]
+            for a in link:
+                for label in {labels[a], *(ranked if in_full else ranked[:2])}:
+                    votes[a][label] += tally[label] - weights[a] * (label == labels[a])
+        best = {a: max((n, b == labels[a], b) for b, n in votes[a].items())[2] for a in labels}
+        if best == labels and in_full:
+            break
+        in_full |= best == labels
+        order = {b: spark_hash(struct.pack("<i", step // 2), struct.pack("<q", b)) for b in labels.values()}
+        labels |= {a: b for a, b in best.items() if (order[b] > order[labels[a]]) == step % 2}
+    return labels
+
+
+def test_letting_settled_accounts_rest_changes_no_label(spark):
+    chance = random.Random(16)
+    links = [[f"p{m}" for m in chance.sample(range(30), size)] for size in [2, 2, 2, 3, 4, 6] * 3]
+    memberships = [(a, f"link {n}") for n, link in enumerate(links + links[:5]) for a in link]
+    found = communities(graph_of(spark, memberships, max_party_size=4))
+    assert dict(rows(found)) == labels_by_asking_everyone(links + links[:5])
+
+
 def test_unsettled_communities_are_never_returned(spark, monkeypatch):
     monkeypatch.setattr(propagation, "MAX_STEPS", 1)
     with pytest.raises(RuntimeError, match="did not settle"):
