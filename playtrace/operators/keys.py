@@ -5,10 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtrace.sinks.workspace import Keep
+
 # Far above Spark's own threshold, because the other side is the log, which then needs no shuffle.
 KEYS_MAX_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 96
 
+# A Bloom filter's block has eight 64-bit words, in each of which a key sets one bit. With 32 keys
+# to a block, about one other key in a thousand passes. The largest filter takes some 100 MB; with
+# more keys than it is made for, more others pass.
+FILTER_MAX_BLOCKS = 2**20
+_KEYS_PER_BLOCK = 32
+_WORDS_PER_BLOCK = 8
+
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keys`."""
@@ -31,9 +40,8 @@ def same_key(left: str, right: str) -> Column:
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Measure stored keys, and mark them for broadcast if they fit; if not, the join shuffles."""
-    entry = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
-    (size,) = keys.agg(F.sum(entry)).first()
-    return F.broadcast(keys) if (size or 0) <= KEYS_MAX_BYTES else keys
+    _, size = _measure(keys)
+    return F.broadcast(keys) if size <= KEYS_MAX_BYTES else keys
 
 
 def broadcast_if_few(rows: DataFrame, count: int, width: int) -> DataFrame:
@@ -41,6 +49,71 @@ def broadcast_if_few(rows: DataFrame, count: int, width: int) -> DataFrame:
     return F.broadcast(rows) if count * (width + _BYTES_PER_ENTRY) <= KEYS_MAX_BYTES else rows
 
 
+class KeySet:
+    """Distinct keys, by which the rows of a much larger table are chosen where they lie.
+
+    Keys that fit are broadcast. Of more keys a Bloom filter is, and only what passes it goes on to
+    an exact join. The columns of `keys` name the key; keys and rows are read more than once.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        self._key = keys.columns
+        self._count, size = _measure(keys)
+        self._fits = size <= KEYS_MAX_BYTES
+        self._keys = F.broadcast(keys) if self._fits else keys
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the others, which surely have none."""
+        if self._fits:
+            return with_keys(rows, self._keys, self._key), without_keys(rows, self._keys, self._key)
+        if rows.select(*self._key).dtypes != self._keys.dtypes:
+            # Equal values of different types hash differently.
+            return rows, rows.limit(0)
+        blocks, passes = self._bloom_filter()
+        return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
+
+    def inside(self, rows: DataFrame, keep: Keep) -> DataFrame:
+        """`with_keys`. Only keys are shuffled, to find the few that pass the filter by chance."""
+        suspects, _ = self.split(rows)
+        if self._fits:
+            return suspects
+        strays = keep(without_keys(suspects.select(*self._key).distinct(), self._keys, self._key))
+        return without_keys(suspects, broadcast_if_small(strays), self._key)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """`without_keys`. Only the rows that pass the filter are shuffled."""
+        suspects, others = self.split(rows)
+        return others if self._fits else others.union(without_keys(suspects, self._keys, self._key))
+
+    def _bloom_filter(self) -> tuple[DataFrame, list[Column]]:
+        """The filter's blocks, and the join condition under which a row passes."""
+        # An odd number, so that the block depends on all bits of the hash.
+        count = min(self._count // _KEYS_PER_BLOCK, FILTER_MAX_BLOCKS) | 1
+        words = {f"filter_word_{n}": 6 * n for n in range(_WORDS_PER_BLOCK)}
+        hashed = F.xxhash64(*self._key)
+
+        def bit(of: Column, word: str) -> Column:
+            place = F.shiftright(of, words[word]).bitwiseAND(63).cast("int")
+            return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+        # Hashes are shuffled as they are, since each would grow to a whole block in an aggregate.
+        placed = self._keys.select(hashed.alias("hash"), F.pmod(hashed, count).alias("filter_block"))
+        blocks = (
+            placed.repartition("filter_block")
+            .groupBy("filter_block")
+            .agg(*(F.bit_or(bit(F.col("hash"), word)).alias(word) for word in words))
+        )
+        has_bits = [F.col(word).bitwiseAND(bit(hashed, word)) != 0 for word in words]
+        return F.broadcast(blocks), [F.pmod(hashed, count) == F.col("filter_block"), *has_bits]
+
+
+def _measure(keys: DataFrame) -> tuple[int, int]:
+    """The number of keys, and the bytes that they take once broadcast."""
+    entry = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
+    count, size = keys.agg(F.count("*"), F.sum(entry)).first()
+    return count, size or 0
+
+
 def _match(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     wanted = keys.selectExpr(*(f"{column} AS wanted_{column}" for column in key))
     return rows.join(wanted, [same_key(column, f"wanted_{column}") for column in key], how)

@@ -12,7 +12,7 @@ from playtrace.features.series import daily_counts, filled_series
 from playtrace.features.tilt import labelled_tilt
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import Decoder, with_clock
-from playtrace.operators.keys import broadcast_if_small, with_keys, without_keys
+from playtrace.operators.keys import KeySet
 from playtrace.plans.event_tables import consolidate
 from playtrace.plans.merges import winning_rows
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
@@ -73,13 +73,13 @@ class FeatureTables:
             raise FileNotFoundError(f"{self.folder} holds no tables to refresh; build them first")
         with steps(self.spark) as keep:
             gained = keep(winning_rows(delivery).select(*_LOG_COLUMNS))
-            numbers = broadcast_if_small(gained.select("seq").distinct())
-            owners = with_keys(log, numbers, ["seq"]).select(ACCOUNT).union(gained.select(ACCOUNT))
+            numbers = KeySet(keep(gained.select("seq").distinct()))
+            owners = numbers.inside(log, keep).select(ACCOUNT).union(gained.select(ACCOUNT))
             if relabelled is not None:
                 owners = owners.union(relabelled.select(ACCOUNT))
-            touched = broadcast_if_small(keep(owners.distinct()))
-            kept = without_keys(with_keys(log, touched, [ACCOUNT]), numbers, ["seq"])
-            events = keep(decode(kept.select(*_LOG_COLUMNS).union(gained)).drop("time"))
+            touched = keep(owners.distinct())
+            kept = numbers.outside(KeySet(touched).inside(log.select(*_LOG_COLUMNS), keep))
+            events = keep(decode(kept.union(gained)).drop("time"))
             self._write(events, labels, only=touched)
 
     def publish(self) -> None:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from playtrace.names import ACCOUNT
 from playtrace.operators.day_grid import Fill, days_before_last
 from playtrace.operators.intervals import join_preceding
-from playtrace.operators.keys import with_keys, without_keys
+from playtrace.operators.keys import KeySet, with_keys, without_keys
 from playtrace.operators.ranking import with_global_rank
 from playtrace.operators.spans import blocks, merge_spans
 from playtrace.operators.timeline import look_ahead, look_back, running, with_next
 from playtrace.operators.totals import Total
+from playtrace.sinks.workspace import materialize
 from tests.made_up import frame
 from tests.support import assert_rows
 
@@ -125,6 +126,18 @@ def test_null_is_a_key_like_any_other(spark):
     assert_rows(without_keys(table, keys, ["key"]), [("b", 4)])
 
 
+def test_keys_match_exactly_even_through_an_overfull_filter(spark, monkeypatch):
+    monkeypatch.setattr("playtrace.operators.keys.KEYS_MAX_BYTES", 0)
+    monkeypatch.setattr("playtrace.operators.keys.FILTER_MAX_BLOCKS", 1)
+    wanted = [(None,), *((f"k{n}",) for n in range(120))]
+    others = [(f"other {n}",) for n in range(200)]
+    table = frame(spark, (wanted + others) * 2, "key string")
+    keys = KeySet(frame(spark, wanted, "key string"))
+    assert 2 * len(wanted) < keys.split(table)[0].count() < table.count()
+    assert_rows(keys.inside(table, materialize), wanted * 2)
+    assert_rows(keys.outside(table), others * 2)
+
+
 def test_global_rank_has_no_gaps_over_many_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -17,6 +17,7 @@ from playtrace.social.communities import communities
 from playtrace.social.links import PlayGraph
 from playtrace.streaming.sessions import InactivityAlerts, PlaySessions
 from tests.made_up import ACTIONS, event, write_game
+from tests.support import assert_as_defined
 
 QUERIES = all_queries()
 THIRD = 20_000
@@ -164,6 +165,28 @@ def test_a_small_delivery_is_merged_without_shuffling_the_log(spark, lopsided_ga
     assert sum(map(sum, stages)) < THIRD / 4
 
 
+@pytest.mark.parametrize(
+    ("query", "definition"),
+    [
+        ("update_warehouse", "updated_features"),
+    ],
+)
+def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_log(
+    spark, tmp_path, monkeypatch, query, definition
+):
+    monkeypatch.setattr(keys, "KEYS_MAX_BYTES", 0)
+    log = [event(f"p{n % 20}", 10 * n, "Mine") for n in range(THIRD)]
+    delivery = [event(f"p{n + 1}", 5, "Die", seq=log[n]["seq"]) for n in range(15)]
+    delivery.append(event("p1", 6, "LeaveWorld"))
+    labels = [(f"p{n}", "1", "2") for n in range(20)]
+    game = write_game(tmp_path, action_log=log, log_redelivery=delivery, churn_labels=labels)
+    session = without_broadcasts(spark)
+    stages = rows_per_task(
+        spark, lambda: assert_as_defined(QUERIES[query](session, game), definition, game)
+    )
+    assert sum(map(sum, stages)) < THIRD / 4
+
+
 def test_communities_do_not_shuffle_every_membership_in_every_step(spark):
     rematches = without_broadcasts(spark).range(THIRD).selectExpr(
         "string(id % 200) AS actor_account_id", "string(id div 2) AS link_id"
