@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
+from playtrace.operators.copies import split_copies
 from playtrace.operators.keys import broadcast_if_small, with_keys
 from playtrace.sinks.workspace import materialize
 from playtrace.sources.schemas import LOG_FIELDS
@@ -12,17 +13,21 @@ from playtrace.sources.schemas import LOG_FIELDS
 def first_deliveries(log: DataFrame) -> DataFrame:
     """One row per set of rows with equal log fields: the first delivery, and `copy_count`.
 
-    Being an aggregate, it shrinks a huge set of copies in every task before the shuffle.
+    Rows without a copy stay where they lie. The others go through an aggregate, which shrinks a
+    huge set of copies in every task before the shuffle.
     """
+    deliveries = log.select(*LOG_FIELDS, "source_file", "received_at")
+    suspects, singles = split_copies(deliveries, LOG_FIELDS, materialize)
     # Spark sorts to take the minimum of a struct; a leading hash makes the comparisons cheap.
-    return (
-        log.groupBy(F.xxhash64("seq", "time", ACCOUNT), *LOG_FIELDS)
+    firsts = (
+        suspects.groupBy(F.xxhash64("seq", "time", ACCOUNT), *LOG_FIELDS)
         .agg(
             F.expr("min(struct(received_at, source_file)) AS first"),
             F.count("*").alias("copy_count"),
         )
         .select(*LOG_FIELDS, "first.source_file", "first.received_at", "copy_count")
     )
+    return firsts.unionByName(singles.selectExpr("*", "1L AS copy_count"))
 
 
 def repeated_numbers(log: DataFrame) -> DataFrame:

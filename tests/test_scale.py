@@ -58,8 +58,8 @@ def lopsided_game(tmp_path_factory) -> str:
     return write_lopsided_game(tmp_path_factory.mktemp("lopsided"))
 
 
-def rows_per_task(spark, run) -> list[list[int]]:
-    """For each stage that `run` starts, the rows that its tasks get from shuffles."""
+def rows_per_task(spark, run, metric: str = "Total Records Read") -> list[list[int]]:
+    """For each stage that `run` starts, the rows (or bytes) that its tasks get from shuffles."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
     (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
     start = log.stat().st_size
@@ -79,7 +79,7 @@ def rows_per_task(spark, run) -> list[list[int]]:
     stages = {stage for job in jobs for stage in job.get("Stage IDs", [])}
     received = defaultdict(list)
     for task in (json.loads(line) for line in lines if b'"SparkListenerTaskEnd"' in line[:40]):
-        shuffled = task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
+        shuffled = task["Task Metrics"]["Shuffle Read Metrics"][metric]
         received[task["Stage ID"]].append(shuffled)
     return [tasks for stage, tasks in received.items() if stage in stages and any(tasks)]
 
@@ -187,6 +187,27 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_log(
     assert sum(map(sum, stages)) < THIRD / 4
 
 
+@pytest.mark.parametrize(
+    ("query", "definition"),
+    [
+        ("dedupe_events", "first_deliveries"),
+    ],
+)
+def test_records_without_a_copy_are_not_shuffled(spark, tmp_path, query, definition):
+    memo = "x" * 1000
+    log = [event("a", n, "Mine", memo=memo) for n in range(1000)]
+    # Spark's hashes skip nulls, so these two different records have the same hash.
+    log += [log[0] | {"entity_code": "7"}, log[0] | {"target_code": "7"}]
+    game = write_game(tmp_path, action_log=log[100:] + log[500:510], log_redelivery=log[:110])
+    session = without_broadcasts(spark)
+    stages = rows_per_task(
+        spark,
+        lambda: assert_as_defined(QUERIES[query](session, game), definition, game),
+        metric="Local Bytes Read",
+    )
+    assert 0 < sum(map(sum, stages)) < len(log) * len(memo) / 4
+
+
 def test_communities_do_not_shuffle_every_membership_in_every_step(spark):
     rematches = without_broadcasts(spark).range(THIRD).selectExpr(
         "string(id % 200) AS actor_account_id", "string(id div 2) AS link_id"
