@@ -79,8 +79,7 @@ class FeatureTables:
                 owners = owners.union(relabelled.select(ACCOUNT))
             touched = keep(owners.distinct())
             kept = numbers.outside(KeySet(touched).inside(log.select(*_LOG_COLUMNS), keep))
-            events = keep(decode(kept.union(gained)).drop("time"))
-            self._write(events, labels, only=touched)
+            self._write(decode(kept.union(gained)), labels, only=touched)
 
     def publish(self) -> None:
         """Name the stored tables in this session's catalog."""
