@@ -72,7 +72,7 @@ class FeatureTables:
         if not self.exist():
             raise FileNotFoundError(f"{self.folder} holds no tables to refresh; build them first")
         with steps(self.spark) as keep:
-            gained = keep(winning_rows(delivery).select(*_LOG_COLUMNS))
+            gained = keep(winning_rows(delivery, keep).select(*_LOG_COLUMNS))
             numbers = KeySet(keep(gained.select("seq").distinct()))
             owners = numbers.inside(log, keep).select(ACCOUNT).union(gained.select(ACCOUNT))
             if relabelled is not None:

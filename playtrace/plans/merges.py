@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from playtrace.names import ACCOUNT
 from playtrace.operators.decode import attributed
-from playtrace.operators.keys import with_keys
+from playtrace.operators.keys import broadcast_if_small, same_key, with_keys
 from playtrace.sinks.parquet import store
 from playtrace.sinks.stored_table import StoredTable
-from playtrace.sinks.workspace import staged
+from playtrace.sinks.workspace import Keep, materialize, staged, steps
 
 
 def log_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -21,11 +21,18 @@ def label_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, key=[ACCOUNT])
 
 
-def winning_rows(delivery: DataFrame) -> DataFrame:
-    """For each event number in the delivery, all of its rows that were received last."""
+def winning_rows(delivery: DataFrame, keep: Keep = materialize) -> DataFrame:
+    """For each event number in the delivery, all of its rows that were received last.
+
+    Only a number that comes several times can have rows that lose, so only those are looked up.
+    """
     numbered = delivery.where("seq IS NOT NULL")
-    latest = numbered.groupBy("seq").agg(F.max("received_at").alias("received_at"))
-    return with_keys(numbered, latest, ["seq", "received_at"])
+    arrivals = numbered.groupBy(F.col("seq").alias("repeated_seq")).agg(
+        F.expr("max(received_at) AS latest"), F.expr("count(*) AS row_count")
+    )
+    repeated = broadcast_if_small(keep(arrivals.where("row_count > 1").drop("row_count")))
+    outdated = same_key("seq", "repeated_seq") & ~same_key("received_at", "latest")
+    return numbered.join(repeated, outdated, "left_anti")
 
 
 def merge_delivery(log: StoredTable, delivery: DataFrame, quarantine: str) -> None:
@@ -34,7 +41,8 @@ def merge_delivery(log: StoredTable, delivery: DataFrame, quarantine: str) -> No
     Rows without a number match nothing and would pile up on every rerun, so they are set aside.
     """
     store(delivery.where("seq IS NULL"), quarantine)
-    log.upsert(winning_rows(delivery))
+    with steps(log.spark) as keep:
+        log.upsert(winning_rows(delivery, keep))
 
 
 def unrevised(labels: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtrace.operators.keys import broadcast_if_small, with_keys, without_keys
+from playtrace.operators.keys import KeySet, with_keys
 from playtrace.paths import finished_children, mark_finished, qualified, remove_own, size_of
 from playtrace.sinks.parquet import store
 
@@ -56,9 +56,9 @@ class StoredTable:
         if not changes:
             return rows
         changed = self._net_change(changes)
-        replaced = broadcast_if_small(changed.select(*self.key).distinct())
+        replaced = KeySet(changed.select(*self.key).distinct())
         added = changed.where("NOT key_only").select(*rows.columns)
-        return without_keys(rows, replaced, self.key).unionByName(added)
+        return replaced.outside(rows).unionByName(added)
 
     def overwrite(self, rows: DataFrame, label: str = "all") -> None:
         """Make `rows` the whole table."""

@@ -170,6 +170,7 @@ def test_a_small_delivery_is_merged_without_shuffling_the_log(spark, lopsided_ga
     [
         ("update_warehouse", "updated_features"),
         ("refresh_active_days", "refreshed_active_days"),
+        ("upsert_redelivered_events", "merged_log"),
     ],
 )
 def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_log(
