@@ -110,11 +110,13 @@ class StoredTable:
             return f"parquet.{_quoted(qualified(self.spark, self._path(version)))}"
 
         columns = ", ".join(map(_quoted, self._read(snapshot).columns))
+        keys = ", ".join(map(_quoted, self.key))
         same = " AND ".join(f"kept.{key} <=> changed.{key}" for key in map(_quoted, self.key))
         query = f"SELECT {columns} FROM {files(snapshot)}"
         for change in changes:
             query = (
-                f"SELECT * FROM ({query}) kept ANTI JOIN {files(change)} changed ON {same}"
+                f"SELECT * FROM ({query}) kept"
+                f" ANTI JOIN (SELECT DISTINCT {keys} FROM {files(change)}) changed ON {same}"
                 f" UNION ALL SELECT {columns} FROM {files(change)} WHERE NOT key_only"
             )
         return query

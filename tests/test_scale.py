@@ -13,6 +13,7 @@ import pytest
 from playtrace.catalog import all_queries
 from playtrace.operators import keys
 from playtrace.sinks.record_set import RecordSet
+from playtrace.sinks.stored_table import StoredTable
 from playtrace.social.communities import communities
 from playtrace.social.links import PlayGraph
 from playtrace.streaming.sessions import InactivityAlerts, PlaySessions
@@ -171,6 +172,7 @@ def test_a_small_delivery_is_merged_without_shuffling_the_log(spark, lopsided_ga
         ("update_warehouse", "updated_features"),
         ("refresh_active_days", "refreshed_active_days"),
         ("upsert_redelivered_events", "merged_log"),
+        ("refresh_time_series", "refreshed_time_series"),
     ],
 )
 def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_log(
@@ -218,6 +220,16 @@ def test_communities_do_not_shuffle_every_membership_in_every_step(spark):
     assert sum(map(sum, stages)) < 8 * THIRD
 
 
+def test_a_published_table_shuffles_each_changed_key_once(spark, out):
+    session = without_broadcasts(spark)
+    table = StoredTable(session, out, ["key"])
+    table.overwrite(session.range(20).selectExpr("id AS key", "id"))
+    table.upsert(session.range(THIRD).selectExpr("id % 10 AS key", "id"))
+    published = table.publish("many_rows_per_key")
+    assert sum(map(sum, rows_per_task(spark, published.collect))) < 1000
+    assert published.count() == THIRD + 10
+
+
 def test_a_link_that_everyone_shares_is_not_paired_off(spark, lopsided_game):
     stages = run_as_on_a_cluster(spark, "neighbour_churn_exposure", lopsided_game)
     assert sum(map(sum, stages)) < 10 * THIRD
