@@ -173,6 +173,7 @@ def test_a_small_delivery_is_merged_without_shuffling_the_log(spark, lopsided_ga
         ("refresh_active_days", "refreshed_active_days"),
         ("upsert_redelivered_events", "merged_log"),
         ("refresh_time_series", "refreshed_time_series"),
+        ("refresh_tilt_agg", "refreshed_tilt_agg"),
     ],
 )
 def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_log(
