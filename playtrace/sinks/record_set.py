@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtrace.operators.keys import broadcast_if_small, with_keys, without_keys
+from playtrace.operators.copies import split_copies
+from playtrace.operators.keys import KeySet, without_keys
 from playtrace.paths import finished_children, is_finished, mark_finished
 from playtrace.sinks.parquet import store
+from playtrace.sinks.workspace import steps
 
 
 class RecordSet:
@@ -16,7 +18,8 @@ class RecordSet:
     What has been seen is looked up in the output itself and not in executor state, so history
     costs nothing until a late row refers to it. Records have a `date` column on which copies
     agree. Files are sorted by it, and a lookup reads only the dates of the batch at hand. What it
-    reads is sifted by the batch's keys in the scan, so a small batch never shuffles the history.
+    reads is sifted by the batch's keys in the scan, so no batch shuffles the history, and of its
+    own rows only those that may have a copy.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -26,17 +29,21 @@ class RecordSet:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Append the rows that are new and return them. `rows` are read more than once."""
-        fresh = rows.distinct()
-        if finished_children(self.spark, self.folder):
-            fresh = without_keys(fresh, self.resembling(rows, rows.columns), rows.columns)
-        return self.append(fresh, batch_id)
+        with steps(self.spark) as keep:
+            has_history = finished_children(self.spark, self.folder)
+            known = keep(self.resembling(rows, rows.columns)) if has_history else None
+            suspects, singles = split_copies(rows, rows.columns, keep, known)
+            fresh = suspects.distinct()
+            if has_history:
+                fresh = without_keys(fresh, known, rows.columns)
+            return self.append(singles.union(fresh), batch_id)
 
     def resembling(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """All stored records whose key has the same date and hash as that of one of the rows."""
+        """All stored records with the date and key of one of the rows, and by chance a few more."""
         digest = F.xxhash64(*key).alias("digest")
         recent = self.read().where(_on_dates_of(rows)).select("*", digest)
-        wanted = broadcast_if_small(rows.select(digest).distinct())
-        return with_keys(recent, wanted, ["digest"]).drop("digest")
+        suspects, _ = KeySet(rows.select(digest).distinct()).split(recent)
+        return suspects.drop("digest")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows without a lookup and return them. A replayed batch is not stored again."""

@@ -1,15 +1,20 @@
 """Streams that bring the log in: landing files, dropping copies and decoding."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from playtrace.operators.decode import with_clock
 from playtrace.plans.event_tables import CONSOLIDATED_ROWS_PER_FILE
 from playtrace.plans.landing import LandingArea
+from playtrace.session import defaults
 from playtrace.sinks.record_set import RecordSet
 from playtrace.sources.schemas import CONSOLIDATED, LOG_FIELDS
 from playtrace.streaming.job import StreamJob
 
+# Records are sorted by date in the task that scans them, where they take some twenty times their
+# size in Parquet. With Spark's usual 128 MB to a task, that sort would go to disk.
+SCAN_BYTES_PER_TASK = 16 * 2**20
+
 
 class FileLanding(StreamJob):
     """From a stream of files: lands each gzip CSV log once, and quarantines damaged ones."""
@@ -28,7 +33,7 @@ class FileLanding(StreamJob):
 class Deduplication(StreamJob):
     """From a stream of log rows: appends each distinct record once, however late its copies come.
 
-    Each micro-batch is made distinct by an aggregate, which shrinks a flood of copies in every
+    A micro-batch's copies are removed by an aggregate, which shrinks a flood of them in every
     task; Spark's streaming `dropDuplicates` would send them all to one.
     """
 
@@ -40,6 +45,10 @@ class Deduplication(StreamJob):
         dated = with_clock(stream).select(*LOG_FIELDS, "date")
         return dated.writeStream.foreachBatch(self.records.add)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        with defaults(self.spark, {"spark.sql.files.maxPartitionBytes": str(SCAN_BYTES_PER_TASK)}):
+            return super().start(stream, every)
+
     def result(self) -> DataFrame:
         return self.records.read().select(*LOG_FIELDS)
 

@@ -196,6 +196,7 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_log(
     ("query", "definition"),
     [
         ("dedupe_events", "first_deliveries"),
+        ("stream_dedupe_events", "distinct_records"),
     ],
 )
 def test_records_without_a_copy_are_not_shuffled(spark, tmp_path, query, definition):
