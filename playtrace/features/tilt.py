@@ -14,6 +14,9 @@ from playtrace.operators.timeline import look_ahead, look_back
 from playtrace.operators.totals import Total, combined, seeds
 from playtrace.rules import OUTCOME, TILT, EventKind, TiltRule, matches_any
 
+# What a row of `judged_moments` stands for. The trigger kinds take the numbers after these.
+_TOTALS, _LEAVE = 0, 1
+
 
 def tilt_counts(
     events: DataFrame, rule: TiltRule = TILT, per: Sequence[str] = (), totals: Sequence[Total] = ()
@@ -40,25 +43,36 @@ def judged_moments(
 ) -> DataFrame:
     """The events condensed for counting tilt: only the row of a tilting leave has a `seq`.
 
-    A column per trigger kind holds the leave's delay after it. Every event adds to the partial
-    `totals` of one row with its account and its `per` values.
+    A column per trigger kind holds the leave's delay after it. One more row for each account and
+    its `per` values holds the `totals` of all their events; in a leave's row they are null.
     """
     keys = [ACCOUNT, *per]
-    flags = [Total(trigger.name, F.bool_or, trigger.matches()) for trigger in rule.triggers]
-
-    # Events that play no part lose their time and shrink to one row per key before the shuffle.
+    role = F.col("role_number")
+    numbered_leave = rule.is_outcome() & F.isnotnull("seq")
+    plays = dict(enumerate([numbered_leave, *(kind.matches() for kind in rule.triggers)], _LEAVE))
+    roles = F.when(
+        matches_any(rule.roles) & F.isnotnull("micros"),
+        F.array(F.lit(_TOTALS), *(F.when(plays[number], number) for number in plays)),
+    ).otherwise(F.array(F.lit(_TOTALS)))
+
+    # The totals have no time, so they shrink to one row per key before the shuffle. Triggers and
+    # leaves travel without them, and can go as soon as the leaves are judged.
     moments = (
-        events.select(
+        events.select(*keys, "micros", "seq", *seeds(totals), F.explode(roles).alias("role_number"))
+        .where(role.isNotNull())
+        .select(
             *keys,
-            F.when(matches_any(rule.roles), F.col("micros")).alias("micros"),
-            F.when(rule.is_outcome(), F.col("seq")).alias("seq"),
-            *seeds([*flags, *totals]),
+            role,
+            F.when(role != _TOTALS, F.col("micros")).alias("micros"),
+            F.when(role == _LEAVE, F.col("seq")).alias("seq"),
+            *(F.when(role == _TOTALS, F.col(total.name)).alias(total.name) for total in totals),
         )
-        .groupBy(*keys, "micros", F.expr("nvl2(micros, seq, NULL) AS seq"))
-        .agg(*combined([*flags, *totals]))
     )
-    delays = look_back(moments, {kind: F.col(kind) for kind in rule.kinds}, rule.reach)
-    return delays.withColumn("seq", F.when(_tilted(rule), F.col("seq")))
+    moment = [*keys, "role_number", "micros", "seq"]
+    moments = moments.groupBy(*moment).agg(*combined(totals)) if totals else moments.distinct()
+    markers = {kind: role == number for number, kind in enumerate(rule.kinds, _LEAVE + 1)}
+    delays = look_back(moments, markers, rule.reach)
+    return delays.where((role == _TOTALS) | ((role == _LEAVE) & _tilted(rule))).drop(role)
 
 
 def labelled_tilt(events: DataFrame, labels: DataFrame, rule: TiltRule = TILT) -> DataFrame:

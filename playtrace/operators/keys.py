@@ -62,19 +62,23 @@ class KeySet:
         self._fits = size <= KEYS_MAX_BYTES
         self._keys = F.broadcast(keys) if self._fits else keys
 
-    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, and the others, which surely have none."""
+    def split(self, rows: DataFrame, keep: Keep | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the others, which surely have none.
+
+        With `keep` the filter is built once, and not by every job that reads these rows.
+        """
         if self._fits:
             return with_keys(rows, self._keys, self._key), without_keys(rows, self._keys, self._key)
         if rows.select(*self._key).dtypes != self._keys.dtypes:
             # Equal values of different types hash differently.
             return rows, rows.limit(0)
         blocks, passes = self._bloom_filter()
+        blocks = F.broadcast(keep(blocks) if keep else blocks)
         return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
 
     def inside(self, rows: DataFrame, keep: Keep) -> DataFrame:
         """`with_keys`. Only keys are shuffled, to find the few that pass the filter by chance."""
-        suspects, _ = self.split(rows)
+        suspects, _ = self.split(rows, keep)
         if self._fits:
             return suspects
         strays = keep(without_keys(suspects.select(*self._key).distinct(), self._keys, self._key))
@@ -104,7 +108,7 @@ class KeySet:
             .agg(*(F.bit_or(bit(F.col("hash"), word)).alias(word) for word in words))
         )
         has_bits = [F.col(word).bitwiseAND(bit(hashed, word)) != 0 for word in words]
-        return F.broadcast(blocks), [F.pmod(hashed, count) == F.col("filter_block"), *has_bits]
+        return blocks, [F.pmod(hashed, count) == F.col("filter_block"), *has_bits]
 
 
 def _measure(keys: DataFrame) -> tuple[int, int]:

@@ -93,6 +93,8 @@ def _distances(
     rows: DataFrame, markers: Mapping[str, Column], reach: int, width: int, clock: str
 ) -> DataFrame:
     sliced = overlapping_slices(rows, reach, reduce(operator.or_, markers.values()), width, clock)
+    # A hash does not compress, so it is taken after the shuffle, which serves the window too.
+    sliced = _hashed(sliced.repartition("time_slice", ACCOUNT))
     now = F.col("now")
     ordered = in_slice(now)
     gaps = {name: now - F.max(F.when(mark, now)).over(ordered) for name, mark in markers.items()}

@@ -16,6 +16,7 @@ from playtrace.operators.keys import KeySet
 from playtrace.plans.event_tables import consolidate
 from playtrace.plans.merges import winning_rows
 from playtrace.rules import SERIES_DAYS, TILT, TiltRule
+from playtrace.session import small_tasks
 from playtrace.sinks.csv_export import export_csv
 from playtrace.sinks.stored_table import StoredTable
 from playtrace.sinks.workspace import Keep, steps
@@ -54,7 +55,8 @@ class FeatureTables:
 
     def build(self, events: DataFrame, labels: DataFrame | None = None) -> None:
         """Replace the tables by those of the events. Only `tilt_agg` needs labels."""
-        self._write(events, labels)
+        with small_tasks(self.spark):
+            self._write(events, labels)
 
     def refresh(
         self,
@@ -71,14 +73,17 @@ class FeatureTables:
         """
         if not self.exist():
             raise FileNotFoundError(f"{self.folder} holds no tables to refresh; build them first")
-        with steps(self.spark) as keep:
+        with small_tasks(self.spark), steps(self.spark) as keep:
             gained = keep(winning_rows(delivery, keep).select(*_LOG_COLUMNS))
             numbers = KeySet(keep(gained.select("seq").distinct()))
-            owners = numbers.inside(log, keep).select(ACCOUNT).union(gained.select(ACCOUNT))
+            lost = keep(numbers.inside(log, keep).select("seq", ACCOUNT).distinct())
+            owners = lost.select(ACCOUNT).union(gained.select(ACCOUNT))
             if relabelled is not None:
                 owners = owners.union(relabelled.select(ACCOUNT))
             touched = keep(owners.distinct())
-            kept = numbers.outside(KeySet(touched).inside(log.select(*_LOG_COLUMNS), keep))
+            # A number that is new to the log takes no row away, and need not be looked up again.
+            replaced = KeySet(keep(lost.select("seq").distinct()))
+            kept = replaced.outside(KeySet(touched).inside(log.select(*_LOG_COLUMNS), keep))
             self._write(decode(kept.union(gained)), labels, only=touched)
 
     def publish(self) -> None:

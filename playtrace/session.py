@@ -1,7 +1,7 @@
 """Session settings that suit these jobs. Sizing and the master are left to `spark-submit`."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +21,12 @@ AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Spark sizes tasks by compressed bytes. Its own limits let a task grow to some ten million log
+# rows, whose groups and sorts no longer fit its memory and go to disk once more.
+SCAN_BYTES = 16 * 2**20
+SHUFFLE_BYTES = 8 * 2**20
+LEAST_SHUFFLE_PIECES = 512
+
 
 def open_session(name: str = "playtrace", hive: bool = False) -> SparkSession:
     """The running session or a new one, with the recommended settings where it has none."""
@@ -47,3 +53,14 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
     finally:
         for name in applied:
             spark.conf.unset(name)
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """`defaults` under which a larger log makes more tasks, not larger ones."""
+    pieces = max(LEAST_SHUFFLE_PIECES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(SCAN_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_BYTES),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(pieces),
+    }
+    return defaults(spark, settings)

@@ -192,6 +192,48 @@ def test_a_delivery_too_large_to_broadcast_does_not_shuffle_the_log(
     assert sum(map(sum, stages)) < THIRD / 4
 
 
+def write_calm_game(folder: Path) -> str:
+    """Players who leave an hour after each death, and a delivery in which each tilts once."""
+    accounts = [f"p{n}" for n in range(THIRD // 20)]
+    log = [event(a, 3600 * n, ("Die", "LeaveWorld")[n % 2]) for a in accounts for n in range(20)]
+    delivery = [event(account, 5, "LeaveWorld") for account in accounts]
+    labels = [(account, "1", "2") for account in accounts]
+    return write_game(folder, action_log=log, log_redelivery=delivery, churn_labels=labels)
+
+
+def refresh_tilt_as_defined(session, game: str) -> None:
+    assert_as_defined(QUERIES["refresh_tilt_agg"](session, game), "refreshed_tilt_agg", game)
+
+
+def test_triggers_and_calm_leaves_are_not_shuffled_once_judged(spark, tmp_path):
+    session, game = as_on_a_cluster(spark), write_calm_game(tmp_path)
+    stages = rows_per_task(spark, lambda: refresh_tilt_as_defined(session, game))
+    # The build and the refresh each move them twice: to drop copies, and to order them in time.
+    assert sum(sum(tasks) > THIRD / 4 for tasks in stages) == 4
+
+
+def test_a_refresh_sizes_its_tasks_by_bytes_and_restores_the_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("playtrace.session.SHUFFLE_BYTES", 64 * 2**10)
+    session, game = spark.newSession(), write_calm_game(tmp_path)
+    # Spark makes no task smaller than this, by default a megabyte, which holds the whole game.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    before = session.conf.getAll
+    stages = rows_per_task(spark, lambda: refresh_tilt_as_defined(session, game))
+    assert max(map(max, stages)) < THIRD / 10
+    assert session.conf.getAll == before
+
+
+def test_numbers_that_are_new_to_the_log_are_looked_up_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "KEYS_MAX_BYTES", 0)
+    log = [event("a", 0, "Die"), event("b", 5, "LeaveWorld")]
+    delivery = [log[1] | {"actor_account_id": "a"}, *(event("a", n, "Mine") for n in range(1000))]
+    labels = [("a", "1", "2"), ("b", "0", "9+")]
+    game = write_game(tmp_path, action_log=log, log_redelivery=delivery, churn_labels=labels)
+    session = without_broadcasts(spark)
+    stages = rows_per_task(spark, lambda: refresh_tilt_as_defined(session, game))
+    assert sum(map(sum, stages)) < 5 * len(delivery)
+
+
 @pytest.mark.parametrize(
     ("query", "definition"),
     [
